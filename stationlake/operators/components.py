@@ -1,27 +1,53 @@
 """Connected components by randomised contraction.
 
-In each pass every node points to the neighbour with the smallest hash, or to itself, and nodes
-whose pointers lead to the same place become one. The graph shrinks by a constant factor per pass
-whatever its shape, so even a long chain takes a logarithmic number of passes. See Bögeholz, Brand
-and Todor, "In-database connected component analysis", ICDE 2020.
+In each pass every node gets a hash as its weight and is merged into the lightest node that it is
+known to be connected with. The graph shrinks by a constant factor per pass whatever its shape, so
+even a long chain takes a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database
+connected component analysis", ICDE 2020). Each task follows connections as far as the block of
+edges in its hands allows, which saves the many last passes over an already small graph.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.operators.joins import Lookup
-from stationlake.storage.folders import measured_checkpoint
+from stationlake.storage.folders import ScratchFolder
+
 
-POINTER_JUMPS = 2
+def _lightest_in_block(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node`` in each Arrow batch of edges, the lightest ``target`` that they reach."""
 
+    # Being nested, this is sent to the executors whole, and they need not import the package.
+    def contract(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            ends = pa.concat_arrays([block["a"], block["b"]]).dictionary_encode()
+            weights = np.empty(len(ends.dictionary), np.int64)
+            weights[ends.indices] = pa.concat_arrays([block["weight_a"], block["weight_b"]])
+            by_weight = np.argsort(weights)
+            a, b = np.split(np.argsort(by_weight)[ends.indices], 2)
+            root = np.arange(len(weights))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            nodes = ends.dictionary.take(by_weight)
+            yield pa.record_batch({"node": nodes, "target": nodes.take(root)})
 
-def _simple_edges(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint each edge once, without loops, and count them."""
-    ordered = edges.where(F.col("a") != F.col("b")).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    weights = [F.xxhash64(end, F.lit(seed)).alias(f"weight_{end}") for end in "ab"]
+    node_type = edges.schema["a"].dataType.simpleString()
+    return edges.select("a", "b", *weights).mapInArrow(
+        contract, f"node {node_type}, target {node_type}"
     )
-    edges, measured = measured_checkpoint(ordered.distinct())
-    return edges, measured["rows"]
+
+
+def _simple_edges(edges: DataFrame) -> DataFrame:
+    """Each edge once, without loops."""
+    ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
 def _follow(rows: DataFrame, column: str, pointers: Lookup) -> DataFrame:
@@ -30,35 +56,32 @@ def _follow(rows: DataFrame, column: str, pointers: Lookup) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_target", column)).select(*rows.columns)
 
 
-def _choose_representatives(edges: DataFrame, seed: int) -> Lookup:
-    lighter_end = F.when(
-        F.xxhash64("a", F.lit(seed)) <= F.xxhash64("b", F.lit(seed)), F.col("a")
-    ).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lighter_end.alias("target"))
-    lightest = F.min_by("target", F.xxhash64("target", F.lit(seed)))
-    pointers = Lookup(offers.groupBy("node").agg(lightest.alias("target")))
-    paths = pointers.rows.toDF("start", "end")
-    for _ in range(POINTER_JUMPS):
-        paths = _follow(paths, "end", pointers)
-    return Lookup(paths.toDF("node", "target"))
+def _contractions(edges: DataFrame) -> list[Lookup]:
+    """Contract the graph until no edge is left, and return where each pass sent its nodes."""
+    passes: list[Lookup] = []
+    # The edges go through files. A checkpoint would keep the join's size estimate, whose number of
+    # digits multiplies with every pass until planning takes longer than running.
+    with ScratchFolder(edges.sparkSession) as scratch:
+        while True:
+            edges, measured = scratch.keep(_simple_edges(edges))
+            if not measured["rows"]:
+                return passes
+            seed = len(passes)
+            lightest = F.min_by("target", F.xxhash64("target", F.lit(seed))).alias("target")
+            pointers = Lookup(_lightest_in_block(edges, seed).groupBy("node").agg(lightest))
+            edges = _follow(_follow(edges, "a", pointers), "b", pointers)
+            passes.append(pointers)
 
 
 def label_components(rows: DataFrame, node: str, edges: DataFrame, label: str) -> DataFrame:
-    """Add ``label``: the smallest node that ``edges`` (columns ``a``, ``b``) connect ``node`` to."""
-    contractions: list[Lookup] = []
-    edges, remaining = _simple_edges(edges)
-    while remaining:
-        representatives = _choose_representatives(edges, seed=len(contractions))
-        contractions.append(representatives)
-        contracted = _follow(_follow(edges, "a", representatives), "b", representatives)
-        edges, remaining = _simple_edges(contracted)
-
+    """Add ``label``: the smallest node that the edges from ``a`` to ``b`` connect ``node`` with."""
     labelled = rows.withColumn(label, F.col(node))
-    if not contractions:
+    passes = _contractions(edges)
+    if not passes:
         return labelled
     # Going backwards joins each pass only to the smaller one that came after it.
-    roots = contractions.pop()
-    for earlier in reversed(contractions):
+    roots = passes.pop()
+    for earlier in reversed(passes):
         paths = _follow(earlier.rows.toDF("start", "end"), "end", roots)
         roots = Lookup(paths.toDF("node", "target"))
     smallest = Lookup(roots.rows.groupBy("target").agg(F.min("node")).toDF("node", "target"))

@@ -22,6 +22,8 @@ from stationlake.storage.lake import open_lake
 
 log = logging.getLogger(__name__)
 
+COLUMNS_PER_PASS = 10
+
 
 def distinct_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the station ids in the raw table exactly as they are spelled, null included."""
@@ -66,34 +68,39 @@ def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_times(spark, data_dir, tables)
 
 
+def _profile(rows: DataFrame, position: int, order: Column) -> Column:
+    """An aggregate that describes the column at a position, counted from 1."""
+    name, kind = rows.dtypes[position - 1]
+    value = F.col(f"`{name}`")
+    example = F.min_by(value, F.when(value.isNotNull(), order))
+    if kind.startswith("timestamp"):
+        example = F.date_format(example, "yyyy-MM-dd HH:mm:ss")
+    number, text = (example, F.lit(None)) if kind == "double" else (F.lit(None), example)
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        F.lit(position).alias("position"),
+        F.lit(kind).alias("data_type"),
+        F.count(value).alias("filled_rows"),
+        (F.count("*") - F.count(value)).alias("missing_rows"),
+        number.cast("double").alias("example_number"),
+        text.cast("string").alias("example_text"),
+    )
+
+
 def profile_columns(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Describe each column by type, fill and its first value in the given order, in one pass."""
-    order = F.col(order_by[0]) if len(order_by) == 1 else F.struct(*order_by)
+    """Describe each column by type, fill and its first value in the given order.
 
-    def describe(position: int, name: str, kind: str) -> Column:
-        example = F.col(f"example_{position}")
-        number = example if kind == "double" else F.lit(None)
-        text = F.lit(None) if kind == "double" else example
-        if kind.startswith("timestamp"):
-            text = F.date_format(example, "yyyy-MM-dd HH:mm:ss")
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(position).alias("position"),
-            F.lit(kind).alias("data_type"),
-            F.col(f"filled_{position}").alias("filled_rows"),
-            (F.col("rows") - F.col(f"filled_{position}")).alias("missing_rows"),
-            number.cast("double").alias("example_number"),
-            text.cast("string").alias("example_text"),
-        )
-
-    aggregates, descriptions = [F.count("*").alias("rows")], []
-    for position, (name, kind) in enumerate(rows.dtypes, start=1):
-        value = F.col(f"`{name}`")
-        example = F.min_by(value, F.when(value.isNotNull(), order))
-        aggregates.append(F.count(value).alias(f"filled_{position}"))
-        aggregates.append(example.alias(f"example_{position}"))
-        descriptions.append(describe(position, name, kind))
-    return without_nan(rows).agg(*aggregates).select(F.inline(F.array(*descriptions)))
+    Columns are aggregated a few at a time. With columnar files that reads hardly more than one
+    pass would, and keeps each aggregation small enough to be compiled.
+    """
+    rows = without_nan(rows)
+    order = F.col(order_by[0]) if len(order_by) == 1 else F.struct(*order_by)
+    profiles = [_profile(rows, n + 1, order) for n in range(len(rows.columns))]
+    groups = union_batches(
+        rows.agg(F.array(*profiles[first : first + COLUMNS_PER_PASS]).alias("profiles"))
+        for first in range(0, len(profiles), COLUMNS_PER_PASS)
+    )
+    return groups.select(F.inline("profiles"))
 
 
 def column_profile_report(

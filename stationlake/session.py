@@ -7,20 +7,27 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Settings that can only be given when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The longer jobs generate more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every column slows down the planning of wide tables.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that the jobs apply to any session that has no value of its own for them.
+TUNING = {
+    # The JVM never compiles longer methods, and a fused stage over the wide raw table makes one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a skewed join even where that costs the following aggregation its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A history body reaches 650 KB, so the default 4096 rows can overflow a column batch.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Unlike the INT96 default, this encoding has statistics that time filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a call site for every column slows down the planning of wide tables.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -31,16 +38,19 @@ def build_session(
     builder = SparkSession.builder.appName("stationlake")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def pin_utc(spark: SparkSession) -> None:
-    """Put the session in UTC.
+def prepare_session(spark: SparkSession) -> None:
+    """Put the session in UTC and fill in the tuning settings that it lacks.
 
     Spark truncates and formats wall-clock times by way of the session's zone. In a zone with
     daylight saving that would move a station's 02:30 to 03:30 on the day of the spring change.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

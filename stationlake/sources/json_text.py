@@ -28,13 +28,13 @@ def parse_documents(rows: DataFrame, text: Column, sql_type: str) -> DataFrame:
     schema = f"document {sql_type}, complete boolean, _mismatch string"
     parsed = rows.withColumn("_parsed", evaluated_once(F.from_json(framed, schema, STRICT_JSON)))
     mismatch = F.col("_parsed._mismatch")
-    well_formed = mismatch.isNull() & F.col("_parsed.complete").isNotNull()
+    fits = mismatch.isNull() & F.isnotnull("_parsed.complete")
     other_shape = F.try_variant_get(F.try_parse_json(mismatch), "$.complete", "boolean").isNotNull()
     return parsed.withColumns(
         {
-            "valid_json": well_formed | other_shape,
-            "well_formed": well_formed,
-            "document": F.when(well_formed, F.col("_parsed.document")),
+            "valid_json": fits | other_shape,
+            "well_formed": fits & F.isnotnull("_parsed.document"),
+            "document": F.when(fits, F.col("_parsed.document")),
         }
     ).drop("_parsed")
 

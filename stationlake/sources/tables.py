@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stationlake.functions.times import wall_time
 from stationlake.operators.columns import without_nan
 from stationlake.schemas import TableSpec
-from stationlake.session import pin_utc
+from stationlake.session import prepare_session
 from stationlake.storage.lake import table_folder
 from stationlake.storage.layout import LAYOUTS
 
@@ -27,7 +27,7 @@ def _without_partition_column(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def read_undeclared(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """A table with the columns and types that its files really have."""
-    pin_utc(spark)
+    prepare_session(spark)
     return _without_partition_column(spark.read.parquet(f"{data_dir}/{table_folder(spec)}"), spec)
 
 
@@ -42,7 +42,7 @@ def read_as_stored(
 
     Where the table has calendar partitions, those before ``since`` are not opened.
     """
-    pin_utc(spark)
+    prepare_session(spark)
     rows = spark.read.schema(spec.ddl).parquet(f"{data_dir}/{table_folder(spec)}")
     if since is not None:
         start = wall_time(since)
@@ -78,7 +78,7 @@ def spread(rows: DataFrame, unique_column: str) -> DataFrame:
 
 def read_text_files(spark: SparkSession, root: str, name_pattern: str = "*") -> DataFrame:
     """Each file that lies one folder below ``root``, as ``file_path`` (folder/name), ``content``."""
-    pin_utc(spark)
+    prepare_session(spark)
     files = spark.read.text(f"{root}/*", wholetext=True, pathGlobFilter=name_pattern)
     escaped_path = F.substring_index("_metadata.file_path", "/", -2)
     file_path = F.url_decode(F.replace(escaped_path, F.lit("+"), F.lit("%2B")))

@@ -68,6 +68,16 @@ class ScratchFolder:
     def path(self) -> str:
         return self._path
 
+    def keep(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Write ``rows`` into this folder; return them as read back, with their count and metrics.
+
+        Unlike a checkpoint, which inherits Spark's estimates, files give the rows' true size.
+        """
+        path = f"{self._path}/{uuid.uuid4().hex}"
+        rows, observation = observed(rows, **metrics)
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path), observation.get
+
     def discard(self, *children: str) -> None:
         """Delete this folder, or only the sub-folder that the names lead to."""
         if any(name in ("", ".", "..") or "/" in name for name in children):

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.schemas import TableSpec
-from stationlake.session import pin_utc
+from stationlake.session import prepare_session
 from stationlake.storage.folders import ScratchFolder, size_in_bytes
 from stationlake.storage.layout import LARGE, Layout, layout_for
 from stationlake.storage.table import Table
@@ -27,7 +27,7 @@ class Lake:
     """
 
     def __init__(self, spark: SparkSession, root: str, layout: Layout = LARGE) -> None:
-        pin_utc(spark)
+        prepare_session(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self.layout = layout

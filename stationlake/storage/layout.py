@@ -11,10 +11,15 @@ from stationlake.schemas import TableSpec
 
 @dataclass(frozen=True)
 class Layout:
-    """The calendar period that dated tables are cut by, and the bucket count of the others."""
+    """The calendar period that dated tables are cut by, and the bucket count of the others.
+
+    With many partitions, rows are ``gathered`` by a shuffle before they are written. Otherwise
+    every task would leave a small file in every partition.
+    """
 
     period: Literal["day", "month"]
     buckets: int
+    gathered: bool
 
     def partition_name(self, spec: TableSpec) -> str:
         return f"part_{self.period}" if spec.dated_by else f"part_of_{self.buckets}"
@@ -34,8 +39,8 @@ class Layout:
         return F.coalesce(number, F.lit(0))
 
 
-SMALL = Layout("month", 4)
-LARGE = Layout("day", 256)
+SMALL = Layout("month", buckets=4, gathered=False)
+LARGE = Layout("day", buckets=256, gathered=True)
 LAYOUTS = (SMALL, LARGE)
 
 # From this size on, a year of data fills daily partitions with files of a healthy size.

@@ -46,9 +46,9 @@ class Table:
         self.path = path
         self.spec = spec
         self.key = list(spec.key)
-        layout = self._stored_layout() or layout
-        self.partition_name = layout.partition_name(spec)
-        self.partition = layout.partition(spec)
+        self.layout = self._stored_layout() or layout
+        self.partition_name = self.layout.partition_name(spec)
+        self.partition = self.layout.partition(spec)
 
     def _stored_layout(self) -> Layout | None:
         for layout in LAYOUTS:
@@ -89,21 +89,18 @@ class Table:
 
     @contextmanager
     def staged(self, rows: DataFrame) -> Iterator[Batch]:
-        """Compute ``rows`` once into a scratch folder, which is removed when the block ends.
-
-        Reading them back as files also gives Spark their true size for choosing a join strategy.
-        """
-        rows, observation = folders.observed(rows, partitions=F.collect_set(self.partition))
+        """Compute ``rows`` once into a scratch folder, which is removed when the block ends."""
         with folders.ScratchFolder(self.spark) as scratch:
-            rows.write.parquet(scratch.path)
-            stored = self.spark.read.schema(rows.schema).parquet(scratch.path)
-            yield Batch(stored, frozenset(observation.get["partitions"]))
+            stored, measured = scratch.keep(rows, partitions=F.collect_set(self.partition))
+            yield Batch(stored, frozenset(measured["partitions"]))
 
     def _write(self, rows: DataFrame, mode: str, path: str) -> int:
         columns = [f"cast(`{name}` as {kind}) `{name}`" for name, kind in self.spec.columns.items()]
         placed = rows.selectExpr(*columns).withColumn(self.partition_name, self.partition)
-        # Rebalancing gathers small partitions and spreads a large one over many tasks.
-        placed, observation = folders.observed(placed.hint("rebalance", self.partition_name))
+        if self.layout.gathered:
+            # Unlike repartitioning, rebalancing spreads a large partition over many tasks.
+            placed = placed.hint("rebalance", self.partition_name)
+        placed, observation = folders.observed(placed)
         writer = isolated(placed.sortWithinPartitions(self.partition_name, *self.key).write)
         writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode, self.partition_name)
         return observation.get["rows"]

@@ -1,9 +1,11 @@
 """Helpers for building small input tables and for comparing results."""
 
+import io
 import json
 import math
 import os
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
@@ -16,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stationlake import schemas
+from stationlake.storage.lake import Lake
 
 INPUT_TABLES = (
     schemas.WEATHER_RAW,
@@ -131,3 +134,39 @@ def duckdb_result(sql: str, data_dir: str) -> pa.Table:
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(spec.name)
         return connection.sql(sql).to_arrow_table()
+
+
+def report_files(lake: Lake, name: str, extension: str) -> list[Path]:
+    return sorted(Path(lake.root, "reports", name).rglob(f"part-*.{extension}"))
+
+
+def json_report(lake: Lake, name: str) -> list[dict]:
+    files = report_files(lake, name, "json")
+    return [json.loads(line) for file in files for line in file.read_text().splitlines()]
+
+
+def stored(lake: Lake, table_name: str) -> DataFrame:
+    """A lake's table as plain Spark reads it."""
+    return lake.spark.read.parquet(f"{lake.root}/{table_name}.parquet")
+
+
+def parquet_report(lake: Lake, name: str) -> DataFrame:
+    return lake.spark.read.parquet(f"{lake.root}/reports/{name}")
+
+
+def data_files(folder: str) -> set[Path]:
+    return set(Path(folder).rglob("part-*"))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_: Any, **__: Any) -> None:
+    raise Stopped

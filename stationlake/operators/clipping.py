@@ -56,9 +56,11 @@ def _packed_stats(bins: Column, passes: Column) -> Column:
             new["value"].alias("high"),
         )
 
+    def finish(sums: Column) -> Column:
+        return _stats(*[sums[name] for name in ("kept", "mean", "squares", "low", "high")], passes)
+
     nothing = F.expr("struct(0L kept, 0D mean, 0D squares, double(null) low, double(null) high)")
-    names = ("kept", "mean", "squares", "low", "high")
-    return F.aggregate(bins, nothing, add_bin, lambda sums: _stats(*[sums[n] for n in names], passes))
+    return F.aggregate(bins, nothing, add_bin, finish)
 
 
 def _clip_packed(histogram: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:

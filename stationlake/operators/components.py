@@ -22,7 +22,7 @@ def _lightest_in_block(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``node`` in each Arrow batch of edges, the lightest ``target`` that they reach."""
 
     # Being nested, this is sent to the executors whole, and they need not import the package.
-    def contract(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def follow_edges(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks:
             ends = pa.concat_arrays([block["a"], block["b"]]).dictionary_encode()
             weights = np.empty(len(ends.dictionary), np.int64)
@@ -40,7 +40,7 @@ def _lightest_in_block(edges: DataFrame, seed: int) -> DataFrame:
     weights = [F.xxhash64(end, F.lit(seed)).alias(f"weight_{end}") for end in "ab"]
     node_type = edges.schema["a"].dataType.simpleString()
     return edges.select("a", "b", *weights).mapInArrow(
-        contract, f"node {node_type}, target {node_type}"
+        follow_edges, f"node {node_type}, target {node_type}"
     )
 
 
@@ -57,7 +57,7 @@ def _follow(rows: DataFrame, column: str, pointers: Lookup) -> DataFrame:
 
 
 def _contractions(edges: DataFrame) -> list[Lookup]:
-    """Contract the graph until no edge is left, and return where each pass sent its nodes."""
+    """Shrink the graph until no edge is left, and return where each pass sent its nodes."""
     passes: list[Lookup] = []
     # The edges go through files. A checkpoint would keep the join's size estimate, whose number of
     # digits multiplies with every pass until planning takes longer than running.

@@ -38,7 +38,9 @@ def fill_humidity(rows: DataFrame) -> DataFrame:
     )
 
 
-def station_metrics(observations: DataFrame, roster: DataFrame, hours: int, units: str) -> DataFrame:
+def station_metrics(
+    observations: DataFrame, roster: DataFrame, hours: int, units: str
+) -> DataFrame:
     """Summarise the observations of each ``source`` and ``station_id`` on the roster.
 
     A silent station has a count of 0 and nulls. ``hours`` only labels the result.

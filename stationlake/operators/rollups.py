@@ -73,15 +73,15 @@ def _roll_up(raw: DataFrame, bucket: Column, measures: Iterable[str]) -> DataFra
 def hourly_rollup(raw: DataFrame, *more_measures: str) -> DataFrame:
     """Rows of the hourly table, one per station and local hour. ``raw`` must be free of NaN."""
     hour = floor_hour("local_time").alias("hour")
-    hours = _roll_up(raw, hour, [*HOURLY_MEASURES, *more_measures])
-    return backfill_time_columns(hours, "hourly").selectExpr(*WEATHER_HOURLY.columns, *more_measures)
+    hours = backfill_time_columns(_roll_up(raw, hour, [*HOURLY_MEASURES, *more_measures]), "hourly")
+    return hours.selectExpr(*WEATHER_HOURLY.columns, *more_measures)
 
 
 def daily_rollup(raw: DataFrame, *more_measures: str) -> DataFrame:
     """Rows of the daily table, one per station and local date. ``raw`` must be free of NaN."""
     date = F.to_date("local_time").alias("date")
-    days = _roll_up(raw, date, [*DAILY_MEASURES, *more_measures])
-    return backfill_time_columns(days, "daily").selectExpr(*WEATHER_DAILY.columns, *more_measures)
+    days = backfill_time_columns(_roll_up(raw, date, [*DAILY_MEASURES, *more_measures]), "daily")
+    return days.selectExpr(*WEATHER_DAILY.columns, *more_measures)
 
 
 def both_grains(hourly: DataFrame, daily: DataFrame, *more_measures: str) -> DataFrame:

@@ -74,7 +74,7 @@ def with_neighbours(
     if reach > block_width:
         raise ValueError("blocks must be at least as wide as the reach")
     position = F.col(order_by)
-    blocks = F.sequence(_block(position - reach, block_width), _block(position + reach, block_width))
+    blocks = F.sequence(*[_block(position + offset, block_width) for offset in (-reach, reach)])
     in_block = Window.partitionBy(key, "_block").orderBy(order_by)
 
     def adjacent(step: int) -> Column:

@@ -35,7 +35,7 @@ def raw_unit_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derive_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every reading's humidity, derived from its dew point if the station never measures it."""
+    """Give each reading's humidity, derived from the dew point if its station never measures it."""
     readings = _converted_readings(spark, data_dir).where(F.isnotnull("station_id"))
     needed = readings.select(
         "load_seq", "station_id", "temp_c", "dewpoint_c", F.col("avg_humidity").alias("humidity")

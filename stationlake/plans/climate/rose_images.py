@@ -19,7 +19,7 @@ from stationlake.plans.registry.lookups import display_name
 from stationlake.schemas import WEATHER_RAW
 from stationlake.session import run_together
 from stationlake.sources.registry import BUOY, PERSONAL, read_registry, station_key
-from stationlake.sources.tables import read_table
+from stationlake.sources.tables import read_table, spread
 from stationlake.storage.folders import checkpoint
 from stationlake.storage.lake import open_lake
 
@@ -56,7 +56,7 @@ WAVE_SHEET = Sheet("wave", BUOY, 1, 1, "Median height (m)", (0.5, 1, 2, 3))
 def _xml_text(text: Column) -> Column:
     for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
         text = F.replace(text, F.lit(character), F.lit(entity))
-    return F.regexp_replace(text, r"[\p{Cntrl}￾￿]", " ")
+    return F.regexp_replace(text, r"[\p{Cntrl}\uFFFE\uFFFF]", " ")
 
 
 def _petal(sheet: Sheet) -> Column:
@@ -191,11 +191,13 @@ def wind_rose_images(
             {"panel": F.lit(0), "median": F.col("median_height")}
         )
         days = waves.withColumn("day", F.to_date("time_utc"))
-        return checkpoint(draw_sheets(WAVE_SHEET, sectors, F.lit("all hours"), days, registry, as_of))
+        caption = F.lit("all hours")
+        return checkpoint(draw_sheets(WAVE_SHEET, sectors, caption, days, registry, as_of))
 
     images = union_batches(run_together(spark, wind_sheets, wave_sheets))
     path = open_lake(spark, data_dir, lake_dir).new_report_path("rose_images")
-    # Of Spark's writers only CSV lets a file have another extension. Unquoted, it writes plain text.
-    writer = images.select("subject", "station_key", "svg").write.partitionBy("subject", "station_key")
-    writer.options(extension="svg", quote="", sep="\t").csv(path)
+    folders = ["subject", "station_key"]
+    files = spread(images.select(*folders, "svg"), "station_key")
+    # Only Spark's CSV writer lets a file have another extension. Unquoted, it writes plain text.
+    files.write.partitionBy(*folders).options(extension="svg", quote="", sep="\t").csv(path)
     return images

@@ -22,7 +22,7 @@ P90_RANK = 33
 
 
 def binned_winds(raw: DataFrame) -> DataFrame:
-    """Readings with a plausible speed and their ``sector``; null if wind blows with no direction."""
+    """Readings with a plausible speed and their ``sector``, null for wind without a direction."""
     winds = plausible_readings(raw, "avg_wnd_spd").where(F.isnotnull("station_id"))
     calm = F.when(F.col("avg_wnd_spd") == 0, CALM_SECTOR)
     return winds.withColumn("sector", calm.otherwise(sector(F.col("avg_wnd_dir"))))
@@ -49,13 +49,15 @@ def _frequencies(rose: Sequence[str]) -> list[Column]:
 def wind_roses(winds: DataFrame) -> DataFrame:
     rose = ["station_id", "hour_of_day"]
     sectors = exact_median(winds, [*rose, "sector"], "avg_wnd_spd")
-    return sectors.select(*rose, "sector", *_frequencies(rose), F.col("median").alias("median_speed"))
+    median = F.col("median").alias("median_speed")
+    return sectors.select(*rose, "sector", *_frequencies(rose), median)
 
 
 def wave_roses(waves: DataFrame) -> DataFrame:
-    sectors = exact_median(waves, ["station_id", "sector"], "wvht", max_height=lambda size: size)
+    rose = ["station_id"]
+    sectors = exact_median(waves, [*rose, "sector"], "wvht", max_height=lambda size: size)
     median = F.col("median").alias("median_height")
-    return sectors.select("station_id", "sector", *_frequencies(["station_id"]), median, "max_height")
+    return sectors.select(*rose, "sector", *_frequencies(rose), median, "max_height")
 
 
 def wind_rose_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +71,7 @@ def wave_rose(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wind_rose_qa(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
-    """Check each station for a dead anemometer (mostly calm) and a jammed vane (one full sector)."""
+    """Check each station for a dead anemometer (mostly calm) and a jammed vane (one sector)."""
     has_direction = F.col("sector") >= 0
 
     def readings_where(condition: Column) -> Column:

@@ -8,7 +8,8 @@ WITH hourly AS (
 )
 SELECT * EXCLUDE (east, north),
        CASE WHEN sqrt(east * east + north * north) >= 1e-6
-            THEN floor(degrees(atan2(east, north)) + 360.5 + 1e-6)::INTEGER % 360 END AS wind_dir_deg,
+            THEN floor(degrees(atan2(east, north)) + 360.5 + 1e-6)::INTEGER % 360
+       END AS wind_dir_deg,
        ['N', 'NE', 'E', 'SE', 'S', 'SW', 'W', 'NW', 'N'][round(wind_dir_deg / 45)::INTEGER + 1]
            AS cardinal
 FROM hourly

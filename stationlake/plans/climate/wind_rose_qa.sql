@@ -1,6 +1,7 @@
 WITH stations AS (
     SELECT station_id, count(*) AS readings, count(*) FILTER (sector = -1) AS calm,
-           count(*) FILTER (sector IS NULL) AS no_direction, count(*) FILTER (sector >= 0) AS binned,
+           count(*) FILTER (sector IS NULL) AS no_direction,
+           count(*) FILTER (sector >= 0) AS binned,
            histogram(sector) AS by_sector
     FROM {{plans/climate/binned_winds}}
     GROUP BY station_id

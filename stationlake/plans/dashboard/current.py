@@ -82,9 +82,10 @@ def current_with_fallback(
     stored = newest.select("station_id", F.struct("local_time", *CARD_MEASURES).alias("stored"))
     live = F.struct(parse_wall_time(F.col("timestamp_local")).alias("local_time"), *CARD_MEASURES)
     expired = F.col("expired")
+    fallback = (expired & F.isnotnull("stored")).alias("fallback")
     return (
         _newest_conditions(spark, data_dir, stations)
         .join(stored, "station_id", "left")
         .withColumn("shown", F.when(expired, F.col("stored")).otherwise(live))
-        .select("station_id", expired, (expired & F.isnotnull("stored")).alias("fallback"), "shown.*")
+        .select("station_id", expired, fallback, "shown.*")
     )

@@ -3,11 +3,13 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stationlake.functions.times import DEFAULT_AS_OF
+from stationlake.functions.times import DEFAULT_AS_OF, floor_hour
 from stationlake.operators.periods import display_columns, newest_first, recent_rows, top_rows
 from stationlake.operators.rollups import hourly_rollup
 from stationlake.schemas import WEATHER_RAW
+from stationlake.sources.readings import keyed_readings
 from stationlake.sources.tables import Stations, read_table
 from stationlake.storage.exports import export_json
 from stationlake.storage.folders import checkpoint
@@ -34,6 +36,13 @@ def recent_hourly_rows(
 def last_hourly_rows(
     spark: SparkSession, data_dir: str, *, stations: Stations = None, limit: int = 100
 ) -> DataFrame:
-    """List the newest ``limit`` hourly rows across the stations, not per station."""
-    hourly = hourly_rollup(read_table(spark, data_dir, WEATHER_RAW, stations))
+    """List the newest ``limit`` hourly rows across the stations, not per station.
+
+    The newest ``limit`` hours that have any reading hold at least that many rows. They are found
+    from one column, and only their readings are rolled up.
+    """
+    times = keyed_readings(read_table(spark, data_dir, WEATHER_RAW, stations))
+    hours = times.select(floor_hour("local_time").alias("hour")).distinct()
+    since = hours.orderBy(F.desc("hour")).limit(limit).agg(F.min("hour")).first()[0]
+    hourly = hourly_rollup(read_table(spark, data_dir, WEATHER_RAW, stations, since))
     return top_rows(display_columns(hourly), newest_first(), limit)

@@ -9,9 +9,10 @@ from stationlake.functions.times import DEFAULT_AS_OF, instant
 from stationlake.operators import periods
 from stationlake.operators.joins import Lookup
 from stationlake.operators.merges import absent_rows, union_batches
-from stationlake.plans.ingest.history import loaded_history, raw_table
+from stationlake.plans.ingest.history import loaded_history
 from stationlake.plans.rollups.refresh import refresh_rollups
 from stationlake.schemas import WEATHER_DAILY, WEATHER_HOURLY, WEATHER_RAW, TableSpec, strings
+from stationlake.sources.tables import lake_copy
 from stationlake.storage.exports import JSON_OPTIONS
 from stationlake.storage.lake import Lake, open_lake
 
@@ -54,9 +55,9 @@ def _chart_responses(rollup: DataFrame, grain: str, as_of: datetime) -> DataFram
 
 def _table_responses(hourly: DataFrame, as_of: datetime) -> DataFrame:
     shown = periods.display_columns(hourly)
-    row = F.struct(*shown.columns).alias("row")
+    rows = shown.select("station_id", "local_time", F.struct(*shown.columns).alias("row"))
     spans = [
-        periods.recent_rows(shown, hours, as_of).select("station_id", F.lit(name).alias("period"), row)
+        periods.recent_rows(rows, hours, as_of).withColumn("period", F.lit(name))
         for name, hours in TABLE_PERIODS.items()
     ]
     return (
@@ -99,8 +100,8 @@ def refresh_cache(lake: Lake, as_of: datetime) -> int:
     generation = last.generation + 1 if last else 1
     changed = absent_rows(cache.read(), build_responses(*rollups, as_of), [*CACHE_KEY, "etag"])
     cache.upsert(changed.withColumn("generation", F.lit(generation)))
-    known = raw.agg(F.max("load_seq").alias("load_seq"))
-    generations.append(known.withColumns({"generation": F.lit(generation), "as_of": instant(as_of)}))
+    record = raw.agg(F.lit(generation), instant(as_of), F.max("load_seq"))
+    generations.append(record.toDF(*CACHE_GENERATIONS.columns))
     return generation
 
 
@@ -117,7 +118,7 @@ def response_cache_refresh(
     load fails. Returns the whole cache; ``renewed`` marks what this load changed.
     """
     lake = open_lake(spark, data_dir, lake_dir)
-    raw_table(lake, data_dir)
+    lake_copy(lake, data_dir, WEATHER_RAW)
     refresh_rollups(lake)
     before_load = refresh_cache(lake, as_of)
     with loaded_history(lake, data_dir) as (batch, _):

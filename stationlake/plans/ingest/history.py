@@ -15,7 +15,7 @@ from stationlake.schemas import HISTORY_RESPONSES, WEATHER_DAILY, WEATHER_HOURLY
 from stationlake.session import run_together
 from stationlake.sources.field_maps import HISTORY_FIELDS
 from stationlake.sources.payloads import as_json_files, observations, read_payload_folder
-from stationlake.sources.tables import read_as_stored
+from stationlake.sources.tables import lake_copy, read_as_stored
 from stationlake.storage.lake import Lake, open_lake
 from stationlake.storage.quarantine import accepted, quarantine
 from stationlake.storage.table import Batch, Table
@@ -24,15 +24,9 @@ from stationlake.storage.table import Batch, Table
 QUARANTINES = {"response_id": "history_quarantine", "file_path": "history_file_quarantine"}
 
 
-def raw_table(lake: Lake, data_dir: str) -> Table:
-    """The lake's raw table, which starts as a copy of the one in ``data_dir``."""
-    return lake.seeded_table(WEATHER_RAW, lambda: read_as_stored(lake.spark, data_dir, WEATHER_RAW))
-
-
 def append_readings(raw: Table, readings: DataFrame, origin: str = "response_id") -> range:
     """Append observations in the order of their arrival, and return the ``load_seq`` they got."""
-    last_used = raw.read().agg(F.max("load_seq")).first()[0]
-    first = (last_used or 0) + 1
+    first = (raw.greatest("load_seq") or 0) + 1
     count = raw.append(number_rows(readings, [origin, "position"], "load_seq", first))
     return range(first, first + count)
 
@@ -79,7 +73,7 @@ def loaded_history(
         batch, _ = run_together(
             lake.spark,
             lambda: stack.enter_context(staged_history(lake, data_dir, payload_dir)),
-            lambda: raw_table(lake, data_dir),
+            lambda: lake_copy(lake, data_dir, WEATHER_RAW),
         )
         yield batch, store_observations(lake, batch, _origin(payload_dir))
 

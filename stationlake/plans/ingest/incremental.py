@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from stationlake.operators.dedupe import first_per_key
 from stationlake.operators.joins import Lookup
 from stationlake.operators.merges import absent_rows, union_batches
-from stationlake.plans.ingest.history import append_readings, raw_table
-from stationlake.schemas import HISTORY_RESPONSES, TableSpec
+from stationlake.plans.ingest.history import append_readings
+from stationlake.schemas import HISTORY_RESPONSES, WEATHER_RAW, TableSpec
 from stationlake.sources.field_maps import HISTORY_FIELDS
 from stationlake.sources.payloads import observations
 from stationlake.sources.readings import timed_readings
-from stationlake.sources.tables import read_as_stored, spread
+from stationlake.sources.tables import lake_copy, read_as_stored, spread
 from stationlake.storage.folders import checkpoint
 from stationlake.storage.lake import open_lake
 
@@ -50,7 +50,7 @@ def incremental_delta_load(
     their station and epoch are new, so a run that stops between the two can simply be repeated.
     """
     lake = open_lake(spark, data_dir, lake_dir)
-    raw, mark_table = raw_table(lake, data_dir), lake.table(LOAD_MARKS)
+    raw, mark_table = lake_copy(lake, data_dir, WEATHER_RAW), lake.table(LOAD_MARKS)
     marks = Lookup(mark_table.read() if mark_table.exists() else _high_water_marks(raw.read()))
 
     def against_marks(readings: DataFrame) -> DataFrame:

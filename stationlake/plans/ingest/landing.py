@@ -1,5 +1,6 @@
 """Fetching a station's history: which requests are still due, and storing what came back."""
 
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 from stationlake.functions.times import DEFAULT_AS_OF
 from stationlake.operators.joins import lookup_join
 from stationlake.operators.merges import absent_rows
-from stationlake.schemas import HISTORY_RESPONSES
-from stationlake.sources.payloads import HTTP_OK, open_envelopes
+from stationlake.schemas import HISTORY_RESPONSES, TableSpec, strings
+from stationlake.sources.payloads import open_envelopes
 from stationlake.sources.registry import PERSONAL, listed_stations, read_registry
 from stationlake.sources.tables import read_as_stored, spread
 from stationlake.storage.folders import checkpoint, matches_anything
@@ -21,22 +22,70 @@ CHUNK_DAYS = 31
 
 STATUS_OUTCOMES = {204: "no_content", 401: "unauthorized", 403: "forbidden"}
 
-PAYLOAD_KEY = ["alias", "file_name"]
-PAYLOAD_SCHEMA = "response_id bigint, alias string, file_name string, status int, body string"
+PAYLOAD_KEY = ("file_name", "alias")
+PAYLOADS = HISTORY_RESPONSES.only("response_id", *PAYLOAD_KEY, "status", "body")
+
+# Lists the stored payloads, so that no later run has to open them to know what is there.
+LANDING_INDEX = TableSpec(
+    "landed_payloads",
+    {
+        **strings(*PAYLOAD_KEY),
+        "response_id": "bigint",
+        "observation_count": "int",
+        "delivery": "int",
+    },
+    key=PAYLOAD_KEY,
+)
 
 
 def _holds_observations() -> Column:
     return F.coalesce(F.array_size("elements") > 0, F.lit(False))
 
 
-def _landing_zone(lake: Lake) -> str:
-    return f"{lake.root}/landing"
-
-
-def read_landed(lake: Lake) -> DataFrame:
-    """The stored payloads, as responses that can be loaded."""
-    reader = lake.spark.read.schema(PAYLOAD_SCHEMA)
-    return reader.json(_landing_zone(lake), mode="FAILFAST", recursiveFileLookup=True)
+class LandingZone:
+    """Stored payloads: JSON files in a folder per alias, in numbered deliveries, one per run."""
+
+    def __init__(self, lake: Lake) -> None:
+        self.spark = lake.spark
+        self.path = f"{lake.root}/landing"
+        self.index = lake.table(LANDING_INDEX)
+
+    def _folders(self, delivery: int) -> str:
+        return f"{self.path}/station=*/delivery={delivery}"
+
+    def last_delivery(self) -> int:
+        return self.index.greatest("delivery") or 0
+
+    def read(self, deliveries: Iterable[int]) -> DataFrame:
+        """The payloads of some deliveries, as responses that can be loaded."""
+        folders = [self._folders(delivery) for delivery in deliveries]
+        return self.spark.read.schema(PAYLOADS.ddl).json(folders, mode="FAILFAST")
+
+    def _add_to_index(self, delivery: int) -> int:
+        """Read a delivery back into the index, if it exists, and return its number of payloads."""
+        if not matches_anything(self.spark, self._folders(delivery)):
+            return 0
+        facts = {"observation_count": F.array_size("elements"), "delivery": F.lit(delivery)}
+        return self.index.append(open_envelopes(self.read([delivery])).withColumns(facts))
+
+    def land(self, responses: DataFrame, classified: DataFrame) -> int:
+        """Store the first savable response of each new alias and file name; return their number.
+
+        The choice is made on ids alone, so a body is moved only once, into its folder.
+        """
+        delivery = self.last_delivery() + 1
+        # A run may have stopped between writing its payloads and indexing them.
+        if self._add_to_index(delivery):
+            delivery += 1
+        savable = classified.where(F.col("outcome") == "savable")
+        firsts = savable.groupBy(*PAYLOAD_KEY).agg(F.min("response_id").alias("response_id"))
+        chosen = absent_rows(self.index.read(), firsts, PAYLOAD_KEY).select("response_id")
+        payloads = lookup_join(responses, chosen, ["response_id"], "left_semi").select(
+            *PAYLOADS.columns, F.col("alias").alias("station"), F.lit(delivery).alias("delivery")
+        )
+        writer = isolated(payloads.hint("rebalance", "station").write)
+        writer.partitionBy("station", "delivery").json(self.path, mode="append")
+        return self._add_to_index(delivery)
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
@@ -45,27 +94,8 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     for status, name in STATUS_OUTCOMES.items():
         outcome = outcome.when(F.col("status") == status, name)
     envelopes = open_envelopes(spread(responses, "response_id"))
-    return envelopes.select("response_id", *PAYLOAD_KEY, outcome.otherwise("error").alias("outcome"))
-
-
-def land_payloads(lake: Lake, responses: DataFrame, classified: DataFrame) -> int:
-    """Store the first savable response of each new file name as JSON, in a folder per alias.
-
-    Returns the number of payloads stored. The choice is made on ids alone, so a body is moved once,
-    on its way into its folder.
-    """
-    savable = classified.where(F.col("outcome") == "savable")
-    firsts = savable.groupBy(*PAYLOAD_KEY).agg(F.min("response_id").alias("response_id"))
-    if matches_anything(lake.spark, _landing_zone(lake)):
-        firsts = absent_rows(read_landed(lake), firsts, PAYLOAD_KEY)
-    chosen = checkpoint(firsts.select("response_id"))
-    answered = responses.where(F.col("status") == HTTP_OK)
-    payloads = lookup_join(answered, chosen, ["response_id"], "left_semi").select(
-        "response_id", *PAYLOAD_KEY, "status", "body", F.col("alias").alias("station")
-    )
-    writer = isolated(payloads.hint("rebalance", "station").write)
-    writer.partitionBy("station").json(_landing_zone(lake), mode="append")
-    return chosen.count()
+    outcome = outcome.otherwise("error").alias("outcome")
+    return envelopes.select("response_id", *PAYLOAD_KEY, outcome)
 
 
 def history_land(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
@@ -74,15 +104,12 @@ def history_land(spark: SparkSession, data_dir: str, *, lake_dir: str | None = N
     The first answer for an alias and file name is ``saved`` and later ones are ``skipped``. The
     others are ``empty``, ``no_content``, ``unauthorized``, ``forbidden`` or an ``error``.
     """
-    lake = open_lake(spark, data_dir, lake_dir)
+    zone = LandingZone(open_lake(spark, data_dir, lake_dir))
     responses = read_as_stored(spark, data_dir, HISTORY_RESPONSES)
     classified = checkpoint(classify_responses(responses))
-    land_payloads(lake, responses, classified)
-    stored = open_envelopes(read_landed(lake)).select(
-        "response_id",
-        F.concat_ws("/", *PAYLOAD_KEY).alias("file_path"),
-        F.array_size("elements").alias("observation_count"),
-    )
+    zone.land(responses, classified)
+    file_path = F.concat_ws("/", "alias", "file_name").alias("file_path")
+    stored = zone.index.read().select("response_id", file_path, "observation_count")
     outcome = (
         F.when(F.isnotnull("file_path"), "saved")
         .when(F.col("outcome") == "savable", "skipped")

@@ -18,7 +18,8 @@ WITH responses AS (
     GROUP BY run_start
 )
 SELECT *,
-       rows_read - (SELECT count(*) FROM loadable WHERE run_start = runs.run_start) AS rows_rejected,
+       rows_read - (SELECT count(*) FROM loadable WHERE run_start = runs.run_start)
+           AS rows_rejected,
        (SELECT count(*) FROM inserted WHERE run_start = runs.run_start) AS rows_inserted,
        (SELECT count(*) FROM loadable WHERE run_start = runs.run_start)
            - (SELECT count(*) FROM inserted WHERE run_start = runs.run_start) AS rows_duplicate,

@@ -29,7 +29,9 @@ COMPACT_MEASURES = {
 BUCKET_FORMATS = {"hour": "yyyy-MM-dd HH:00:00", "day": "yyyy-MM-dd"}
 
 RECENT_READINGS = TableSpec(
-    "recent_readings", {"station_id": "string", **FLAT_READING_FIELDS.columns}, dated_by="local_time"
+    "recent_readings",
+    {"station_id": "string", **FLAT_READING_FIELDS.columns},
+    dated_by="local_time",
 )
 SUMMARY_COLUMNS = strings("file_path", "grain", "bucket", "station_id") | doubles(*COMPACT_MEASURES)
 SUMMARY_TABLES = {

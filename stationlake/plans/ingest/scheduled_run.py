@@ -2,7 +2,9 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +12,25 @@ from pyspark.sql import functions as F
 from stationlake.functions.times import DEFAULT_AS_OF
 from stationlake.operators.columns import without_nan
 from stationlake.operators.rollups import daily_rollup, hourly_rollup
-from stationlake.plans.ingest.history import raw_table, store_observations
-from stationlake.plans.ingest.landing import classify_responses, land_payloads, read_landed
+from stationlake.plans.ingest.history import store_observations
+from stationlake.plans.ingest.landing import LandingZone, classify_responses
 from stationlake.plans.ingest.recent_files import append_day_files, choose_day_files
+from stationlake.plans.rollups.refresh import Rollup, readings_of_touched_days
 from stationlake.plans.rollups.upserts import hourly_table
 from stationlake.plans.sales.booking import book_entries
-from stationlake.schemas import HISTORY_RESPONSES, WEATHER_DAILY, TableSpec, strings
+from stationlake.schemas import (
+    HISTORY_RESPONSES,
+    SALE_ENTRIES,
+    WEATHER_DAILY,
+    WEATHER_RAW,
+    TableSpec,
+    strings,
+)
 from stationlake.sources.field_maps import HISTORY_FIELDS
 from stationlake.sources.payloads import observations
-from stationlake.sources.tables import read_as_stored
+from stationlake.sources.tables import lake_copy, read_as_stored
 from stationlake.storage.lake import Lake, open_lake
+from stationlake.storage.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +41,7 @@ RUN_LOG = TableSpec(
         "step_no": "int",
         **strings("step", "status", "error"),
         "rows_written": "bigint",
+        "done_through": "bigint",
         "started_at": "timestamp",
         "finished_at": "timestamp",
     },
@@ -38,24 +50,82 @@ RUN_LOG = TableSpec(
 )
 
 
-def run_logged(lake: Lake, steps: Mapping[str, Callable[[], int]]) -> DataFrame:
+class Progress(NamedTuple):
+    """What a step wrote, and the last delivery, raw row or entry that it has dealt with."""
+
+    rows_written: int
+    done_through: int | None = None
+
+
+# A step is told how far earlier runs got with it.
+Step = Callable[[int | None], Progress]
+
+
+def run_logged(lake: Lake, steps: Mapping[str, Step]) -> DataFrame:
     """Run the steps in order, going on after a failure, and return their entries in the run log."""
     run_log = lake.table(RUN_LOG)
+    done_through = dict(run_log.read().groupBy("step").max("done_through").collect())
     run_started_at = datetime.now(UTC)
-    for step_no, (step, action) in enumerate(steps.items(), start=1):
-        log.info("step %d, %s, starts", step_no, step)
-        entry = {"step_no": step_no, "step": step, "started_at": datetime.now(UTC)}
+    for step_no, (name, step) in enumerate(steps.items(), start=1):
+        log.info("step %d, %s, starts", step_no, name)
+        entry = {"step_no": step_no, "step": name, "started_at": datetime.now(UTC)}
         try:
-            entry |= {"rows_written": action(), "status": "ok"}
+            entry |= {**step(done_through.get(name))._asdict(), "status": "ok"}
         except Exception as error:
-            log.exception("step %d, %s, failed", step_no, step)
+            log.exception("step %d, %s, failed", step_no, name)
             entry |= {"error": f"{type(error).__name__}: {error}", "status": "failed"}
         entry |= {"run_started_at": run_started_at, "finished_at": datetime.now(UTC)}
-        values = [F.lit(entry.get(name)).alias(name) for name in RUN_LOG.columns]
+        values = [F.lit(entry.get(column)).alias(column) for column in RUN_LOG.columns]
         run_log.append(lake.spark.range(1, numPartitions=1).select(*values))
     return run_log.read().where(F.col("run_started_at") == run_started_at)
 
 
+@dataclass(frozen=True)
+class _Steps:
+    lake: Lake
+    data_dir: str
+    as_of: datetime
+
+    def land(self, _: int | None) -> Progress:
+        responses = read_as_stored(self.lake.spark, self.data_dir, HISTORY_RESPONSES)
+        return Progress(LandingZone(self.lake).land(responses, classify_responses(responses)))
+
+    def load_raw(self, last_loaded: int | None) -> Progress:
+        raw, zone = lake_copy(self.lake, self.data_dir, WEATHER_RAW), LandingZone(self.lake)
+        deliveries = range((last_loaded or 0) + 1, zone.last_delivery() + 1)
+        if not deliveries:
+            return Progress(0)
+        parsed = observations(zone.read(deliveries), HISTORY_FIELDS, "response_id")
+        with raw.staged(parsed) as batch:
+            return Progress(len(store_observations(self.lake, batch)), deliveries[-1])
+
+    def load_recent(self, _: int | None) -> Progress:
+        files = choose_day_files(self.lake.spark, self.data_dir, self.as_of)
+        return Progress(append_day_files(self.lake, files))
+
+    def _roll_up(self, table: Table, rollup: Rollup, last_load_seq: int | None) -> Progress:
+        raw = lake_copy(self.lake, self.data_dir, WEATHER_RAW)
+        if last_load_seq is None:
+            readings = without_nan(raw.read())
+        else:
+            news = raw.as_batch(raw.read().where(F.col("load_seq") > last_load_seq))
+            readings = readings_of_touched_days(raw, news)
+        return Progress(table.upsert(rollup(readings)), raw.greatest("load_seq"))
+
+    def daily(self, last_load_seq: int | None) -> Progress:
+        return self._roll_up(self.lake.table(WEATHER_DAILY), daily_rollup, last_load_seq)
+
+    def hourly(self, last_load_seq: int | None) -> Progress:
+        return self._roll_up(hourly_table(self.lake, self.data_dir), hourly_rollup, last_load_seq)
+
+    def sales(self, last_booked: int | None) -> Progress:
+        entries = read_as_stored(self.lake.spark, self.data_dir, SALE_ENTRIES)
+        if last_booked is not None:
+            entries = entries.where(F.col("entry_id") > last_booked)
+        last_entry = entries.agg(F.max("entry_id")).first()[0]
+        return Progress(len(book_entries(self.lake, self.data_dir, entries)), last_entry)
+
+
 def scheduled_run_all(
     spark: SparkSession,
     data_dir: str,
@@ -65,29 +135,11 @@ def scheduled_run_all(
 ) -> DataFrame:
     """Land and load history, load recent files, roll up days and hours, and book new sales.
 
-    Returns each step's status and the number of rows it wrote. A restart skips the payloads that
-    have landed and the readings that are stored.
+    Returns each step's status and the number of rows it wrote. The first run covers everything.
+    Later ones skip stored payloads, readings and sales, and roll up only the days with new rows.
     """
     lake = open_lake(spark, data_dir, lake_dir)
-
-    def land() -> int:
-        responses = read_as_stored(spark, data_dir, HISTORY_RESPONSES)
-        return land_payloads(lake, responses, classify_responses(responses))
-
-    def load_raw() -> int:
-        parsed = observations(read_landed(lake), HISTORY_FIELDS, "response_id")
-        with raw_table(lake, data_dir).staged(parsed) as batch:
-            return len(store_observations(lake, batch))
-
-    def readings() -> DataFrame:
-        return without_nan(raw_table(lake, data_dir).read())
-
-    steps = {
-        "land": land,
-        "load_raw": load_raw,
-        "load_recent": lambda: append_day_files(lake, choose_day_files(spark, data_dir, as_of)),
-        "daily": lambda: lake.table(WEATHER_DAILY).upsert(daily_rollup(readings())),
-        "hourly": lambda: hourly_table(lake, data_dir).upsert(hourly_rollup(readings())),
-        "sales": lambda: len(book_entries(lake, data_dir)),
-    }
-    return run_logged(lake, steps).select("step_no", "step", "status", "rows_written")
+    run = _Steps(lake, data_dir, as_of)
+    steps = (run.land, run.load_raw, run.load_recent, run.daily, run.hourly, run.sales)
+    done = run_logged(lake, {step.__name__: step for step in steps})
+    return done.select("step_no", "step", "status", "rows_written")

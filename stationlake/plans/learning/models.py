@@ -64,10 +64,11 @@ def _fit_and_score(
     """The fitted linear score as an expression; none if the labels leave nothing to learn."""
     if labels["lowest"] == labels["highest"]:
         return None
-    training = rows.dropna(subset="label").select("label", array_to_vector("features").alias("features"))
-    model = estimator.fit(training)
+    vectors = rows.withColumn("features", array_to_vector("features"))
+    model = estimator.fit(vectors.dropna(subset="label"))
     log.info("fitted %s on %d examples", type(estimator).__name__, labels["labelled"])
-    terms = [f"{weight!r}D * features[{n}]" for n, weight in enumerate(model.coefficients.toArray().tolist())]
+    weights = model.coefficients.toArray().tolist()
+    terms = [f"{weight!r}D * features[{n}]" for n, weight in enumerate(weights)]
     return F.expr(" + ".join(terms)) + model.intercept
 
 

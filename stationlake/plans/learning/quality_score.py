@@ -47,7 +47,7 @@ def inconsistencies() -> list[Column]:
 def qc_failure_score(
     spark: SparkSession, data_dir: str, *, test_from: datetime = DEFAULT_TEST_FROM
 ) -> DataFrame:
-    """Score how likely each reading from ``test_from`` on is to fail, learning from earlier ones."""
+    """Score how likely each reading from ``test_from`` on is to fail, as learned from the rest."""
     status = F.col("qcstatus")
     failed = F.when(status.isin(QC_FAILED, QC_PASSED), status == QC_FAILED)
     readings = read_table(spark, data_dir, WEATHER_RAW).withColumns(

@@ -87,9 +87,9 @@ def temperature_forecast(
     # A reading that disagrees with its own heat index is a glitch, which will not last.
     glitch = temp - F.col("felt_temp")
     change = F.when(F.col("target_hour") < wall_time(test_from), F.col("actual") - temp)
-    hours = station_hours(read_table(spark, data_dir, WEATHER_RAW), lead_hours).dropna(subset="temp")
+    hours = station_hours(read_table(spark, data_dir, WEATHER_RAW), lead_hours)
     examples = with_regression(
-        hours.withColumn("actual", _hours_away("temp", lead_hours)),
+        hours.dropna(subset="temp").withColumn("actual", _hours_away("temp", lead_hours)),
         [*_weather_features(), *movements, glitch],
         clamp(change, -40, 40),
         kept=["station_id", "target_hour", "actual", "temp"],
@@ -108,9 +108,9 @@ def rain_forecast(
 ) -> DataFrame:
     """Forecast the probability of rain at each station with a gauge, beside whether it rained."""
     wetness = [F.col("wet"), _hours_away("wet", -3, -1), _hours_away("wet", -12, -4)]
-    hours = station_hours(read_table(spark, data_dir, WEATHER_RAW), lead_hours).dropna(subset="wet")
+    hours = station_hours(read_table(spark, data_dir, WEATHER_RAW), lead_hours)
     examples = with_probability(
-        hours.withColumn("rained", _hours_away("wet", lead_hours) > 0),
+        hours.dropna(subset="wet").withColumn("rained", _hours_away("wet", lead_hours) > 0),
         [*_weather_features(), *wetness],
         F.when(F.col("target_hour") < wall_time(test_from), F.col("rained")),
         kept=["station_id", "target_hour", "rained"],

@@ -43,9 +43,8 @@ def wave_height_estimate(
     features.append(within(F.col("gst") - F.col("wind"), 0, 20))
     features.append(within("pres", 900, 1080) - USUAL_PRESSURE_HPA)
     learned_height = F.when(F.col("time_utc") < instant(test_from), within("wvht", 0, 30))
-    estimates = with_regression(
-        records.join(sustained, ["station_id", "step"]), features, learned_height, [*BUOY_KEY, "wvht"]
-    )
+    examples = records.join(sustained, ["station_id", "step"])
+    estimates = with_regression(examples, features, learned_height, kept=[*BUOY_KEY, "wvht"])
 
     residual = learned_height - F.col("prediction")
     offset = (F.sum(residual) / (F.count(residual) + OFFSET_PRIOR)).alias("offset")

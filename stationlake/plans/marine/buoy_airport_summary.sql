@@ -6,8 +6,8 @@ WITH roster AS (
 ), observations AS (
     SELECT *, temp_c * 9 / 5 + 32 AS temp, wind_mps * 2.236936 AS wind,
            strftime(time_utc AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S+00:00') AS time_text,
-           100 * exp(17.625 * dewpoint_c / (243.04 + dewpoint_c) - 17.625 * temp_c / (243.04 + temp_c))
-               AS humidity
+           100 * exp(17.625 * dewpoint_c / (243.04 + dewpoint_c)
+                     - 17.625 * temp_c / (243.04 + temp_c)) AS humidity
     FROM {{plans/marine/recent_si_observations}}
 )
 SELECT source, station_id, 6 AS period_hours, count(row_id) AS count,

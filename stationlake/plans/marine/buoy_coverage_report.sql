@@ -1,6 +1,7 @@
 WITH records AS {{sources/buoy_combined_feeds}},
 filled AS (
-    SELECT station_id, time_utc, name, name IN ('wdir', 'wspd', 'gst', 'pres', 'atmp', 'dewp') AS air
+    SELECT station_id, time_utc, name,
+           name IN ('wdir', 'wspd', 'gst', 'pres', 'atmp', 'dewp') AS air
     FROM (UNPIVOT records ON COLUMNS(* EXCLUDE (station_id, time_utc)))
     WHERE air OR epoch(time_utc) % 3600 BETWEEN 420 AND 780
 ), active AS (

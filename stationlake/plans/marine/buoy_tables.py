@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.times import DEFAULT_AS_OF, near_minute
 from stationlake.operators.columns import INGESTED_AT, conform_to_table
-from stationlake.operators.merges import merge_columns
 from stationlake.schemas import (
     BUOY_AIR_MEASURES,
     BUOY_FILES,
@@ -141,5 +140,5 @@ def buoy_column_merge(
 
     table = open_lake(spark, data_dir, lake_dir).seeded_table(BUOY_WIND_UPDATED, standard_records)
     winds = read_buoy_feed(spark, data_dir, WIND_MEASURES, CONTINUOUS_WIND_FEED)
-    table.merge(winds, lambda stored, batch: merge_columns(stored, batch, BUOY_KEY, "outcome"))
+    table.merge_columns(winds, outcome="outcome")
     return table.read()

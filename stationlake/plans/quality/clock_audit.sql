@@ -1,6 +1,7 @@
 WITH checked AS (
     SELECT station_id, local_time,
-           abs(date_sub('second', to_timestamp(epoch) AT TIME ZONE zones.name, local_time)) AS error,
+           abs(date_sub('second', to_timestamp(epoch) AT TIME ZONE zones.name, local_time))
+               AS error,
            count(DISTINCT epoch) OVER (PARTITION BY station_id, local_time) AS instants
     FROM {{sources/keyed_readings}}
     LEFT JOIN (SELECT DISTINCT name FROM pg_timezone_names()) zones ON zones.name = tz

@@ -1,5 +1,6 @@
 WITH intervals AS (
-    SELECT station_id, epoch, epoch - lag(epoch) OVER (PARTITION BY station_id ORDER BY epoch) AS gap
+    SELECT station_id, epoch,
+           epoch - lag(epoch) OVER (PARTITION BY station_id ORDER BY epoch) AS gap
     FROM (SELECT DISTINCT station_id, epoch FROM weather_raw)
     WHERE station_id IS NOT NULL AND epoch IS NOT NULL
 ), usual AS (

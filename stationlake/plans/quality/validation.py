@@ -51,7 +51,8 @@ def find_offenders(raw: DataFrame, registry: DataFrame) -> DataFrame:
     )
     listed = listed_stations(registry, PERSONAL).select("station_id", F.lit(True).alias("listed"))
     rows = union_batches([_with_previous_time(keyed_readings(rows)), rows.where("missing_key")])
-    rows = lookup_join(lookup_join(rows, repeated_keys, key, "left"), listed, ["station_id"], "left")
+    rows = lookup_join(rows, repeated_keys, key, "left")
+    rows = lookup_join(rows, listed, ["station_id"], "left")
     rules = {
         "missing_key": F.col("missing_key"),
         "unknown_station": F.isnotnull("station_id") & F.isnull("listed"),

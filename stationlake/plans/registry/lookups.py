@@ -45,7 +45,7 @@ def station_directory(
 
 
 def id_claims(registry: DataFrame) -> DataFrame:
-    """Each entry's different provider ids, with the provider in lower and the code in upper case."""
+    """Each entry's different ids, with the provider in lower case and the code in upper case."""
     normalised = F.transform(
         F.filter(F.map_entries("ids"), lambda entry: entry["value"] != ""),
         lambda e: F.struct(F.lower(e["key"]).alias("provider"), F.upper(e["value"]).alias("code")),

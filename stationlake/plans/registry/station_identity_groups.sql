@@ -1,6 +1,7 @@
 WITH RECURSIVE claims AS {{plans/registry/id_claims}},
 links AS (
-    SELECT a.station_key, b.station_key AS other_key FROM claims a JOIN claims b USING (provider, code)
+    SELECT a.station_key, b.station_key AS other_key
+    FROM claims a JOIN claims b USING (provider, code)
 ), reached(station_key, reached_key) AS (
     SELECT station_key, station_key FROM station_registry
     UNION

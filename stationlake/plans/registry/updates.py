@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stationlake.operators.merges import union_batches
 from stationlake.schemas import STATION_REGISTRY, STATION_UPDATES, TEXT_MAP
 from stationlake.sources.registry import sorted_entries, with_coordinates
-from stationlake.sources.tables import read_as_stored, read_table
+from stationlake.sources.tables import lake_copy, read_table
 from stationlake.storage.lake import open_lake
 
 # Whose name a new station prefers: the personal-station, the aviation, then the buoy provider's.
@@ -109,9 +109,7 @@ def registry_apply_updates(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
 ) -> DataFrame:
     """Apply the station updates to the registry in call order, and list the updated registry."""
-    table = open_lake(spark, data_dir, lake_dir).seeded_table(
-        STATION_REGISTRY, lambda: read_as_stored(spark, data_dir, STATION_REGISTRY)
-    )
+    table = lake_copy(open_lake(spark, data_dir, lake_dir), data_dir, STATION_REGISTRY)
     table.upsert(updated_entries(table.read(), read_table(spark, data_dir, STATION_UPDATES)))
     listed = {name: sorted_entries(name) for name in MAPS}
     listed["preferred_name_order"] = F.coalesce("preferred_name_order", F.array())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stationlake.operators.sequences import number_rows
 from stationlake.schemas import EQUIPMENT_SALES, MONEY, SALE_ENTRIES
-from stationlake.sources.tables import read_as_stored
+from stationlake.sources.tables import lake_copy, read_as_stored
 from stationlake.storage.lake import Lake, open_lake
 
 
@@ -17,15 +17,11 @@ def as_orders(entries: DataFrame, first_order_id: int) -> DataFrame:
     return orders.withColumns(derived).select(*EQUIPMENT_SALES.columns)
 
 
-def book_entries(lake: Lake, data_dir: str) -> range:
-    """Append the sale entries to the lake's sales table, and return the order ids they got."""
-    spark = lake.spark
-    sales = lake.seeded_table(
-        EQUIPMENT_SALES, lambda: read_as_stored(spark, data_dir, EQUIPMENT_SALES)
-    )
-    first = (sales.read().agg(F.max("order_id")).first()[0] or 0) + 1
-    count = sales.append(as_orders(read_as_stored(spark, data_dir, SALE_ENTRIES), first))
-    return range(first, first + count)
+def book_entries(lake: Lake, data_dir: str, entries: DataFrame) -> range:
+    """Append entries to the lake's copy of the sales table, and return the order ids they got."""
+    sales = lake_copy(lake, data_dir, EQUIPMENT_SALES)
+    first = (sales.greatest("order_id") or 0) + 1
+    return range(first, first + sales.append(as_orders(entries, first)))
 
 
 def sales_append(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
@@ -34,5 +30,5 @@ def sales_append(spark: SparkSession, data_dir: str, *, lake_dir: str | None = N
     Entries that look alike are different sales, so booking the same entries twice repeats them.
     """
     lake = open_lake(spark, data_dir, lake_dir)
-    booked = book_entries(lake, data_dir)
+    booked = book_entries(lake, data_dir, read_as_stored(spark, data_dir, SALE_ENTRIES))
     return lake.table(EQUIPMENT_SALES).read().where(F.col("order_id") >= booked.start)

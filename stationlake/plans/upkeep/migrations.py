@@ -15,7 +15,7 @@ from stationlake.operators.columns import (
     without_nan,
 )
 from stationlake.schemas import STORED_HOURLY, WEATHER_HOURLY, WEATHER_RAW
-from stationlake.sources.tables import read_as_stored
+from stationlake.sources.tables import lake_copy, read_as_stored
 from stationlake.storage.lake import open_lake
 
 RAW_WITH_BUCKETS = WEATHER_RAW.extended("weather_raw_bucketed", hour="timestamp_ntz", day="date")
@@ -33,7 +33,7 @@ def hourly_schema_migration(
 ) -> DataFrame:
     """Migrate the stored hourly table: a typed hour, filled time columns, no solar or UV."""
     lake = open_lake(spark, data_dir, lake_dir)
-    old = lake.seeded_table(STORED_HOURLY, lambda: read_as_stored(spark, data_dir, STORED_HOURLY))
+    old = lake_copy(lake, data_dir, STORED_HOURLY)
     return lake.seeded_table(WEATHER_HOURLY, lambda: migrate_hourly(old.read())).read()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationlake.operators.dedupe import first_per_key
 from stationlake.operators.merges import union_batches
-from stationlake.plans.ingest.history import loaded_history, raw_table
+from stationlake.plans.ingest.history import loaded_history
 from stationlake.plans.rollups.refresh import refresh_rollups
 from stationlake.plans.rollups.upserts import hourly_table
 from stationlake.schemas import (
@@ -21,7 +21,7 @@ from stationlake.schemas import (
 )
 from stationlake.session import run_together
 from stationlake.sources.readings import keyed_readings
-from stationlake.sources.tables import read_as_stored, read_table
+from stationlake.sources.tables import lake_copy, read_table
 from stationlake.storage.folders import checkpoint
 from stationlake.storage.lake import Lake, WorkingLake, open_lake, working_lake
 from stationlake.storage.table import Table
@@ -83,10 +83,7 @@ def station_purge(
     """Delete one station from the lake's weather tables, and show what is left of each station."""
     lake = open_lake(spark, data_dir, lake_dir)
     copied = (WEATHER_RAW, STORED_HOURLY)
-    run_together(
-        spark,
-        *[partial(lake.seeded_table, s, partial(read_as_stored, spark, data_dir, s)) for s in copied],
-    )
+    run_together(spark, *[partial(lake_copy, lake, data_dir, spec) for spec in copied])
     return purge_station(lake, [*copied, WEATHER_HOURLY, WEATHER_DAILY], station_id)
 
 
@@ -103,7 +100,9 @@ def tables_reset_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns each station's row counts in the rebuilt tables and the time span that they cover.
     """
     lake = working_lake(spark, data_dir)
-    run_together(spark, lambda: raw_table(lake, data_dir), lambda: hourly_table(lake, data_dir))
+    run_together(
+        spark, lambda: lake_copy(lake, data_dir, WEATHER_RAW), lambda: hourly_table(lake, data_dir)
+    )
     specs = {"raw_rows": WEATHER_RAW, "hourly_rows": WEATHER_HOURLY, "daily_rows": WEATHER_DAILY}
     reset_tables(lake, list(specs.values()))
     with loaded_history(lake, data_dir) as (batch, _):
@@ -119,7 +118,9 @@ def tables_reset_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def raw_deduplicate(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
+def raw_deduplicate(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Store the first-loaded row of each station and time, and show where its copies disagree.
 
     Rows without a station or a time are set aside in a report.

@@ -48,7 +48,10 @@ def prepare_session(spark: SparkSession) -> None:
     daylight saving that would move a station's 02:30 to 03:30 on the day of the spring change.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for name, value in TUNING.items():
+    # Spark would list each of many folders in a task of its own, which costs more than the listing.
+    listing_tasks = str(max(2 * spark.sparkContext.defaultParallelism, 16))
+    tuning = TUNING | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    for name, value in tuning.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 

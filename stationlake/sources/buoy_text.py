@@ -71,7 +71,7 @@ def parse_buoy_files(files: DataFrame, measures: Sequence[str] = TEXT_MEASURES)
     """
     carried = [name for name in files.columns if name != "content"]
     header_names = {**TIME_PARTS, **{name: MEASURE_FIELDS[name][0] for name in measures}}
-    header = _words(F.regexp_extract("content", r"^﻿?[ \t]*#?([^\n]*)", 1))
+    header = _words(F.regexp_extract("content", r"^\uFEFF?[ \t]*#?([^\n]*)", 1))
     index = F.struct(*[_index_in_header(names).alias(name) for name, names in header_names.items()])
     layouts = files.withColumn("header", header).withColumns(
         {"index": index, "width": F.size("header")}

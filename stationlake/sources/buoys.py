@@ -58,9 +58,9 @@ def combine_feeds(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
 
     Only each feed's last delivery counts. Both are chosen in one aggregation, and so one shuffle.
     """
+    record, arrival = F.struct(*measures), F.col("reading_id")
     last_deliveries = [
-        F.max_by(F.struct(*measures), F.when(F.col("feed") == feed, F.col("reading_id"))).alias(feed)
-        for feed in FEEDS
+        F.max_by(record, F.when(F.col("feed") == feed, arrival)).alias(feed) for feed in FEEDS
     ]
     combined = [F.coalesce(*[F.col(feed)[m] for feed in FEEDS]).alias(m) for m in measures]
     return readings.groupBy(*BUOY_KEY).agg(*last_deliveries).select(*BUOY_KEY, *combined)

@@ -5,7 +5,8 @@ FROM (
     SELECT response_id, alias, generate_subscripts(elements, 1) AS position, unnest(elements) AS e
     FROM (
         SELECT response_id, alias,
-               json_extract(CASE WHEN json_valid(body) THEN body END, '$.observations[*]') AS elements
+               json_extract(CASE WHEN json_valid(body) THEN body END, '$.observations[*]')
+                   AS elements
         FROM live_responses
         WHERE endpoint = 'day' AND status = 200
     )

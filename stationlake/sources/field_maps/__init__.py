@@ -76,7 +76,8 @@ class FieldMap:
         """The columns of an observation that was parsed with ``json_schema``."""
         columns = []
         for field in self.fields:
-            path = ".".join(f"`{step}`" for step in (struct_name, field.parent, field.field) if step)
+            steps = (struct_name, field.parent, field.field)
+            path = ".".join(f"`{step}`" for step in steps if step)
             columns.append(FIELD_TYPES[field.type].read(F.col(path)).alias(field.column))
         return columns
 

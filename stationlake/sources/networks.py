@@ -42,10 +42,12 @@ def _personal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _buoy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = read_as_stored(spark, data_dir, BUOY_READINGS)
     numeric = with_numeric_measures(readings, list(BUOY_METRIC_NAMES))
-    return numeric.withColumnsRenamed({"reading_id": "row_id", **BUOY_METRIC_NAMES})
+    standard = numeric.where(F.col("feed") == STANDARD_FEED).drop("feed")
+    return standard.withColumnsRenamed({"reading_id": "row_id", **BUOY_METRIC_NAMES})
 
 
-def _airport_rows(reports: DataFrame) -> DataFrame:
+def _airport_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    reports = read_airport_reports(spark, data_dir)
     return reports.withColumnRenamed("report_id", "row_id").drop("payload", "reason")
 
 
@@ -54,13 +56,10 @@ def read_metric_observations(spark: SparkSession, data_dir: str, *kinds: str) ->
 
     Buoys contribute their standard feed. Rows without a station or a time are included.
     """
-    readers = {
-        PERSONAL: lambda: _personal_rows(spark, data_dir),
-        BUOY: lambda: _buoy_rows(spark, data_dir).where(F.col("feed") == STANDARD_FEED).drop("feed"),
-        AIRPORT: lambda: _airport_rows(read_airport_reports(spark, data_dir)),
-    }
+    readers = {PERSONAL: _personal_rows, BUOY: _buoy_rows, AIRPORT: _airport_rows}
     return union_batches(
-        readers[kind]().select(F.lit(SOURCES[kind]).alias("source"), "*") for kind in kinds
+        readers[kind](spark, data_dir).select(F.lit(SOURCES[kind]).alias("source"), "*")
+        for kind in kinds
     )
 
 

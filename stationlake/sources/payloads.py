@@ -87,8 +87,8 @@ def first_observations(responses: DataFrame, fields: FieldMap = CURRENT_FIELDS)
     """Flatten the first observation of each response; one that has none is ``expired``."""
     carried = [name for name in responses.columns if name not in ("status", "body")]
     first = open_envelopes(responses).select(*carried, F.get("elements", 0).alias("element"))
-    expired = ~F.col("is_object")
-    return flatten_element(first, fields).select(*carried, expired.alias("expired"), *fields.columns)
+    expired = (~F.col("is_object")).alias("expired")
+    return flatten_element(first, fields).select(*carried, expired, *fields.columns)
 
 
 @contextmanager

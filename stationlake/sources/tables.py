@@ -10,8 +10,9 @@ from stationlake.functions.times import wall_time
 from stationlake.operators.columns import without_nan
 from stationlake.schemas import TableSpec
 from stationlake.session import prepare_session
-from stationlake.storage.lake import table_folder
+from stationlake.storage.lake import Lake, table_folder
 from stationlake.storage.layout import LAYOUTS
+from stationlake.storage.table import Table
 
 Stations = Collection[str] | None
 
@@ -64,6 +65,11 @@ def read_table(
     return without_nan(read_as_stored(spark, data_dir, spec, stations, since))
 
 
+def lake_copy(lake: Lake, data_dir: str, spec: TableSpec) -> Table:
+    """The lake's own version of a table, which starts as a copy of the one in ``data_dir``."""
+    return lake.seeded_table(spec, lambda: read_as_stored(lake.spark, data_dir, spec))
+
+
 def spread(rows: DataFrame, unique_column: str) -> DataFrame:
     """Give every core a share of a scan whose rows are costly to parse.
 
@@ -77,7 +83,7 @@ def spread(rows: DataFrame, unique_column: str) -> DataFrame:
 
 
 def read_text_files(spark: SparkSession, root: str, name_pattern: str = "*") -> DataFrame:
-    """Each file that lies one folder below ``root``, as ``file_path`` (folder/name), ``content``."""
+    """Each file one folder below ``root``, as ``file_path`` (folder/name) and ``content``."""
     prepare_session(spark)
     files = spark.read.text(f"{root}/*", wholetext=True, pathGlobFilter=name_pattern)
     escaped_path = F.substring_index("_metadata.file_path", "/", -2)

@@ -4,13 +4,14 @@ import logging
 import uuid
 from collections.abc import Callable, Collection
 from datetime import UTC, datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.schemas import TableSpec
 from stationlake.session import prepare_session
 from stationlake.storage.folders import ScratchFolder, size_in_bytes
-from stationlake.storage.layout import LARGE, Layout, layout_for
+from stationlake.storage.layout import Layout, layout_for
 from stationlake.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -23,17 +24,18 @@ def table_folder(spec: TableSpec) -> str:
 class Lake:
     """Tables under ``root`` that last from run to run.
 
-    They are named like input tables, so ``root`` can be the ``data_dir`` of a later job.
+    They are named like input tables, so ``root`` can be the ``data_dir`` of a later job. The
+    layout is only asked for once a table is needed, since choosing it may mean measuring a folder.
     """
 
-    def __init__(self, spark: SparkSession, root: str, layout: Layout = LARGE) -> None:
+    def __init__(self, spark: SparkSession, root: str, layout: Callable[[], Layout]) -> None:
         prepare_session(spark)
         self.spark = spark
         self.root = root.rstrip("/")
-        self.layout = layout
+        self._layout = cache(layout)
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.root}/{table_folder(spec)}", spec, self.layout)
+        return Table(self.spark, f"{self.root}/{table_folder(spec)}", spec, self._layout())
 
     def seeded_table(self, spec: TableSpec, seed: Callable[[], DataFrame]) -> Table:
         """The table, created from what ``seed`` reads if the lake does not have it yet."""
@@ -49,7 +51,9 @@ class Lake:
         log.info("writing %s to %s", name, path)
         return path
 
-    def write_report(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def write_report(
+        self, name: str, rows: DataFrame, partition_by: str | None = None
+    ) -> DataFrame:
         """Store this run's ``rows`` as Parquet and return them as read back."""
         path = self.new_report_path(name)
         rows.write.parquet(path, partitionBy=partition_by)
@@ -64,7 +68,7 @@ class Lake:
 class WorkingLake(Lake):
     """A lake in a new scratch folder. As this run made all of it, its tables can be dropped."""
 
-    def __init__(self, spark: SparkSession, layout: Layout) -> None:
+    def __init__(self, spark: SparkSession, layout: Callable[[], Layout]) -> None:
         self._scratch = ScratchFolder(spark)
         super().__init__(spark, self._scratch.path, layout)
         log.info("working in %s", self.root)
@@ -81,11 +85,11 @@ class WorkingLake(Lake):
 
 def working_lake(spark: SparkSession, data_dir: str) -> WorkingLake:
     """A new lake, partitioned to suit the amount of data in ``data_dir``."""
-    return WorkingLake(spark, layout_for(size_in_bytes(spark, data_dir)))
+    return WorkingLake(spark, lambda: layout_for(size_in_bytes(spark, data_dir)))
 
 
 def open_lake(spark: SparkSession, data_dir: str, lake_dir: str | None) -> Lake:
     """The lake that a job writes to: the one at ``lake_dir``, or else a new working lake."""
     if lake_dir is None:
         return working_lake(spark, data_dir)
-    return Lake(spark, lake_dir, layout_for(size_in_bytes(spark, data_dir)))
+    return Lake(spark, lake_dir, lambda: layout_for(size_in_bytes(spark, data_dir)))

@@ -17,7 +17,7 @@ class Layout:
     every task would leave a small file in every partition.
     """
 
-    period: Literal["day", "month"]
+    period: Literal["day", "month", "year"]
     buckets: int
     gathered: bool
 
@@ -31,22 +31,22 @@ class Layout:
         return F.pmod(F.xxhash64(spec.key[0]), F.lit(self.buckets))
 
     def period_number(self, time: Column) -> Column:
-        """``yyyyMMdd`` or ``yyyyMM`` as a number; 0 for a missing or unreadable time."""
+        """``yyyyMMdd``, ``yyyyMM`` or ``yyyy`` as a number; 0 for a missing or unreadable time."""
         date = time.try_cast("date")
-        number = F.year(date).cast("bigint") * 100 + F.month(date)
-        if self.period == "day":
-            number = number * 100 + F.day(date)
-        return F.coalesce(number, F.lit(0))
+        year = F.year(date).cast("bigint")
+        month = year * 100 + F.month(date)
+        numbers = {"year": year, "month": month, "day": month * 100 + F.day(date)}
+        return F.coalesce(numbers[self.period], F.lit(0))
 
 
-SMALL = Layout("month", buckets=4, gathered=False)
-LARGE = Layout("day", buckets=256, gathered=True)
-LAYOUTS = (SMALL, LARGE)
+YEARLY = Layout("year", buckets=1, gathered=False)
+MONTHLY = Layout("month", buckets=8, gathered=False)
+DAILY = Layout("day", buckets=256, gathered=True)
 
-# From this size on, a year of data fills daily partitions with files of a healthy size.
-LARGE_FROM_BYTES = 50 * 2**30
+# Each layout with the size of the data, in bytes, from which it gives files of a healthy size.
+LAYOUTS = {DAILY: 50 * 2**30, MONTHLY: 2**28, YEARLY: 0}
 
 
 def layout_for(data_bytes: int) -> Layout:
     """Fine partitions keep rewrites small for big data; coarse ones avoid tiny files."""
-    return LARGE if data_bytes >= LARGE_FROM_BYTES else SMALL
+    return next(layout for layout, least_bytes in LAYOUTS.items() if data_bytes >= least_bytes)

@@ -10,6 +10,8 @@ import secrets
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +67,9 @@ class Table:
         columns = [f"cast(null as {kind}) as `{name}`" for name, kind in self.spec.columns.items()]
         return self.spark.range(1).selectExpr(*columns).limit(0)
 
-    def read(self, partitions: Collection[int] | None = None, first: int | None = None) -> DataFrame:
+    def read(
+        self, partitions: Collection[int] | None = None, first: int | None = None
+    ) -> DataFrame:
         """All rows, those of some partitions, or those from the ``first`` partition on.
 
         A table that was never written has no rows.
@@ -79,6 +83,10 @@ class Table:
             rows = rows.where(F.col(self.partition_name) >= first)
         return rows.drop(self.partition_name)
 
+    def greatest(self, column: str) -> Any:
+        """The greatest value in a column; none if there is no value."""
+        return self.read().agg(F.max(column)).first()[0] if self.exists() else None
+
     def partitions_of(self, rows: DataFrame) -> frozenset[int]:
         """The partitions that ``rows`` fall into."""
         return frozenset(row[0] for row in rows.select(self.partition).distinct().collect())
@@ -144,13 +152,17 @@ class Table:
         """Let each row replace the stored row of its key, or add it. Keys must not repeat."""
         if not self.exists():
             return self.append(rows)
-        return self.merge(rows, lambda stored, new: merges.upsert_rows(stored, new, self.key))
+        return self.merge(rows, partial(merges.upsert_rows, keys=self.key))
+
+    def merge_columns(self, rows: DataFrame, outcome: str | None = None) -> int:
+        """Update only the columns that ``rows`` have and add new keys; append keyless rows.
 
-    def merge_columns(self, rows: DataFrame) -> int:
-        """Update only the columns that ``rows`` have and add new keys; append if they lack a key."""
+        ``outcome`` names a column in which to record what the merge did with each row.
+        """
         if not self.key or not set(self.key) <= set(rows.columns):
+            rows = rows.withColumn(outcome, F.lit("inserted")) if outcome else rows
             return self.append(merges.union_batches([self.no_rows(), rows]))
-        return self.merge(rows, lambda stored, new: merges.merge_columns(stored, new, self.key))
+        return self.merge(rows, partial(merges.merge_columns, keys=self.key, outcome=outcome))
 
     def keep_first(self, batch: Batch, order_by: Sequence[str]) -> None:
         """Keep the first version of each key, whether it is stored or in the batch.

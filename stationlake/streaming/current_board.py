@@ -91,7 +91,9 @@ def store_polls(lake: Lake, responses: DataFrame, batch_id: int) -> None:
     rows = stations.rows.join(uncounted, "station_id", "left").withColumns(
         {"failed_since": failed_since, "batch_id": F.lit(batch_id)}
     )
-    run_together(lake.spark, lambda: failure_log.insert_absent(failures), lambda: board.upsert(rows))
+    run_together(
+        lake.spark, lambda: failure_log.insert_absent(failures), lambda: board.upsert(rows)
+    )
 
 
 def stream_current_board(
@@ -104,7 +106,8 @@ def stream_current_board(
 ) -> DataFrame:
     """Keep a board of each station's newest good observation and its failed polls since."""
     lake = open_lake(spark, data_dir, lake_dir)
-    Stream("board", POLL_FEED, lake, partial(store_polls, lake)).run(data_dir, inbox_dir, deliveries)
+    stream = Stream("board", POLL_FEED, lake, partial(store_polls, lake))
+    stream.run(data_dir, inbox_dir, deliveries)
     return (
         lake.table(CURRENT_BOARD)
         .read()

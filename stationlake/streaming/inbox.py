@@ -36,8 +36,8 @@ class Stream:
     store: Callable[[DataFrame, int], None]
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
-    def catch_up(self, inbox_dir: str) -> None:
-        """Start from the checkpoint, handle every file that has arrived since, and stop."""
+    def catch_up(self, inbox_dir: str) -> bool:
+        """Handle the files that have arrived since the checkpoint, and say if there were any."""
         reader = self.lake.spark.readStream.schema(self.feed.spec.ddl).options(
             recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH, mode="FAILFAST"
         )
@@ -53,20 +53,20 @@ class Stream:
             query.awaitTermination()
         finally:
             query.stop()
+        return any(progress.numInputRows for progress in query.recentProgress)
 
-    def run(self, data_dir: str, inbox_dir: str | None, deliveries: int) -> None:
+    def run(self, data_dir: str, inbox_dir: str | None, deliveries: int) -> bool:
         """Catch up with ``inbox_dir``, or else replay the feed's table from ``data_dir``.
 
         In a replay the stream is stopped after each delivery and restarted for the next, just as
         a scheduler would run it.
         """
         if inbox_dir is not None:
-            self.catch_up(inbox_dir)
-            return
+            return self.catch_up(inbox_dir)
         rows = read_as_stored(self.lake.spark, data_dir, self.feed.spec)
         replay_dir = f"{self.lake.root}/replays/{self.name}"
-        for _ in deliver(rows, self.feed, replay_dir, deliveries):
-            self.catch_up(replay_dir)
+        runs = [self.catch_up(replay_dir) for _ in deliver(rows, self.feed, replay_dir, deliveries)]
+        return any(runs)
 
 
 def deliver(rows: DataFrame, feed: Feed, inbox_dir: str, deliveries: int) -> Iterator[str]:

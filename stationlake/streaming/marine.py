@@ -6,7 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.operators.joins import Lookup
-from stationlake.plans.marine.airport_table import AIRPORT_OBSERVATIONS, store_reports, with_evidence
+from stationlake.plans.marine.airport_table import (
+    AIRPORT_OBSERVATIONS,
+    store_reports,
+    with_evidence,
+)
 from stationlake.schemas import AIRPORT_REPORTS, BUOY_FILES, TableSpec, doubles, strings
 from stationlake.session import run_together
 from stationlake.sources.airports import normalize_reports
@@ -92,7 +96,7 @@ def _window_hours(start: Column, direction: int) -> Column:
     return F.explode(F.sequence(start, start + F.lit(step * (WINDOW_HOURS - 1)), F.lit(step)))
 
 
-def store_airport_windows(lake: Lake, reports: DataFrame) -> None:
+def store_windows(lake: Lake, reports: DataFrame) -> None:
     """Merge a batch of reports and recompute the windows that they fall into.
 
     A correction can lower a maximum, so windows are rebuilt from the stored reports and not
@@ -130,6 +134,6 @@ def stream_airport_windows(
 ) -> DataFrame:
     """Keep every airport's six-hour summaries current, with a window starting at each hour."""
     lake = open_lake(spark, data_dir, lake_dir)
-    stream = Stream("airports", AIRPORT_FEED, lake, lambda rows, _: store_airport_windows(lake, rows))
+    stream = Stream("airports", AIRPORT_FEED, lake, lambda rows, _: store_windows(lake, rows))
     stream.run(data_dir, inbox_dir, deliveries)
     return lake.table(AIRPORT_WINDOWS).read()

@@ -53,7 +53,8 @@ def stream_history_ingest(
     stream = Stream("history", HISTORY_FEED, lake, lambda rows, _: store_history(lake, rows))
     stream.run(data_dir, inbox_dir, deliveries)
     measures = ("avg_temp", "avg_humidity", "avg_wnd_spd", "pressure_max", "total_precip")
-    return lake.table(STREAMED_RAW).read().select(*WEATHER_RAW.key, "response_id", "epoch", *measures)
+    readings = lake.table(STREAMED_RAW).read()
+    return readings.select(*WEATHER_RAW.key, "response_id", "epoch", *measures)
 
 
 def store_rollups(lake: Lake, readings: DataFrame) -> None:

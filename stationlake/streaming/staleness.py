@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.times import DEFAULT_AS_OF, epoch_of, from_epoch
+from stationlake.operators.merges import union_batches
 from stationlake.plans.quality.reporting import STALE_AFTER_SECONDS
 from stationlake.schemas import WEATHER_RAW, TableSpec
 from stationlake.sources.readings import timed_readings
@@ -33,11 +34,10 @@ ALERT_LOG = TableSpec(
 )
 
 
-def short_spells(readings: DataFrame, as_of: datetime) -> DataFrame:
+def short_spells(readings: DataFrame) -> DataFrame:
     """Reduce readings to the first and last of each time slot too short to hold a silence."""
     return (
         timed_readings(readings)
-        .where(F.col("epoch") <= epoch_of(as_of))
         .groupBy("station_id", F.floor(F.col("epoch") / STALE_AFTER_SECONDS).alias("slot"))
         .agg(F.min("epoch").alias("first_epoch"), F.max("epoch").alias("last_epoch"))
         .drop("slot")
@@ -47,11 +47,13 @@ def short_spells(readings: DataFrame, as_of: datetime) -> DataFrame:
 def join_spells(spells: DataFrame, as_of: datetime) -> DataFrame:
     """Join spells that no silence separates, and give each the alert that follows it, if any.
 
-    A station has only a few spells per day, whatever its rate of readings.
+    A station has only a few spells per day, whatever its rate of readings. Spells that lie after
+    ``as_of`` are kept, but close no alert until their time has come.
     """
     in_order = Window.partitionBy("station_id").orderBy("first_epoch")
     heard_until = F.max("last_epoch").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    last, resumed = F.col("last_epoch"), F.lead("first_epoch").over(in_order)
+    last, following = F.col("last_epoch"), F.lead("first_epoch").over(in_order)
+    resumed = F.when(following <= epoch_of(as_of), following)
     silence = F.coalesce(resumed, F.lit(epoch_of(as_of))) - last
     return (
         spells.withColumn("returns", F.col("first_epoch") - heard_until > STALE_AFTER_SECONDS)
@@ -70,10 +72,10 @@ def join_spells(spells: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def store_alerts(lake: Lake, readings: DataFrame, as_of: datetime) -> None:
-    """Fold a batch into the log. Every station is judged anew, as the silent ones send nothing."""
+def update_alerts(lake: Lake, as_of: datetime, *batches: DataFrame) -> None:
+    """Fold batches into the log. Every station is judged anew, as the silent ones send nothing."""
     log = lake.table(ALERT_LOG)
-    spells = log.read().unionByName(short_spells(readings, as_of), allowMissingColumns=True)
+    spells = union_batches([log.read(), *map(short_spells, batches)])
     log.replace_partitions(join_spells(spells, as_of))
 
 
@@ -88,10 +90,12 @@ def stream_staleness_alerts(
 ) -> DataFrame:
     """Raise one alert per silence of more than four hours, and close it when the station returns.
 
-    Late readings shorten, split or withdraw alerts.
+    Late readings shorten, split or withdraw alerts. A run that finds no new file still raises
+    the alerts that have fallen due.
     """
     lake = open_lake(spark, data_dir, lake_dir)
-    stream = Stream("alerts", SIGHTING_FEED, lake, lambda rows, _: store_alerts(lake, rows, as_of))
-    stream.run(data_dir, inbox_dir, deliveries)
+    stream = Stream("alerts", SIGHTING_FEED, lake, lambda rows, _: update_alerts(lake, as_of, rows))
+    if not stream.run(data_dir, inbox_dir, deliveries):
+        update_alerts(lake, as_of)
     alerts = lake.table(ALERT_LOG).read().where(F.isnotnull("alert_utc"))
     return alerts.select("station_id", *ALERT_TIMES)

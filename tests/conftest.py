@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from stationlake.operators.joins import BROADCAST_LIMIT_SETTING
 from stationlake.session import build_session, prepare_session
 from stationlake.storage.lake import Lake
-from stationlake.storage.layout import SMALL
+from stationlake.storage.layout import MONTHLY
 from tests.support import INPUT_TABLES, Row, write_rows
 
 
@@ -36,7 +36,7 @@ def tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Cal
 
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
-    return Lake(spark, str(tmp_path / "lake"), SMALL)
+    return Lake(spark, str(tmp_path / "lake"), lambda: MONTHLY)
 
 
 @pytest.fixture

@@ -40,7 +40,7 @@ def test_a_summary_weighs_hours_and_a_day_weighs_readings(spark, tables):
 
 
 def test_ytd_is_the_calendar_year_in_summaries_and_365_days_in_charts(spark, tables):
-    rows = [reading("2023-12-31 12:00", 1.0), reading("2024-01-01", 2.0), reading("2025-01-01", 4.0)]
+    rows = [reading("2023-12-31", 1.0), reading("2024-01-01", 2.0), reading("2025-01-01", 4.0)]
     data_dir = tables(weather_raw=[*rows, reading("2024-01-01", 8.0, "other")])
     options = {"stations": ["S"], "periods": ["ytd"]}
     assert tuples(jobs.period_summary(spark, data_dir, **options), "temp_avg") == [(2,)]

@@ -50,12 +50,15 @@ def test_landing_classifies_responses_and_never_stores_one_twice(spark, tables,
     answers += [response(text) for text in (good[:-2], "[]", "null", '{"observations": 5}')]
     data_dir = tables(history_responses=answers)
     outcomes = ["empty", "saved", "skipped", "saved", "no_content", "unauthorized", "forbidden"]
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Table, "append", stop)
+        jobs.history_land(spark, data_dir, lake_dir=lake.root)
+    files = data_files(f"{lake.root}/landing")
+    assert len({file.parent for file in files}) == 2
+
     first = tuples(jobs.history_land(spark, data_dir, lake_dir=lake.root))
     assert [row[1] for row in first] == outcomes + ["error"] * 6
     assert [row[2:] for row in first if row[2]] == [("roof/f.json", 2), ("007/ x/f.json", 2)]
-
-    files = data_files(f"{lake.root}/landing")
-    assert len({file.parent for file in files}) == 2
     assert tuples(jobs.history_land(spark, data_dir, lake_dir=lake.root)) == first
     assert data_files(f"{lake.root}/landing") == files
 
@@ -187,14 +190,18 @@ def test_recent_files_are_chosen_by_folder_and_date(spark, tables, lake, tmp_pat
     assert unreadable == [("a/20240310.json",), ("a/20240311.json",)]
 
 
-def test_a_scheduled_run_goes_on_after_a_failure_and_can_be_restarted(spark, history_dir, lake):
-    def outcomes():
-        steps = jobs.scheduled_run_all(spark, history_dir, lake_dir=lake.root)
-        return [(status, rows) for _, _, status, rows in tuples(steps)]
+def test_scheduled_runs_survive_a_failure_and_do_only_new_work(spark, tables, history_dir, lake):
+    def rows_written(data_dir):
+        steps = tuples(jobs.scheduled_run_all(spark, data_dir, lake_dir=lake.root))
+        return [rows if status == "ok" else status for _, _, status, rows in steps]
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(scheduled_run, "daily_rollup", stop)
-        assert outcomes() == [("ok", 2), ("ok", 2), ("ok", 0), ("failed", None), ("ok", 3), ("ok", 1)]
+        assert rows_written(history_dir) == [2, 2, 0, "failed", 3, 1]
     failures = stored(lake, "run_log").where("error is not null and started_at <= finished_at")
     assert tuples(failures, "step", "error") == [("daily", "Stopped: ")]
-    assert outcomes()[:4] == [("ok", 0), ("ok", 0), ("ok", 0), ("ok", 2)]
+    assert rows_written(history_dir) == [0, 0, 0, 2, 0, 0]
+
+    late = response(body(observation("S", LAST_YEAR)), file_name="late.json", response_id=9)
+    news = tables(history_responses=[late], sale_entries=[{}, {}])
+    assert rows_written(news) == [1, 1, 0, 1, 1, 1]

@@ -56,7 +56,8 @@ def test_the_rain_forecast_ranks_wet_hours_first(spark):
 
 def test_the_quality_score_ranks_failed_readings_first(spark):
     rows = jobs.qc_failure_score(spark, sample_dir("sf0.01")).toPandas()
-    assert [(len(rows),)] == sql_rows("SELECT count(*) FROM weather_raw WHERE local_time >= '2024-03-01'")
+    march = sql_rows("SELECT load_seq FROM weather_raw WHERE local_time >= '2024-03-01'")
+    assert_same_rows(zip(rows.load_seq), march)
     assert rows.score.between(0, 1).all()
     checked = rows.dropna(subset="failed")
     assert area_under_roc(checked.failed, checked.score) >= 0.8
@@ -76,7 +77,7 @@ def test_day_types_explain_most_of_the_variance(spark, lake):
     result = jobs.weather_day_types(spark, sample_dir("sf0.01"), lake_dir=lake.root)
     measures = ("avg_temp", "avg_humidity", "avg_wnd_spd", "pressure_max")
     medians = ", ".join(f"median({name}) FILTER (NOT isnan({name}))" for name in measures)
-    days = sql_rows(f"SELECT station_id, local_time::DATE, {medians} FROM weather_raw GROUP BY 1, 2")
+    days = sql_rows(f"SELECT station_id, local_time::DATE, {medians} FROM weather_raw GROUP BY ALL")
     assert_same_rows(tuples(result.drop("day_type")), [day for day in days if None not in day])
 
     rows = result.toPandas()

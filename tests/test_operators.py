@@ -55,7 +55,8 @@ def test_rows_are_numbered_across_tasks(spark, configure):
 @pytest.mark.parametrize("block_width", [1, 7, 10_000])
 def test_previous_values_cross_empty_blocks(spark, block_width):
     series = random_series(2, values=1000)
-    found = sequences.with_previous(as_frame(spark, series), "key", "position", "value", block_width)
+    rows = as_frame(spark, series)
+    found = sequences.with_previous(rows, "key", "position", "value", block_width)
     expected = [
         (key, *point, points[n - 1][1] if n else None)
         for key, points in series.items()
@@ -86,9 +87,8 @@ def test_neighbours_count_only_within_reach(spark, block_width):
 @pytest.mark.parametrize("block_width", [2, 16])
 def test_as_of_values_expire(spark, block_width):
     series, moments = random_series(4, values=1000), random_series(5)
-    found = sequences.latest_values(
-        as_frame(spark, moments), as_frame(spark, series), "key", "position", "value", 5, block_width
-    )
+    asked, known = as_frame(spark, moments), as_frame(spark, series)
+    found = sequences.latest_values(asked, known, "key", "position", "value", 5, block_width)
     expected = []
     for key, points in moments.items():
         for moment, _ in points:
@@ -168,7 +168,8 @@ def test_a_salted_join_equals_a_plain_one(spark, without_broadcasts, how):
     keys = ["hot"] * 300 + [None] * 100 + ["rare", "unlisted"]
     facts = frame(spark, "key string, n int", [(key, n % 50) for n, key in enumerate(keys)])
     lookup = frame(spark, "key string, label int", [("hot", 1), ("rare", 2), ("x", 3), (None, 4)])
-    assert tuples(lookup_join(facts, lookup, ["key"], how)) == tuples(facts.join(lookup, "key", how))
+    salted = lookup_join(facts, lookup, ["key"], how)
+    assert tuples(salted) == tuples(facts.join(lookup, "key", how))
 
 
 def test_a_hot_key_is_spread_over_tasks(spark, without_broadcasts, configure):

@@ -83,7 +83,8 @@ def test_coverage_estimates_are_close_and_ignore_repeats(spark, tables):
         }
         for _ in range(40_000)
     ]
-    once, twice = (jobs.approx_network_coverage(spark, tables(weather_raw=rows * n)) for n in (1, 2))
+    once = jobs.approx_network_coverage(spark, tables(weather_raw=rows))
+    twice = jobs.approx_network_coverage(spark, tables(weather_raw=rows * 2))
     assert tuples(once.drop("readings")) == tuples(twice.drop("readings"))
     assert once.count() == 5
     for grain, start, readings, stations, station_hours in tuples(once):

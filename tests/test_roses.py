@@ -7,8 +7,8 @@ SVG = "{http://www.w3.org/2000/svg}"
 
 
 def wind(station, hour, speed, direction):
-    time = wall(f"2024-03-01 {hour:02}:00")
-    return {"station_id": station, "local_time": time, "avg_wnd_spd": speed, "avg_wnd_dir": direction}
+    key = {"station_id": station, "local_time": wall(f"2024-03-01 {hour:02}:00")}
+    return key | {"avg_wnd_spd": speed, "avg_wnd_dir": direction}
 
 
 def test_directions_are_averaged_on_the_circle(spark, tables):
@@ -43,7 +43,8 @@ def test_every_station_gets_a_well_formed_picture(spark, tables, lake):
 
     waves, winds = (ElementTree.parse(file) for file in report_files(lake, "rose_images", "svg"))
     texts = [text.text for text in winds.iter(f"{SVG}text")]
-    assert {"01:00 · calm 50%", "23:00 · calm 100%", "pws:S · " + name.replace("\n", " ")} < {*texts}
+    assert {"01:00 · calm 50%", "23:00 · calm 100%"} < set(texts)
+    assert "pws:S · " + name.replace("\n", " ") in texts
     assert texts[-1].startswith("3 readings from 2024-03-01 to 2024-03-01")
 
     def petal_tip(picture):

@@ -7,8 +7,8 @@ from tests.support import json_report, report_files, stored, tuples, utc
 
 
 def test_entries_are_numbered_on_from_the_highest_order(spark, tables, lake):
-    sale = {"sale_timestamp": utc("2024-03-01 23:59"), "units_sold": 3, "unit_price": Decimal("0.1")}
-    data_dir = tables(sale_entries=[{"entry_id": 90}, {"entry_id": 7, **sale}])
+    sale = {"sale_timestamp": utc("2024-03-01 23:59"), "unit_price": Decimal("0.1")}
+    data_dir = tables(sale_entries=[{"entry_id": 90}, {"entry_id": 7, "units_sold": 3, **sale}])
     for first in (1, 3):
         booked = jobs.sales_append(spark, data_dir, lake_dir=lake.root)
         assert tuples(booked, "order_id", "sale_date", "total_sale") == [

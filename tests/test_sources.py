@@ -109,7 +109,7 @@ def test_each_buoy_file_is_read_by_its_own_header(spark):
         "2024 03 01 10 30  100"
     )
     old = "YY MM DD hh BAR\tWD\n99 12 31 23 9999.0 MM\n 00 01 01 00 1010 999 \n"
-    files = frame(spark, "file_id int, content string", [(1, recent), (2, old), (3, ""), (4, "#YY")])
+    files = frame(spark, "file_id int, content string", enumerate([recent, old, "", "#YY"], 1))
     lines = parse_buoy_files(files, ["wdir", "wspd", "pres"])
     assert tuples(lines.where("reason is null").drop("reason", "evidence")) == [
         (1, 4, utc("2024-03-01 10:20"), 99, None, 999),

@@ -2,14 +2,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from stationlake.operators.columns import conform_to_table
 from stationlake.schemas import WEATHER_RAW, TableSpec
 from stationlake.sources.tables import read_table
 from stationlake.storage import folders
 from stationlake.storage.lake import Lake
-from stationlake.storage.layout import LARGE, LAYOUTS, SMALL, layout_for
+from stationlake.storage.layout import DAILY, MONTHLY, YEARLY, layout_for
 from tests.support import data_files, frame, physical_plan, records, tuples, utc, wall, write_rows
 
 SPEC = TableSpec(
@@ -22,9 +21,9 @@ JANUARY, MARCH = utc("2024-01-05"), utc("2024-03-05")
 OLD_ROWS = [("s", JANUARY, 7.0, 8.0), ("s", MARCH, 1.0, 2.0)]
 
 
-@pytest.fixture(params=LAYOUTS, ids=lambda layout: layout.period)
+@pytest.fixture(params=[MONTHLY, DAILY], ids=lambda layout: layout.period)
 def table(spark, tmp_path, request):
-    lake = Lake(spark, str(tmp_path), request.param)
+    lake = Lake(spark, str(tmp_path), lambda: request.param)
     return lake.seeded_table(SPEC, lambda: frame(spark, SPEC.ddl, OLD_ROWS))
 
 
@@ -85,12 +84,11 @@ def test_leftovers_of_a_killed_write_are_not_committed(table, batch):
 
 
 def test_a_stored_table_keeps_its_layout(spark, table, tmp_path):
-    for layout in LAYOUTS:
-        assert Lake(spark, str(tmp_path), layout).table(SPEC).layout == table.layout
+    assert Lake(spark, str(tmp_path), lambda: YEARLY).table(SPEC).layout == table.layout
 
 
-def test_large_data_gets_daily_partitions():
-    assert (layout_for(10**9), layout_for(10**14)) == (SMALL, LARGE)
+def test_more_data_gets_finer_partitions():
+    assert [layout_for(10**n) for n in (6, 10, 14)] == [YEARLY, MONTHLY, DAILY]
 
 
 def test_reading_a_lake_prunes_partitions_stations_and_columns(spark, lake, tables):

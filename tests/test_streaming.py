@@ -144,13 +144,14 @@ def test_shuffled_deliveries_and_a_stop_do_not_change_the_result(
 
 
 def test_a_history_file_delivered_again_changes_nothing(spark, tables, lake, tmp_path):
-    rows = [{"response_id": 1, "status": 200, "body": body(observation("S", "2024-03-01 10:00:00"), 5)}]
+    text = body(observation("S", "2024-03-01 10:00:00"), "offline")
     inbox = tmp_path / "inbox"
     for _ in range(2):
-        deliver(inbox, schemas.HISTORY_RESPONSES, rows)
-        table = jobs.stream_history_ingest(spark, tables(), inbox_dir=str(inbox), lake_dir=lake.root)
-        assert (table.count(), stored(lake, "history_quarantine").count()) == (1, 1)
-    assert set(schemas.WEATHER_RAW.columns) - set(stored(lake, "streamed_raw").columns) == {"load_seq"}
+        deliver(inbox, schemas.HISTORY_RESPONSES, [{"response_id": 1, "status": 200, "body": text}])
+        jobs.stream_history_ingest(spark, tables(), inbox_dir=str(inbox), lake_dir=lake.root)
+        table, rejects = stored(lake, "streamed_raw"), stored(lake, "history_quarantine")
+        assert (table.count(), rejects.count()) == (1, 1)
+    assert set(schemas.WEATHER_RAW.columns) - set(table.columns) == {"load_seq"}
 
 
 def test_a_replay_that_is_run_again_counts_no_sale_twice(spark, tables, lake):

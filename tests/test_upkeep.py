@@ -102,7 +102,7 @@ def test_no_file_holds_a_purged_station(spark, mixed_stations, caplog):
 
 
 def test_a_lasting_lake_names_the_folders_that_a_purge_leaves(spark, mixed_stations, lake):
-    with pytest.raises(PermissionError, match="part_month=202303"):
+    with pytest.raises(PermissionError, match="part_year=2023"):
         jobs.station_purge(spark, mixed_stations, station_id="S", lake_dir=lake.root)
 
 
@@ -117,7 +117,8 @@ def test_reset_tables_are_empty_and_carry_their_schema(spark, mixed_stations):
 def test_freshness_survives_an_unreadable_table(spark, mixed_stations, caplog):
     # A made-up corrupt file.
     Path(mixed_stations, "buoy_readings.parquet").write_text("this is not Parquet")
-    assert set(tuples(jobs.table_freshness(spark, mixed_stations), "table_name")) == {("weather_raw",)}
+    freshness = jobs.table_freshness(spark, mixed_stations)
+    assert set(tuples(freshness, "table_name")) == {("weather_raw",)}
     assert "buoy_readings cannot be read" in caplog.text
 
 

@@ -23,7 +23,7 @@ from stationlake.plans.dashboard.current import (
 )
 from stationlake.plans.dashboard.hourly_rows import last_hourly_rows, recent_hourly_rows
 from stationlake.plans.dashboard.response_cache import response_cache_refresh
-from stationlake.plans.dashboard.summary import period_summary
+from stationlake.plans.dashboard.summary import period_summary, stored_period_summary
 from stationlake.plans.ingest.audit import load_run_audit
 from stationlake.plans.ingest.history import history_load, history_refresh
 from stationlake.plans.ingest.incremental import incremental_delta_load
@@ -51,7 +51,8 @@ from stationlake.plans.marine.reports import (
 from stationlake.plans.quality.baselines import approx_station_percentiles, sensor_baseline_clipping
 from stationlake.plans.quality.cleaning import clean_observations
 from stationlake.plans.quality.clocks import clock_audit
-from stationlake.plans.quality.coverage import approx_network_coverage
+from stationlake.plans.quality.coverage import approx_network_coverage, sensor_inventory
+from stationlake.plans.quality.rejects import feed_reject_rates
 from stationlake.plans.quality.reporting import reporting_gaps, station_status
 from stationlake.plans.quality.sensors import stuck_sensor_runs, temperature_spikes
 from stationlake.plans.quality.validation import raw_validation_quarantine
@@ -113,6 +114,7 @@ __all__ = [
     "derive_dewpoint",
     "derive_humidity",
     "distinct_stations",
+    "feed_reject_rates",
     "five_minute_load",
     "history_backfill_pending",
     "history_land",
@@ -153,6 +155,7 @@ __all__ = [
     "sales_window_summary",
     "scheduled_run_all",
     "sensor_baseline_clipping",
+    "sensor_inventory",
     "series_decimation",
     "station_directory",
     "station_identity_groups",
@@ -160,6 +163,7 @@ __all__ = [
     "station_purge",
     "station_site_clusters",
     "station_status",
+    "stored_period_summary",
     "stream_airport_windows",
     "stream_buoy_merge",
     "stream_current_board",

@@ -32,7 +32,6 @@ SUMMARY_FIGURES = {
     "solar_rad_max": (F.max, "solar_rad_max"),
     "uv_max": (F.max, "uv_max"),
 }
-SOLAR_MEASURES = ("solar_rad_max", "uv_max")
 
 
 class ChartPeriod(NamedTuple):

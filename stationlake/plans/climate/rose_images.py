@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.angles import SECTOR_DEGREES
+from stationlake.functions.paths import folder_name
 from stationlake.functions.times import DEFAULT_AS_OF
 from stationlake.operators.merges import union_batches
 from stationlake.plans.climate import roses
@@ -172,7 +173,7 @@ def wind_rose_images(
 ) -> DataFrame:
     """Draw each station's 24 wind roses and each buoy's wave rose, and export them as SVG files.
 
-    Each file lies in the folder ``subject=<wind or wave>/station_key=<key>`` of the report. The
+    Each file lies in the folder ``subject=<wind or wave>/station=<key>`` of the report. The
     result has a row per picture, with the markup in ``svg``.
     """
     registry = read_registry(spark, data_dir)
@@ -196,8 +197,9 @@ def wind_rose_images(
 
     images = union_batches(run_together(spark, wind_sheets, wave_sheets))
     path = open_lake(spark, data_dir, lake_dir).new_report_path("rose_images")
-    folders = ["subject", "station_key"]
-    files = spread(images.select(*folders, "svg"), "station_key")
+    folders = ["subject", "station"]
+    named = images.withColumn("station", folder_name("station_key"))
+    files = spread(named.select(*folders, "svg"), "station")
     # Only Spark's CSV writer lets a file have another extension. Unquoted, it writes plain text.
     files.write.partitionBy(*folders).options(extension="svg", quote="", sep="\t").csv(path)
     return images

@@ -17,16 +17,15 @@ from stationlake.operators.periods import (
     pack_series,
     side_by_side,
 )
-from stationlake.operators.rollups import daily_rollup, hourly_rollup
 from stationlake.schemas import WEATHER_RAW
 from stationlake.sources.readings import keyed_readings, measure_series, timed_readings
+from stationlake.sources.rollups import RAW, read_rollup
 from stationlake.sources.tables import Stations, read_table
 from stationlake.storage.exports import export_json
 from stationlake.storage.folders import checkpoint
 from stationlake.storage.lake import open_lake
 
 ALL_PERIODS = tuple(CHART_PERIODS)
-ROLLUPS = {"hourly": hourly_rollup, "daily": daily_rollup}
 
 
 def _read_points(
@@ -36,12 +35,11 @@ def _read_points(
     periods: Sequence[str],
     metric: str,
     as_of: datetime,
+    source: str,
 ) -> DataFrame:
-    """Chart points from raw readings. Each grain reads only as far back as its periods reach."""
+    """Read chart points. Each grain reads only as far back as its periods reach."""
     rollups = {
-        grain: ROLLUPS[grain](
-            read_table(spark, data_dir, WEATHER_RAW, stations, since=min(starts.values()))
-        )
+        grain: read_rollup(spark, data_dir, grain, source, stations, since=min(starts.values()))
         for grain, starts in chart_starts(periods, as_of).items()
     }
     return chart_points(rollups, [metric], periods, as_of)
@@ -55,6 +53,7 @@ def metric_series(
     periods: Sequence[str] = ALL_PERIODS,
     metric: str = "temp_avg",
     as_of: datetime = DEFAULT_AS_OF,
+    source: str = RAW,
 ) -> DataFrame:
     """Give each station's series of a metric: hourly for ``1d`` and ``7d``, else daily.
 
@@ -62,7 +61,7 @@ def metric_series(
     """
     in_time_order = Window.partitionBy("station_id", "period").orderBy("ts")
     position = F.row_number().over(in_time_order).alias("position")
-    points = _read_points(spark, data_dir, stations, periods, metric, as_of)
+    points = _read_points(spark, data_dir, stations, periods, metric, as_of, source)
     return points.select("station_id", "period", "ts", position, F.col(metric).alias("value"))
 
 
@@ -74,11 +73,12 @@ def packed_series(
     periods: Sequence[str] = ALL_PERIODS,
     metric: str = "wind_gust_max",
     as_of: datetime = DEFAULT_AS_OF,
+    source: str = RAW,
     lake_dir: str | None = None,
 ) -> DataFrame:
     """Pack each series into the parallel arrays that a chart takes, and export them as JSON."""
-    points = _read_points(spark, data_dir, stations, periods, metric, as_of)
-    known = keyed_readings(read_table(spark, data_dir, WEATHER_RAW, stations))
+    points = _read_points(spark, data_dir, stations, periods, metric, as_of, source)
+    known = read_rollup(spark, data_dir, "daily", source, stations)
     packed = pack_series(points, [metric], known, periods)
     series = checkpoint(packed.withColumnRenamed(metric, "metric_values"))
     export_json(series, open_lake(spark, data_dir, lake_dir).new_report_path("packed_series"))
@@ -93,9 +93,10 @@ def network_mean_series(
     periods: Sequence[str] = ALL_PERIODS,
     metric: str = "temp_avg",
     as_of: datetime = DEFAULT_AS_OF,
+    source: str = RAW,
 ) -> DataFrame:
     """Average a metric across stations at each time; one that reports often weighs no more."""
-    points = _read_points(spark, data_dir, stations, periods, metric, as_of)
+    points = _read_points(spark, data_dir, stations, periods, metric, as_of, source)
     return mean_across_stations(points, metric)
 
 
@@ -114,6 +115,7 @@ def compare_stations(
     period: str = "7d",
     metric: str = "temp_avg",
     as_of: datetime = DEFAULT_AS_OF,
+    source: str = RAW,
 ) -> DataFrame:
     """Show stations' series side by side on the first one's time axis.
 
@@ -122,7 +124,7 @@ def compare_stations(
     recent = read_table(spark, data_dir, WEATHER_RAW, since=chart_start(period, as_of))
     chosen = stations or busiest_stations(recent, 3)
     named = [station for station in chosen if station is not None]
-    points = _read_points(spark, data_dir, named, [period], metric, as_of)
+    points = _read_points(spark, data_dir, named, [period], metric, as_of, source)
     return side_by_side(points, metric, chosen)
 
 

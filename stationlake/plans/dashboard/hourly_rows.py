@@ -5,12 +5,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.functions.times import DEFAULT_AS_OF, floor_hour
+from stationlake.functions.times import DEFAULT_AS_OF
 from stationlake.operators.periods import display_columns, newest_first, recent_rows, top_rows
-from stationlake.operators.rollups import hourly_rollup
-from stationlake.schemas import WEATHER_RAW
-from stationlake.sources.readings import keyed_readings
-from stationlake.sources.tables import Stations, read_table
+from stationlake.sources.rollups import RAW, read_rollup
+from stationlake.sources.tables import Stations
 from stationlake.storage.exports import export_json
 from stationlake.storage.folders import checkpoint
 from stationlake.storage.lake import open_lake
@@ -23,26 +21,32 @@ def recent_hourly_rows(
     stations: Stations = None,
     hours: int = 48,
     as_of: datetime = DEFAULT_AS_OF,
+    source: str = RAW,
     lake_dir: str | None = None,
 ) -> DataFrame:
     """List all hourly rows of the last ``hours`` hours, and export them as JSON, newest first."""
-    raw = read_table(spark, data_dir, WEATHER_RAW, stations, as_of - timedelta(hours=hours))
-    rows = checkpoint(display_columns(recent_rows(hourly_rollup(raw), hours, as_of)))
+    since = as_of - timedelta(hours=hours)
+    hourly = read_rollup(spark, data_dir, "hourly", source, stations, since)
+    rows = checkpoint(display_columns(recent_rows(hourly, hours, as_of)))
     path = open_lake(spark, data_dir, lake_dir).new_report_path("recent_hourly_rows")
     export_json(rows.orderBy(*newest_first()), path)
     return rows
 
 
 def last_hourly_rows(
-    spark: SparkSession, data_dir: str, *, stations: Stations = None, limit: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    stations: Stations = None,
+    limit: int = 100,
+    source: str = RAW,
 ) -> DataFrame:
     """List the newest ``limit`` hourly rows across the stations, not per station.
 
     The newest ``limit`` hours that have any reading hold at least that many rows. They are found
-    from one column, and only their readings are rolled up.
+    from the keys alone, and only their readings are rolled up.
     """
-    times = keyed_readings(read_table(spark, data_dir, WEATHER_RAW, stations))
-    hours = times.select(floor_hour("local_time").alias("hour")).distinct()
+    hours = read_rollup(spark, data_dir, "hourly", source, stations).select("hour").distinct()
     since = hours.orderBy(F.desc("hour")).limit(limit).agg(F.min("hour")).first()[0]
-    hourly = hourly_rollup(read_table(spark, data_dir, WEATHER_RAW, stations, since))
+    hourly = read_rollup(spark, data_dir, "hourly", source, stations, since)
     return top_rows(display_columns(hourly), newest_first(), limit)

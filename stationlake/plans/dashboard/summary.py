@@ -6,14 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.functions.times import DEFAULT_AS_OF
-from stationlake.operators.periods import (
-    SOLAR_MEASURES,
-    SUMMARY_PERIODS,
-    summarise_periods,
-    summary_start,
-)
-from stationlake.operators.rollups import hourly_rollup
-from stationlake.schemas import WEATHER_RAW
+from stationlake.operators.columns import backfill_time_columns, retype_columns
+from stationlake.operators.periods import SUMMARY_PERIODS, summarise_periods, summary_start
+from stationlake.schemas import STORED_HOURLY
+from stationlake.sources.rollups import RAW, read_rollup
 from stationlake.sources.tables import Stations, read_table
 
 
@@ -24,11 +20,26 @@ def period_summary(
     stations: Stations = None,
     periods: Sequence[str] = SUMMARY_PERIODS,
     as_of: datetime = DEFAULT_AS_OF,
+    source: str = RAW,
 ) -> DataFrame:
     """Summarise each station over the last day, week and 30 days, the year and all time.
 
     Figures are taken over hourly means, so a burst of readings weighs no more than a quiet hour.
     An unknown period means all time. Readings older than every period asked for are not read.
     """
-    raw = read_table(spark, data_dir, WEATHER_RAW, stations, summary_start(periods, as_of))
-    return summarise_periods(hourly_rollup(raw, *SOLAR_MEASURES), periods, as_of)
+    hourly = read_rollup(spark, data_dir, "hourly", source, stations, summary_start(periods, as_of))
+    return summarise_periods(hourly, periods, as_of)
+
+
+def stored_period_summary(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    stations: Stations = None,
+    periods: Sequence[str] = SUMMARY_PERIODS,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Summarise the stations from the unmigrated hourly table, whose raw rows may be long gone."""
+    stored = read_table(spark, data_dir, STORED_HOURLY, stations)
+    hourly = backfill_time_columns(retype_columns(stored, {"hour": "timestamp_ntz"}), "hourly")
+    return summarise_periods(hourly, periods, as_of)

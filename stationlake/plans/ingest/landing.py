@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.functions.paths import folder_name
 from stationlake.functions.times import DEFAULT_AS_OF
 from stationlake.operators.joins import lookup_join
 from stationlake.operators.merges import absent_rows
@@ -80,11 +81,11 @@ class LandingZone:
         savable = classified.where(F.col("outcome") == "savable")
         firsts = savable.groupBy(*PAYLOAD_KEY).agg(F.min("response_id").alias("response_id"))
         chosen = absent_rows(self.index.read(), firsts, PAYLOAD_KEY).select("response_id")
-        payloads = lookup_join(responses, chosen, ["response_id"], "left_semi").select(
-            *PAYLOADS.columns, F.col("alias").alias("station"), F.lit(delivery).alias("delivery")
-        )
-        writer = isolated(payloads.hint("rebalance", "station").write)
-        writer.partitionBy("station", "delivery").json(self.path, mode="append")
+        payloads = lookup_join(responses, chosen, ["response_id"], "left_semi")
+        folders = {"station": folder_name("alias"), "delivery": F.lit(delivery)}
+        placed = payloads.select(*PAYLOADS.columns).withColumns(folders)
+        writer = isolated(placed.hint("rebalance", "station").write)
+        writer.partitionBy(*folders).json(self.path, mode="append")
         return self._add_to_index(delivery)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.operators.quantiles import exact_median
+from stationlake.plans.learning.models import clamp
 from stationlake.schemas import WEATHER_RAW
 from stationlake.sources.readings import keyed_readings
 from stationlake.sources.tables import read_table
@@ -21,6 +22,9 @@ DAY_FEATURES = {
 }
 DAY_KEY = ["station_id", "day"]
 
+# Far beyond any reading; it only keeps an infinite value from turning every distance into NaN.
+FEATURE_LIMIT = 1e12
+
 
 def typical_days(raw: DataFrame) -> DataFrame:
     """The features of each station-day that has them all. Medians shrug off faulty readings."""
@@ -39,14 +43,15 @@ def typical_days(raw: DataFrame) -> DataFrame:
 
 def cluster_days(days: DataFrame, types: int, seed: int) -> DataFrame:
     """Add ``day_type``: the day's k-means cluster over the standardised features."""
-    moments = {f"{name}_mean": F.avg(name) for name in DAY_FEATURES}
-    moments |= {f"{name}_std": F.stddev_pop(name) for name in DAY_FEATURES}
+    features = {name: clamp(F.col(name), -FEATURE_LIMIT, FEATURE_LIMIT) for name in DAY_FEATURES}
+    moments = {f"{name}_mean": F.avg(value) for name, value in features.items()}
+    moments |= {f"{name}_std": F.stddev_pop(value) for name, value in features.items()}
     days, measured = measured_checkpoint(days, **moments)
     if not measured["rows"]:
         return days.withColumn("day_type", F.lit(0))
     standardised = [
-        (F.col(name) - measured[f"{name}_mean"]) / (measured[f"{name}_std"] or 1.0)
-        for name in DAY_FEATURES
+        (value - measured[f"{name}_mean"]) / (measured[f"{name}_std"] or 1.0)
+        for name, value in features.items()
     ]
     points = days.withColumn("features", array_to_vector(F.array(*standardised)))
     model = KMeans(k=types, seed=seed, tol=0.01, predictionCol="day_type").fit(points)

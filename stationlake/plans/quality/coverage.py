@@ -1,16 +1,28 @@
-"""How much of the network reports."""
+"""How much of the network reports, and with which sensors."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.functions.times import floor_hour
+from stationlake.functions.times import HOUR_SECONDS, floor_hour
 from stationlake.schemas import WEATHER_RAW
 from stationlake.sources.readings import keyed_readings
-from stationlake.sources.tables import read_as_stored
+from stationlake.sources.tables import read_as_stored, read_table
 
 # 2**13 registers give a standard error of about 1.2 percent.
 SKETCH_BITS = 13
 
+# Each sensor that a personal station can have, and a raw column that only this sensor fills.
+SENSOR_COLUMNS = {
+    "thermometer": "avg_temp",
+    "hygrometer": "avg_humidity",
+    "anemometer": "avg_wnd_spd",
+    "wind_vane": "avg_wnd_dir",
+    "barometer": "pressure_max",
+    "rain_gauge": "total_precip",
+    "solar": "solar_rad_max",
+    "uv": "uv_max",
+}
+
 
 def approx_network_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the stations and station-hours covered on each day and in each month.
@@ -39,3 +51,32 @@ def approx_network_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
             *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
         )
     )
+
+
+def sensor_inventory(spark: SparkSession, data_dir: str, *, lapse_hours: int = 24) -> DataFrame:
+    """Say which sensors each station has, so the dashboard offers only metrics that it can draw.
+
+    A sensor is ``absent`` if it never gave a value, ``lapsed`` if the station has gone on
+    reporting without it for more than ``lapse_hours``, and otherwise ``working``.
+    """
+    sensors = [
+        F.struct(
+            F.lit(sensor).alias("sensor"),
+            (F.count(column) / F.count("*")).alias("filled_share"),
+            F.max(F.when(F.isnotnull(column), F.col("local_time"))).alias("last_value_at"),
+        )
+        for sensor, column in SENSOR_COLUMNS.items()
+    ]
+    quiet_seconds = F.timestamp_diff("SECOND", "last_value_at", "last_reading_at")
+    status = (
+        F.when(F.isnull("last_value_at"), "absent")
+        .when(quiet_seconds > lapse_hours * HOUR_SECONDS, "lapsed")
+        .otherwise("working")
+    )
+    return (
+        keyed_readings(read_table(spark, data_dir, WEATHER_RAW))
+        .groupBy("station_id")
+        .agg(F.max("local_time").alias("last_reading_at"), F.array(*sensors).alias("sensors"))
+        .select("station_id", F.inline("sensors"), "last_reading_at")
+        .withColumn("status", status)
+    )

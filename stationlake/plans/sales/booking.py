@@ -10,9 +10,12 @@ from stationlake.storage.lake import Lake, open_lake
 
 
 def as_orders(entries: DataFrame, first_order_id: int) -> DataFrame:
-    """Number the entries without gaps in the order of entry, and derive their date and total."""
+    """Number the entries without gaps in the order of entry, and derive their date and total.
+
+    A total too large for the money type is null; the entry is booked all the same.
+    """
     orders = number_rows(entries, ["entry_id"], "order_id", first_order_id)
-    total = (F.col("units_sold") * F.col("unit_price")).cast(MONEY)
+    total = (F.col("units_sold") * F.col("unit_price")).try_cast(MONEY)
     derived = {"sale_date": F.to_date("sale_timestamp"), "total_sale": total}
     return orders.withColumns(derived).select(*EQUIPMENT_SALES.columns)
 

@@ -22,5 +22,6 @@ WITH raw_text AS (
 )
 SELECT * EXCLUDE (example),
        CASE WHEN data_type = 'double' THEN example::DOUBLE END AS example_number,
-       CASE WHEN data_type <> 'double' THEN example END AS example_text
+       CASE data_type WHEN 'double' THEN NULL WHEN 'timestamp_ntz' THEN example[:19]
+                      ELSE example END AS example_text
 FROM profiles

@@ -5,6 +5,7 @@ import pytest
 from stationlake import jobs
 from stationlake.operators.rollups import DAILY_MEASURES, HOURLY_MEASURES
 from tests.support import (
+    assert_same_rows,
     body,
     json_report,
     observation,
@@ -142,3 +143,16 @@ def test_a_load_renews_only_the_answers_that_it_changes(spark, tables, lake):
     assert refresh() == (bodies, set())
     later, _ = refresh(as_of=wall("2024-03-14"))
     assert later["T", "table", "24h", "all"] == {"rows": []}
+
+
+def test_a_lake_s_rollups_give_the_same_answers_as_its_raw_table(spark, lake):
+    jobs.history_refresh(spark, sample_dir("sf0.001"), lake_dir=lake.root)
+    for job in (
+        jobs.period_summary,
+        jobs.packed_series,
+        jobs.network_mean_series,
+        jobs.recent_hourly_rows,
+        jobs.last_hourly_rows,
+    ):
+        answers = [job(spark, lake.root, source=source) for source in ("raw", "rollups")]
+        assert_same_rows(*[tuples(rows.drop("solar_rad_max", "uv_max")) for rows in answers])

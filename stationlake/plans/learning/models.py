@@ -77,14 +77,16 @@ def with_regression(
     features: Sequence[Column],
     label: Column,
     kept: Sequence[str],
-    penalty: float = 0.01,
+    penalty: float = 10.0,
 ) -> DataFrame:
     """The ``kept`` columns with a ``prediction`` by ridge regression.
 
     The model learns from the rows whose ``label`` is not null, so that is how rows are held out.
+    The penalty is shared among those rows, so it holds the model back only while they are few.
     """
     rows, labels = _prepare(examples, features, label, kept)
-    score = _fit_and_score(LinearRegression(solver="normal", regParam=penalty), rows, labels)
+    ridge = LinearRegression(solver="normal", regParam=penalty / max(labels["labelled"], 1))
+    score = _fit_and_score(ridge, rows, labels)
     prediction = F.lit(labels["lowest"] or 0.0) if score is None else score
     return rows.select(*kept, prediction.alias("prediction"))
 

@@ -27,6 +27,9 @@ CELL_DEGREES = 5
 UPWIND_BANDS = {"near": (0, 1), "middle": (2, 3), "far": (4, 5, 6)}
 SIGNALS = ("temp_change", "pressure", "pressure_change")
 
+# Stations of one region share their weather, so a thousand examples hold few independent ones.
+PENALTY = 3000.0
+
 STATION = ["source", "station_id"]
 CELL_DAY = ["cell_x", "cell_y", "day"]
 
@@ -126,7 +129,7 @@ def offshore_regional_forecast(
     change = F.when(F.col("target_day") < first_issue, F.col("actual") - F.col("temp"))
     kept = ["station_id", "day", "lead_days", "target_day", "upwind_sources", "actual", "temp"]
     return (
-        with_regression(examples, features, clamp(change, -30, 30), kept, penalty=0.3)
+        with_regression(examples, features, clamp(change, -30, 30), kept, PENALTY)
         .where(F.col("day") >= first_issue)
         .withColumn("forecast", F.col("temp") + F.col("prediction"))
         .fillna({"upwind_sources": 0})

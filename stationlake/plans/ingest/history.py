@@ -1,7 +1,7 @@
 """Loading history payloads into the raw table, and on into the hourly and daily tables."""
 
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from stationlake.operators.rollups import both_grains
 from stationlake.operators.sequences import number_rows
 from stationlake.plans.rollups.refresh import refresh_rollups
 from stationlake.schemas import HISTORY_RESPONSES, WEATHER_DAILY, WEATHER_HOURLY, WEATHER_RAW
-from stationlake.session import run_together
+from stationlake.session import alongside, run_together
 from stationlake.sources.field_maps import HISTORY_FIELDS
 from stationlake.sources.payloads import as_json_files, observations, read_payload_folder
 from stationlake.sources.tables import lake_copy, read_as_stored
@@ -47,35 +47,24 @@ def store_observations(lake: Lake, batch: Batch, origin: str = "response_id") ->
     return loaded
 
 
-@contextmanager
-def staged_history(lake: Lake, data_dir: str, payload_dir: str | None = None) -> Iterator[Batch]:
-    """Parse the history payloads once, from the responses table or from a folder of files."""
-    with ExitStack() as stack:
-        if payload_dir is None:
-            responses = read_as_stored(lake.spark, data_dir, HISTORY_RESPONSES)
-            files = stack.enter_context(as_json_files(responses))
-        else:
-            files = read_payload_folder(lake.spark, payload_dir)
-        parsed = observations(files, HISTORY_FIELDS, _origin(payload_dir))
-        yield stack.enter_context(lake.table(WEATHER_RAW).staged(parsed))
-
-
-def _origin(payload_dir: str | None) -> str:
-    return "response_id" if payload_dir is None else "file_path"
-
-
 @contextmanager
 def loaded_history(
     lake: Lake, data_dir: str, payload_dir: str | None = None
 ) -> Iterator[tuple[Batch, range]]:
     """Load the history payloads; yield them as a staged batch, and the new rows' ``load_seq``."""
-    with ExitStack() as stack:
-        batch, _ = run_together(
-            lake.spark,
-            lambda: stack.enter_context(staged_history(lake, data_dir, payload_dir)),
-            lambda: lake_copy(lake, data_dir, WEATHER_RAW),
-        )
-        yield batch, store_observations(lake, batch, _origin(payload_dir))
+    spark = lake.spark
+    if payload_dir is None:
+        responses = read_as_stored(spark, data_dir, HISTORY_RESPONSES)
+        origin, payload_files = "response_id", as_json_files(responses)
+    else:
+        origin, payload_files = "file_path", nullcontext(read_payload_folder(spark, payload_dir))
+    with (
+        alongside(spark, lambda: lake_copy(lake, data_dir, WEATHER_RAW)) as copying,
+        payload_files as payloads,
+        lake.table(WEATHER_RAW).staged(observations(payloads, HISTORY_FIELDS, origin)) as batch,
+    ):
+        copying.result()
+        yield batch, store_observations(lake, batch, origin)
 
 
 def history_load(

@@ -8,12 +8,14 @@ from stationlake.operators.joins import Lookup
 from stationlake.operators.merges import absent_rows, union_batches
 from stationlake.plans.ingest.history import append_readings
 from stationlake.schemas import HISTORY_RESPONSES, WEATHER_RAW, TableSpec
+from stationlake.session import alongside
 from stationlake.sources.field_maps import HISTORY_FIELDS
 from stationlake.sources.payloads import observations
 from stationlake.sources.readings import timed_readings
 from stationlake.sources.tables import lake_copy, read_as_stored, spread
 from stationlake.storage.folders import checkpoint
 from stationlake.storage.lake import open_lake
+from stationlake.storage.table import Batch, Table
 
 LOAD_MARKS = TableSpec("load_marks", {"station_id": "string", "mark": "bigint"}, ("station_id",))
 
@@ -41,6 +43,22 @@ def _load_report(marks: DataFrame, offered: DataFrame, inserted: DataFrame) -> D
     )
 
 
+def load_delta(raw: Table, batch: Batch, marks: Lookup, overlap_seconds: int) -> DataFrame:
+    """Append the batch's new readings from shortly before each mark on, and report per station."""
+
+    def against_marks(readings: DataFrame) -> DataFrame:
+        in_delta = F.isnull("mark") | (F.col("epoch") >= F.col("mark") - overlap_seconds)
+        marked = marks.join(timed_readings(readings), ["station_id"], "left")
+        return marked.withColumn("in_delta", in_delta)
+
+    offered = against_marks(batch.rows)
+    delta = first_per_key(offered.where("in_delta"), DELTA_KEY, ["response_id", "position"])
+    overlap = against_marks(raw.read().select(*DELTA_KEY)).where("in_delta")
+    loaded = append_readings(raw, absent_rows(overlap, delta, DELTA_KEY))
+    inserted = raw.read(batch.partitions).where(F.col("load_seq") >= loaded.start)
+    return checkpoint(_load_report(marks.rows, offered, inserted))
+
+
 def incremental_delta_load(
     spark: SparkSession, data_dir: str, *, overlap_seconds: int = 900, lake_dir: str | None = None
 ) -> DataFrame:
@@ -50,22 +68,15 @@ def incremental_delta_load(
     their station and epoch are new, so a run that stops between the two can simply be repeated.
     """
     lake = open_lake(spark, data_dir, lake_dir)
-    raw, mark_table = lake_copy(lake, data_dir, WEATHER_RAW), lake.table(LOAD_MARKS)
-    marks = Lookup(mark_table.read() if mark_table.exists() else _high_water_marks(raw.read()))
-
-    def against_marks(readings: DataFrame) -> DataFrame:
-        in_delta = F.isnull("mark") | (F.col("epoch") >= F.col("mark") - overlap_seconds)
-        marked = marks.join(timed_readings(readings), ["station_id"], "left")
-        return marked.withColumn("in_delta", in_delta)
-
     responses = spread(read_as_stored(spark, data_dir, HISTORY_RESPONSES), "response_id")
     parsed = observations(responses, HISTORY_FIELDS, "response_id").drop("reason", "evidence")
-    with raw.staged(parsed) as batch:
-        offered = against_marks(batch.rows)
-        delta = first_per_key(offered.where("in_delta"), DELTA_KEY, ["response_id", "position"])
-        overlap = against_marks(raw.read().select(*DELTA_KEY)).where("in_delta")
-        loaded = append_readings(raw, absent_rows(overlap, delta, DELTA_KEY))
-        inserted = raw.read(batch.partitions).where(F.col("load_seq") >= loaded.start)
-        report = checkpoint(_load_report(marks.rows, offered, inserted))
+    mark_table = lake.table(LOAD_MARKS)
+    with (
+        alongside(spark, lambda: lake_copy(lake, data_dir, WEATHER_RAW)) as copying,
+        lake.table(WEATHER_RAW).staged(parsed) as batch,
+    ):
+        raw = copying.result()
+        marks = mark_table.read() if mark_table.exists() else _high_water_marks(raw.read())
+        report = load_delta(raw, batch, Lookup(marks), overlap_seconds)
     mark_table.upsert(report.select("station_id", F.col("mark_after").alias("mark")))
     return report

@@ -7,15 +7,15 @@ That keeps training as cheap as an aggregation, whatever the number of stations.
 import logging
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.numbers import is_finite
-from stationlake.storage.folders import measured_checkpoint
+from stationlake.storage.folders import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -42,64 +42,67 @@ def mean_over(column: str, keys: Sequence[str], step: str, first: int, last: int
     return F.avg(column).over(Window.partitionBy(*keys).orderBy(step).rangeBetween(first, last))
 
 
-def _prepare(
-    examples: DataFrame, features: Sequence[Column], label: Column, kept: Sequence[str]
-) -> tuple[DataFrame, dict]:
-    """Checkpoint the examples with a ``features`` array, in which what is missing counts as 0."""
+def as_examples(
+    rows: DataFrame, features: Sequence[Column], label: Column, kept: Sequence[str]
+) -> DataFrame:
+    """The ``kept`` columns with a ``label`` and a ``features`` array, in which missing is 0.
+
+    Models learn from the rows whose label is not null, so that is how rows are held out.
+    """
     named = [feature.cast("double").alias(f"_{n}") for n, feature in enumerate(features)]
     filled = [f"if(abs(_{n}) < double('inf'), _{n}, 0)" for n in range(len(features))]
-    rows = examples.select(*kept, label.cast("double").alias("label"), *named).select(
-        *kept,
-        F.when(is_finite(F.col("label")), F.col("label")).alias("label"),
-        F.expr(f"array({', '.join(filled)})").alias("features"),
-    )
-    return measured_checkpoint(
-        rows, labelled=F.count("label"), lowest=F.min("label"), highest=F.max("label")
+    return rows.select(*kept, label.cast("double").alias("label"), *named).select(
+        *kept, "label", F.expr(f"array({', '.join(filled)})").alias("features")
     )
 
 
-def _fit_and_score(
-    estimator: LinearRegression | LogisticRegression, rows: DataFrame, labels: dict
-) -> Column | None:
-    """The fitted linear score as an expression; none if the labels leave nothing to learn."""
-    if labels["lowest"] == labels["highest"]:
-        return None
-    vectors = rows.withColumn("features", array_to_vector("features"))
-    model = estimator.fit(vectors.dropna(subset="label"))
-    log.info("fitted %s on %d examples", type(estimator).__name__, labels["labelled"])
+class _TrainingSet(NamedTuple):
+    rows: DataFrame
+    size: int
+    # The label that all examples have, if there are no two different ones.
+    only_label: float | None
+
+
+def _training_set(examples: DataFrame, pooled: bool, default_label: float) -> _TrainingSet:
+    labelled = examples.dropna(subset="label").select("label", "features")
+    if pooled:
+        weighted = checkpoint(labelled.groupBy("label", "features").count())
+    else:
+        weighted = labelled.withColumn("count", F.lit(1))
+    size, lowest, highest = weighted.agg(F.sum("count"), F.min("label"), F.max("label")).first()
+    log.info("learning from %d examples", size or 0)
+    rows = weighted.withColumn("features", array_to_vector("features"))
+    if not size:
+        return _TrainingSet(rows, 0, default_label)
+    return _TrainingSet(rows, size, lowest if lowest == highest else None)
+
+
+def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """The model as plain arithmetic, which is compiled along with the rest of a query."""
     weights = model.coefficients.toArray().tolist()
     terms = [f"{weight!r}D * features[{n}]" for n, weight in enumerate(weights)]
     return F.expr(" + ".join(terms)) + model.intercept
 
 
-def with_regression(
-    examples: DataFrame,
-    features: Sequence[Column],
-    label: Column,
-    kept: Sequence[str],
-    penalty: float = 10.0,
-) -> DataFrame:
-    """The ``kept`` columns with a ``prediction`` by ridge regression.
+def fit_regression(examples: DataFrame, penalty: float = 10.0) -> Column:
+    """Fit a ridge regression, and return its prediction for an example.
 
-    The model learns from the rows whose ``label`` is not null, so that is how rows are held out.
-    The penalty is shared among those rows, so it holds the model back only while they are few.
+    The penalty is shared among the examples, so it holds the model back only while they are few.
     """
-    rows, labels = _prepare(examples, features, label, kept)
-    ridge = LinearRegression(solver="normal", regParam=penalty / max(labels["labelled"], 1))
-    score = _fit_and_score(ridge, rows, labels)
-    prediction = F.lit(labels["lowest"] or 0.0) if score is None else score
-    return rows.select(*kept, prediction.alias("prediction"))
+    training = _training_set(examples, pooled=False, default_label=0.0)
+    if training.only_label is not None:
+        return F.lit(training.only_label)
+    ridge = LinearRegression(solver="normal", regParam=penalty / training.size)
+    return _linear_score(ridge.fit(training.rows))
 
 
-def with_probability(
-    examples: DataFrame, features: Sequence[Column], label: Column, kept: Sequence[str]
-) -> DataFrame:
-    """The ``kept`` columns with the ``probability`` of a true label, by logistic regression.
+def fit_probability(examples: DataFrame, pooled: bool = False) -> Column:
+    """Fit a logistic regression, and return its probability that an example's label is true.
 
-    The model learns from the rows whose ``label`` is not null, so that is how rows are held out.
+    If the features take few values, ``pooled`` merges equal examples before the many passes.
     """
-    rows, labels = _prepare(examples, features, label, kept)
-    score = _fit_and_score(LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4), rows, labels)
-    uninformed = 0.5 if labels["lowest"] is None else labels["lowest"]
-    probability = F.lit(uninformed) if score is None else 1 / (1 + F.exp(-score))
-    return rows.select(*kept, probability.alias("probability"))
+    training = _training_set(examples, pooled, default_label=0.5)
+    if training.only_label is not None:
+        return F.lit(training.only_label)
+    logistic = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=15, tol=1e-4)
+    return 1 / (1 + F.exp(-_linear_score(logistic.fit(training.rows))))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stationlake.functions.moisture import dewpoint
 from stationlake.functions.times import wall_time
 from stationlake.functions.units import convert
-from stationlake.plans.learning.models import clamp, with_probability
+from stationlake.plans.learning.models import as_examples, clamp, fit_probability
 from stationlake.plans.learning.station_forecasts import DEFAULT_TEST_FROM
 from stationlake.schemas import WEATHER_RAW
 from stationlake.sources.readings import PLAUSIBLE_RANGES
@@ -26,7 +26,7 @@ REPORTED_EXTREMES = {
 
 
 def inconsistencies() -> list[Column]:
-    """How far a reading contradicts physics or itself, each on a scale from 0 to 1."""
+    """How far a reading contradicts physics or itself, each in a few steps from 0 up."""
     temp = F.col("avg_temp")
     implied_dewpoint = convert(dewpoint(convert(temp, "F", "C"), F.col("avg_humidity")), "C", "F")
     excesses = [
@@ -41,7 +41,7 @@ def inconsistencies() -> list[Column]:
     ]
     impossible = [~F.col(name).between(*bounds) for name, bounds in PLAUSIBLE_RANGES.items()]
     missing = [F.isnull(name) for name in PLAUSIBLE_RANGES]
-    return [*[clamp(excess / 20, 0, 1) for excess in excesses], *impossible, *missing]
+    return [*[F.rint(clamp(excess, 0, 20) / 4) for excess in excesses], *impossible, *missing]
 
 
 def qc_failure_score(
@@ -53,10 +53,8 @@ def qc_failure_score(
     readings = read_table(spark, data_dir, WEATHER_RAW).withColumns(
         {"failed": failed, "tested": F.col("local_time") >= wall_time(test_from)}
     )
-    scored = with_probability(
-        readings.where(F.col("tested") | F.isnotnull("failed")),
-        inconsistencies(),
-        F.when(~F.col("tested"), F.col("failed")),
-        kept=["load_seq", "station_id", "failed", "tested"],
-    )
-    return scored.where("tested").drop("tested").withColumnRenamed("probability", "score")
+    shown = ["load_seq", "station_id", "failed"]
+    label = F.when(~F.col("tested"), F.col("failed"))
+    examples = as_examples(readings, inconsistencies(), label, [*shown, "tested"])
+    score = fit_probability(examples, pooled=True).alias("score")
+    return examples.where("tested").select(*shown, score)

@@ -14,7 +14,7 @@ from stationlake.functions.times import DEFAULT_AS_OF
 from stationlake.functions.units import convert
 from stationlake.operators.joins import lookup_join
 from stationlake.operators.merges import union_batches
-from stationlake.plans.learning.models import clamp, mean_over, with_regression, within
+from stationlake.plans.learning.models import as_examples, clamp, fit_regression, mean_over, within
 from stationlake.plans.learning.wave_heights import USUAL_PRESSURE_HPA
 from stationlake.plans.quality.cleaning import LIMITS
 from stationlake.sources.networks import SOURCES, read_metric_observations
@@ -112,7 +112,7 @@ def offshore_regional_forecast(
             "outcomes": F.array(*[_days_away("temp", lead) for lead in leads]),
         }
     )
-    examples = (
+    cases = (
         lookup_join(origins, upwind_weather(days.where(~personal)), CELL_DAY, "left")
         .withColumn("lead_days", F.explode(F.lit(list(leads))))
         .withColumn("target_day", F.date_add("day", "lead_days"))
@@ -128,11 +128,11 @@ def offshore_regional_forecast(
     first_issue = as_of.date() - timedelta(days=test_days - 1)
     change = F.when(F.col("target_day") < first_issue, F.col("actual") - F.col("temp"))
     kept = ["station_id", "day", "lead_days", "target_day", "upwind_sources", "actual", "temp"]
+    examples = checkpoint(as_examples(cases, features, clamp(change, -30, 30), kept))
+    forecast = (F.col("temp") + fit_regression(examples, PENALTY)).alias("forecast")
     return (
-        with_regression(examples, features, clamp(change, -30, 30), kept, PENALTY)
-        .where(F.col("day") >= first_issue)
-        .withColumn("forecast", F.col("temp") + F.col("prediction"))
+        examples.where(F.col("day") >= first_issue)
+        .select(*kept, forecast)
         .fillna({"upwind_sources": 0})
         .withColumnsRenamed({"day": "issue_day", "temp": "persistence"})
-        .drop("prediction")
     )

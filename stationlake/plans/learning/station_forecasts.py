@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.times import HOUR_SECONDS, floor_hour, wall_time
 from stationlake.plans.learning.models import (
+    as_examples,
     clamp,
     daily_cycle,
+    fit_probability,
+    fit_regression,
     mean_over,
-    with_probability,
-    with_regression,
     within,
 )
 from stationlake.schemas import WEATHER_RAW
 from stationlake.sources.readings import PLAUSIBLE_RANGES, keyed_readings
 from stationlake.sources.tables import read_table
+from stationlake.storage.folders import checkpoint
 
 DEFAULT_TEST_FROM = datetime(2024, 3, 1)
 
@@ -88,14 +90,12 @@ def temperature_forecast(
     glitch = temp - F.col("felt_temp")
     change = F.when(F.col("target_hour") < wall_time(test_from), F.col("actual") - temp)
     hours = station_hours(read_table(spark, data_dir, WEATHER_RAW), lead_hours)
-    examples = with_regression(
-        hours.dropna(subset="temp").withColumn("actual", _hours_away("temp", lead_hours)),
-        [*_weather_features(), *movements, glitch],
-        clamp(change, -40, 40),
-        kept=["station_id", "target_hour", "actual", "temp"],
-    )
+    origins = hours.dropna(subset="temp").withColumn("actual", _hours_away("temp", lead_hours))
+    features = [*_weather_features(), *movements, glitch]
+    kept = ["station_id", "target_hour", "actual", "temp"]
+    examples = checkpoint(as_examples(origins, features, clamp(change, -40, 40), kept))
     tested = examples.where(F.isnotnull("actual") & (F.col("target_hour") >= wall_time(test_from)))
-    forecast = (temp + F.col("prediction")).alias("forecast")
+    forecast = (temp + fit_regression(examples)).alias("forecast")
     return tested.select("station_id", "target_hour", "actual", temp.alias("persistence"), forecast)
 
 
@@ -109,10 +109,9 @@ def rain_forecast(
     """Forecast the probability of rain at each station with a gauge, beside whether it rained."""
     wetness = [F.col("wet"), _hours_away("wet", -3, -1), _hours_away("wet", -12, -4)]
     hours = station_hours(read_table(spark, data_dir, WEATHER_RAW), lead_hours)
-    examples = with_probability(
-        hours.dropna(subset="wet").withColumn("rained", _hours_away("wet", lead_hours) > 0),
-        [*_weather_features(), *wetness],
-        F.when(F.col("target_hour") < wall_time(test_from), F.col("rained")),
-        kept=["station_id", "target_hour", "rained"],
-    )
-    return examples.where(F.isnotnull("rained") & (F.col("target_hour") >= wall_time(test_from)))
+    origins = hours.dropna(subset="wet").withColumn("rained", _hours_away("wet", lead_hours) > 0)
+    label = F.when(F.col("target_hour") < wall_time(test_from), F.col("rained"))
+    kept = ["station_id", "target_hour", "rained"]
+    examples = checkpoint(as_examples(origins, [*_weather_features(), *wetness], label, kept))
+    tested = examples.where(F.isnotnull("rained") & (F.col("target_hour") >= wall_time(test_from)))
+    return tested.select(*kept, fit_probability(examples).alias("probability"))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.times import HOUR_SECONDS, instant
 from stationlake.operators.joins import lookup_join
-from stationlake.plans.learning.models import clamp, mean_over, with_regression, within
+from stationlake.plans.learning.models import as_examples, clamp, fit_regression, mean_over, within
 from stationlake.sources.buoys import BUOY_KEY, read_buoy_feed
+from stationlake.storage.folders import checkpoint
 
 DEFAULT_TEST_FROM = datetime(2024, 3, 11, 12)
 
@@ -43,8 +44,9 @@ def wave_height_estimate(
     features.append(within(F.col("gst") - F.col("wind"), 0, 20))
     features.append(within("pres", 900, 1080) - USUAL_PRESSURE_HPA)
     learned_height = F.when(F.col("time_utc") < instant(test_from), within("wvht", 0, 30))
-    examples = records.join(sustained, ["station_id", "step"])
-    estimates = with_regression(examples, features, learned_height, kept=[*BUOY_KEY, "wvht"])
+    described = records.join(sustained, ["station_id", "step"])
+    examples = checkpoint(as_examples(described, features, learned_height, [*BUOY_KEY, "wvht"]))
+    estimates = examples.withColumn("prediction", fit_regression(examples))
 
     residual = learned_height - F.col("prediction")
     offset = (F.sum(residual) / (F.count(residual) + OFFSET_PRIOR)).alias("offset")

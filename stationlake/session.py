@@ -1,7 +1,8 @@
 """Spark session set-up and helpers for submitting work to it."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -56,8 +57,17 @@ def prepare_session(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def alongside(spark: SparkSession, action: Callable[[], Any]) -> Iterator[Future]:
+    """Run a Spark action while the block runs. The block does not end before the action has."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(action))
+        yield running
+    running.result()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, wait for all, and return their results."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with ExitStack() as stack:
+        running = [stack.enter_context(alongside(spark, action)) for action in actions]
     return [action.result() for action in running]

@@ -103,11 +103,13 @@ def summarise_periods(hourly: DataFrame, periods: Sequence[str], as_of: datetime
     figures = {name: reduce(inside(measure)) for name, (reduce, measure) in SUMMARY_FIGURES.items()}
     figures["precip_rate"] = F.lit(0.0)
     figures["precip_total"] = F.coalesce(F.sum(inside("precip_total")), F.lit(0.0))
+    rounded = F.transform(F.array(*figures.values()), lambda figure: round_half_even(figure, 2))
+    named = [F.get("figures", index).alias(name) for index, name in enumerate(figures)]
     return (
         hourly.select("*", F.inline(F.array(*memberships)))
         .groupBy("station_id", "period")
-        .agg(*[figure.alias(name) for name, figure in figures.items()])
-        .withColumns({name: round_half_even(F.col(name), 2) for name in figures})
+        .agg(rounded.alias("figures"))
+        .select("station_id", "period", *named)
     )
 
 

@@ -87,5 +87,6 @@ def daily_rollup(raw: DataFrame, *more_measures: str) -> DataFrame:
 def both_grains(hourly: DataFrame, daily: DataFrame, *more_measures: str) -> DataFrame:
     """The headline measures of hours and days in one frame, told apart by ``grain``."""
     columns = ["station_id", "local_time", *more_measures, *HEADLINE_MEASURES]
-    hours = hourly.withColumnsRenamed(DAILY_NAMES).select(F.lit("hour").alias("grain"), *columns)
+    hourly = hourly.withColumnsRenamed(DAILY_NAMES).withColumn("local_time", F.col("hour"))
+    hours = hourly.select(F.lit("hour").alias("grain"), *columns)
     return hours.union(daily.select(F.lit("day").alias("grain"), *columns))

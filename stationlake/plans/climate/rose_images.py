@@ -20,7 +20,7 @@ from stationlake.plans.registry.lookups import display_name
 from stationlake.schemas import WEATHER_RAW
 from stationlake.session import run_together
 from stationlake.sources.registry import BUOY, PERSONAL, read_registry, station_key
-from stationlake.sources.tables import read_table, spread
+from stationlake.sources.tables import read_table
 from stationlake.storage.folders import checkpoint
 from stationlake.storage.lake import open_lake
 
@@ -199,7 +199,7 @@ def wind_rose_images(
     path = open_lake(spark, data_dir, lake_dir).new_report_path("rose_images")
     folders = ["subject", "station"]
     named = images.withColumn("station", folder_name("station_key"))
-    files = spread(named.select(*folders, "svg"), "station")
+    files = named.select(*folders, "svg").repartition(spark.sparkContext.defaultParallelism)
     # Only Spark's CSV writer lets a file have another extension. Unquoted, it writes plain text.
     files.write.partitionBy(*folders).options(extension="svg", quote="", sep="\t").csv(path)
     return images

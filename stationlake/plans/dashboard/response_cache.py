@@ -11,7 +11,8 @@ from stationlake.operators.joins import Lookup
 from stationlake.operators.merges import absent_rows, union_batches
 from stationlake.plans.ingest.history import loaded_history
 from stationlake.plans.rollups.refresh import refresh_rollups
-from stationlake.schemas import WEATHER_DAILY, WEATHER_HOURLY, WEATHER_RAW, TableSpec, strings
+from stationlake.schemas import WEATHER_RAW, TableSpec, strings
+from stationlake.sources.rollups import STORED, read_rollup
 from stationlake.sources.tables import lake_copy
 from stationlake.storage.exports import JSON_OPTIONS
 from stationlake.storage.lake import Lake, open_lake
@@ -87,7 +88,7 @@ def refresh_cache(lake: Lake, as_of: datetime) -> int:
     """
     cache, generations = lake.table(RESPONSE_CACHE), lake.table(CACHE_GENERATIONS)
     raw = lake.table(WEATHER_RAW).read()
-    rollups = [lake.table(spec).read() for spec in (WEATHER_HOURLY, WEATHER_DAILY)]
+    rollups = [read_rollup(lake.spark, lake.root, grain, STORED) for grain in ("hourly", "daily")]
     history = generations.read().withColumn("same_time", F.col("as_of") == instant(as_of))
     last = history.orderBy(F.desc("generation")).first()
     if last and last.same_time and last.load_seq is not None:

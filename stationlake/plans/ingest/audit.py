@@ -8,7 +8,7 @@ from stationlake.operators.merges import absent_rows
 from stationlake.schemas import HISTORY_RESPONSES, WEATHER_RAW, TableSpec
 from stationlake.sources.field_maps import HISTORY_FIELDS
 from stationlake.sources.payloads import explode_elements, open_envelopes, rejection
-from stationlake.sources.tables import read_as_stored, spread
+from stationlake.sources.tables import read_as_stored, read_spread
 from stationlake.storage.folders import checkpoint
 from stationlake.storage.lake import open_lake
 
@@ -66,7 +66,7 @@ def load_run_audit(
     spark: SparkSession, data_dir: str, *, run_hours: int = 3, lake_dir: str | None = None
 ) -> DataFrame:
     """Keep an audit row per load run, that is, per ``run_hours`` slot with history responses."""
-    responses = spread(read_as_stored(spark, data_dir, HISTORY_RESPONSES), "response_id")
+    responses = read_spread(spark, data_dir, HISTORY_RESPONSES)
     table = open_lake(spark, data_dir, lake_dir).table(LOAD_RUNS)
     table.upsert(audit_runs(responses, read_as_stored(spark, data_dir, WEATHER_RAW), run_hours))
     return table.read()

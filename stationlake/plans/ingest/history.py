@@ -10,12 +10,12 @@ from stationlake.operators.dedupe import first_per_key
 from stationlake.operators.merges import absent_rows
 from stationlake.operators.rollups import both_grains
 from stationlake.operators.sequences import number_rows
-from stationlake.plans.rollups.refresh import refresh_rollups
+from stationlake.plans.rollups.refresh import readings_near, refresh_rollups
 from stationlake.schemas import HISTORY_RESPONSES, WEATHER_DAILY, WEATHER_HOURLY, WEATHER_RAW
 from stationlake.session import alongside, run_together
 from stationlake.sources.field_maps import HISTORY_FIELDS
 from stationlake.sources.payloads import as_json_files, observations, read_payload_folder
-from stationlake.sources.tables import lake_copy, read_as_stored
+from stationlake.sources.tables import lake_copy, read_spread
 from stationlake.storage.lake import Lake, open_lake
 from stationlake.storage.quarantine import accepted, quarantine
 from stationlake.storage.table import Batch, Table
@@ -38,7 +38,7 @@ def store_observations(lake: Lake, batch: Batch, origin: str = "response_id") ->
     """
     raw = lake.table(WEATHER_RAW)
     firsts = first_per_key(accepted(batch.rows), raw.key, [origin, "position"])
-    new = absent_rows(raw.read(batch.partitions), firsts, raw.key)
+    new = absent_rows(readings_near(raw, batch), firsts, raw.key)
     loaded, _ = run_together(
         lake.spark,
         lambda: append_readings(raw, new, origin),
@@ -54,7 +54,7 @@ def loaded_history(
     """Load the history payloads; yield them as a staged batch, and the new rows' ``load_seq``."""
     spark = lake.spark
     if payload_dir is None:
-        responses = read_as_stored(spark, data_dir, HISTORY_RESPONSES)
+        responses = read_spread(spark, data_dir, HISTORY_RESPONSES)
         origin, payload_files = "response_id", as_json_files(responses)
     else:
         origin, payload_files = "file_path", nullcontext(read_payload_folder(spark, payload_dir))

@@ -12,7 +12,7 @@ from stationlake.session import alongside
 from stationlake.sources.field_maps import HISTORY_FIELDS
 from stationlake.sources.payloads import observations
 from stationlake.sources.readings import timed_readings
-from stationlake.sources.tables import lake_copy, read_as_stored, spread
+from stationlake.sources.tables import lake_copy, read_spread
 from stationlake.storage.folders import checkpoint
 from stationlake.storage.lake import open_lake
 from stationlake.storage.table import Batch, Table
@@ -68,12 +68,14 @@ def incremental_delta_load(
     their station and epoch are new, so a run that stops between the two can simply be repeated.
     """
     lake = open_lake(spark, data_dir, lake_dir)
-    responses = spread(read_as_stored(spark, data_dir, HISTORY_RESPONSES), "response_id")
-    parsed = observations(responses, HISTORY_FIELDS, "response_id").drop("reason", "evidence")
+    responses = read_spread(spark, data_dir, HISTORY_RESPONSES)
+    parsed = observations(responses, HISTORY_FIELDS, "response_id")
+    # This load goes by epochs, so it can use an observation that has no local time.
+    usable = parsed.where(F.isnull("reason") | (F.col("reason") == "no_valid_time"))
     mark_table = lake.table(LOAD_MARKS)
     with (
         alongside(spark, lambda: lake_copy(lake, data_dir, WEATHER_RAW)) as copying,
-        lake.table(WEATHER_RAW).staged(parsed) as batch,
+        lake.table(WEATHER_RAW).staged(usable.drop("reason", "evidence")) as batch,
     ):
         raw = copying.result()
         marks = mark_table.read() if mark_table.exists() else _high_water_marks(raw.read())

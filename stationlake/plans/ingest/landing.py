@@ -13,7 +13,7 @@ from stationlake.operators.merges import absent_rows
 from stationlake.schemas import HISTORY_RESPONSES, TableSpec, strings
 from stationlake.sources.payloads import open_envelopes
 from stationlake.sources.registry import PERSONAL, listed_stations, read_registry
-from stationlake.sources.tables import read_as_stored, spread
+from stationlake.sources.tables import read_as_stored, read_spread
 from stationlake.storage.folders import checkpoint, matches_anything
 from stationlake.storage.lake import Lake, open_lake
 from stationlake.storage.table import isolated
@@ -94,9 +94,8 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     outcome = F.when(_holds_observations(), "savable").when(F.col("well_formed"), "empty")
     for status, name in STATUS_OUTCOMES.items():
         outcome = outcome.when(F.col("status") == status, name)
-    envelopes = open_envelopes(spread(responses, "response_id"))
     outcome = outcome.otherwise("error").alias("outcome")
-    return envelopes.select("response_id", *PAYLOAD_KEY, outcome)
+    return open_envelopes(responses).select("response_id", *PAYLOAD_KEY, outcome)
 
 
 def history_land(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
@@ -106,9 +105,8 @@ def history_land(spark: SparkSession, data_dir: str, *, lake_dir: str | None = N
     others are ``empty``, ``no_content``, ``unauthorized``, ``forbidden`` or an ``error``.
     """
     zone = LandingZone(open_lake(spark, data_dir, lake_dir))
-    responses = read_as_stored(spark, data_dir, HISTORY_RESPONSES)
-    classified = checkpoint(classify_responses(responses))
-    zone.land(responses, classified)
+    classified = checkpoint(classify_responses(read_spread(spark, data_dir, HISTORY_RESPONSES)))
+    zone.land(read_as_stored(spark, data_dir, HISTORY_RESPONSES), classified)
     file_path = F.concat_ws("/", "alias", "file_name").alias("file_path")
     stored = zone.index.read().select("response_id", file_path, "observation_count")
     outcome = (
@@ -157,5 +155,4 @@ def history_backfill_pending(
     """List the history requests still due for every personal station, to resume a backfill."""
     stations = listed_stations(read_registry(spark, data_dir), PERSONAL)
     plan = plan_backfill(stations, as_of.date() - timedelta(days=days), as_of.date())
-    responses = read_as_stored(spark, data_dir, HISTORY_RESPONSES)
-    return pending_backfill(plan, spread(responses, "response_id"))
+    return pending_backfill(plan, read_spread(spark, data_dir, HISTORY_RESPONSES))

@@ -10,7 +10,7 @@ from stationlake.schemas import LIVE_RESPONSES, TableSpec
 from stationlake.session import run_together
 from stationlake.sources.field_maps import FIVE_MINUTE_FIELDS, ONE_DAY_FIELDS
 from stationlake.sources.payloads import as_json_files, observations
-from stationlake.sources.tables import read_as_stored, spread
+from stationlake.sources.tables import read_spread
 from stationlake.storage.lake import Lake, open_lake
 from stationlake.storage.quarantine import accepted, quarantine
 
@@ -33,7 +33,7 @@ ONE_DAY = TableSpec(
 
 
 def _day_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_as_stored(spark, data_dir, LIVE_RESPONSES).where(F.col("endpoint") == "day")
+    return read_spread(spark, data_dir, LIVE_RESPONSES).where(F.col("endpoint") == "day")
 
 
 def _load_first_arrivals(lake: Lake, spec: TableSpec, parsed: DataFrame) -> DataFrame:
@@ -53,8 +53,7 @@ def five_minute_load(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
 ) -> DataFrame:
     """Load five-minute observations under the station's alias, each time once; return the table."""
-    polls = spread(_day_polls(spark, data_dir), "response_id")
-    by_alias = polls.withColumn("station_id", F.col("alias"))
+    by_alias = _day_polls(spark, data_dir).withColumn("station_id", F.col("alias"))
     parsed = observations(by_alias, FIVE_MINUTE_FIELDS, "response_id", "station_id")
     return _load_first_arrivals(open_lake(spark, data_dir, lake_dir), FIVE_MINUTE, parsed)
 

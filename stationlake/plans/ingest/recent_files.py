@@ -12,7 +12,7 @@ from stationlake.session import run_together
 from stationlake.sources.field_maps import FLAT_READING_FIELDS
 from stationlake.sources.json_text import element_texts, parse_documents
 from stationlake.sources.payloads import flatten_element
-from stationlake.sources.tables import Stations, of_stations, read_as_stored, read_text_files
+from stationlake.sources.tables import Stations, of_stations, read_spread, read_text_files
 from stationlake.storage.lake import Lake, open_lake
 from stationlake.storage.quarantine import accepted, quarantine
 
@@ -51,7 +51,7 @@ def choose_day_files(
     """The files of the last ``days`` dates, today included, with their folder as ``station_id``."""
     stamps = [f"{as_of - timedelta(days=back):%Y%m%d}" for back in range(days)]
     if files_dir is None:
-        files = read_as_stored(spark, data_dir, DAY_FILES)
+        files = read_spread(spark, data_dir, DAY_FILES)
     else:
         files = read_text_files(spark, files_dir, f"{{{','.join(stamps)}}}.json")
     folder, stamp = (F.regexp_extract("file_path", DAY_FILE_PATH, group) for group in (1, 2))

@@ -15,7 +15,7 @@ from stationlake.operators.rollups import daily_rollup, hourly_rollup
 from stationlake.plans.ingest.history import store_observations
 from stationlake.plans.ingest.landing import LandingZone, classify_responses
 from stationlake.plans.ingest.recent_files import append_day_files, choose_day_files
-from stationlake.plans.rollups.refresh import Rollup, readings_of_touched_days
+from stationlake.plans.rollups.refresh import Rollup, readings_near
 from stationlake.plans.rollups.upserts import hourly_table
 from stationlake.plans.sales.booking import book_entries
 from stationlake.schemas import (
@@ -28,7 +28,7 @@ from stationlake.schemas import (
 )
 from stationlake.sources.field_maps import HISTORY_FIELDS
 from stationlake.sources.payloads import observations
-from stationlake.sources.tables import lake_copy, read_as_stored
+from stationlake.sources.tables import lake_copy, read_as_stored, read_spread
 from stationlake.storage.lake import Lake, open_lake
 from stationlake.storage.table import Table
 
@@ -87,7 +87,7 @@ class _Steps:
     as_of: datetime
 
     def land(self, _: int | None) -> Progress:
-        responses = read_as_stored(self.lake.spark, self.data_dir, HISTORY_RESPONSES)
+        responses = read_spread(self.lake.spark, self.data_dir, HISTORY_RESPONSES)
         return Progress(LandingZone(self.lake).land(responses, classify_responses(responses)))
 
     def load_raw(self, last_loaded: int | None) -> Progress:
@@ -109,7 +109,7 @@ class _Steps:
             readings = without_nan(raw.read())
         else:
             news = raw.as_batch(raw.read().where(F.col("load_seq") > last_load_seq))
-            readings = readings_of_touched_days(raw, news)
+            readings = readings_near(raw, news)
         return Progress(table.upsert(rollup(readings)), raw.greatest("load_seq"))
 
     def daily(self, last_load_seq: int | None) -> Progress:

@@ -25,7 +25,7 @@ from stationlake.sources.buoys import (
     read_buoy_feed,
     read_buoy_readings,
 )
-from stationlake.sources.tables import Stations, read_as_stored, spread
+from stationlake.sources.tables import Stations, read_spread
 from stationlake.storage.lake import Lake, open_lake
 from stationlake.storage.quarantine import accepted, quarantine
 
@@ -75,10 +75,10 @@ def buoy_text_load(
     chosen = F.lit(True) if feed is None else F.col("feed") == feed
     if stations is not None:
         chosen &= F.col("station_id").isin(list(stations))
-    files = read_as_stored(spark, data_dir, BUOY_FILES).where(chosen).drop("fetched_at")
+    files = read_spread(spark, data_dir, BUOY_FILES).where(chosen).drop("fetched_at")
     lake = open_lake(spark, data_dir, lake_dir)
     table = lake.table(BUOY_LINES)
-    with table.staged(parse_buoy_files(spread(files, "file_id"))) as batch:
+    with table.staged(parse_buoy_files(files)) as batch:
         run_together(
             spark,
             lambda: table.insert_absent(accepted(batch.rows)),

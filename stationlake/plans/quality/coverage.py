@@ -1,6 +1,6 @@
 """How much of the network reports, and with which sensors."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.times import HOUR_SECONDS, floor_hour
@@ -24,6 +24,11 @@ SENSOR_COLUMNS = {
 }
 
 
+def _estimate(sketch: Column) -> Column:
+    """Merging a sketch with itself makes it forget the order in which its items came."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def approx_network_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the stations and station-hours covered on each day and in each month.
 
@@ -48,7 +53,7 @@ def approx_network_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("grain", "period_start")
         .agg(
             F.sum("readings").alias("readings"),
-            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
+            *[_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
         )
     )
 

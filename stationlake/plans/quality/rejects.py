@@ -15,7 +15,7 @@ from stationlake.sources.airports import read_airport_reports
 from stationlake.sources.buoy_text import parse_buoy_files
 from stationlake.sources.field_maps import HISTORY_FIELDS
 from stationlake.sources.payloads import observations
-from stationlake.sources.tables import read_as_stored, spread
+from stationlake.sources.tables import read_spread
 
 
 def feed_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +26,7 @@ def feed_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def read(spec: TableSpec) -> DataFrame:
-        rows = read_as_stored(spark, data_dir, spec)
-        return spread(rows, spec.key[0]).withColumnRenamed(spec.key[0], "id")
+        return read_spread(spark, data_dir, spec).withColumnRenamed(spec.key[0], "id")
 
     keys = HISTORY_FIELDS.only(*WEATHER_RAW.key)
     feeds = {

@@ -5,5 +5,5 @@ SELECT station_id, day, count(*) AS hours,
        max(wind_gust_max) AS wind_gust_max, avg(dew_point_avg) AS dew_point_avg,
        max(pressure_max) AS pressure_max, min(pressure_min) AS pressure_min,
        coalesce(sum(precip_total), 0) AS precip_total
-FROM {{plans/upkeep/hourly_schema_migration}}
+FROM {{sources/stored_hours}}
 GROUP BY station_id, day

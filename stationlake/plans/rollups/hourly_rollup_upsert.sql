@@ -10,4 +10,4 @@ WITH fresh AS (
 )
 FROM fresh
 UNION ALL
-FROM {{plans/upkeep/hourly_schema_migration}} old ANTI JOIN fresh USING (station_id, hour)
+FROM {{sources/stored_hours}} old ANTI JOIN fresh USING (station_id, hour)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.operators.columns import without_nan
-from stationlake.operators.joins import lookup_join
+from stationlake.operators.joins import Lookup
 from stationlake.operators.rollups import daily_rollup, hourly_rollup
 from stationlake.schemas import WEATHER_DAILY, WEATHER_HOURLY, WEATHER_RAW
 from stationlake.session import run_together
@@ -17,12 +17,18 @@ from stationlake.storage.table import Batch, Table
 Rollup = Callable[[DataFrame], DataFrame]
 
 
-def readings_of_touched_days(raw: Table, batch: Batch) -> DataFrame:
-    """All stored readings of each station-day that the batch has a row for."""
+def readings_near(raw: Table, batch: Batch) -> DataFrame:
+    """Whole station-days of stored readings, among them all that the batch has a row for.
+
+    A batch that touches too many station-days to broadcast them gets its whole partitions, since
+    picking its days out would then cost a shuffle of its own.
+    """
     day = F.to_date("local_time").alias("touched_day")
-    touched = batch.rows.select("station_id", day).distinct()
-    stored = without_nan(raw.read(batch.partitions)).select("*", day)
-    return lookup_join(stored, touched, touched.columns, "left_semi")
+    touched = Lookup(batch.rows.select("station_id", day).distinct())
+    stored = without_nan(raw.read(batch.partitions))
+    if not touched.fits_in_memory:
+        return stored
+    return touched.join(stored.select("*", day), touched.rows.columns, "left_semi")
 
 
 def refresh_tables(raw: Table, batch: Batch | None, rollups: Mapping[Table, Rollup]) -> None:
@@ -32,7 +38,7 @@ def refresh_tables(raw: Table, batch: Batch | None, rollups: Mapping[Table, Roll
     raw table and the rollups, repeating it catches up.
     """
     stored = [table for table in rollups if table.exists()]
-    touched = readings_of_touched_days(raw, batch) if batch and stored else None
+    touched = readings_near(raw, batch) if batch and stored else None
 
     def refresh(table: Table) -> None:
         if table not in stored:

@@ -9,7 +9,7 @@ FROM (
            unnest(['temp_avg', 'humidity_avg', 'wind_speed_avg']) AS measure,
            unnest([s.temp_avg, s.humidity_avg, s.wind_speed_avg]) AS stored_value,
            unnest([f.temp_avg, f.humidity_avg, f.wind_speed_avg]) AS fresh_value
-    FROM {{plans/upkeep/hourly_schema_migration}} s
+    FROM {{sources/stored_hours}} s
     LEFT JOIN {{operators/rollups}} f
         ON f.grain = 'hour' AND f.station_id = s.station_id AND f.bucket = s.hour
 )

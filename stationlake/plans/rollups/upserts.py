@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.operators.columns import retype_columns
 from stationlake.operators.rollups import daily_rollup, hourly_rollup
-from stationlake.plans.upkeep.migrations import migrate_hourly
 from stationlake.schemas import (
     STORED_HOURLY,
     WEATHER_DAILY,
@@ -42,10 +42,14 @@ DAILY_FROM_HOURLY = TableSpec(
 
 
 def hourly_table(lake: Lake, data_dir: str) -> Table:
-    """The lake's hourly table, which starts as a migrated copy of the one in ``data_dir``."""
-    return lake.seeded_table(
-        WEATHER_HOURLY, lambda: migrate_hourly(read_table(lake.spark, data_dir, STORED_HOURLY))
-    )
+    """The lake's hourly table, which starts with the stored hours in ``data_dir`` as they are."""
+
+    def stored_hours() -> DataFrame:
+        stored = read_table(lake.spark, data_dir, STORED_HOURLY)
+        typed = retype_columns(stored, {"hour": "timestamp_ntz"})
+        return typed.withColumn("day", F.to_date("hour"))
+
+    return lake.seeded_table(WEATHER_HOURLY, stored_hours)
 
 
 def hourly_rollup_upsert(

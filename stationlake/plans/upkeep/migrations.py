@@ -4,7 +4,9 @@ A migration writes a new table beside the old one and publishes it only when it
 failure leaves the old table as it was.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.operators.columns import (
@@ -17,6 +19,7 @@ from stationlake.operators.columns import (
 from stationlake.schemas import STORED_HOURLY, WEATHER_HOURLY, WEATHER_RAW
 from stationlake.sources.tables import lake_copy, read_as_stored
 from stationlake.storage.lake import open_lake
+from stationlake.storage.table import Table
 
 RAW_WITH_BUCKETS = WEATHER_RAW.extended("weather_raw_bucketed", hour="timestamp_ntz", day="date")
 
@@ -28,13 +31,24 @@ def migrate_hourly(hourly: DataFrame) -> DataFrame:
     return drop_columns(backfill_time_columns(widened, "hourly"), ["solar_rad_max", "uv_max"])
 
 
+def _migrate(
+    table: Table, old: DataFrame, change: Callable[[DataFrame], DataFrame], unfinished: Column
+) -> None:
+    """Create the table from the old rows; if it exists, redo partitions with unfinished rows."""
+    if not table.exists():
+        table.create(change(old))
+    elif partitions := table.partitions_of(table.read().where(unfinished)):
+        table.replace_partitions(change(table.read(partitions)))
+
+
 def hourly_schema_migration(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
 ) -> DataFrame:
     """Migrate the stored hourly table: a typed hour, filled time columns, no solar or UV."""
     lake = open_lake(spark, data_dir, lake_dir)
-    old = lake_copy(lake, data_dir, STORED_HOURLY)
-    return lake.seeded_table(WEATHER_HOURLY, lambda: migrate_hourly(old.read())).read()
+    old, table = lake_copy(lake, data_dir, STORED_HOURLY), lake.table(WEATHER_HOURLY)
+    _migrate(table, old.read(), migrate_hourly, unfinished=F.isnull("local_time"))
+    return table.read()
 
 
 def raw_time_backfill(
@@ -42,13 +56,13 @@ def raw_time_backfill(
 ) -> DataFrame:
     """Store the raw table with ``hour`` and ``day`` columns, and list each row's times.
 
-    Once the table exists, only partitions that still have nulls to fill are rewritten.
+    Once the table exists, only its nulls are filled.
     """
     table = open_lake(spark, data_dir, lake_dir).table(RAW_WITH_BUCKETS)
-    if not table.exists():
-        table.create(backfill_time_columns(read_as_stored(spark, data_dir, WEATHER_RAW), "raw"))
-    else:
-        unfilled = F.isnotnull("local_time") & (F.isnull("hour") | F.isnull("day"))
-        partitions = table.partitions_of(table.read().where(unfilled))
-        table.replace_partitions(backfill_time_columns(table.read(partitions), "raw"))
+    _migrate(
+        table,
+        read_as_stored(spark, data_dir, WEATHER_RAW),
+        lambda rows: backfill_time_columns(rows, "raw"),
+        unfinished=F.isnotnull("local_time") & (F.isnull("hour") | F.isnull("day")),
+    )
     return table.read().select("load_seq", "station_id", "local_time", "hour", "day")

@@ -10,7 +10,7 @@ from stationlake.functions.times import parse_instant
 from stationlake.functions.units import convert
 from stationlake.schemas import AIRPORT_REPORTS, ddl
 from stationlake.sources.json_text import evaluated_once, parse_documents
-from stationlake.sources.tables import read_as_stored, spread
+from stationlake.sources.tables import read_spread
 
 # The names that feeds use for each value, in the order in which they are tried.
 FIELD_NAMES = {
@@ -85,8 +85,8 @@ def read_airport_reports(
     spark: SparkSession, data_dir: str, measures: Sequence[str] = AIRPORT_MEASURES
 ) -> DataFrame:
     """Every row of the reports table, normalised. Only the named measures are parsed."""
-    reports = read_as_stored(spark, data_dir, AIRPORT_REPORTS).select("report_id", "payload")
-    return normalize_reports(spread(reports, "report_id"), measures)
+    reports = read_spread(spark, data_dir, AIRPORT_REPORTS.only("report_id", "payload"))
+    return normalize_reports(reports, measures)
 
 
 def read_airport_observations(

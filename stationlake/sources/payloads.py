@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stationlake.sources.field_maps import CURRENT_FIELDS, FieldMap
 from stationlake.sources.json_text import element_texts, evaluated_once, parse_documents
-from stationlake.sources.tables import read_text_files, spread
+from stationlake.sources.tables import read_text_files
 from stationlake.storage.folders import ScratchFolder
 
 HTTP_OK = 200
@@ -100,7 +100,7 @@ def as_json_files(responses: DataFrame) -> Iterator[DataFrame]:
     """
     answered = responses.where(F.col("status") == HTTP_OK).select("response_id", "status", "body")
     with ScratchFolder(responses.sparkSession) as spool:
-        spread(answered, "response_id").write.json(spool.path)
+        answered.write.json(spool.path)
         yield responses.sparkSession.read.schema(answered.schema).json(spool.path, mode="FAILFAST")
 
 

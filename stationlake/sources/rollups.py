@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationlake.operators.rollups import daily_rollup, hourly_rollup
 from stationlake.schemas import WEATHER_DAILY, WEATHER_HOURLY, WEATHER_RAW
@@ -31,7 +32,10 @@ def read_rollup(
     in a lake, which are far smaller.
     """
     if source == STORED:
-        return read_table(spark, data_dir, STORED_TABLES[grain], stations, since)
+        spec = STORED_TABLES[grain]
+        # Rows from before the migration have no local time, so it is taken from their key.
+        start = F.col(spec.dated_by).cast("timestamp_ntz")
+        return read_table(spark, data_dir, spec, stations, since).withColumn("local_time", start)
     if source != RAW:
         raise ValueError(f"unknown source {source!r}; choose from {RAW}, {STORED}")
     raw = read_table(spark, data_dir, WEATHER_RAW, stations, since)

@@ -10,12 +10,15 @@ from stationlake.functions.times import wall_time
 from stationlake.operators.columns import without_nan
 from stationlake.schemas import TableSpec
 from stationlake.session import prepare_session
+from stationlake.storage.folders import size_in_bytes
 from stationlake.storage.lake import Lake, table_folder
 from stationlake.storage.layout import LAYOUTS
 from stationlake.storage.table import Table
 
 Stations = Collection[str] | None
 
+ROW_GROUP_BYTES = 128 * 2**20
+
 
 def of_stations(rows: DataFrame, stations: Stations) -> DataFrame:
     """The rows of the listed stations, or all rows if there is no list."""
@@ -70,16 +73,17 @@ def lake_copy(lake: Lake, data_dir: str, spec: TableSpec) -> Table:
     return lake.seeded_table(spec, lambda: read_as_stored(lake.spark, data_dir, spec))
 
 
-def spread(rows: DataFrame, unique_column: str) -> DataFrame:
-    """Give every core a share of a scan whose rows are costly to parse.
+def read_spread(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """A table whose rows are costly to parse, with a share of them for every core.
 
-    Payloads compress so well that one file split can hold a lot of work. A scan that has enough
-    splits already, as any large one does, is not shuffled.
+    Payloads compress so well that one row group can hold minutes of work. A table large enough to
+    have a row group per core is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= cores:
+    rows = read_as_stored(spark, data_dir, spec)
+    cores = spark.sparkContext.defaultParallelism
+    if size_in_bytes(spark, f"{data_dir}/{table_folder(spec)}") >= cores * ROW_GROUP_BYTES:
         return rows
-    return rows.repartition(cores, unique_column)
+    return rows.repartition(cores, rows.columns[0])
 
 
 def read_text_files(spark: SparkSession, root: str, name_pattern: str = "*") -> DataFrame:

@@ -11,7 +11,6 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -83,9 +82,18 @@ class Table:
             rows = rows.where(F.col(self.partition_name) >= first)
         return rows.drop(self.partition_name)
 
-    def greatest(self, column: str) -> Any:
-        """The greatest value in a column; none if there is no value."""
-        return self.read().agg(F.max(column)).first()[0] if self.exists() else None
+    def greatest(self, column: str) -> int | None:
+        """The greatest value of a whole-number column without nulls; none if there are no rows.
+
+        It is answered from the files' footers. Only Spark's newer Parquet reader can do that, so
+        the question is put to a side session, whose settings touch no other query.
+        """
+        if not self.exists():
+            return None
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.sources.useV1SourceList", "")
+        session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+        return session.read.schema(self.spec.ddl).parquet(self.path).agg(F.max(column)).first()[0]
 
     def partitions_of(self, rows: DataFrame) -> frozenset[int]:
         """The partitions that ``rows`` fall into."""

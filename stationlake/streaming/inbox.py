@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.schemas import TableSpec
-from stationlake.sources.tables import read_as_stored
+from stationlake.sources.tables import read_spread
 from stationlake.storage.folders import matches_anything, published_when_complete
 from stationlake.storage.lake import Lake
 
@@ -63,7 +63,7 @@ class Stream:
         """
         if inbox_dir is not None:
             return self.catch_up(inbox_dir)
-        rows = read_as_stored(self.lake.spark, data_dir, self.feed.spec)
+        rows = read_spread(self.lake.spark, data_dir, self.feed.spec)
         replay_dir = f"{self.lake.root}/replays/{self.name}"
         runs = [self.catch_up(replay_dir) for _ in deliver(rows, self.feed, replay_dir, deliveries)]
         return any(runs)

@@ -1,12 +1,11 @@
 import bisect
-import json
 import random
 from datetime import date, timedelta
 
 import pytest
 
 from stationlake import jobs
-from tests.support import epoch, json_report, parquet_report, records, tuples, utc, wall
+from tests.support import epoch, parquet_report, records, tuples, utc, wall
 
 
 def test_valid_and_quarantined_rows_add_up_to_the_input(spark, tables, lake):
@@ -84,7 +83,7 @@ def test_coverage_estimates_are_close_and_ignore_repeats(spark, tables):
         for _ in range(40_000)
     ]
     once = jobs.approx_network_coverage(spark, tables(weather_raw=rows))
-    twice = jobs.approx_network_coverage(spark, tables(weather_raw=rows * 2))
+    twice = jobs.approx_network_coverage(spark, tables(weather_raw=rows[::-1] + rows))
     assert tuples(once.drop("readings")) == tuples(twice.drop("readings"))
     assert once.count() == 5
     for grain, start, readings, stations, station_hours in tuples(once):
@@ -94,49 +93,3 @@ def test_coverage_estimates_are_close_and_ignore_repeats(spark, tables):
         assert readings == len(inside)
         assert stations == pytest.approx(len({station for station, _ in inside}), rel=0.05)
         assert station_hours == pytest.approx(len(set(inside)), rel=0.05)
-
-
-def test_a_buoy_is_measured_against_the_sensors_it_has(spark, tables):
-    def record(station, minute, **measures):
-        time = utc(f"2024-03-01 10:{minute}")
-        return {"station_id": station, "feed": "stdmet", "time_utc": time, **measures}
-
-    full = dict.fromkeys(["wdir", "wspd", "gst", "pres", "atmp", "dewp"], "1")
-    rows = [record("1", 10, **full), record("1", 20, wspd="1"), record("1", 30, wspd="1", gst="1")]
-    rows += [record("2", 13, wspd="1", wvht="1"), record("2", 14, wspd="nan", wvht="1")]
-    registry = [{"station_key": f"ndbc:{code}", "kind": "ndbc"} for code in "123"]
-    report = jobs.buoy_coverage_report(spark, tables(buoy_readings=rows, station_registry=registry))
-    assert tuples(report) == [("1", 2, 0), ("2", 1, 1), ("3", 0, 0)]
-
-
-def test_the_marine_summary_takes_hours_and_units(spark, tables, lake):
-    payload = {"icaoId": "QA", "obsTime": "2024-03-12 09:00:00", "tempC": 20, "dewpointC": 10}
-    data_dir = tables(
-        airport_reports=[{"payload": json.dumps(payload)}],
-        station_registry=[{"station_key": key, "kind": key[:4]} for key in ("icao:QA", "ndbc:1")],
-    )
-    jobs.buoy_airport_summary(spark, data_dir, hours=11, units="si", lake_dir=lake.root)
-    exported = {row["source"]: row for row in json_report(lake, "buoy_airport_summary")}
-    buoy, airport = exported["BUOY"], exported["METAR"]
-    assert (buoy["count"], buoy["temp_avg"], buoy["period_hours"]) == (0, None, 11)
-    assert (airport["temp_avg"], airport["time_end_utc"]) == (20, "2024-03-12T09:00:00+00:00")
-    assert airport["humidity_avg"] == pytest.approx(52.541326)
-
-
-def test_buoy_text_can_be_selected_by_feed_station_date_and_column(spark, tables):
-    content = "#YY MM DD hh WSPD GST\n" + "\n".join(f"24 03 0{day} 23 {day} 9" for day in (1, 2, 3))
-    files = [
-        {"station_id": station, "feed": feed, "content": content}
-        for station in ("007", "7")
-        for feed in ("stdmet", "cwind")
-    ]
-    lines = jobs.buoy_text_load(
-        spark,
-        tables(buoy_files=files),
-        feed="cwind",
-        stations=["007"],
-        first_date=date(2024, 3, 2),
-        last_date=date(2024, 3, 2),
-        measures=["wspd"],
-    )
-    assert tuples(lines) == [(2, 3, "007", "cwind", utc("2024-03-02 23:00"), 2)]

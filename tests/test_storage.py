@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from stationlake.operators.columns import conform_to_table
+from stationlake.operators.merges import insert_if_absent
 from stationlake.schemas import WEATHER_RAW, TableSpec
 from stationlake.sources.tables import read_table
 from stationlake.storage import folders
@@ -121,3 +122,8 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         folders.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_frames_can_be_merged_without_a_table(spark, batch):
+    merged = insert_if_absent(frame(spark, SPEC.ddl, OLD_ROWS * 2), batch, SPEC.key)
+    assert tuples(merged) == sorted([*OLD_ROWS * 2, ("t", MARCH, 3.0, 4.0)])

@@ -78,6 +78,7 @@ def test_a_rollup_replaces_whole_hours_and_leaves_the_others(spark, tables, lake
     for _ in range(2):
         rolled = jobs.hourly_rollup_upsert(spark, tables(weather_raw=raw), lake_dir=lake.root)
         assert tuples(rolled, *columns) == [("S", None, 0.5, 0), ("T", 2, None, None)]
+        assert tuples(rolled, "station_id", "local_time") == [("S", wall(SPRING_GAP)), ("T", None)]
 
 
 @pytest.mark.parametrize(("stored_temp", "verdict"), [(100.0, "pass"), (99.9, "fail")])

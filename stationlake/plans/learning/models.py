@@ -19,6 +19,8 @@ from stationlake.storage.folders import checkpoint
 
 log = logging.getLogger(__name__)
 
+RIDGE_PENALTY = 20.0
+
 
 def clamp(value: Column, low: float, high: float) -> Column:
     """Limit a value, so that a faulty sensor cannot dominate a fit. Null stays null."""
@@ -84,15 +86,17 @@ def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Col
     return F.expr(" + ".join(terms)) + model.intercept
 
 
-def fit_regression(examples: DataFrame, penalty: float = 10.0) -> Column:
+def fit_regression(examples: DataFrame, independent_cases: int | None = None) -> Column:
     """Fit a ridge regression, and return its prediction for an example.
 
-    The penalty is shared among the examples, so it holds the model back only while they are few.
+    The penalty is shared among the independent cases, by default all examples, so it holds the
+    model back only while there is little to learn from.
     """
     training = _training_set(examples, pooled=False, default_label=0.0)
     if training.only_label is not None:
         return F.lit(training.only_label)
-    ridge = LinearRegression(solver="normal", regParam=penalty / training.size)
+    penalty = RIDGE_PENALTY / (independent_cases or training.size)
+    ridge = LinearRegression(solver="normal", regParam=penalty)
     return _linear_score(ridge.fit(training.rows))
 
 

@@ -27,9 +27,6 @@ CELL_DEGREES = 5
 UPWIND_BANDS = {"near": (0, 1), "middle": (2, 3), "far": (4, 5, 6)}
 SIGNALS = ("temp_change", "pressure", "pressure_change")
 
-# Stations of one region share their weather, so a thousand examples hold few independent ones.
-PENALTY = 3000.0
-
 STATION = ["source", "station_id"]
 CELL_DAY = ["cell_x", "cell_y", "day"]
 
@@ -129,10 +126,12 @@ def offshore_regional_forecast(
     change = F.when(F.col("target_day") < first_issue, F.col("actual") - F.col("temp"))
     kept = ["station_id", "day", "lead_days", "target_day", "upwind_sources", "actual", "temp"]
     examples = checkpoint(as_examples(cases, features, clamp(change, -30, 30), kept))
-    forecast = (F.col("temp") + fit_regression(examples, PENALTY)).alias("forecast")
+    # Stations share their weather, so the evidence grows with the days and not with the stations.
+    informative_days = examples.dropna(subset=["label", "upwind_sources"]).select("day").distinct()
+    forecast = F.col("temp") + fit_regression(examples, informative_days.count())
     return (
         examples.where(F.col("day") >= first_issue)
-        .select(*kept, forecast)
+        .select(*kept, forecast.alias("forecast"))
         .fillna({"upwind_sources": 0})
         .withColumnsRenamed({"day": "issue_day", "temp": "persistence"})
     )

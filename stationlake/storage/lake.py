@@ -4,18 +4,21 @@ import logging
 import uuid
 from collections.abc import Callable, Collection
 from datetime import UTC, datetime
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.schemas import TableSpec
 from stationlake.session import prepare_session
 from stationlake.storage.folders import ScratchFolder, size_in_bytes
-from stationlake.storage.layout import Layout, layout_for
+from stationlake.storage.layout import Layout, layout_by, layout_for
 from stationlake.storage.table import Table
 
 log = logging.getLogger(__name__)
 
+# Set this to day, month or year for a lake that starts small but is going to grow.
+PARTITION_SETTING = "spark.stationlake.partitionBy"
+
 
 def table_folder(spec: TableSpec) -> str:
     return f"{spec.name}.parquet"
@@ -83,13 +86,19 @@ class WorkingLake(Lake):
             self._scratch.discard(table_folder(table.spec), f"{table.partition_name}={number:d}")
 
 
+def _choose_layout(spark: SparkSession, data_dir: str) -> Layout:
+    """The layout that the session asks for, or else the one that suits the amount of data."""
+    period = spark.conf.get(PARTITION_SETTING, None)
+    return layout_by(period) if period else layout_for(size_in_bytes(spark, data_dir))
+
+
 def working_lake(spark: SparkSession, data_dir: str) -> WorkingLake:
-    """A new lake, partitioned to suit the amount of data in ``data_dir``."""
-    return WorkingLake(spark, lambda: layout_for(size_in_bytes(spark, data_dir)))
+    """A new lake for the results of a job on ``data_dir``."""
+    return WorkingLake(spark, partial(_choose_layout, spark, data_dir))
 
 
 def open_lake(spark: SparkSession, data_dir: str, lake_dir: str | None) -> Lake:
     """The lake that a job writes to: the one at ``lake_dir``, or else a new working lake."""
     if lake_dir is None:
         return working_lake(spark, data_dir)
-    return Lake(spark, lake_dir, lambda: layout_for(size_in_bytes(spark, data_dir)))
+    return Lake(spark, lake_dir, partial(_choose_layout, spark, data_dir))

@@ -50,3 +50,11 @@ LAYOUTS = {DAILY: 50 * 2**30, MONTHLY: 2**28, YEARLY: 0}
 def layout_for(data_bytes: int) -> Layout:
     """Fine partitions keep rewrites small for big data; coarse ones avoid tiny files."""
     return next(layout for layout, least_bytes in LAYOUTS.items() if data_bytes >= least_bytes)
+
+
+def layout_by(period: str) -> Layout:
+    """The layout that cuts dated tables by the given calendar period."""
+    by_period = {layout.period: layout for layout in LAYOUTS}
+    if period not in by_period:
+        raise ValueError(f"unknown period {period!r}; choose from {', '.join(by_period)}")
+    return by_period[period]

@@ -1,4 +1,5 @@
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -20,7 +21,20 @@ def spark() -> SparkSession:
     return session
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
+def start_jobs(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[Callable]:
+    """Starts work for each job ``name`` among the module's selected tests, a few at a time.
+
+    On small tables a job mostly waits for its own planning, so this saves minutes.
+    """
+    items = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["name"] for item in items]
+    pool = ThreadPoolExecutor(4)
+    yield lambda work: {name: pool.submit(work, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="session")
 def tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     """Builds a data folder from rows given by table name; the other tables are empty."""
 

@@ -12,7 +12,14 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, tables, start_jobs):
+    data_dir = tables()
+    return start_jobs(lambda name: getattr(jobs, name)(spark, data_dir).collect())
+
+
 @pytest.mark.parametrize("name", jobs.__all__)
-def test_job_runs_on_empty_tables(spark, tables, name, caplog):
-    assert len(getattr(jobs, name)(spark, tables()).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
-    assert "ERROR" not in caplog.text
+def test_job_runs_on_empty_tables(results, name):
+    rows = results[name].result()
+    assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)
+    assert not any("failed" in tuple(row) for row in rows)

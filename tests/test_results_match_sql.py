@@ -9,11 +9,19 @@ from tests.support import assert_same_table, duckdb_result, physical_plan, sampl
 STATED_JOBS = [name for name in jobs.__all__ if duckdb_sql(getattr(jobs, name))]
 
 
+@pytest.fixture(scope="module")
+def results(spark, start_jobs):
+    def run(name):
+        result = getattr(jobs, name)(spark, sample_dir("sf0.01"))
+        return result, result.toArrow()
+
+    return start_jobs(run)
+
+
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_result_matches_sql_without_pairing_all_rows(spark, name):
-    job, data_dir = getattr(jobs, name), sample_dir("sf0.01")
-    result = job(spark, data_dir)
+def test_result_matches_sql_without_pairing_all_rows(results, name):
+    result, rows = results[name].result()
+    assert_same_table(rows, duckdb_result(duckdb_sql(getattr(jobs, name)), sample_dir("sf0.01")))
     plan = physical_plan(result)
-    assert_same_table(result.toArrow(), duckdb_result(duckdb_sql(job), data_dir))
     for unscalable in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
         assert unscalable not in plan

@@ -8,7 +8,7 @@ from stationlake.operators.merges import insert_if_absent
 from stationlake.schemas import WEATHER_RAW, TableSpec
 from stationlake.sources.tables import read_table
 from stationlake.storage import folders
-from stationlake.storage.lake import Lake
+from stationlake.storage.lake import PARTITION_SETTING, Lake, working_lake
 from stationlake.storage.layout import DAILY, MONTHLY, YEARLY, layout_for
 from tests.support import data_files, frame, physical_plan, records, tuples, utc, wall, write_rows
 
@@ -92,6 +92,11 @@ def test_more_data_gets_finer_partitions():
     assert [layout_for(10**n) for n in (6, 10, 14)] == [YEARLY, MONTHLY, DAILY]
 
 
+def test_a_setting_overrides_the_layout(spark, tables, configure):
+    configure(PARTITION_SETTING, "day")
+    assert working_lake(spark, tables()).table(SPEC).layout == DAILY
+
+
 def test_reading_a_lake_prunes_partitions_stations_and_columns(spark, lake, tables):
     data_dir = tables(weather_raw=[{"station_id": "s", "local_time": wall("2024-03-02")}])
     lake.seeded_table(WEATHER_RAW, lambda: read_table(spark, data_dir, WEATHER_RAW))

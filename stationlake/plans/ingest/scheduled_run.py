@@ -142,4 +142,4 @@ def scheduled_run_all(
     run = _Steps(lake, data_dir, as_of)
     steps = (run.land, run.load_raw, run.load_recent, run.daily, run.hourly, run.sales)
     done = run_logged(lake, {step.__name__: step for step in steps})
-    return done.select("step_no", "step", "status", "rows_written")
+    return done.select("step_no", "step", "status", "rows_written").orderBy("step_no")

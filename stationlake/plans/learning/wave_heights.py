@@ -27,7 +27,7 @@ def wave_height_estimate(
     Waves grow with the square of the wind and take hours to do so. One model of that serves all
     buoys; a buoy that has measured waves also gets an offset for how exposed its site is.
     """
-    records = (
+    records = checkpoint(
         read_buoy_feed(spark, data_dir, ["wspd", "gst", "pres", "wvht"])
         .dropna(subset="wspd")
         .withColumn("wind", clamp(F.col("wspd"), 0, 40))

@@ -27,6 +27,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A history body reaches 650 KB, so the default 4096 rows can overflow a column batch.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Readings compress to a few bytes each, so a file of some megabytes is worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
     # Unlike the INT96 default, this encoding has statistics that time filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

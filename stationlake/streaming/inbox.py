@@ -13,8 +13,14 @@ from stationlake.storage.lake import Lake
 
 DELIVERIES = 3
 
-# A backlog is worked off in batches of at most this size, each of which is committed by itself.
-MAX_BYTES_PER_BATCH = 256 * 2**30
+INBOX_OPTIONS = {
+    "recursiveFileLookup": True,
+    "mode": "FAILFAST",
+    # A backlog is worked off in batches of at most this size, each of which is committed by itself.
+    "maxBytesPerTrigger": 256 * 2**30,
+    # By default Spark ignores a file that is a week older than the newest, as a restored one is.
+    "maxFileAge": "36500d",
+}
 
 
 @dataclass(frozen=True)
@@ -38,9 +44,7 @@ class Stream:
 
     def catch_up(self, inbox_dir: str) -> bool:
         """Handle the files that have arrived since the checkpoint, and say if there were any."""
-        reader = self.lake.spark.readStream.schema(self.feed.spec.ddl).options(
-            recursiveFileLookup=True, maxBytesPerTrigger=MAX_BYTES_PER_BATCH, mode="FAILFAST"
-        )
+        reader = self.lake.spark.readStream.schema(self.feed.spec.ddl).options(**INBOX_OPTIONS)
         query = (
             self.prepare(reader.load(inbox_dir, self.feed.file_format))
             .writeStream.outputMode("update")

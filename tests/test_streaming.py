@@ -2,6 +2,7 @@
 
 import itertools
 import json
+import os
 import random
 from datetime import date, timedelta
 from decimal import Decimal
@@ -161,6 +162,15 @@ def test_a_replay_that_is_run_again_counts_no_sale_twice(spark, tables, lake):
         assert tuples(totals, "transactions") == [(5,)]
 
 
+def test_a_file_with_an_old_modification_time_is_not_ignored(spark, tables, lake, tmp_path):
+    inbox = tmp_path / "inbox"
+    for number, modified in enumerate([NOW, epoch("2001-01-01")]):
+        deliver(inbox, schemas.EQUIPMENT_SALES, [{"sale_date": date(2024, 3, 1)}])
+        os.utime(inbox / f"{number}.parquet", (modified, modified))
+        totals = jobs.stream_sales_totals(spark, tables(), inbox_dir=str(inbox), lake_dir=lake.root)
+    assert tuples(totals, "transactions") == [(2,)]
+
+
 def test_late_readings_split_and_withdraw_alerts(spark, tables, lake, tmp_path):
     inbox, data_dir = tmp_path / "inbox", tables()
 

@@ -174,3 +174,44 @@ def test_wave_estimates_ignore_later_wave_measurements(spark, tables):
         estimates.append(tuples(result, "time_utc", "estimate"))
     assert len(estimates[0]) == 10
     assert_same_rows(*estimates)
+
+
+def test_plain_patterns_are_learned_despite_odd_rows(spark, tables):
+    rows = [
+        {
+            "station_id": "S",
+            "local_time": START + timedelta(hours=hour),
+            "avg_temp": 50 + 10 * math.sin(hour * math.pi / 12),
+            "precip_rate": 0.1 if hour % 24 < 8 else 0.0,
+            "avg_humidity": 255.0 if hour % 11 == 0 else 60.0,
+            "qcstatus": "0" if hour % 11 == 0 else "1",
+        }
+        for hour in range(-30 * 24, 9 * 24)
+    ]
+    rows += [{}, {"station_id": "S"}, rows[-1] | {"avg_temp": -999.0, "qcstatus": None}]
+    data_dir = tables(weather_raw=rows)
+    temps = jobs.temperature_forecast(spark, data_dir).toPandas()
+    assert mean_error(temps.forecast, temps.actual) < 0.1
+    rain = jobs.rain_forecast(spark, data_dir).toPandas()
+    assert ((rain.probability > 0.5) == rain.rained).all()
+    scores = jobs.qc_failure_score(spark, data_dir).toPandas().dropna(subset="failed")
+    assert ((scores.score > 0.5) == scores.failed).all()
+
+
+def test_equal_days_get_one_type_even_with_a_constant_feature(spark, tables):
+    rows = [
+        {
+            "station_id": "S",
+            "local_time": START + timedelta(days=day),
+            "avg_temp": temp,
+            "avg_humidity": 50.0 + day % 3,
+            "avg_wnd_spd": None if day == 0 else 5.0,
+            "pressure_max": 30.0,
+        }
+        for day in range(13)
+        for temp in (20.0 * (day % 3), 20.0 * (day % 3), -999.0, float("nan"))
+    ]
+    days = tuples(jobs.weather_day_types(spark, tables(weather_raw=rows)), "temp", "day_type")
+    assert len(days) == 12
+    assert [temp for temp, _ in sorted(set(days))] == [0, 20, 40]
+    assert len({day_type for _, day_type in days}) == 3

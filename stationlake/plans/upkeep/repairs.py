@@ -21,9 +21,9 @@ from stationlake.schemas import (
 )
 from stationlake.session import run_together
 from stationlake.sources.readings import keyed_readings
-from stationlake.sources.tables import lake_copy, read_table
+from stationlake.sources.tables import has_table, lake_copy, read_table
 from stationlake.storage.folders import checkpoint
-from stationlake.storage.lake import Lake, WorkingLake, open_lake, working_lake
+from stationlake.storage.lake import WorkingLake, open_lake, working_lake
 from stationlake.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -37,7 +37,7 @@ RAW_DEDUPLICATED = WEATHER_RAW.extended(
 )
 
 
-def purge_station(lake: Lake, specs: Sequence[TableSpec], station_id: str) -> DataFrame:
+def purge_station(lake: WorkingLake, specs: Sequence[TableSpec], station_id: str) -> DataFrame:
     """Delete a station's rows from the tables, and count each station's rows before and after.
 
     Only partitions that hold the station are rewritten. A missing table is logged and skipped.
@@ -48,6 +48,8 @@ def purge_station(lake: Lake, specs: Sequence[TableSpec], station_id: str) -> Da
             tables.append(table)
         else:
             log.warning("%s does not exist and is skipped", table.spec.name)
+    if not tables:
+        raise FileNotFoundError("none of the tables to purge exists")
 
     def count_rows(name: str) -> DataFrame:
         ids = union_batches(
@@ -63,7 +65,7 @@ def purge_station(lake: Lake, specs: Sequence[TableSpec], station_id: str) -> Da
     return counts.groupBy("table_name", "station_id").agg(*totals)
 
 
-def _delete_rows(lake: Lake, table: Table, station_id: str) -> None:
+def _delete_rows(lake: WorkingLake, table: Table, station_id: str) -> None:
     doomed = F.col("station_id").eqNullSafe(station_id)
     touched = table.partitions_of(table.read().where(doomed))
     if touched:
@@ -74,17 +76,17 @@ def _delete_rows(lake: Lake, table: Table, station_id: str) -> None:
 
 
 def station_purge(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    station_id: str = RETIRED_STATION,
-    lake_dir: str | None = None,
+    spark: SparkSession, data_dir: str, *, station_id: str = RETIRED_STATION
 ) -> DataFrame:
-    """Delete one station from the lake's weather tables, and show what is left of each station."""
-    lake = open_lake(spark, data_dir, lake_dir)
-    copied = (WEATHER_RAW, STORED_HOURLY)
-    run_together(spark, *[partial(lake_copy, lake, data_dir, spec) for spec in copied])
-    return purge_station(lake, [*copied, WEATHER_HOURLY, WEATHER_DAILY], station_id)
+    """Delete one station from copies of the weather tables, and show what is left of each station.
+
+    The copies lie in a working lake, to be put in the originals' place once the counts are right.
+    """
+    lake = working_lake(spark, data_dir)
+    specs = (WEATHER_RAW, STORED_HOURLY, WEATHER_HOURLY, WEATHER_DAILY)
+    present = [spec for spec in specs if has_table(spark, data_dir, spec)]
+    run_together(spark, *[partial(lake_copy, lake, data_dir, spec) for spec in present])
+    return purge_station(lake, specs, station_id)
 
 
 def reset_tables(lake: WorkingLake, specs: Sequence[TableSpec]) -> None:

@@ -10,7 +10,7 @@ from stationlake.functions.times import wall_time
 from stationlake.operators.columns import without_nan
 from stationlake.schemas import TableSpec
 from stationlake.session import prepare_session
-from stationlake.storage.folders import size_in_bytes
+from stationlake.storage.folders import matches_anything, size_in_bytes
 from stationlake.storage.lake import Lake, table_folder
 from stationlake.storage.layout import LAYOUTS
 from stationlake.storage.table import Table
@@ -29,10 +29,18 @@ def _without_partition_column(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.drop(*[layout.partition_name(spec) for layout in LAYOUTS])
 
 
+def _table_path(data_dir: str, spec: TableSpec) -> str:
+    return f"{data_dir}/{table_folder(spec)}"
+
+
+def has_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> bool:
+    return matches_anything(spark, _table_path(data_dir, spec))
+
+
 def read_undeclared(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """A table with the columns and types that its files really have."""
     prepare_session(spark)
-    return _without_partition_column(spark.read.parquet(f"{data_dir}/{table_folder(spec)}"), spec)
+    return _without_partition_column(spark.read.parquet(_table_path(data_dir, spec)), spec)
 
 
 def read_as_stored(
@@ -47,7 +55,7 @@ def read_as_stored(
     Where the table has calendar partitions, those before ``since`` are not opened.
     """
     prepare_session(spark)
-    rows = spark.read.schema(spec.ddl).parquet(f"{data_dir}/{table_folder(spec)}")
+    rows = spark.read.schema(spec.ddl).parquet(_table_path(data_dir, spec))
     if since is not None:
         start = wall_time(since)
         rows = rows.where(F.col(spec.dated_by) >= start)
@@ -81,7 +89,7 @@ def read_spread(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFram
     """
     rows = read_as_stored(spark, data_dir, spec)
     cores = spark.sparkContext.defaultParallelism
-    if size_in_bytes(spark, f"{data_dir}/{table_folder(spec)}") >= cores * ROW_GROUP_BYTES:
+    if size_in_bytes(spark, _table_path(data_dir, spec)) >= cores * ROW_GROUP_BYTES:
         return rows
     return rows.repartition(cores, rows.columns[0])
 

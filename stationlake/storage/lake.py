@@ -62,11 +62,6 @@ class Lake:
         rows.write.parquet(path, partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def drop_partitions(self, table: Table, partitions: Collection[int]) -> None:
-        """Refuse to, for the library deletes only folders that it made in the same run."""
-        if folders := [f"{table.path}/{table.partition_name}={number}" for number in partitions]:
-            raise PermissionError(f"finish by deleting these folders: {', '.join(folders)}")
-
 
 class WorkingLake(Lake):
     """A lake in a new scratch folder. As this run made all of it, its tables can be dropped."""

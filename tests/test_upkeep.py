@@ -102,9 +102,12 @@ def test_no_file_holds_a_purged_station(spark, mixed_stations, caplog):
     assert tuples(again) == [(None, 2, 2), ("s", 1, 1)]
 
 
-def test_a_lasting_lake_names_the_folders_that_a_purge_leaves(spark, mixed_stations, lake):
-    with pytest.raises(PermissionError, match="part_year=2023"):
-        jobs.station_purge(spark, mixed_stations, station_id="S", lake_dir=lake.root)
+def test_a_purge_leaves_the_original_tables_alone(spark, mixed_stations):
+    original = lake_with_raw_copy(spark, mixed_stations).root
+    files = data_files(original)
+    counts = jobs.station_purge(spark, original, station_id="S")
+    assert ("weather_raw", "S", 2, 0) in tuples(counts)
+    assert data_files(original) == files
 
 
 def test_reset_tables_are_empty_and_carry_their_schema(spark, mixed_stations):

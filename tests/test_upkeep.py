@@ -10,7 +10,15 @@ from stationlake.plans.upkeep.repairs import purge_station, reset_tables
 from stationlake.schemas import WEATHER_DAILY, WEATHER_HOURLY, WEATHER_RAW
 from stationlake.sources.tables import read_as_stored
 from stationlake.storage.lake import working_lake
-from tests.support import json_report, parquet_report, report_files, stored, tuples, wall
+from tests.support import (
+    data_files,
+    json_report,
+    parquet_report,
+    report_files,
+    stored,
+    tuples,
+    wall,
+)
 
 SPRING_GAP = "2024-03-10 02:00:00"
 

@@ -1,17 +1,16 @@
 """Judging a personal station's thermometer by the stations and the airport around it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.times import HOUR_SECONDS
 from stationlake.functions.units import convert
 from stationlake.operators.dedupe import last_per_key
-from stationlake.operators.joins import Lookup, lookup_join
-from stationlake.operators.proximity import nearest, neighbourhoods
-from stationlake.operators.quantiles import values_at_ranks
+from stationlake.operators.joins import Lookup
+from stationlake.operators.neighbours import neighbour_medians
+from stationlake.operators.proximity import nearest
 from stationlake.operators.sequences import latest_values
 from stationlake.schemas import WEATHER_RAW
-from stationlake.session import run_together
 from stationlake.sources.airports import read_airport_observations
 from stationlake.sources.readings import plausible_readings, timed_readings
 from stationlake.sources.registry import AIRPORT, PERSONAL, listed_stations, located, read_registry
@@ -80,39 +79,16 @@ def nearest_airport_bias(
     return stations.rows.join(biases, "id", "left").fillna({"pairs": 0}).withColumnsRenamed(names)
 
 
-def _median_of_others(own: Column) -> Column:
-    """The median of a group without its member ``own``, from the whole group's middle values.
-
-    Taking a value out moves every value above it down by one rank.
-    """
-    lower, upper = (
-        F.when(F.col(at_rank) < own, F.col(at_rank)).otherwise(F.col(one_above))
-        for at_rank, one_above in (("middle_0", "middle_1"), ("middle_1", "middle_2"))
-    )
-    return F.when(F.col("count") % 2 == 0, lower).otherwise((lower + upper) / 2)
-
-
 def neighbour_check(spark: SparkSession, data_dir: str, *, radius_km: float = 25.0) -> DataFrame:
-    """Find stations that read warmer or colder, hour after hour, than the median around them.
-
-    The middle values are found once per neighbourhood and hour, the station included. That lets
-    all stations of a dense clump share them instead of each being paired with all the others.
-    """
-    hour = F.floor(F.col("epoch") / HOUR_SECONDS).alias("hour")
-    hourly = _temperatures(spark, data_dir).groupBy("id", hour).agg(F.avg("avg_temp").alias("temp"))
-    hourly, (homes, members) = run_together(
-        spark,
-        lambda: checkpoint(hourly),
-        lambda: neighbourhoods(_positions(spark, data_dir, PERSONAL), radius_km),
-    )
-    group = ["neighbourhood", "hour"]
-    ranks = {f"middle_{n}": lambda size, n=n: F.floor(size / 2) + n for n in range(3)}
-    middles = values_at_ranks(lookup_join(hourly, members, ["id"]), group, "temp", ranks)
-    deviation = F.col("temp") - _median_of_others(F.col("temp"))
+    """Find stations that read warmer or colder, hour after hour, than the median around them."""
+    hour = F.floor(F.col("epoch") / HOUR_SECONDS).alias("step")
+    temperature = F.avg("avg_temp").alias("value")
+    hourly = _temperatures(spark, data_dir).groupBy("id", hour).agg(temperature)
+    deviation = F.col("value") - F.col("median")
     far_off = F.abs("mean_deviation") > SUSPECT_DEVIATION_F
     return (
-        lookup_join(hourly, homes, ["id"])
-        .join(middles.where(F.col("count") > FEWEST_NEIGHBOURS), group)
+        neighbour_medians(_positions(spark, data_dir, PERSONAL), hourly, radius_km)
+        .where(F.col("neighbours") >= FEWEST_NEIGHBOURS)
         .groupBy(F.col("id").alias("station_id"))
         .agg(F.count("*").alias("hours"), F.avg(deviation).alias("mean_deviation"))
         .withColumn("suspect", (F.col("hours") >= SUSPECT_HOURS) & far_off)

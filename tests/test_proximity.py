@@ -2,11 +2,11 @@
 
 import math
 import random
-from collections import defaultdict
+import statistics
 
 import pytest
 
-from stationlake.operators import proximity
+from stationlake.operators import neighbours, proximity
 from tests.support import assert_same_rows, frame, tuples
 
 POINTS = "id string, lat double, lon double"
@@ -64,18 +64,22 @@ def test_clusters_follow_chains_of_neighbours(spark, radius_km):
     assert dict(tuples(found, "id", "site")) == labels
 
 
-def test_neighbourhoods_hold_exactly_the_points_in_reach(spark):
-    points = awkward_points(4)
-    homes, members = proximity.neighbourhoods(frame(spark, POINTS, points), 2.4)
-    listed = defaultdict(list)
-    for member, neighbourhood in tuples(members):
-        listed[str(neighbourhood)].append(member)
-    found = {point: listed[str(neighbourhood)] for point, neighbourhood in tuples(homes)}
-    assert found == {p[0]: [q[0] for q in points if distance_km(p, q) <= 2.4] for p in points}
-
-
-def test_a_clump_shares_one_neighbourhood(spark):
-    rng = random.Random(5)
-    clump = [(f"p{n}", 45 + rng.random() / 20, 7 + rng.random() / 20) for n in range(500)]
-    _, members = proximity.neighbourhoods(frame(spark, POINTS, clump), 25)
-    assert members.count() == len(clump)
+@pytest.mark.parametrize("radius_km", [2.4, 60])
+def test_neighbour_medians_in_sparse_and_crowded_tiles(spark, monkeypatch, radius_km):
+    monkeypatch.setattr(neighbours, "DISTANCES_PER_CHUNK", 5000)
+    rng, points = random.Random(5), awkward_points(4)
+    values = {
+        (point, step): float(rng.randrange(200))
+        for step, share in enumerate([1, 0.5, 0.02, 0.005])
+        for point in points
+        if rng.random() < share
+    }
+    expected = []
+    for (point, step), value in values.items():
+        others = [p for p in points if p != point and (p, step) in values]
+        if around := [values[p, step] for p in others if distance_km(point, p) <= radius_km]:
+            expected.append((point[0], step, value, len(around), statistics.median(around)))
+    rows = [(point[0], step, value) for (point, step), value in values.items()]
+    measured = frame(spark, "id string, step int, value double", rows)
+    found = neighbours.neighbour_medians(frame(spark, POINTS, points), measured, radius_km)
+    assert_same_rows(tuples(found), expected)

@@ -27,7 +27,7 @@ def test_each_run_of_the_rose_checks_is_kept(spark, tables, lake):
             ("jammed", 8, 0, 1, 7, 180, 4, 1, False, True),
             ("still", 1, 1, 0, 0, None, 0, 0, True, False),
         ]
-    assert len({file.parent for file in report_files(lake, "wind_rose_checks", "parquet")}) == 2
+    assert len({file.parent for file in report_files(lake, "wind_rose_qa", "parquet")}) == 2
 
 
 def test_every_station_gets_a_well_formed_picture(spark, tables, lake):

@@ -44,7 +44,7 @@ class Lookup:
         lookup = self.rows.withColumnsRenamed(renamed)
         if self.fits_in_memory:
             return facts.join(F.broadcast(lookup), list(on), how)
-        return _salted_join(facts, lookup, on, how)
+        return salted_join(facts, lookup, on, how)
 
 
 def lookup_join(
@@ -54,9 +54,10 @@ def lookup_join(
     return Lookup(lookup).join(facts, on, how)
 
 
-def _salted_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: JoinType
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: JoinType = "inner"
 ) -> DataFrame:
+    """Shuffle both sides, spreading each hot key of ``facts``, which is read twice for that."""
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*on).alias("_key_hash")
     sizes, measured = measured_checkpoint(facts.groupBy(key_hash).count(), total=F.sum("count"))

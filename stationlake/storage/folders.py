@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -78,6 +78,13 @@ class ScratchFolder:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path), observation.get
 
+    def keep_file(self, content: bytes, suffix: str) -> str:
+        """Write a small file into this folder, and return its full address."""
+        file_system, location = _locate(self._spark, f"{self._path}/{uuid.uuid4().hex}{suffix}")
+        with closing(file_system.create(location)) as stream:
+            stream.write(content)
+        return file_system.makeQualified(location).toUri().toString()
+
     def discard(self, *children: str) -> None:
         """Delete this folder, or only the sub-folder that the names lead to."""
         if any(name in ("", ".", "..") or "/" in name for name in children):

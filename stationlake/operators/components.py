@@ -7,6 +7,7 @@ connected component analysis", ICDE 2020). Each task follows connections as far
 edges in its hands allows, which saves the many last passes over an already small graph.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 from stationlake.operators.joins import Lookup
 from stationlake.storage.folders import ScratchFolder
 
+# Fewer edges than this are not spread further, because a task can follow only those it holds.
+EDGES_PER_TASK = 50_000
+
 
 def _lightest_in_block(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``node`` in each Arrow batch of edges, the lightest ``target`` that they reach."""
@@ -68,6 +72,7 @@ def _contractions(edges: DataFrame) -> list[Lookup]:
                 return passes
             seed = len(passes)
             lightest = F.min_by("target", F.xxhash64("target", F.lit(seed))).alias("target")
+            edges = edges.coalesce(math.ceil(measured["rows"] / EDGES_PER_TASK))
             pointers = Lookup(_lightest_in_block(edges, seed).groupBy("node").agg(lightest))
             edges = _follow(_follow(edges, "a", pointers), "b", pointers)
             passes.append(pointers)

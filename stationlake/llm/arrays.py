@@ -1,5 +1,7 @@
 """Ragged arrays: flat values, of which row ``i`` has those from ``offsets[i]`` to the next."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -102,10 +104,26 @@ class RangeHashes:
         return scramble(sums * self._inverse_powers[starts])
 
 
+def positions_in(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The indexes of the values that a sorted array of hashes holds, and where it holds them."""
+    mask = 2 ** (16 * len(ordered)).bit_length() - 1
+    possible = np.zeros(mask + 1, bool)
+    possible[ordered & mask] = True
+    indexes = np.flatnonzero(possible[values & mask])
+    places = np.minimum(ordered.searchsorted(values[indexes]), len(ordered) - 1)
+    found = ordered[places] == values[indexes]
+    return indexes[found], places[found]
+
+
+def row_digests(values: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """A 128-bit hash of each row."""
+    return [xxhash.xxh3_128_digest(values[start:stop]) for start, stop in pairwise(offsets.tolist())]
+
+
 def distinct_in_rows(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's distinct values in ascending order, and their offsets."""
     values = values.copy()
-    for start, stop in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+    for start, stop in pairwise(offsets.tolist()):
         values[start:stop].sort()
     firsts = run_offsets(values, rows_of(offsets))
     return values[firsts[:-1]], np.searchsorted(firsts, offsets)

@@ -38,6 +38,11 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def shingle_set(text: str, width: int) -> set[tuple]:
+    words = [word.encode().lower() for word in words_of(text)]
+    return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))}
+
+
 def edited(text: str, edits: int, seed: int) -> str:
     """The text on one line, with some words replaced by new ones."""
     draw, words = random.Random(seed), words_of(text)

@@ -1,11 +1,11 @@
 """The corpus tables, and DataFrame steps that several operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationlake.operators.joins import lookup_join
 from stationlake.session import prepare_session
 from stationlake.storage.folders import checkpoint
 
@@ -35,9 +35,8 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", value: str = "text") ->
     if rows.select(key).groupBy(key).count().where(F.col("count") > 1).isEmpty():
         return rows
     row = F.struct("*")
-    return rows.groupBy(key).agg(F.max_by(row, F.struct(value, F.to_json(row))).alias("row")).select(
-        "row.*"
-    )
+    greatest = F.max_by(row, F.struct(value, F.to_json(row))).alias("row")
+    return rows.groupBy(key).agg(greatest).select("row.*")
 
 
 def sums_before(
@@ -62,7 +61,7 @@ def sums_before(
     return in_ranges.join(totals.select(*part, *shifts), part).withColumns(sums).drop("_range")
 
 
-def running(values: Column, combine=lambda earlier, later: earlier + later) -> Column:
+def running(values: Column, combine: Callable[[Column, Column], Column] = add) -> Column:
     """The running sums, or other running combinations, of an array, in log(n) doubling steps."""
     steps = F.sequence(F.lit(0), F.log2(F.greatest(F.size(values), F.lit(1))).cast("int"))
 
@@ -75,9 +74,12 @@ def running(values: Column, combine=lambda earlier, later: earlier + later) -> C
     return F.aggregate(steps, values, step)
 
 
-def _with_spans_replaced(text: Column, spans: Column, replacement: str) -> Column:
-    # Passing these through a lambda has them computed once, and not once for every span.
-    ordered = F.array_sort(spans)
+def with_spans_replaced(text: Column, spans: Column, replacement: str) -> Column:
+    """The text with each span, from ``start`` to ``end`` in code points, replaced.
+
+    Spans that overlap are replaced as one.
+    """
+    ordered = F.sort_array(F.arrays_zip(spans["start"].alias("start"), spans["end"].alias("end")))
     layout = F.struct(
         F.split(text, "").alias("characters"),
         F.array_prepend(running(ordered["end"], F.greatest), 0).alias("gap_starts"),
@@ -87,26 +89,10 @@ def _with_spans_replaced(text: Column, spans: Column, replacement: str) -> Colum
     def join_gaps(layout: Column) -> Column:
         def gap(start: Column, i: Column) -> Column:
             length = layout["gap_ends"][i] - start
-            return F.when(length >= 0, F.array_join(F.slice(layout["characters"], start + 1, length), ""))
+            characters = F.slice(layout["characters"], start + 1, length)
+            return F.when(length >= 0, F.array_join(characters, ""))
 
         return F.array_join(F.transform(layout["gap_starts"], gap), replacement)
 
-    return F.transform(F.array(layout), join_gaps)[0]
-
-
-def replace_spans(docs: DataFrame, key: Column, spans: DataFrame, replacement: str) -> DataFrame:
-    """The documents with parts of their texts replaced, and ``n_chars``, if present, adjusted.
-
-    ``spans`` has a row for each ``key`` to change, with the array ``spans`` of ``start`` and
-    ``end`` in code points. Spans that overlap are replaced as one.
-    """
-    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    row = F.col("row")
-    joined = lookup_join(keyed, spans, ["key"], "left").select(
-        row, F.when(F.size("spans") > 0, _with_spans_replaced(row["text"], F.col("spans"), replacement)).alias("text")
-    )
-    changed = row.withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        changed = changed.withField("n_chars", length)
-    return joined.select(F.inline(F.array(F.when(F.isnull("text"), row).otherwise(changed))))
+    # As the argument of a lambda, the layout is computed once and not once for every span.
+    return F.when(F.size(spans) > 0, F.transform(F.array(layout), join_gaps)[0]).otherwise(text)

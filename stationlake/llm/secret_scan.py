@@ -12,7 +12,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.llm.corpus import replace_spans, running, whole_text
+from stationlake.llm.corpus import running, whole_text, with_spans_replaced
 from stationlake.llm.ledger import Ledger, content_digest
 from stationlake.operators.joins import lookup_join
 from stationlake.storage.folders import checkpoint
@@ -153,9 +153,16 @@ def redact_secrets(
     ledger_dir: str | None = None,
     placeholder: str = "[REDACTED]",
 ) -> DataFrame:
-    """Every row of ``docs``, with each secret replaced. Other texts, null included, stay as is."""
-    digest = content_digest(whole_text())
-    found = _spans_by_blob(docs, docs.select(digest.alias("digest")), rules, ledger_dir)
-    positions = F.transform("spans", lambda span: span.dropFields("kind")).alias("spans")
-    spans = found.select(F.col("digest").alias("key"), positions)
-    return replace_spans(docs, digest, spans, placeholder)
+    """Every row of ``docs``, with each secret replaced and ``n_chars``, if present, adjusted.
+
+    A row without secrets stays as it is, also if its text or id is null.
+    """
+    rows = docs.select(content_digest(whole_text()).alias("digest"), F.struct("*").alias("row"))
+    found = lookup_join(rows, _spans_by_blob(docs, rows, rules, ledger_dir), ["digest"], "left")
+    text = with_spans_replaced(F.col("row.text"), F.col("spans"), placeholder)
+    redacted = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        redacted = redacted.withField("n_chars", length)
+    row = F.when(F.isnull("spans"), F.col("row")).otherwise(redacted)
+    return found.withColumn("text", text).select(F.inline(F.array(row)))

@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from stationlake.llm.byte_bpe import encode_documents
 from stationlake.llm.corpus import read_corpus_table
 from stationlake.llm.mixing import cycling_weights, mix_sources
+from stationlake.llm.near_duplicates import near_duplicate_components
+from stationlake.llm.neighbours import nearest_neighbours
+from stationlake.llm.passages import remove_repeated_passages
 from stationlake.llm.quality import judge_quality
 from stationlake.llm.secret_scan import GENERIC_RULES, find_secrets
 from stationlake.llm.token_counts import count_tokens
 from stationlake.llm.token_files import read_token_files, write_token_files
 from stationlake.llm.tokenizing import tokenizer_path
+from stationlake.llm.toxicity import score_toxicity, train_toxicity_model
 from stationlake.storage.folders import ScratchFolder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -90,3 +94,33 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     verdicts = judge_quality(docs, labels)
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
+def embedding_neighbours(
+    spark: SparkSession, data_dir: str, *, k: int = 20, query_every: int = 20
+) -> DataFrame:
+    """The nearest vectors for each one whose id is a multiple of ``query_every``."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a fifth are held out, for judging the scores."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    scores = score_toxicity(docs, train_toxicity_model(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def near_duplicate_groups(
+    spark: SparkSession, data_dir: str, *, shingle_words: int = 4, threshold: float = 0.85
+) -> DataFrame:
+    """Each document's number of shingles, and the first document of its group of near copies."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicate_components(docs, shingle_words, threshold)
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages that an earlier one has, and what was cut from it."""
+    return remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))

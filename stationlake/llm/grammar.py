@@ -8,12 +8,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from stationlake.llm.arrays import GOLDEN, every_other, offsets_of
+from stationlake.llm.arrays import GOLDEN, every_other, offsets_of, run_offsets
 
 # A rule is stored as three numbers, and each use of it saves one.
 MIN_USES = 4
 # Passes end with the first that shortens the sequence by less than this share.
 MIN_GAIN = 0.02
+# Few enough for the intermediate arrays to stay in the processor's cache.
+LOOKUPS_AT_ONCE = 2**14
 
 
 @dataclass(frozen=True)
@@ -48,8 +50,9 @@ def _frequent_pairs(pairs: np.ndarray) -> np.ndarray:
     """The pairs that occur ``MIN_USES`` times or more, the most frequent first."""
     ordered = np.sort(pairs)
     surplus = ordered[MIN_USES - 1 :]
-    distinct, counts = np.unique(surplus[surplus == ordered[: len(surplus)]], return_counts=True)
-    return distinct[np.argsort(-counts, kind="stable")]
+    surplus = surplus[surplus == ordered[: len(surplus)]]
+    runs = run_offsets(surplus)
+    return surplus[runs[np.argsort(-np.diff(runs), kind="stable")]]
 
 
 def _ranks(pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
@@ -66,8 +69,13 @@ def _ranks(pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     table = np.zeros(2**bits, np.int32)
     taken, first_comers = np.unique(slots(frequent), return_index=True)
     table[taken] = first_comers
-    ranks = table.take(slots(pairs))
-    return np.where(frequent.take(ranks) == pairs, ranks, len(frequent))
+    ranks = np.empty(len(pairs), np.int32)
+    for start in range(0, len(pairs), LOOKUPS_AT_ONCE):
+        step = slice(start, start + LOOKUPS_AT_ONCE)
+        wanted = pairs[step].copy()
+        found = table.take(slots(wanted))
+        ranks[step] = np.maximum(found, (frequent.take(found) != wanted) * np.int32(len(frequent)))
+    return ranks
 
 
 def _places_to_replace(ranks: np.ndarray, rare: int) -> np.ndarray:
@@ -85,22 +93,28 @@ def compress(ids: np.ndarray) -> Grammar:
     first_rule = int(sequence.max(initial=0)) + 1
     rules = np.empty(0, np.uint64)
     lengths = np.ones(first_rule, "<u4")
-    while True:
-        pairs = sequence[:-1].astype(np.uint64) << 32 | sequence[1:]
+    while len(sequence) > MIN_USES:
+        # Read as 64 bits, each symbol has the next one as its upper half.
+        pairs = np.ndarray(len(sequence) - 1, "<u8", sequence, strides=sequence.strides)
         frequent = _frequent_pairs(pairs)
         if not len(frequent):
             break
         ranks = _ranks(pairs, frequent)
         places = _places_to_replace(ranks, len(frequent))
-        worthwhile = np.bincount(ranks[places], minlength=len(frequent)) >= MIN_USES
-        places = places[worthwhile[ranks[places]]]
-        sequence[places] = (len(lengths) - 1 + np.cumsum(worthwhile))[ranks[places]]
-        sequence = np.delete(sequence, places + 1)
+        replaced = ranks.take(places).astype(np.intp)
+        worthwhile = np.bincount(replaced, minlength=len(frequent)) >= MIN_USES
+        symbols = (len(lengths) - 1 + np.cumsum(worthwhile)).astype("<u4")
+        chosen = worthwhile.take(replaced)
+        places = places[chosen]
+        sequence[places] = symbols.take(replaced[chosen])
+        stays = np.ones(len(sequence), bool)
+        stays[1:][places] = False
+        sequence = sequence.compress(stays)
 
         added = frequent[worthwhile]
         rules = np.concatenate([rules, added])
         lengths = np.concatenate([lengths, lengths[added >> 32] + lengths[added.astype("<u4")]])
         if len(places) < MIN_GAIN * len(sequence):
             break
-    left, right = (rules >> 32).astype("<u4"), rules.astype("<u4")
+    left, right = rules.astype("<u4"), (rules >> 32).astype("<u4")
     return Grammar(first_rule, left, right, lengths[first_rule:], sequence)

@@ -22,9 +22,11 @@ def parse_documents(rows: DataFrame, text: Column, sql_type: str) -> DataFrame:
     value also has the declared shape, and ``document`` holds it if so.
 
     Spark stops reading at the end of the first value and would accept anything after it. So the
-    text is framed by an object whose last field is only reached if nothing is left over.
+    text is framed by an object whose last field is only reached if nothing but more fields is left
+    over; and framed by an array, where fields cannot follow, it has to be the only element.
     """
-    framed = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    framed = F.when(alone, F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}')))
     schema = f"document {sql_type}, complete boolean, _mismatch string"
     parsed = rows.withColumn("_parsed", evaluated_once(F.from_json(framed, schema, STRICT_JSON)))
     mismatch = F.col("_parsed._mismatch")

@@ -108,5 +108,5 @@ def fit_probability(examples: DataFrame, pooled: bool = False) -> Column:
     training = _training_set(examples, pooled, default_label=0.5)
     if training.only_label is not None:
         return F.lit(training.only_label)
-    logistic = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=15, tol=1e-4)
+    logistic = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=10_000, tol=1e-4)
     return 1 / (1 + F.exp(-_linear_score(logistic.fit(training.rows))))

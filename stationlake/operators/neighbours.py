@@ -1,25 +1,30 @@
 """The median of what a point's neighbours measure at the same time.
 
 Space is cut into tiles, and a point is lent to every tile that it is within reach of, so a tile
-holds all neighbours of its own points. A tile with few points lists their pairs. A crowded one
-never does: it is split by time step, and each step's values, one per point, are ranked in arrays.
+holds all neighbours of its own points. A tile with few points lists their pairs. A crowded one is
+cut further into cells of nearby points, and each cell and time step is a group of its own. From
+cells that lie wholly within its reach it gets only a histogram of values; distances are tested
+just within the cell and at the edge of its reach.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.geo import EARTH_RADIUS_KM, cartesian_km, chord_km, great_circle_km
-from stationlake.operators.joins import lookup_join
+from stationlake.functions.geo import cartesian_km, chord_km
+from stationlake.operators.joins import Lookup, lookup_join
 from stationlake.operators.proximity import AXES, SLACK_KM
-from stationlake.storage.folders import measured_checkpoint
+from stationlake.operators.sequences import number_rows
+from stationlake.storage.folders import checkpoint, measured_checkpoint
 
 # The most points that a tile may hold, lent ones included, to have its pairs listed.
 LARGEST_PAIRED_TILE = 64
+POINTS_PER_CELL = 512
+CURVE_BITS = 10
 
 # How many distances a task holds at a time.
-DISTANCES_PER_CHUNK = 4_000_000
+DISTANCES_PER_CHUNK = 1_000_000
 
 
 def _tiles(points: DataFrame, radius_km: float) -> DataFrame:
@@ -32,16 +37,20 @@ def _tiles(points: DataFrame, radius_km: float) -> DataFrame:
         rows = rows.withColumn(f"tile_{axis}", F.explode(F.array(first, first + 1)))
         own &= F.col(f"tile_{axis}") == F.floor(F.col(axis) / (2 * reach))
     tile = F.concat_ws(" ", *[f"tile_{axis}" for axis in AXES]).alias("tile")
-    placed = rows.select("id", "lat", "lon", *AXES, tile, own.alias("own"))
+    placed = rows.select("id", *AXES, tile, own.alias("own"))
     crowded = (F.count("*") > LARGEST_PAIRED_TILE).alias("crowded")
     tiles = placed.groupBy("tile").agg(crowded, F.bool_or("own").alias("inhabited"))
     return lookup_join(placed, tiles.where("inhabited").drop("inhabited"), ["tile"])
 
 
+def _within(offsets: list[Column], radius_km: float) -> Column:
+    return sum(offset * offset for offset in offsets) <= chord_km(radius_km) ** 2
+
+
 def _medians_by_pairs(tiles: DataFrame, values: DataFrame, radius_km: float) -> DataFrame:
-    centres = tiles.where("own").select("tile", F.struct("id", "lat", "lon").alias("centre"))
-    distance = great_circle_km(*map(F.col, ("centre.lat", "centre.lon", "lat", "lon")))
-    pairs = centres.join(tiles, "tile").where(distance <= radius_km)
+    centres = tiles.where("own").select("tile", F.struct("id", *AXES).alias("centre"))
+    offsets = [F.col(f"centre.{axis}") - F.col(axis) for axis in AXES]
+    pairs = centres.join(tiles, "tile").where(_within(offsets, radius_km))
     itself = F.col("id") == F.col("centre")
     others = F.when(~itself, F.col("value"))
     return (
@@ -53,39 +62,79 @@ def _medians_by_pairs(tiles: DataFrame, values: DataFrame, radius_km: float) ->
     )
 
 
-def _medians_by_arrays(tiles: DataFrame, values: DataFrame, radius_km: float) -> DataFrame:
-    reach = chord_km(radius_km)
-    least_dot_product = EARTH_RADIUS_KM**2 - reach**2 / 2
+def _cells(tiles: DataFrame, radius_km: float) -> DataFrame:
+    """Give each point a ``cell``: its tile, and a stretch of the Z-order curve through that tile."""
+    # With the points lent to it, a tile is four times as wide as the reach.
+    grid = [F.floor(F.col(axis) / (4 * radius_km + SLACK_KM) * 2**CURVE_BITS) for axis in AXES]
+    digits = [F.getbit(place, F.lit(bit)) for bit in reversed(range(CURVE_BITS)) for place in grid]
+    numbered = number_rows(tiles, ["tile", F.array(*digits), "id"], "number", start=0)
+    stretch = F.floor(F.col("number") / POINTS_PER_CELL)
+    return numbered.withColumn("cell", F.concat_ws(" ", "tile", stretch))
+
+
+def _cell_pairs(cells: DataFrame, radius_km: float) -> DataFrame:
+    """Each ``cell`` with every ``centre`` cell that reaches it, and if that reaches it ``whole``."""
+    ends = [F.struct(F.min(a).alias("low"), F.max(a).alias("high")).alias(a) for a in AXES]
+    boxes = cells.groupBy("tile", "cell").agg(F.bool_or("own").alias("own"), *ends)
+    centres = boxes.where("own").select("tile", F.struct("cell", *AXES).alias("centre"))
+
+    def extent(near: str, far: str) -> list[Column]:
+        return [
+            F.expr(f"greatest({a}.{near} - centre.{a}.{far}, centre.{a}.{near} - {a}.{far}, 0)")
+            for a in AXES
+        ]
+
+    whole = _within(extent("high", "low"), radius_km) & (F.col("cell") != F.col("centre.cell"))
+    return (
+        boxes.join(centres, "tile")
+        .where(_within(extent("low", "high"), radius_km))
+        .select("cell", F.col("centre.cell").alias("centre"), whole.alias("whole"))
+    )
+
+
+def cell_groups(tiles: DataFrame, values: DataFrame, radius_km: float) -> DataFrame:
+    """What each ``centre`` and ``step`` needs: points, and without a position counted values."""
+    cells = Lookup(_cells(tiles, radius_km))
+    pairs = checkpoint(_cell_pairs(cells.rows, radius_km))
+    placed = checkpoint(cells.join(values, ["id"]))
+    points = lookup_join(placed, pairs.where("not whole"), ["cell"]).withColumns(
+        {"own": F.col("own") & (F.col("cell") == F.col("centre")), "count": F.lit(1).cast("long")}
+    )
+    histograms = (
+        lookup_join(placed.groupBy("cell", "step", "value").count(), pairs.where("whole"), ["cell"])
+        .groupBy("centre", "step", "value")
+        .agg(F.sum("count").alias("count"), F.lit(False).alias("own"))
+    )
+    points = points.select(*histograms.columns, "id", *AXES)
+    return points.unionByName(histograms, allowMissingColumns=True)
+
+
+def _medians_by_cells(tiles: DataFrame, values: DataFrame, radius_km: float) -> DataFrame:
+    squared_reach = chord_km(radius_km) ** 2
 
     # Being nested, this is sent to the executors whole, and they need not import the package.
     def rank_neighbours(group: pa.Table) -> pa.Table:
         group = group.sort_by("value")
-        positions = np.column_stack([group[axis] for axis in AXES])
+        axes = [group[axis].to_numpy() for axis in AXES]
         centres = np.flatnonzero(group["own"])
-
-        # A point that reaches the whole group, as in a clump, needs no distances at all.
-        counts = np.full(len(centres), len(group) - 1)
-        middles = np.stack([(counts - 1) // 2, counts // 2])
-        middles += middles >= centres
-        extents = np.maximum(positions.max(0) - positions, positions - positions.min(0))
-        partial = np.flatnonzero(np.linalg.norm(extents[centres], axis=1) > reach)
-
-        for chunk in np.array_split(partial, len(partial) * len(group) // DISTANCES_PER_CHUNK + 1):
-            near = positions[centres[chunk]] @ positions.T >= least_dot_product
-            near[np.arange(len(chunk)), centres[chunk]] = False
-            seen = near.cumsum(axis=1, dtype=np.int32)
+        counts, middles = np.zeros(len(centres), np.int64), np.zeros((2, len(centres)), np.int64)
+        chunks = len(centres) * len(group) // DISTANCES_PER_CHUNK + 1
+        for chunk in np.array_split(np.arange(len(centres)), chunks):
+            far = sum((axis[centres[chunk], None] - axis) ** 2 for axis in axes) > squared_reach
+            far[np.arange(len(chunk)), centres[chunk]] = True
+            seen = (~far * group["count"].to_numpy()).cumsum(axis=1)
             total = seen[:, -1:]
             counts[chunk] = total.ravel()
             middles[:, chunk] = [(seen > rank).argmax(1) for rank in ((total - 1) // 2, total // 2)]
 
-        medians = np.take(group["value"].to_numpy(), middles, mode="clip").mean(axis=0)
+        medians = group["value"].to_numpy()[middles].mean(axis=0)
         own = {name: group[name].take(centres) for name in ("id", "step", "value")}
         return pa.table({**own, "neighbours": counts, "median": medians})
 
     schema = values.select("id", "step", "value").schema.toNullable()
     schema = schema.add("neighbours", "long").add("median", "double")
-    in_tiles = lookup_join(values, tiles.select("id", "tile", "own", *AXES), ["id"])
-    return in_tiles.groupBy("tile", "step").applyInArrow(rank_neighbours, schema)
+    groups = cell_groups(tiles, values, radius_km).groupBy("centre", "step")
+    return groups.applyInArrow(rank_neighbours, schema)
 
 
 def neighbour_medians(points: DataFrame, values: DataFrame, radius_km: float) -> DataFrame:
@@ -97,5 +146,5 @@ def neighbour_medians(points: DataFrame, values: DataFrame, radius_km: float) ->
     tiles, measured = measured_checkpoint(_tiles(points, radius_km), crowded=F.count_if("crowded"))
     medians = _medians_by_pairs(tiles.where("not crowded"), values, radius_km)
     if measured["crowded"]:
-        medians = medians.union(_medians_by_arrays(tiles.where("crowded"), values, radius_km))
+        medians = medians.union(_medians_by_cells(tiles.where("crowded"), values, radius_km))
     return medians.where(F.col("neighbours") > 0)

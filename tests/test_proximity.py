@@ -66,7 +66,8 @@ def test_clusters_follow_chains_of_neighbours(spark, radius_km):
 
 @pytest.mark.parametrize("radius_km", [2.4, 60])
 def test_neighbour_medians_in_sparse_and_crowded_tiles(spark, monkeypatch, radius_km):
-    monkeypatch.setattr(neighbours, "DISTANCES_PER_CHUNK", 5000)
+    monkeypatch.setattr(neighbours, "DISTANCES_PER_CHUNK", 500)
+    monkeypatch.setattr(neighbours, "POINTS_PER_CELL", 16)
     rng, points = random.Random(5), awkward_points(4)
     values = {
         (point, step): float(rng.randrange(200))
@@ -83,3 +84,12 @@ def test_neighbour_medians_in_sparse_and_crowded_tiles(spark, monkeypatch, radiu
     measured = frame(spark, "id string, step int, value double", rows)
     found = neighbours.neighbour_medians(frame(spark, POINTS, points), measured, radius_km)
     assert_same_rows(tuples(found), expected)
+
+
+def test_no_group_holds_a_whole_clump(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "POINTS_PER_CELL", 50)
+    clump = spark.range(1000).selectExpr("id", "id / 1000 AS x", "0D AS y", "0D AS z")
+    tiles = clump.selectExpr("*", "'tile' AS tile", "true AS own")
+    values = clump.selectExpr("id", "0 AS step", "double(id % 20) AS value")
+    sizes = neighbours.cell_groups(tiles, values, 25).groupBy("centre", "step").count()
+    assert tuples(sizes, "count") == [(50 + 20,)] * 20

@@ -19,6 +19,7 @@ EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
 WALL_TIME_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 ISO_TIME_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
+FULL_TIME_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)?\z"
 EPOCH_TEXT = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 
 # Two-digit years below this are in the 2000s, the others in the 1900s.
@@ -69,12 +70,17 @@ def parse_instant(text: Column) -> Column:
     )
 
 
+def parse_full_instant(text: Column) -> Column:
+    """Read only a date and a time with whole seconds, in UTC unless it carries an offset."""
+    return F.when(text.rlike(FULL_TIME_TEXT), text.try_cast("timestamp"))
+
+
 def instant_from_parts(
     year: Column, month: Column, day: Column, hour: Column, minute: Column
 ) -> Column:
     """Build a UTC time from integer fields; null if they name no real time."""
     century = F.when(year < CENTURY_PIVOT, 2000).when(year < 100, 1900).otherwise(0)
-    return F.try_make_timestamp(year + century, month, day, hour, minute, F.lit(0))
+    return F.try_make_timestamp(F.when(year >= 0, year + century), month, day, hour, minute, F.lit(0))
 
 
 def near_minute(time_utc: Column, minute: int, tolerance_minutes: int = 0) -> Column:

@@ -39,6 +39,7 @@ from stationlake.plans.learning.wave_heights import wave_height_estimate
 from stationlake.plans.marine.airport_table import airport_table_merge
 from stationlake.plans.marine.buoy_tables import (
     buoy_air_merge,
+    buoy_archive_load,
     buoy_column_merge,
     buoy_text_load,
     buoy_water_merge,
@@ -84,9 +85,11 @@ from stationlake.plans.upkeep.inspection import (
     latest_observation,
     table_freshness,
 )
+from stationlake.plans.upkeep.maintenance import lake_upkeep_run
 from stationlake.plans.upkeep.migrations import hourly_schema_migration, raw_time_backfill
 from stationlake.plans.upkeep.repairs import raw_deduplicate, station_purge, tables_reset_rebuild
 from stationlake.streaming.current_board import stream_current_board
+from stationlake.streaming.dashboard import stream_dashboard_refresh
 from stationlake.streaming.marine import stream_airport_windows, stream_buoy_merge
 from stationlake.streaming.readings import stream_history_ingest, stream_rollups
 from stationlake.streaming.sales import stream_sales_totals
@@ -98,6 +101,7 @@ __all__ = [
     "approx_station_percentiles",
     "buoy_air_merge",
     "buoy_airport_summary",
+    "buoy_archive_load",
     "buoy_column_merge",
     "buoy_coverage_report",
     "buoy_text_load",
@@ -123,6 +127,7 @@ __all__ = [
     "hourly_rollup_upsert",
     "hourly_schema_migration",
     "incremental_delta_load",
+    "lake_upkeep_run",
     "last_hourly_rows",
     "latest_observation",
     "load_run_audit",
@@ -167,6 +172,7 @@ __all__ = [
     "stream_airport_windows",
     "stream_buoy_merge",
     "stream_current_board",
+    "stream_dashboard_refresh",
     "stream_history_ingest",
     "stream_rollups",
     "stream_sales_totals",

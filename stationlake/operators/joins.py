@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
-from stationlake.storage.folders import checkpoint, measured_checkpoint
+from stationlake.storage.folders import checkpoint, measured_checkpoint, observed
 
 BROADCAST_LIMIT_SETTING = "spark.stationlake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 2**20
@@ -48,21 +48,41 @@ class Lookup:
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: JoinType = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: JoinType = "inner",
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to a lookup that is needed only once."""
-    return Lookup(lookup).join(facts, on, how)
+    """Join ``facts`` to a lookup that is needed only once; ``salted_join`` explains the counts."""
+    measured = Lookup(lookup)
+    if measured.fits_in_memory:
+        return measured.join(facts, on, how)
+    return salted_join(facts, measured.rows, on, how, key_counts)
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: JoinType = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: JoinType = "inner",
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Shuffle both sides, spreading each hot key of ``facts``, which is read twice for that."""
+    """Shuffle both sides, spreading each hot key of ``facts`` over several tasks.
+
+    ``key_counts`` has the ``count`` of at least the frequent keys. Without it, ``facts`` is
+    computed a second time to count them.
+    """
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*on).alias("_key_hash")
-    sizes, measured = measured_checkpoint(facts.groupBy(key_hash).count(), total=F.sum("count"))
+    if key_counts is None:
+        key_counts = facts.select(*on, F.lit(1).alias("count"))
+    counts, measured = observed(
+        key_counts.groupBy(key_hash).agg(F.sum("count").alias("count")), total=F.sum("count")
+    )
+    sizes = checkpoint(counts.where(F.col("count") > 1))
     # Fewer than 2 * tasks keys can hold more than this share, which bounds the broadcast below.
-    share = max((measured["total"] or 0) / (2 * tasks), 1)
+    share = max((measured.get["total"] or 0) / (2 * tasks), 1)
     hot_keys = checkpoint(
         sizes.where(F.col("count") > share).select(
             "_key_hash", F.ceil(F.col("count") / share).alias("_salts")

@@ -1,6 +1,6 @@
 """The three rules for a batch that meets stored rows with the same key.
 
-The stored row wins (``insert_if_absent``), the new row wins (``upsert_rows``), or the new columns
+The stored row wins (``absent_rows``), the new row wins (``upsert_rows``), or the new columns
 win (``merge_columns``). A batch must hold each key once; ``dedupe`` sees to that.
 """
 
@@ -24,11 +24,6 @@ def absent_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
     return batch.join(stored.select(*keys).distinct(), list(keys), "left_anti")
 
 
-def insert_if_absent(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows, and the rows of the batch that bring a new key."""
-    return stored.unionByName(absent_rows(stored, batch, keys))
-
-
 def upsert_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace stored rows whole and add the rows with new keys. Null is a key value like any."""
     replaced = batch.select(*[F.col(key).alias(f"_new_{key}") for key in keys])
@@ -36,24 +31,12 @@ def upsert_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
     return stored.join(replaced, same_key, "left_anti").union(batch.select(*stored.columns))
 
 
-def merge_columns(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], outcome: str | None = None
-) -> DataFrame:
-    """Overwrite the columns that the batch has, nulls included, and add the rows with new keys.
-
-    If ``outcome`` names a column, it tells whether a row was ``updated``, ``inserted`` or ``kept``.
-    """
+def merge_columns(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Overwrite the columns that the batch has, nulls included, and add the rows with new keys."""
     changing = [name for name in batch.columns if name not in keys]
     incoming = batch.select(*keys, F.struct(F.lit(True), *changing).alias("_new"))
-    joined = stored.withColumn("_stored", F.lit(True)).join(incoming, list(keys), "full")
     in_batch = F.col("_new").isNotNull()
     values = {
         name: F.when(in_batch, F.col("_new")[name]).otherwise(F.col(name)) for name in changing
     }
-    columns = dict.fromkeys(stored.columns)
-    if outcome:
-        values[outcome] = (
-            F.when(~in_batch, "kept").when(F.col("_stored"), "updated").otherwise("inserted")
-        )
-        columns[outcome] = None
-    return joined.withColumns(values).select(*columns)
+    return stored.join(incoming, list(keys), "full").withColumns(values).select(*stored.columns)

@@ -8,7 +8,7 @@ WITH periods(period, since, until) AS (
 ), wanted AS (
     SELECT DISTINCT station_id, unnest(['1d', '7d', '30d', 'ytd', 'all']) AS period FROM hourly
 ), figures AS (
-    SELECT wanted.station_id, period,
+    SELECT wanted.station_id, period, count(bucket) AS hours, max(bucket) AS last_hour,
            avg(temp_avg) AS temp_avg, min(temp_avg) AS temp_low, max(temp_avg) AS temp_high,
            avg(humidity_avg) AS humidity_avg, max(wind_speed_avg) AS wind_speed_high,
            min(wind_speed_avg) AS wind_speed_low, avg(wind_speed_avg) AS wind_speed_avg,
@@ -22,6 +22,8 @@ WITH periods(period, since, until) AS (
     LEFT JOIN hourly ON hourly.station_id = wanted.station_id AND bucket >= since AND bucket < until
     GROUP BY 1, 2
 )
-SELECT station_id, period,
-       round_even(round(COLUMNS(* EXCLUDE (station_id, period)) * 100, 7), 0) / 100 AS "\0"
+SELECT station_id, period, hours, last_hour,
+       round_even(
+           round(COLUMNS(* EXCLUDE (station_id, period, hours, last_hour)) * 100, 7), 0
+       ) / 100 AS "\0"
 FROM figures

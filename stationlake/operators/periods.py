@@ -82,11 +82,13 @@ def summary_start(periods: Sequence[str], as_of: datetime) -> datetime | None:
     return min(starts[period] for period in periods) if set(periods) <= set(starts) else None
 
 
-def summarise_periods(hourly: DataFrame, periods: Sequence[str], as_of: datetime) -> DataFrame:
+def summarise_periods(
+    hourly: DataFrame, periods: Sequence[str], as_of: datetime, with_coverage: bool = False
+) -> DataFrame:
     """Each station's figures for each period, over its hourly rows, rounded to two places.
 
     A station gets a row even for a period in which it has no hours. Solar figures are null unless
-    the hourly rows carry them.
+    the hourly rows carry them. The coverage is the number of ``hours`` and the ``last_hour``.
     """
     memberships = [
         F.struct(
@@ -105,11 +107,13 @@ def summarise_periods(hourly: DataFrame, periods: Sequence[str], as_of: datetime
     figures["precip_total"] = F.coalesce(F.sum(inside("precip_total")), F.lit(0.0))
     rounded = F.transform(F.array(*figures.values()), lambda figure: round_half_even(figure, 2))
     named = [F.get("figures", index).alias(name) for index, name in enumerate(figures)]
+    coverage = {"hours": F.count, "last_hour": F.max} if with_coverage else {}
+    counted = [reduce(inside("hour")).alias(name) for name, reduce in coverage.items()]
     return (
         hourly.select("*", F.inline(F.array(*memberships)))
         .groupBy("station_id", "period")
-        .agg(rounded.alias("figures"))
-        .select("station_id", "period", *named)
+        .agg(*counted, rounded.alias("figures"))
+        .select("station_id", "period", *coverage, *named)
     )
 
 

@@ -196,7 +196,7 @@ def wind_rose_images(
         return checkpoint(draw_sheets(WAVE_SHEET, sectors, caption, days, registry, as_of))
 
     images = union_batches(run_together(spark, wind_sheets, wave_sheets))
-    path = open_lake(spark, data_dir, lake_dir).new_report_path("rose_images")
+    path = open_lake(spark, lake_dir).new_report_path("rose_images")
     folders = ["subject", "station"]
     named = images.withColumn("station", folder_name("station_key"))
     files = named.select(*folders, "svg").repartition(spark.sparkContext.defaultParallelism)

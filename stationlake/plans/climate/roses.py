@@ -99,7 +99,7 @@ def wind_rose_qa(spark: SparkSession, data_dir: str, *, lake_dir: str | None = N
         .withColumn("excessive_calm", 2 * F.col("calm") > F.col("readings"))
         .withColumn("anomalous_sector", F.col("top_count") > 3 * F.col("p90_count"))
     )
-    return open_lake(spark, data_dir, lake_dir).write_report("wind_rose_qa", checks)
+    return open_lake(spark, lake_dir).write_report("wind_rose_qa", checks)
 
 
 def wind_direction_series(spark: SparkSession, data_dir: str) -> DataFrame:

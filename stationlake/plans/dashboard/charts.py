@@ -81,7 +81,7 @@ def packed_series(
     known = read_rollup(spark, data_dir, "daily", source, stations)
     packed = pack_series(points, [metric], known, periods)
     series = checkpoint(packed.withColumnRenamed(metric, "metric_values"))
-    export_json(series, open_lake(spark, data_dir, lake_dir).new_report_path("packed_series"))
+    export_json(series, open_lake(spark, lake_dir).new_report_path("packed_series"))
     return series
 
 
@@ -142,7 +142,8 @@ def series_decimation(
         .groupBy("station_id")
         .agg(F.min("epoch").alias("first"), F.max("epoch").alias("last"))
     )
-    elapsed, length = F.col("epoch") - F.col("first"), F.col("last") - F.col("first") + 1
+    first = F.col("first").cast("decimal(20, 0)")
+    elapsed, length = F.col("epoch") - first, F.col("last") - first + 1
     bucket = F.call_function("div", buckets * elapsed, length).cast("int").alias("bucket")
     point = F.struct("epoch", measure)
     kept = F.array(

@@ -28,7 +28,7 @@ def recent_hourly_rows(
     since = as_of - timedelta(hours=hours)
     hourly = read_rollup(spark, data_dir, "hourly", source, stations, since)
     rows = checkpoint(display_columns(recent_rows(hourly, hours, as_of)))
-    path = open_lake(spark, data_dir, lake_dir).new_report_path("recent_hourly_rows")
+    path = open_lake(spark, lake_dir).new_report_path("recent_hourly_rows")
     export_json(rows.orderBy(*newest_first()), path)
     return rows
 

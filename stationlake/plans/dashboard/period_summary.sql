@@ -1,2 +1,2 @@
 WITH hourly AS (FROM {{operators/rollups}} WHERE grain = 'hour')
-SELECT * FROM {{operators/period_figures}}
+SELECT * EXCLUDE (hours, last_hour) FROM {{operators/period_figures}}

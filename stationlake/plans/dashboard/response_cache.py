@@ -1,108 +1,163 @@
 """Ready-made JSON answers for the dashboard, so that a web process only has to look them up."""
 
-from datetime import datetime
+import math
+from collections.abc import Callable, Iterator, Sequence
+from datetime import UTC, datetime, timedelta
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.times import DEFAULT_AS_OF, instant
+from stationlake.functions.times import DAY_SECONDS, DEFAULT_AS_OF, HOUR_SECONDS, wall_time
 from stationlake.operators import periods
 from stationlake.operators.joins import Lookup
 from stationlake.operators.merges import absent_rows, union_batches
 from stationlake.plans.ingest.history import loaded_history
-from stationlake.plans.rollups.refresh import refresh_rollups
-from stationlake.schemas import WEATHER_RAW, TableSpec, strings
-from stationlake.sources.rollups import STORED, read_rollup
+from stationlake.plans.rollups.refresh import loaded_after, refresh_rollups
+from stationlake.schemas import CACHE_KEY, RESPONSE_CACHE, WEATHER_HOURLY, WEATHER_RAW, TableSpec
+from stationlake.sources.rollups import STORED, read_rollup, read_summary_hours
 from stationlake.sources.tables import lake_copy
 from stationlake.storage.exports import JSON_OPTIONS
 from stationlake.storage.lake import Lake, open_lake
 
-CACHE_KEY = ("station_id", "endpoint", "period", "metric")
-RESPONSE_CACHE = TableSpec(
-    "response_cache", {**strings(*CACHE_KEY, "body", "etag"), "generation": "bigint"}, CACHE_KEY
-)
-
-# One row per finished refresh: the time it was made for and the last raw row it knew.
+# One row per finished refresh, with the time that it was made for.
 CACHE_GENERATIONS = TableSpec(
     "response_cache_generations",
-    {"generation": "bigint", "as_of": "timestamp", "load_seq": "bigint"},
+    {"generation": "bigint", "as_of": "timestamp_ntz"},
     key=("generation",),
 )
 
-# The spans of the table view in hours, and the metric under which whole rows are cached.
+# The table view shows a span of hours, or by default a station's newest rows.
 TABLE_PERIODS = {"24h": 24, "48h": 48}
+NEWEST, NEWEST_ROWS = "last100", 100
+# The metric under which whole rows are cached.
 ALL_METRICS = "all"
+GRAIN_SECONDS = {"hourly": HOUR_SECONDS, "daily": DAY_SECONDS}
+
+
+class View(NamedTuple):
+    """What an endpoint shows for a period: the rollup's rows from ``start`` on."""
+
+    endpoint: str
+    period: str
+    grain: str
+    start: datetime | None
+
+
+def views_at(as_of: datetime) -> list[View]:
+    """All views. Starts are rounded up to the grain, so a view that shows the same rows is equal."""
+
+    def view(endpoint: str, period: str, grain: str, start: datetime | None) -> View:
+        if start is not None:
+            step = GRAIN_SECONDS[grain]
+            start = datetime.fromtimestamp(math.ceil(start.replace(tzinfo=UTC).timestamp() / step) * step, UTC)
+        return View(endpoint, period, grain, start)
+
+    summaries = [
+        view("summary", name, "hourly", periods.summary_start([name], as_of))
+        for name in periods.SUMMARY_PERIODS
+    ]
+    charts = [
+        view("chart", name, chart.grain, periods.chart_start(name, as_of))
+        for name, chart in periods.CHART_PERIODS.items()
+    ]
+    tables = [
+        view("table", name, "hourly", as_of - timedelta(hours=hours))
+        for name, hours in TABLE_PERIODS.items()
+    ]
+    return [*summaries, *charts, *tables, view("table", NEWEST, "hourly", None)]
 
 
 def _json(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), JSON_OPTIONS)
 
 
-def _summary_responses(hourly: DataFrame, as_of: datetime) -> DataFrame:
-    summaries = periods.summarise_periods(hourly, periods.SUMMARY_PERIODS, as_of)
+def _summaries(hourly: DataFrame, stations: DataFrame, names: list[str], as_of: datetime) -> DataFrame:
+    summaries = periods.summarise_periods(union_batches([hourly, stations]), names, as_of)
     figures = summaries.drop("station_id", "period").columns
     return summaries.select("station_id", "period", _json(*figures).alias("body"))
 
 
-def _chart_responses(rollup: DataFrame, grain: str, as_of: datetime) -> DataFrame:
+def _charts(rollup: DataFrame, stations: DataFrame, names: list[str], as_of: datetime) -> DataFrame:
+    grain = periods.CHART_PERIODS[names[0]].grain
     metrics = periods.CHART_METRICS[grain]
-    drawn = [name for name, period in periods.CHART_PERIODS.items() if period.grain == grain]
-    points = periods.chart_points({grain: rollup}, metrics, drawn, as_of)
-    series = periods.pack_series(points, metrics, rollup, drawn)
+    points = periods.chart_points({grain: rollup}, metrics, names, as_of)
+    series = periods.pack_series(points, metrics, stations, names)
     by_metric = series.unpivot(["station_id", "period", "timestamps"], metrics, "metric", "values")
     body = _json("timestamps", "values").alias("body")
     return by_metric.select("station_id", "period", "metric", body)
 
 
-def _table_responses(hourly: DataFrame, as_of: datetime) -> DataFrame:
+def _tables(hourly: DataFrame, stations: DataFrame, names: list[str], as_of: datetime) -> DataFrame:
     shown = periods.display_columns(hourly)
     rows = shown.select("station_id", "local_time", F.struct(*shown.columns).alias("row"))
-    spans = [
-        periods.recent_rows(rows, hours, as_of).withColumn("period", F.lit(name))
-        for name, hours in TABLE_PERIODS.items()
-    ]
+    position = F.row_number().over(Window.partitionBy("station_id").orderBy(F.desc("local_time")))
+
+    def span(name: str) -> DataFrame:
+        if name == NEWEST:
+            return rows.withColumn("position", position).where(F.col("position") <= NEWEST_ROWS)
+        return periods.recent_rows(rows, TABLE_PERIODS[name], as_of)
+
+    spans = [span(name).withColumn("period", F.lit(name)) for name in names]
     return (
-        union_batches([*spans, periods.station_periods(hourly, list(TABLE_PERIODS))])
+        union_batches([*spans, periods.station_periods(stations, names)])
         .groupBy("station_id", "period")
         .agg(_json(F.sort_array(F.collect_list("row"), asc=False).alias("rows")).alias("body"))
     )
 
 
-def build_responses(hourly: DataFrame, daily: DataFrame, as_of: datetime) -> DataFrame:
-    """Every ``summary``, ``chart`` and ``table`` answer of the stations in the rollups."""
-    answers = [
-        ("summary", _summary_responses(hourly, as_of)),
-        ("chart", _chart_responses(hourly, "hourly", as_of)),
-        ("chart", _chart_responses(daily, "daily", as_of)),
-        ("table", _table_responses(hourly, as_of)),
-    ]
-    responses = union_batches(rows.withColumn("endpoint", F.lit(name)) for name, rows in answers)
-    return responses.fillna({"metric": ALL_METRICS}).withColumn("etag", F.md5("body"))
+ENDPOINTS = {"summary": _summaries, "chart": _charts, "table": _tables}
+
+
+def build_responses(
+    lake: Lake, views: Sequence[View], as_of: datetime, choose: Callable[[DataFrame], DataFrame]
+) -> Iterator[DataFrame]:
+    """The views' answers for the stations that ``choose`` keeps, read from their starts on."""
+    spark = lake.spark
+    stations = choose(read_rollup(spark, lake.root, "hourly", STORED).select("station_id").distinct())
+    for endpoint, grain in dict.fromkeys((view.endpoint, view.grain) for view in views):
+        starts = {v.period: v.start for v in views if (v.endpoint, v.grain) == (endpoint, grain)}
+        since = min(starts.values()) if all(starts.values()) else None
+        if endpoint == "summary":
+            rollup = read_summary_hours(spark, lake.root, STORED, since=since)
+        else:
+            rollup = read_rollup(spark, lake.root, grain, STORED, since=since)
+        answers = ENDPOINTS[endpoint](choose(rollup), stations, list(starts), as_of)
+        yield answers.withColumn("endpoint", F.lit(endpoint))
 
 
 def refresh_cache(lake: Lake, as_of: datetime) -> int:
-    """Bring the cache up to date with the lake's rollups, and return its generation.
+    """Bring the rollups and then the cache up to date, and return the cache's generation.
 
-    Only stations with raw rows loaded since the last refresh are recomputed, unless ``as_of`` has
-    moved the periods. Of their answers, only those that differ are written.
+    Stations with raw rows loaded since the last refresh get all their answers anew; the others only
+    those whose period ``as_of`` has moved. Of these answers, only those that differ are written.
     """
+    refresh_rollups(lake)
     cache, generations = lake.table(RESPONSE_CACHE), lake.table(CACHE_GENERATIONS)
-    raw = lake.table(WEATHER_RAW).read()
-    rollups = [read_rollup(lake.spark, lake.root, grain, STORED) for grain in ("hourly", "daily")]
-    history = generations.read().withColumn("same_time", F.col("as_of") == instant(as_of))
-    last = history.orderBy(F.desc("generation")).first()
-    if last and last.same_time and last.load_seq is not None:
-        raw = raw.where(F.col("load_seq") > last.load_seq)
-        touched = Lookup(raw.select("station_id").distinct())
-        if not touched.count:
+    seen, rolled_up = cache.progress(), lake.table(WEATHER_HOURLY).progress()
+    last, views = generations.read().orderBy(F.desc("generation")).first(), views_at(as_of)
+    if seen is None:
+        answers = list(build_responses(lake, views, as_of, lambda rows: rows))
+    else:
+        touched = Lookup(loaded_after(lake.table(WEATHER_RAW), seen).select("station_id").distinct())
+        due = {
+            "left_semi": views if touched.count else [],
+            "left_anti": [view for view in views if view not in views_at(last.as_of)],
+        }
+        answers = []
+        for how, chosen in due.items():
+            answers += build_responses(lake, chosen, as_of, partial(touched.join, on=["station_id"], how=how))
+        if not answers:
             return last.generation
-        rollups = [touched.join(rollup, ["station_id"], "left_semi") for rollup in rollups]
 
     generation = last.generation + 1 if last else 1
-    changed = absent_rows(cache.read(), build_responses(*rollups, as_of), [*CACHE_KEY, "etag"])
-    cache.upsert(changed.withColumn("generation", F.lit(generation)))
-    record = raw.agg(F.lit(generation), instant(as_of), F.max("load_seq"))
+    responses = union_batches([cache.no_rows(), *answers]).fillna({"metric": ALL_METRICS})
+    stamped = responses.withColumns({"etag": F.md5("body"), "generation": F.lit(generation)})
+    cache.upsert(absent_rows(cache.read(), stamped, [*CACHE_KEY, "etag"]))
+    record = lake.spark.range(1, numPartitions=1).select(F.lit(generation), wall_time(as_of))
     generations.append(record.toDF(*CACHE_GENERATIONS.columns))
+    cache.record_progress(rolled_up)
     return generation
 
 
@@ -118,12 +173,10 @@ def response_cache_refresh(
     The cache is filled from the stored readings first, so the dashboard has answers even if the
     load fails. Returns the whole cache; ``renewed`` marks what this load changed.
     """
-    lake = open_lake(spark, data_dir, lake_dir)
+    lake = open_lake(spark, lake_dir)
     lake_copy(lake, data_dir, WEATHER_RAW)
-    refresh_rollups(lake)
     before_load = refresh_cache(lake, as_of)
-    with loaded_history(lake, data_dir) as (batch, _):
-        refresh_rollups(lake, batch)
-    refresh_cache(lake, as_of)
+    with loaded_history(lake, data_dir):
+        refresh_cache(lake, as_of)
     renewed = (F.col("generation") > before_load).alias("renewed")
     return lake.table(RESPONSE_CACHE).read().select(*CACHE_KEY, "body", "etag", renewed)

@@ -6,4 +6,4 @@ WITH stored AS (
 ), hourly AS (
     SELECT *, pressure_avg AS pressure_trend FROM stored
 )
-SELECT * FROM {{operators/period_figures}}
+SELECT * EXCLUDE (hours, last_hour) FROM {{operators/period_figures}}

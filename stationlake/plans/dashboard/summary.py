@@ -9,7 +9,7 @@ from stationlake.functions.times import DEFAULT_AS_OF
 from stationlake.operators.columns import backfill_time_columns, retype_columns
 from stationlake.operators.periods import SUMMARY_PERIODS, summarise_periods, summary_start
 from stationlake.schemas import STORED_HOURLY
-from stationlake.sources.rollups import RAW, read_rollup
+from stationlake.sources.rollups import RAW, read_rollup, read_summary_hours
 from stationlake.sources.tables import Stations, read_table
 
 
@@ -25,9 +25,14 @@ def period_summary(
     """Summarise each station over the last day, week and 30 days, the year and all time.
 
     Figures are taken over hourly means, so a burst of readings weighs no more than a quiet hour.
-    An unknown period means all time. Readings older than every period asked for are not read.
+    An unknown period means all time. Of readings older than every period only the station is read,
+    since a station that has been silent for a period still gets its row.
     """
-    hourly = read_rollup(spark, data_dir, "hourly", source, stations, summary_start(periods, as_of))
+    since = summary_start(periods, as_of)
+    hourly = read_summary_hours(spark, data_dir, source, stations, since)
+    if since is not None:
+        known = read_rollup(spark, data_dir, "hourly", source, stations).select("station_id")
+        hourly = hourly.unionByName(known.distinct(), allowMissingColumns=True)
     return summarise_periods(hourly, periods, as_of)
 
 

@@ -67,6 +67,6 @@ def load_run_audit(
 ) -> DataFrame:
     """Keep an audit row per load run, that is, per ``run_hours`` slot with history responses."""
     responses = read_spread(spark, data_dir, HISTORY_RESPONSES)
-    table = open_lake(spark, data_dir, lake_dir).table(LOAD_RUNS)
+    table = open_lake(spark, lake_dir).table(LOAD_RUNS)
     table.upsert(audit_runs(responses, read_as_stored(spark, data_dir, WEATHER_RAW), run_hours))
     return table.read()

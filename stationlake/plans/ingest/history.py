@@ -10,8 +10,14 @@ from stationlake.operators.dedupe import first_per_key
 from stationlake.operators.merges import absent_rows
 from stationlake.operators.rollups import both_grains
 from stationlake.operators.sequences import number_rows
-from stationlake.plans.rollups.refresh import readings_near, refresh_rollups
-from stationlake.schemas import HISTORY_RESPONSES, WEATHER_DAILY, WEATHER_HOURLY, WEATHER_RAW
+from stationlake.plans.rollups.refresh import last_load_seq, readings_near, refresh_rollups
+from stationlake.schemas import (
+    HISTORY_RESPONSES,
+    HOURLY_SOLAR,
+    WEATHER_DAILY,
+    WEATHER_HOURLY,
+    WEATHER_RAW,
+)
 from stationlake.session import alongside, run_together
 from stationlake.sources.field_maps import HISTORY_FIELDS
 from stationlake.sources.payloads import as_json_files, observations, read_payload_folder
@@ -26,7 +32,7 @@ QUARANTINES = {"response_id": "history_quarantine", "file_path": "history_file_q
 
 def append_readings(raw: Table, readings: DataFrame, origin: str = "response_id") -> range:
     """Append observations in the order of their arrival, and return the ``load_seq`` they got."""
-    first = (raw.greatest("load_seq") or 0) + 1
+    first = (last_load_seq(raw) or 0) + 1
     count = raw.append(number_rows(readings, [origin, "position"], "load_seq", first))
     return range(first, first + count)
 
@@ -79,7 +85,7 @@ def history_load(
     With ``payload_dir``, the files ``<alias>/<name>.json`` in that folder are loaded, in the order
     of their paths, instead of the responses table.
     """
-    lake = open_lake(spark, data_dir, lake_dir)
+    lake = open_lake(spark, lake_dir)
     with loaded_history(lake, data_dir, payload_dir) as (batch, loaded):
         stored = lake.table(WEATHER_RAW).read(batch.partitions)
     return stored.where(F.col("load_seq") >= loaded.start).drop("load_seq")
@@ -92,8 +98,16 @@ def history_refresh(
     lake_dir: str | None = None,
     payload_dir: str | None = None,
 ) -> DataFrame:
-    """Load history payloads, bring the hourly and daily tables up to date, and return both."""
-    lake = open_lake(spark, data_dir, lake_dir)
-    with loaded_history(lake, data_dir, payload_dir) as (batch, _):
-        refresh_rollups(lake, batch)
-    return both_grains(lake.table(WEATHER_HOURLY).read(), lake.table(WEATHER_DAILY).read())
+    """Load history payloads, bring the hourly and daily tables up to date, and return both.
+
+    Stored hours and days whose raw rows are gone stay in the tables, but are not returned.
+    """
+    lake = open_lake(spark, lake_dir)
+    with loaded_history(lake, data_dir, payload_dir):
+        refresh_rollups(lake)
+    from_raw = lake.table(HOURLY_SOLAR).read().withColumn("date", F.to_date("hour"))
+    hourly, daily = (
+        table.read().join(from_raw, table.key, "left_semi")
+        for table in map(lake.table, (WEATHER_HOURLY, WEATHER_DAILY))
+    )
+    return both_grains(hourly, daily)

@@ -7,7 +7,8 @@ from stationlake.operators.dedupe import first_per_key
 from stationlake.operators.joins import Lookup
 from stationlake.operators.merges import absent_rows, union_batches
 from stationlake.plans.ingest.history import append_readings
-from stationlake.schemas import HISTORY_RESPONSES, WEATHER_RAW, TableSpec
+from stationlake.plans.rollups.refresh import last_load_seq, loaded_after
+from stationlake.schemas import HISTORY_RESPONSES, LOAD_MARKS, WEATHER_RAW
 from stationlake.session import alongside
 from stationlake.sources.field_maps import HISTORY_FIELDS
 from stationlake.sources.payloads import observations
@@ -17,13 +18,13 @@ from stationlake.storage.folders import checkpoint
 from stationlake.storage.lake import open_lake
 from stationlake.storage.table import Batch, Table
 
-LOAD_MARKS = TableSpec("load_marks", {"station_id": "string", "mark": "bigint"}, ("station_id",))
-
 DELTA_KEY = ["station_id", "epoch"]
 
 
-def _high_water_marks(readings: DataFrame) -> DataFrame:
-    return timed_readings(readings).groupBy("station_id").agg(F.max("epoch").alias("mark"))
+def _high_water_marks(stored: Table, raw: Table) -> DataFrame:
+    """The stored marks, moved on by the raw rows that any job has loaded since they were stored."""
+    newer = timed_readings(loaded_after(raw, stored.progress())).select("station_id", "epoch")
+    return stored.read().union(newer).groupBy("station_id").agg(F.max("mark").alias("mark"))
 
 
 def _load_report(marks: DataFrame, offered: DataFrame, inserted: DataFrame) -> DataFrame:
@@ -53,7 +54,10 @@ def load_delta(raw: Table, batch: Batch, marks: Lookup, overlap_seconds: int) ->
 
     offered = against_marks(batch.rows)
     delta = first_per_key(offered.where("in_delta"), DELTA_KEY, ["response_id", "position"])
-    overlap = against_marks(raw.read().select(*DELTA_KEY)).where("in_delta")
+    # Parquet's statistics then rule out the row groups that lie outside the delta's span.
+    span = offered.where("in_delta").agg(F.min("epoch"), F.max("epoch")).first()
+    stored = raw.read().where(F.col("epoch").between(*span))
+    overlap = against_marks(stored.select(*DELTA_KEY)).where("in_delta")
     loaded = append_readings(raw, absent_rows(overlap, delta, DELTA_KEY))
     inserted = raw.read(batch.partitions).where(F.col("load_seq") >= loaded.start)
     return checkpoint(_load_report(marks.rows, offered, inserted))
@@ -67,7 +71,7 @@ def incremental_delta_load(
     The first run takes the marks from the raw table. Rows are written before marks, and only if
     their station and epoch are new, so a run that stops between the two can simply be repeated.
     """
-    lake = open_lake(spark, data_dir, lake_dir)
+    lake = open_lake(spark, lake_dir)
     responses = read_spread(spark, data_dir, HISTORY_RESPONSES)
     parsed = observations(responses, HISTORY_FIELDS, "response_id")
     # This load goes by epochs, so it can use an observation that has no local time.
@@ -78,7 +82,7 @@ def incremental_delta_load(
         lake.table(WEATHER_RAW).staged(usable.drop("reason", "evidence")) as batch,
     ):
         raw = copying.result()
-        marks = mark_table.read() if mark_table.exists() else _high_water_marks(raw.read())
-        report = load_delta(raw, batch, Lookup(marks), overlap_seconds)
+        report = load_delta(raw, batch, Lookup(_high_water_marks(mark_table, raw)), overlap_seconds)
     mark_table.upsert(report.select("station_id", F.col("mark_after").alias("mark")))
+    mark_table.record_progress(last_load_seq(raw))
     return report

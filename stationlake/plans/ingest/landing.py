@@ -44,27 +44,35 @@ def _holds_observations() -> Column:
 
 
 class LandingZone:
-    """Stored payloads: JSON files in a folder per alias, in numbered deliveries, one per run."""
+    """Stored payloads: numbered deliveries, one per run, with a folder of JSON files per alias."""
 
     def __init__(self, lake: Lake) -> None:
         self.spark = lake.spark
         self.path = f"{lake.root}/landing"
         self.index = lake.table(LANDING_INDEX)
 
-    def _folders(self, delivery: int) -> str:
-        return f"{self.path}/station=*/delivery={delivery}"
+    def _folder(self, delivery: int) -> str:
+        return f"{self.path}/delivery={delivery}"
 
     def last_delivery(self) -> int:
         return self.index.greatest("delivery") or 0
 
     def read(self, deliveries: Iterable[int]) -> DataFrame:
         """The payloads of some deliveries, as responses that can be loaded."""
-        folders = [self._folders(delivery) for delivery in deliveries]
-        return self.spark.read.schema(PAYLOADS.ddl).json(folders, mode="FAILFAST")
+        folders = [self._folder(delivery) for delivery in deliveries]
+        reader = self.spark.read.schema(PAYLOADS.ddl)
+        return reader.json(folders, mode="FAILFAST", recursiveFileLookup=True)
+
+    def not_landed(self, responses: DataFrame) -> DataFrame:
+        """The responses for files that are not stored yet, picked out without opening a body."""
+        if not self.index.exists():
+            return responses
+        new = absent_rows(self.index.read(), responses.select("response_id", *PAYLOAD_KEY), PAYLOAD_KEY)
+        return lookup_join(responses, new.select("response_id"), ["response_id"], "left_semi")
 
     def _add_to_index(self, delivery: int) -> int:
         """Read a delivery back into the index, if it exists, and return its number of payloads."""
-        if not matches_anything(self.spark, self._folders(delivery)):
+        if not matches_anything(self.spark, self._folder(delivery)):
             return 0
         facts = {"observation_count": F.array_size("elements"), "delivery": F.lit(delivery)}
         return self.index.append(open_envelopes(self.read([delivery])).withColumns(facts))
@@ -82,7 +90,7 @@ class LandingZone:
         firsts = savable.groupBy(*PAYLOAD_KEY).agg(F.min("response_id").alias("response_id"))
         chosen = absent_rows(self.index.read(), firsts, PAYLOAD_KEY).select("response_id")
         payloads = lookup_join(responses, chosen, ["response_id"], "left_semi")
-        folders = {"station": folder_name("alias"), "delivery": F.lit(delivery)}
+        folders = {"delivery": F.lit(delivery), "station": folder_name("alias")}
         placed = payloads.select(*PAYLOADS.columns).withColumns(folders)
         writer = isolated(placed.hint("rebalance", "station").write)
         writer.partitionBy(*folders).json(self.path, mode="append")
@@ -104,7 +112,7 @@ def history_land(spark: SparkSession, data_dir: str, *, lake_dir: str | None = N
     The first answer for an alias and file name is ``saved`` and later ones are ``skipped``. The
     others are ``empty``, ``no_content``, ``unauthorized``, ``forbidden`` or an ``error``.
     """
-    zone = LandingZone(open_lake(spark, data_dir, lake_dir))
+    zone = LandingZone(open_lake(spark, lake_dir))
     classified = checkpoint(classify_responses(read_spread(spark, data_dir, HISTORY_RESPONSES)))
     zone.land(read_as_stored(spark, data_dir, HISTORY_RESPONSES), classified)
     file_path = F.concat_ws("/", "alias", "file_name").alias("file_path")

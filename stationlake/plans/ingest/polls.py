@@ -55,7 +55,7 @@ def five_minute_load(
     """Load five-minute observations under the station's alias, each time once; return the table."""
     by_alias = _day_polls(spark, data_dir).withColumn("station_id", F.col("alias"))
     parsed = observations(by_alias, FIVE_MINUTE_FIELDS, "response_id", "station_id")
-    return _load_first_arrivals(open_lake(spark, data_dir, lake_dir), FIVE_MINUTE, parsed)
+    return _load_first_arrivals(open_lake(spark, lake_dir), FIVE_MINUTE, parsed)
 
 
 def one_day_load(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
@@ -68,4 +68,4 @@ def one_day_load(spark: SparkSession, data_dir: str, *, lake_dir: str | None = N
     broken_imperial = F.isnull("parsed.imperial") & names_imperial
     with as_json_files(_day_polls(spark, data_dir)) as files:
         parsed = observations(files, ONE_DAY_FIELDS, "response_id", broken_imperial=broken_imperial)
-        return _load_first_arrivals(open_lake(spark, data_dir, lake_dir), ONE_DAY, parsed)
+        return _load_first_arrivals(open_lake(spark, lake_dir), ONE_DAY, parsed)

@@ -117,6 +117,6 @@ def recent_files_load(
     This is a plain append, so loading a file again repeats its rows. With ``files_dir``, the files
     come from that folder instead of the day files table.
     """
-    lake = open_lake(spark, data_dir, lake_dir)
+    lake = open_lake(spark, lake_dir)
     append_day_files(lake, choose_day_files(spark, data_dir, as_of, days, stations, files_dir))
     return union_batches(lake.table(spec).read() for spec in SUMMARY_TABLES.values())

@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.times import DEFAULT_AS_OF
-from stationlake.operators.columns import without_nan
-from stationlake.operators.rollups import daily_rollup, hourly_rollup
+from stationlake.operators.rollups import daily_rollup
 from stationlake.plans.ingest.history import store_observations
 from stationlake.plans.ingest.landing import LandingZone, classify_responses
 from stationlake.plans.ingest.recent_files import append_day_files, choose_day_files
-from stationlake.plans.rollups.refresh import Rollup, readings_near
+from stationlake.plans.rollups.refresh import Rollup, catch_up, hourly_rollups
 from stationlake.plans.rollups.upserts import hourly_table
-from stationlake.plans.sales.booking import book_entries
+from stationlake.plans.sales.booking import book_new_entries
 from stationlake.schemas import (
     HISTORY_RESPONSES,
     SALE_ENTRIES,
@@ -51,7 +50,7 @@ RUN_LOG = TableSpec(
 
 
 class Progress(NamedTuple):
-    """What a step wrote, and the last delivery, raw row or entry that it has dealt with."""
+    """What a step wrote, and the last delivery or entry that it has dealt with."""
 
     rows_written: int
     done_through: int | None = None
@@ -62,22 +61,28 @@ Step = Callable[[int | None], Progress]
 
 
 def run_logged(lake: Lake, steps: Mapping[str, Step]) -> DataFrame:
-    """Run the steps in order, going on after a failure, and return their entries in the run log."""
+    """Run the steps in order, going on after a failure, logging each start and outcome."""
     run_log = lake.table(RUN_LOG)
     done_through = dict(run_log.read().groupBy("step").max("done_through").collect())
     run_started_at = datetime.now(UTC)
+
+    def record(**entry: object) -> None:
+        entry["run_started_at"] = run_started_at
+        values = [F.lit(entry.get(column)).alias(column) for column in RUN_LOG.columns]
+        run_log.append(lake.spark.range(1, numPartitions=1).select(*values))
+
     for step_no, (name, step) in enumerate(steps.items(), start=1):
         log.info("step %d, %s, starts", step_no, name)
-        entry = {"step_no": step_no, "step": name, "started_at": datetime.now(UTC)}
+        start = {"step_no": step_no, "step": name, "started_at": datetime.now(UTC)}
+        record(**start, status="started")
         try:
-            entry |= {**step(done_through.get(name))._asdict(), "status": "ok"}
+            outcome = {**step(done_through.get(name))._asdict(), "status": "ok"}
         except Exception as error:
             log.exception("step %d, %s, failed", step_no, name)
-            entry |= {"error": f"{type(error).__name__}: {error}", "status": "failed"}
-        entry |= {"run_started_at": run_started_at, "finished_at": datetime.now(UTC)}
-        values = [F.lit(entry.get(column)).alias(column) for column in RUN_LOG.columns]
-        run_log.append(lake.spark.range(1, numPartitions=1).select(*values))
-    return run_log.read().where(F.col("run_started_at") == run_started_at)
+            outcome = {"error": f"{type(error).__name__}: {error}", "status": "failed"}
+        record(**start, **outcome, finished_at=datetime.now(UTC))
+    this_run = run_log.read().where(F.col("run_started_at") == run_started_at)
+    return this_run.where(F.isnotnull("finished_at"))
 
 
 @dataclass(frozen=True)
@@ -87,8 +92,9 @@ class _Steps:
     as_of: datetime
 
     def land(self, _: int | None) -> Progress:
-        responses = read_spread(self.lake.spark, self.data_dir, HISTORY_RESPONSES)
-        return Progress(LandingZone(self.lake).land(responses, classify_responses(responses)))
+        zone = LandingZone(self.lake)
+        responses = zone.not_landed(read_spread(self.lake.spark, self.data_dir, HISTORY_RESPONSES))
+        return Progress(zone.land(responses, classify_responses(responses)))
 
     def load_raw(self, last_loaded: int | None) -> Progress:
         raw, zone = lake_copy(self.lake, self.data_dir, WEATHER_RAW), LandingZone(self.lake)
@@ -103,27 +109,20 @@ class _Steps:
         files = choose_day_files(self.lake.spark, self.data_dir, self.as_of)
         return Progress(append_day_files(self.lake, files))
 
-    def _roll_up(self, table: Table, rollup: Rollup, last_load_seq: int | None) -> Progress:
-        raw = lake_copy(self.lake, self.data_dir, WEATHER_RAW)
-        if last_load_seq is None:
-            readings = without_nan(raw.read())
-        else:
-            news = raw.as_batch(raw.read().where(F.col("load_seq") > last_load_seq))
-            readings = readings_near(raw, news)
-        return Progress(table.upsert(rollup(readings)), raw.greatest("load_seq"))
+    def _roll_up(self, rollups: dict[Table, Rollup]) -> Progress:
+        written, *_ = catch_up(lake_copy(self.lake, self.data_dir, WEATHER_RAW), rollups).values()
+        return Progress(written)
 
-    def daily(self, last_load_seq: int | None) -> Progress:
-        return self._roll_up(self.lake.table(WEATHER_DAILY), daily_rollup, last_load_seq)
+    def daily(self, _: int | None) -> Progress:
+        return self._roll_up({self.lake.table(WEATHER_DAILY): daily_rollup})
 
-    def hourly(self, last_load_seq: int | None) -> Progress:
-        return self._roll_up(hourly_table(self.lake, self.data_dir), hourly_rollup, last_load_seq)
+    def hourly(self, _: int | None) -> Progress:
+        hourly_table(self.lake, self.data_dir)
+        return self._roll_up(hourly_rollups(self.lake))
 
     def sales(self, last_booked: int | None) -> Progress:
         entries = read_as_stored(self.lake.spark, self.data_dir, SALE_ENTRIES)
-        if last_booked is not None:
-            entries = entries.where(F.col("entry_id") > last_booked)
-        last_entry = entries.agg(F.max("entry_id")).first()[0]
-        return Progress(len(book_entries(self.lake, self.data_dir, entries)), last_entry)
+        return Progress(*book_new_entries(self.lake, self.data_dir, entries, last_booked))
 
 
 def scheduled_run_all(
@@ -138,7 +137,7 @@ def scheduled_run_all(
     Returns each step's status and the number of rows it wrote. The first run covers everything.
     Later ones skip stored payloads, readings and sales, and roll up only the days with new rows.
     """
-    lake = open_lake(spark, data_dir, lake_dir)
+    lake = open_lake(spark, lake_dir)
     run = _Steps(lake, data_dir, as_of)
     steps = (run.land, run.load_raw, run.load_recent, run.daily, run.hourly, run.sales)
     done = run_logged(lake, {step.__name__: step for step in steps})

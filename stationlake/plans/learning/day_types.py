@@ -71,5 +71,5 @@ def weather_day_types(
     centres = days.groupBy("day_type").agg(
         F.count("*").alias("days"), *[F.avg(name).alias(name) for name in DAY_FEATURES]
     )
-    open_lake(spark, data_dir, lake_dir).write_report("day_type_centres", centres)
+    open_lake(spark, lake_dir).write_report("day_type_centres", centres)
     return days

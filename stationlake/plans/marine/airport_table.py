@@ -47,7 +47,7 @@ def airport_table_merge(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
 ) -> DataFrame:
     """Merge the reports of registered airports into the airport table; the latest report wins."""
-    lake = open_lake(spark, data_dir, lake_dir)
+    lake = open_lake(spark, lake_dir)
     table = lake.table(AIRPORT_OBSERVATIONS)
     airports = listed_stations(read_registry(spark, data_dir), AIRPORT)
     roster = airports.select("station_id", F.lit(True).alias("listed"))

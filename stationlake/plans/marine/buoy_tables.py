@@ -6,10 +6,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.functions.times import DEFAULT_AS_OF, near_minute
-from stationlake.operators.columns import INGESTED_AT, conform_to_table
+from stationlake.functions.numbers import parse_number
+from stationlake.functions.times import DEFAULT_AS_OF, near_minute, parse_full_instant
+from stationlake.operators.columns import INGESTED_AT, add_missing_columns, conform_to_table
+from stationlake.operators.merges import merge_columns
 from stationlake.schemas import (
     BUOY_AIR_MEASURES,
+    BUOY_ARCHIVE,
     BUOY_FILES,
     BUOY_OCEAN_MEASURES,
     TableSpec,
@@ -21,11 +24,13 @@ from stationlake.sources.buoy_text import TEXT_MEASURES, parse_buoy_files
 from stationlake.sources.buoys import (
     BUOY_KEY,
     CONTINUOUS_WIND_FEED,
+    assemble_buoy_times,
     combine_feeds,
     read_buoy_feed,
     read_buoy_readings,
 )
-from stationlake.sources.tables import Stations, read_spread
+from stationlake.sources.tables import Stations, read_spread, read_undeclared
+from stationlake.storage.folders import checkpoint
 from stationlake.storage.lake import Lake, open_lake
 from stationlake.storage.quarantine import accepted, quarantine
 
@@ -33,6 +38,17 @@ from stationlake.storage.quarantine import accepted, quarantine
 OCEAN_MINUTE = 10
 WIND_MEASURES = ("wdir", "wspd", "gst")
 
+# The archive's measures under the names of the metric tables.
+ARCHIVE_NAMES = {
+    "atmp": "temp_c",
+    "dewp": "dewpoint_c",
+    "wdir": "wind_dir",
+    "wspd": "wind_mps",
+    "gst": "gust_mps",
+    "pres": "pressure_hpa",
+    "wtmp": "sea_temp_c",
+}
+
 
 def _buoy_table(name: str, measures: Sequence[str], **more: str) -> TableSpec:
     columns = {"station_id": "string", "time_utc": "timestamp", **doubles(*measures), **more}
@@ -41,7 +57,8 @@ def _buoy_table(name: str, measures: Sequence[str], **more: str) -> TableSpec:
 
 BUOY_AIR = _buoy_table("buoy_air", BUOY_AIR_MEASURES, **{INGESTED_AT: "timestamp"})
 BUOY_WATER = _buoy_table("buoy_water", BUOY_OCEAN_MEASURES, **{INGESTED_AT: "timestamp"})
-BUOY_WIND_UPDATED = _buoy_table("buoy_wind_updated", BUOY_AIR_MEASURES, outcome="string")
+BUOY_WIND_UPDATED = _buoy_table("buoy_wind_updated", BUOY_AIR_MEASURES)
+BUOY_HISTORY = _buoy_table("buoy_history", (), record_id="bigint", time_source="string", **doubles(*ARCHIVE_NAMES.values()))
 BUOY_LINES = TableSpec(
     "buoy_lines",
     {
@@ -76,7 +93,7 @@ def buoy_text_load(
     if stations is not None:
         chosen &= F.col("station_id").isin(list(stations))
     files = read_spread(spark, data_dir, BUOY_FILES).where(chosen).drop("fetched_at")
-    lake = open_lake(spark, data_dir, lake_dir)
+    lake = open_lake(spark, lake_dir)
     table = lake.table(BUOY_LINES)
     with table.staged(parse_buoy_files(files)) as batch:
         run_together(
@@ -109,7 +126,7 @@ def buoy_air_merge(
     """Merge the air measures of the standard and continuous-wind feeds into the air table."""
     readings = read_buoy_readings(spark, data_dir, BUOY_AIR_MEASURES)
     batch = combine_feeds(readings, BUOY_AIR_MEASURES)
-    return merge_batch(open_lake(spark, data_dir, lake_dir), BUOY_AIR, batch, as_of)
+    return merge_batch(open_lake(spark, lake_dir), BUOY_AIR, batch, as_of)
 
 
 def buoy_water_merge(
@@ -123,7 +140,7 @@ def buoy_water_merge(
     readings = read_buoy_readings(spark, data_dir, BUOY_OCEAN_MEASURES)
     on_the_minute = readings.where(near_minute(F.col("time_utc"), OCEAN_MINUTE))
     batch = combine_feeds(on_the_minute, BUOY_OCEAN_MEASURES)
-    return merge_batch(open_lake(spark, data_dir, lake_dir), BUOY_WATER, batch, as_of)
+    return merge_batch(open_lake(spark, lake_dir), BUOY_WATER, batch, as_of)
 
 
 def buoy_column_merge(
@@ -131,14 +148,46 @@ def buoy_column_merge(
 ) -> DataFrame:
     """Update only the wind of the stored standard records from the continuous-wind feed.
 
-    ``outcome`` records what the last merge into a row's partition did with the row.
+    ``outcome`` tells whether this run ``updated`` a row, ``inserted`` it or ``kept`` it.
     """
+    table = open_lake(spark, lake_dir).seeded_table(
+        BUOY_WIND_UPDATED, lambda: read_buoy_feed(spark, data_dir, BUOY_AIR_MEASURES)
+    )
+    with table.staged(read_buoy_feed(spark, data_dir, WIND_MEASURES, CONTINUOUS_WIND_FEED)) as winds:
+        matched = table.read(winds.partitions).select(*BUOY_KEY, F.lit("updated").alias("outcome"))
+        outcomes = winds.rows.select(*BUOY_KEY).join(matched, table.key, "left")
+        outcomes = checkpoint(outcomes.fillna({"outcome": "inserted"}))
+        table.replace_partitions(merge_columns(table.read(winds.partitions), winds.rows, BUOY_KEY))
+    return table.read().join(outcomes, table.key, "left").fillna({"outcome": "kept"})
+
+
+def buoy_archive_load(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
+    """Load archived buoy downloads, however they write their time, into one metric table in UTC.
 
-    def standard_records() -> DataFrame:
-        records = read_buoy_feed(spark, data_dir, BUOY_AIR_MEASURES)
-        return records.withColumn("outcome", F.lit("kept"))
-
-    table = open_lake(spark, data_dir, lake_dir).seeded_table(BUOY_WIND_UPDATED, standard_records)
-    winds = read_buoy_feed(spark, data_dir, WIND_MEASURES, CONTINUOUS_WIND_FEED)
-    table.merge_columns(winds, outcome="outcome")
+    The last delivery of a station and time wins whole. Records without a real time are
+    quarantined. A download may lack any of the time and measure columns.
+    """
+    downloads = read_undeclared(spark, data_dir, BUOY_ARCHIVE)
+    evidence = F.to_json(F.struct("*")).alias("evidence")
+    timed = assemble_buoy_times(downloads.select("*", evidence), parse_full_instant)
+    timed = add_missing_columns(timed, strings(*ARCHIVE_NAMES))
+    untimed = F.isnull("time_utc")
+    records = timed.select(
+        *BUOY_KEY,
+        "record_id",
+        "time_source",
+        *[parse_number(F.col(old)).alias(new) for old, new in ARCHIVE_NAMES.items()],
+        F.when(untimed, "no_valid_time").alias("reason"),
+        F.when(untimed, F.col("evidence")).alias("evidence"),
+    )
+    lake = open_lake(spark, lake_dir)
+    table = lake.table(BUOY_HISTORY)
+    with table.staged(records) as batch:
+        run_together(
+            spark,
+            lambda: table.keep_last(batch.transform(accepted), ["record_id"]),
+            lambda: quarantine(lake, "buoy_archive_quarantine", batch.rows, ["record_id"]),
+        )
     return table.read()

@@ -48,7 +48,7 @@ def buoy_airport_summary(
     )
     observations = recent_si_observations(spark, data_dir, hours=hours, as_of=as_of)
     summary = checkpoint(station_metrics(observations, roster, hours, units))
-    lake = open_lake(spark, data_dir, lake_dir)
+    lake = open_lake(spark, lake_dir)
     export_json(summary, lake.new_report_path("buoy_airport_summary"))
     return summary
 

@@ -68,7 +68,7 @@ def clean_observations(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
 ) -> DataFrame:
     """Upsert the cleaned observations of all networks, report the counts, and return the table."""
-    lake = open_lake(spark, data_dir, lake_dir)
+    lake = open_lake(spark, lake_dir)
     table = lake.table(CLEAN_OBSERVATIONS)
     with table.staged(clean(read_metric_observations(spark, data_dir, *SOURCES))) as batch:
         run_together(

@@ -5,7 +5,7 @@ from zoneinfo import available_timezones
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.functions.times import from_epoch
+from stationlake.functions.times import EPOCH_RANGE
 from stationlake.schemas import WEATHER_RAW
 from stationlake.sources.readings import keyed_readings
 from stationlake.sources.tables import read_as_stored
@@ -30,10 +30,12 @@ def clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     The latter are normal in the repeated autumn hour, and matter because the raw table's key
     cannot tell such readings apart.
     """
-    utc = from_epoch(F.col("epoch")).cast("timestamp_ntz")
+    # An epoch outside the calendar takes the zone's offset at the calendar's end.
+    in_calendar = F.least(F.greatest("epoch", F.lit(EPOCH_RANGE[0])), F.lit(EPOCH_RANGE[1]))
+    utc = F.timestamp_seconds(in_calendar).cast("timestamp_ntz")
     zone = F.when(_names_a_zone(spark, "tz"), F.col("tz"))
     expected = F.convert_timezone(F.lit("UTC"), zone, utc)
-    error = F.abs(F.timestamp_diff("SECOND", expected, "local_time"))
+    error = F.abs(F.timestamp_diff("SECOND", expected, "local_time") - (F.col("epoch") - in_calendar))
     local_times = (
         keyed_readings(read_as_stored(spark, data_dir, WEATHER_RAW))
         .withColumn("error", error)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.functions.times import DEFAULT_AS_OF, HOUR_SECONDS, from_epoch, instant
+from stationlake.functions.times import DEFAULT_AS_OF, HOUR_SECONDS, epoch_of, from_epoch, instant
 from stationlake.operators.joins import lookup_join
 from stationlake.operators.quantiles import lower_middle, values_at_ranks
 from stationlake.operators.sequences import with_previous
@@ -34,14 +34,18 @@ def station_status(
         .where(F.col("station_key").rlike(f"^({'|'.join(SOURCES)}):"))
         .select("station_key", F.lit(True).alias("registered"))
     )
-    age = F.timestamp_diff("SECOND", "last_obs_utc", instant(as_of))
+    age = F.coalesce(
+        F.timestamp_diff("SECOND", "last_obs_utc", instant(as_of)),
+        F.try_subtract(F.lit(epoch_of(as_of)), "last_epoch"),
+    )
     status = F.when(age.isNull(), "silent").when(age > STALE_AFTER_SECONDS, "stale")
     stations = (
         listed.join(read_activity(spark, data_dir), "station_key", "full")
         .fillna({"registered": False, "record_count": 0})
         .withColumns({"age_seconds": age, "status": status.otherwise("fresh")})
+        .drop("last_epoch")
     )
-    return open_lake(spark, data_dir, lake_dir).write_report("station_status", stations)
+    return open_lake(spark, lake_dir).write_report("station_status", stations)
 
 
 def reporting_gaps(

@@ -43,16 +43,16 @@ def find_offenders(raw: DataFrame, registry: DataFrame) -> DataFrame:
         reduce(or_, outside).alias("out_of_bounds"),
         F.coalesce(*PLAUSIBLE_RANGES).isNull().alias("no_values"),
     )
-    repeated_keys = (
+    repeated_keys = checkpoint(
         keyed_readings(raw)
         .groupBy(*key)
-        .agg(F.min("load_seq").alias("original"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
+        .agg(F.min("load_seq").alias("original"), F.count("*").alias("count"))
+        .where(F.col("count") > 1)
     )
     listed = listed_stations(registry, PERSONAL).select("station_id", F.lit(True).alias("listed"))
     rows = union_batches([_with_previous_time(keyed_readings(rows)), rows.where("missing_key")])
-    rows = lookup_join(rows, repeated_keys, key, "left")
-    rows = lookup_join(rows, listed, ["station_id"], "left")
+    rows = lookup_join(rows, repeated_keys, key, "left", key_counts=repeated_keys)
+    rows = lookup_join(rows, listed, ["station_id"], "left", raw.groupBy("station_id").count())
     rules = {
         "missing_key": F.col("missing_key"),
         "unknown_station": F.isnotnull("station_id") & F.isnull("listed"),
@@ -77,7 +77,7 @@ def raw_validation_quarantine(
     All rows are also written whole, in one pass, under ``verdict=valid`` or, with their reasons,
     under ``verdict=quarantined``.
     """
-    lake = open_lake(spark, data_dir, lake_dir)
+    lake = open_lake(spark, lake_dir)
     registry = read_registry(spark, data_dir)
     offenders = checkpoint(find_offenders(read_table(spark, data_dir, WEATHER_RAW), registry))
 
@@ -90,7 +90,7 @@ def raw_validation_quarantine(
         kept_out = offenders.where("quarantined").select("load_seq", "reasons")
         raw = read_as_stored(spark, data_dir, WEATHER_RAW)
         verdict = F.when(F.isnull("reasons"), "valid").otherwise("quarantined")
-        judged = lookup_join(raw, kept_out, ["load_seq"], "left").withColumn("verdict", verdict)
+        judged = raw.join(kept_out, "load_seq", "left").withColumn("verdict", verdict)
         return lake.write_report("raw_validated", judged, partition_by="verdict")
 
     violations, _ = run_together(spark, write_violations, write_verdicts)

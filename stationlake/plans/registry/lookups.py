@@ -39,7 +39,7 @@ def station_directory(
     entries = read_registry(spark, data_dir).withColumns(
         {"display_name": display_name(), "ids": sorted_entries("ids")}
     )
-    table = open_lake(spark, data_dir, lake_dir).table(STATION_DIRECTORY)
+    table = open_lake(spark, lake_dir).table(STATION_DIRECTORY)
     table.upsert(entries.select(*STATION_DIRECTORY.columns))
     return table.read()
 

@@ -109,7 +109,7 @@ def registry_apply_updates(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
 ) -> DataFrame:
     """Apply the station updates to the registry in call order, and list the updated registry."""
-    table = lake_copy(open_lake(spark, data_dir, lake_dir), data_dir, STATION_REGISTRY)
+    table = lake_copy(open_lake(spark, lake_dir), data_dir, STATION_REGISTRY)
     table.upsert(updated_entries(table.read(), read_table(spark, data_dir, STATION_UPDATES)))
     listed = {name: sorted_entries(name) for name in MAPS}
     listed["preferred_name_order"] = F.coalesce("preferred_name_order", F.array())

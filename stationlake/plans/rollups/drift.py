@@ -48,7 +48,7 @@ def rollup_drift_check(
     An ``orphan`` has no raw rows left, a ``null_mismatch`` has a value on one side only, and
     ``drift`` is a difference of more than ``tolerance`` times the stored value.
     """
-    lake = open_lake(spark, data_dir, lake_dir)
+    lake = open_lake(spark, lake_dir)
     stored = retype_columns(read_table(spark, data_dir, STORED_HOURLY), {"hour": "timestamp_ntz"})
     fresh = hourly_rollup(read_table(spark, data_dir, WEATHER_RAW))
     findings = lake.write_report("rollup_drift", find_drift(stored, fresh, tolerance))

@@ -1,4 +1,8 @@
-"""Bringing the hourly and daily tables up to date after a load."""
+"""Bringing the hourly and daily tables up to date with the raw table.
+
+Each derived table records the last ``load_seq`` that it reflects. So it does not matter which job
+loaded the newer rows, or whether that job was stopped before it got to the rollups.
+"""
 
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -9,7 +13,15 @@ from pyspark.sql import functions as F
 from stationlake.operators.columns import without_nan
 from stationlake.operators.joins import Lookup
 from stationlake.operators.rollups import daily_rollup, hourly_rollup
-from stationlake.schemas import WEATHER_DAILY, WEATHER_HOURLY, WEATHER_RAW
+from stationlake.schemas import (
+    HOURLY_SOLAR,
+    RESPONSE_CACHE,
+    SOLAR_MEASURES,
+    WEATHER_DAILY,
+    WEATHER_HOURLY,
+    WEATHER_RAW,
+    TableSpec,
+)
 from stationlake.session import run_together
 from stationlake.storage.lake import Lake
 from stationlake.storage.table import Batch, Table
@@ -17,39 +29,66 @@ from stationlake.storage.table import Batch, Table
 Rollup = Callable[[DataFrame], DataFrame]
 
 
-def readings_near(raw: Table, batch: Batch) -> DataFrame:
-    """Whole station-days of stored readings, among them all that the batch has a row for.
+def last_load_seq(raw: Table) -> int | None:
+    """The greatest number that a raw row has had, even if upkeep has removed that row."""
+    return max({raw.greatest("load_seq"), raw.progress()} - {None}, default=None)
+
 
-    A batch that touches too many station-days to broadcast them gets its whole partitions, since
-    picking its days out would then cost a shuffle of its own.
-    """
+def loaded_after(raw: Table, load_seq: int | None) -> DataFrame:
+    return raw.read() if load_seq is None else raw.read().where(F.col("load_seq") > load_seq)
+
+
+def readings_near(raw: Table, batch: Batch) -> DataFrame:
+    """The stored readings of the station-days that the batch has a row for."""
     day = F.to_date("local_time").alias("touched_day")
     touched = Lookup(batch.rows.select("station_id", day).distinct())
     stored = without_nan(raw.read(batch.partitions))
-    if not touched.fits_in_memory:
-        return stored
     return touched.join(stored.select("*", day), touched.rows.columns, "left_semi")
 
 
-def refresh_tables(raw: Table, batch: Batch | None, rollups: Mapping[Table, Rollup]) -> None:
-    """Recompute the days that a loaded batch touches; build a missing table from all raw rows.
+def write_rollups(rollups: Mapping[Table, Rollup], readings: DataFrame) -> dict[Table, int]:
+    """Upsert the rollups of whole station-days of readings, and return how many rows each had."""
+
+    def write(table: Table) -> int:
+        rows = rollups[table](readings)
+        return table.upsert(rows) if table.exists() else table.create(rows)
+
+    counts = run_together(readings.sparkSession, *[partial(write, table) for table in rollups])
+    return dict(zip(rollups, counts, strict=True))
+
+
+def catch_up(raw: Table, rollups: Mapping[Table, Rollup]) -> dict[Table, int]:
+    """Roll up the days with raw rows that a table has not seen; return the rows written to each."""
+    newest, written = last_load_seq(raw), dict.fromkeys(rollups, 0)
+    progress = {table: table.progress() for table in rollups}
+    for seen in set(progress.values()):
+        if seen is None:
+            readings = without_nan(raw.read())
+        elif seen != newest:
+            readings = readings_near(raw, raw.as_batch(loaded_after(raw, seen)))
+        else:
+            continue
+        behind = {table: rollup for table, rollup in rollups.items() if progress[table] == seen}
+        written |= write_rollups(behind, readings)
+        for table in behind:
+            table.record_progress(newest)
+    return written
+
+
+def hourly_rollups(lake: Lake) -> dict[Table, Rollup]:
+    def solar_rollup(readings: DataFrame) -> DataFrame:
+        return hourly_rollup(readings, *SOLAR_MEASURES).select(*HOURLY_SOLAR.columns)
 
-    The days are those of the whole batch, not only of its new rows. So if a run stops between the
-    raw table and the rollups, repeating it catches up.
-    """
-    stored = [table for table in rollups if table.exists()]
-    touched = readings_near(raw, batch) if batch and stored else None
+    return {lake.table(WEATHER_HOURLY): hourly_rollup, lake.table(HOURLY_SOLAR): solar_rollup}
 
-    def refresh(table: Table) -> None:
-        if table not in stored:
-            table.create(rollups[table](without_nan(raw.read())))
-        elif touched is not None:
-            table.upsert(rollups[table](touched))
 
-    run_together(raw.spark, *[partial(refresh, table) for table in rollups])
+def refresh_rollups(lake: Lake) -> None:
+    """See that the lake has hourly and daily tables, and that they reflect its raw table."""
+    rollups = hourly_rollups(lake) | {lake.table(WEATHER_DAILY): daily_rollup}
+    catch_up(lake.table(WEATHER_RAW), rollups)
 
 
-def refresh_rollups(lake: Lake, batch: Batch | None = None) -> None:
-    """See that the lake has hourly and daily tables, and that they reflect a loaded batch."""
-    rollups = {lake.table(WEATHER_HOURLY): hourly_rollup, lake.table(WEATHER_DAILY): daily_rollup}
-    refresh_tables(lake.table(WEATHER_RAW), batch, rollups)
+def distrust(lake: Lake, *specs: TableSpec) -> None:
+    """Have the next refresh recompute these rollups, and the answers cached from them, in full."""
+    for spec in (*specs, RESPONSE_CACHE):
+        lake.table(spec).record_progress(None)

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.operators.columns import retype_columns
+from stationlake.operators.merges import upsert_rows
 from stationlake.operators.rollups import daily_rollup, hourly_rollup
+from stationlake.plans.rollups.refresh import distrust
 from stationlake.schemas import (
+    STORED_DAILY,
     STORED_HOURLY,
     WEATHER_DAILY,
     WEATHER_HOURLY,
@@ -13,7 +16,9 @@ from stationlake.schemas import (
     TableSpec,
     doubles,
 )
-from stationlake.sources.tables import read_table
+from stationlake.session import run_together
+from stationlake.sources.readings import keyed_readings
+from stationlake.sources.tables import lake_copy, read_table
 from stationlake.storage.lake import Lake, open_lake
 from stationlake.storage.table import Table
 
@@ -41,15 +46,34 @@ DAILY_FROM_HOURLY = TableSpec(
 )
 
 
+def _stored_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    typed = retype_columns(read_table(spark, data_dir, STORED_HOURLY), {"hour": "timestamp_ntz"})
+    return typed.withColumn("day", F.to_date("hour")).select(*WEATHER_HOURLY.columns)
+
+
 def hourly_table(lake: Lake, data_dir: str) -> Table:
     """The lake's hourly table, which starts with the stored hours in ``data_dir`` as they are."""
+    return lake.seeded_table(WEATHER_HOURLY, lambda: _stored_hours(lake.spark, data_dir))
+
+
+def daily_table(lake: Lake, data_dir: str) -> Table:
+    """The lake's daily table, which starts with the stored days in ``data_dir`` as they are."""
 
-    def stored_hours() -> DataFrame:
-        stored = read_table(lake.spark, data_dir, STORED_HOURLY)
-        typed = retype_columns(stored, {"hour": "timestamp_ntz"})
-        return typed.withColumn("day", F.to_date("hour"))
+    def stored_days() -> DataFrame:
+        typed = retype_columns(read_table(lake.spark, data_dir, STORED_DAILY), {"date": "date"})
+        return typed.withColumn("day", F.col("date"))
 
-    return lake.seeded_table(WEATHER_HOURLY, stored_hours)
+    return lake.seeded_table(WEATHER_DAILY, stored_days)
+
+
+def seed_weather_tables(lake: Lake, data_dir: str) -> None:
+    """Give the lake those of the raw, hourly and daily tables that it lacks, from ``data_dir``."""
+    run_together(
+        lake.spark,
+        lambda: lake_copy(lake, data_dir, WEATHER_RAW),
+        lambda: hourly_table(lake, data_dir),
+        lambda: daily_table(lake, data_dir),
+    )
 
 
 def hourly_rollup_upsert(
@@ -57,10 +81,18 @@ def hourly_rollup_upsert(
 ) -> DataFrame:
     """Roll the raw readings up by hour into the hourly table, and return the table.
 
-    Stored hours whose raw rows are gone keep their values.
+    Stored hours whose raw rows are gone keep their values. A rollup of all readings touches nearly
+    every partition, so it is merged in one pass without first being staged to see which.
     """
-    hourly = hourly_table(open_lake(spark, data_dir, lake_dir), data_dir)
-    hourly.upsert(hourly_rollup(read_table(spark, data_dir, WEATHER_RAW)))
+    lake, raw = open_lake(spark, lake_dir), read_table(spark, data_dir, WEATHER_RAW)
+    hours = keyed_readings(raw).select(F.col("local_time").alias("hour"))
+    hourly, touched = run_together(
+        spark,
+        lambda: hourly_table(lake, data_dir),
+        lambda: lake.table(WEATHER_HOURLY).partitions_of(hours),
+    )
+    distrust(lake, WEATHER_HOURLY)
+    hourly.replace_partitions(upsert_rows(hourly.read(touched), hourly_rollup(raw), hourly.key))
     return hourly.read()
 
 
@@ -68,7 +100,9 @@ def daily_rollup_upsert(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
 ) -> DataFrame:
     """Roll the raw readings up by local date into the daily table, and return the table."""
-    daily = open_lake(spark, data_dir, lake_dir).table(WEATHER_DAILY)
+    lake = open_lake(spark, lake_dir)
+    daily = lake.table(WEATHER_DAILY)
+    distrust(lake, WEATHER_DAILY)
     daily.upsert(daily_rollup(read_table(spark, data_dir, WEATHER_RAW)))
     return daily.read()
 
@@ -88,6 +122,6 @@ def daily_from_hourly(
             *[F.expr(aggregate).alias(name) for name, aggregate in FROM_HOURS.items()],
         )
     )
-    table = open_lake(spark, data_dir, lake_dir).table(DAILY_FROM_HOURLY)
+    table = open_lake(spark, lake_dir).table(DAILY_FROM_HOURLY)
     table.upsert(days)
     return table.read()

@@ -1,12 +1,21 @@
 """Booking new sales: giving them order numbers and adding them to the sales table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.operators.merges import absent_rows
 from stationlake.operators.sequences import number_rows
-from stationlake.schemas import EQUIPMENT_SALES, MONEY, SALE_ENTRIES
+from stationlake.schemas import EQUIPMENT_SALES, MONEY, SALE_ENTRIES, TableSpec
 from stationlake.sources.tables import lake_copy, read_as_stored
+from stationlake.storage.folders import checkpoint
 from stationlake.storage.lake import Lake, open_lake
+from stationlake.storage.table import Table
+
+RESERVATIONS = TableSpec(
+    "order_reservations",
+    dict.fromkeys(("first_order_id", "orders", "first_entry_id", "last_entry_id"), "bigint"),
+    key=("first_order_id",),
+)
 
 
 def as_orders(entries: DataFrame, first_order_id: int) -> DataFrame:
@@ -20,18 +29,58 @@ def as_orders(entries: DataFrame, first_order_id: int) -> DataFrame:
     return orders.withColumns(derived).select(*EQUIPMENT_SALES.columns)
 
 
+def _last_reservation(lake: Lake) -> Row | None:
+    return lake.table(RESERVATIONS).read().orderBy(F.desc("first_order_id")).first()
+
+
+def _next_order_id(sales: Table, reservation: Row | None) -> int:
+    after_stored = (sales.greatest("order_id") or 0) + 1
+    return max(after_stored, reservation.first_order_id + reservation.orders) if reservation else after_stored
+
+
 def book_entries(lake: Lake, data_dir: str, entries: DataFrame) -> range:
     """Append entries to the lake's copy of the sales table, and return the order ids they got."""
     sales = lake_copy(lake, data_dir, EQUIPMENT_SALES)
-    first = (sales.greatest("order_id") or 0) + 1
+    first = _next_order_id(sales, _last_reservation(lake))
     return range(first, first + sales.append(as_orders(entries, first)))
 
 
+def book_new_entries(
+    lake: Lake, data_dir: str, entries: DataFrame, last_booked: int | None
+) -> tuple[int, int | None]:
+    """Book each entry exactly once; return the orders written and the last entry dealt with.
+
+    Order ids are reserved before they are written. If the last reservation goes beyond
+    ``last_booked``, its run was stopped, and those of its orders that are absent are added first.
+    """
+    sales, written = lake_copy(lake, data_dir, EQUIPMENT_SALES), 0
+    entry_id = F.col("entry_id")
+
+    def orders_of(reservation: Row) -> DataFrame:
+        reserved = entry_id.between(reservation.first_entry_id, reservation.last_entry_id)
+        return as_orders(entries.where(reserved), reservation.first_order_id)
+
+    last = _last_reservation(lake)
+    if last and last.last_entry_id != last_booked:
+        stored = sales.read().where(F.col("order_id") >= last.first_order_id)
+        written = sales.append(absent_rows(stored, orders_of(last), ["order_id"]))
+    reservation = checkpoint(
+        (entries.where(entry_id > last.last_entry_id) if last else entries)
+        .agg(F.lit(_next_order_id(sales, last)), F.count("*"), F.min(entry_id), F.max(entry_id))
+        .toDF(*RESERVATIONS.columns)
+    )
+    new = reservation.first()
+    if not new.orders:
+        return written, last and last.last_entry_id
+    lake.table(RESERVATIONS).append(reservation)
+    return written + sales.append(orders_of(new)), new.last_entry_id
+
+
 def sales_append(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Book every sale entry after the highest stored order number, and return the new rows.
 
     Entries that look alike are different sales, so booking the same entries twice repeats them.
     """
-    lake = open_lake(spark, data_dir, lake_dir)
+    lake = open_lake(spark, lake_dir)
     booked = book_entries(lake, data_dir, read_as_stored(spark, data_dir, SALE_ENTRIES))
     return lake.table(EQUIPMENT_SALES).read().where(F.col("order_id") >= booked.start)

@@ -73,7 +73,7 @@ def sales_window_summary(
     ]
     sales = read_as_stored(spark, data_dir, EQUIPMENT_SALES)
     nested = checkpoint(sales.where(F.col("sale_date") >= today.replace(day=1)).agg(*objects))
-    export_json(nested, open_lake(spark, data_dir, lake_dir).new_report_path("sales_windows"))
+    export_json(nested, open_lake(spark, lake_dir).new_report_path("sales_windows"))
     return nested.select(
         *[F.col(w)[name].alias(f"{w}_{name}") for w in windows for name in figures[w]]
     )
@@ -96,5 +96,5 @@ def top_reps_export(
         F.sum("units_sold").alias("total_units"),
     )
     best = checkpoint(top_rows(totals, _best_first("sales_rep"), reps))
-    export_csv(best, open_lake(spark, data_dir, lake_dir).new_report_path("top_reps"), REP_HEADINGS)
+    export_csv(best, open_lake(spark, lake_dir).new_report_path("top_reps"), REP_HEADINGS)
     return best

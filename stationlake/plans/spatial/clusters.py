@@ -67,6 +67,6 @@ def station_map_layer(
             F.max("last_obs_utc").alias("last_obs_utc"),
         )
     )
-    path = open_lake(spark, data_dir, lake_dir).new_report_path("station_map_layer")
+    path = open_lake(spark, lake_dir).new_report_path("station_map_layer")
     export_json(point_features(markers), path)
     return markers

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.operators.columns import without_nan
-from stationlake.operators.joins import lookup_join
+from stationlake.operators.joins import Lookup
 from stationlake.operators.merges import union_batches
 from stationlake.schemas import BUOY_READINGS, STORED_HOURLY, WEATHER_RAW, TableSpec
 from stationlake.session import run_together
@@ -35,11 +35,14 @@ def latest_observation(
 ) -> DataFrame:
     """Fetch every station's newest raw row, whole.
 
-    The rows are chosen on three columns and then picked out, so the wide rows are never sorted.
+    The rows are chosen on three columns and then picked out. If there are too many to broadcast
+    the choice, whole rows are reduced instead, so at most one for each station and task is shuffled.
     """
     raw = read_table(spark, data_dir, WEATHER_RAW, stations).where(F.isnotnull("station_id"))
-    newest = newest_readings(raw.select("station_id", "local_time", "load_seq"))
-    return lookup_join(raw, newest.select("load_seq"), ["load_seq"], "left_semi")
+    newest = Lookup(newest_readings(raw["station_id", "local_time", "load_seq"]).select("load_seq"))
+    if not newest.fits_in_memory:
+        return newest_readings(raw)
+    return newest.join(raw, ["load_seq"], "left_semi")
 
 
 def latest_times(
@@ -107,7 +110,7 @@ def column_profile_report(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
 ) -> DataFrame:
     """Profile every column of the raw and hourly tables, and write a CSV report for each table."""
-    lake = open_lake(spark, data_dir, lake_dir)
+    lake = open_lake(spark, lake_dir)
 
     def report(spec: TableSpec, order_by: Sequence[str]) -> DataFrame:
         profile = checkpoint(profile_columns(read_undeclared(spark, data_dir, spec), order_by))

@@ -5,6 +5,7 @@ failure leaves the old table as it was.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,23 +32,25 @@ def migrate_hourly(hourly: DataFrame) -> DataFrame:
     return drop_columns(backfill_time_columns(widened, "hourly"), ["solar_rad_max", "uv_max"])
 
 
-def _migrate(
-    table: Table, old: DataFrame, change: Callable[[DataFrame], DataFrame], unfinished: Column
-) -> None:
-    """Create the table from the old rows; if it exists, redo partitions with unfinished rows."""
-    if not table.exists():
-        table.create(change(old))
-    elif partitions := table.partitions_of(table.read().where(unfinished)):
-        table.replace_partitions(change(table.read(partitions)))
+def _finish(table: Table, unfinished: Column, change: Callable[[DataFrame], DataFrame]) -> None:
+    """Apply a change to the partitions that have unfinished rows."""
+    table.rewrite(table.partitions_of(table.read().where(unfinished)), change)
 
 
 def hourly_schema_migration(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
 ) -> DataFrame:
-    """Migrate the stored hourly table: a typed hour, filled time columns, no solar or UV."""
-    lake = open_lake(spark, data_dir, lake_dir)
+    """Migrate the stored hourly table: a typed hour, filled time columns, no solar or UV.
+
+    Hours that the lake's hourly table has already, such as fresh rollups, keep their measures.
+    """
+    lake = open_lake(spark, lake_dir)
     old, table = lake_copy(lake, data_dir, STORED_HOURLY), lake.table(WEATHER_HOURLY)
-    _migrate(table, old.read(), migrate_hourly, unfinished=F.isnull("local_time"))
+    if table.exists():
+        table.insert_absent(migrate_hourly(old.read()))
+        _finish(table, F.isnull("local_time"), migrate_hourly)
+    else:
+        table.create(migrate_hourly(old.read()))
     return table.read()
 
 
@@ -56,13 +59,14 @@ def raw_time_backfill(
 ) -> DataFrame:
     """Store the raw table with ``hour`` and ``day`` columns, and list each row's times.
 
-    Once the table exists, only its nulls are filled.
+    Once the table exists, its nulls are filled and the rows loaded since are added.
     """
-    table = open_lake(spark, data_dir, lake_dir).table(RAW_WITH_BUCKETS)
-    _migrate(
-        table,
-        read_as_stored(spark, data_dir, WEATHER_RAW),
-        lambda rows: backfill_time_columns(rows, "raw"),
-        unfinished=F.isnotnull("local_time") & (F.isnull("hour") | F.isnull("day")),
-    )
+    table = open_lake(spark, lake_dir).table(RAW_WITH_BUCKETS)
+    raw, fill = read_as_stored(spark, data_dir, WEATHER_RAW), partial(backfill_time_columns, grain="raw")
+    if table.exists():
+        last = table.greatest("load_seq")
+        table.append(fill(raw if last is None else raw.where(F.col("load_seq") > last)))
+        _finish(table, F.isnotnull("local_time") & (F.isnull("hour") | F.isnull("day")), fill)
+    else:
+        table.create(fill(raw))
     return table.read().select("load_seq", "station_id", "local_time", "hour", "day")

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from stationlake.operators.dedupe import first_per_key
 from stationlake.operators.merges import union_batches
 from stationlake.plans.ingest.history import loaded_history
-from stationlake.plans.rollups.refresh import refresh_rollups
+from stationlake.plans.rollups.refresh import last_load_seq, refresh_rollups
 from stationlake.plans.rollups.upserts import hourly_table
 from stationlake.schemas import (
+    HOURLY_SOLAR,
+    LOAD_MARKS,
+    RESPONSE_CACHE,
     STORED_HOURLY,
     WEATHER_DAILY,
     WEATHER_HOURLY,
@@ -23,12 +26,12 @@ from stationlake.session import run_together
 from stationlake.sources.readings import keyed_readings
 from stationlake.sources.tables import has_table, lake_copy, read_table
 from stationlake.storage.folders import checkpoint
-from stationlake.storage.lake import WorkingLake, open_lake, working_lake
+from stationlake.storage.lake import Lake, WorkingLake, open_lake
 from stationlake.storage.table import Table
 
 log = logging.getLogger(__name__)
 
-# The station that is purged unless another is named.
+# The station that a rehearsal purges unless another is named.
 RETIRED_STATION = "XHUBAA01"
 
 COMPARED_IN_COPIES = ("epoch", "avg_temp", "avg_humidity", "avg_wnd_spd")
@@ -37,7 +40,15 @@ RAW_DEDUPLICATED = WEATHER_RAW.extended(
 )
 
 
-def purge_station(lake: WorkingLake, specs: Sequence[TableSpec], station_id: str) -> DataFrame:
+def prepare_purge(lake: Lake, station_id: str) -> None:
+    """Keep the numbers of raw rows from being used again, and clear the supporting tables."""
+    raw = lake.table(WEATHER_RAW)
+    raw.record_progress(last_load_seq(raw))
+    for table in map(lake.table, (HOURLY_SOLAR, LOAD_MARKS, RESPONSE_CACHE)):
+        delete_station(table, station_id)
+
+
+def purge_station(lake: Lake, specs: Sequence[TableSpec], station_id: str) -> DataFrame:
     """Delete a station's rows from the tables, and count each station's rows before and after.
 
     Only partitions that hold the station are rewritten. A missing table is logged and skipped.
@@ -59,33 +70,40 @@ def purge_station(lake: WorkingLake, specs: Sequence[TableSpec], station_id: str
         return ids.groupBy(*ids.columns).agg(F.count("*").alias(name))
 
     before = checkpoint(count_rows("rows_before"))
-    run_together(lake.spark, *[partial(_delete_rows, lake, table, station_id) for table in tables])
+    run_together(lake.spark, *[partial(delete_station, table, station_id) for table in tables])
     counts = union_batches([before, count_rows("rows_after")]).fillna(0)
     totals = [F.sum(name).alias(name) for name in ("rows_before", "rows_after")]
     return counts.groupBy("table_name", "station_id").agg(*totals)
 
 
-def _delete_rows(lake: WorkingLake, table: Table, station_id: str) -> None:
+def delete_station(table: Table, station_id: str) -> None:
     doomed = F.col("station_id").eqNullSafe(station_id)
-    touched = table.partitions_of(table.read().where(doomed))
-    if touched:
-        survivors = table.read(touched).where(~doomed)
-        emptied = touched - table.partitions_of(survivors)
-        table.replace_partitions(survivors)
-        lake.drop_partitions(table, emptied)
+    table.rewrite(table.partitions_of(table.read().where(doomed)), lambda rows: rows.where(~doomed))
+
+
+def station_to_purge(station_id: str | None, lake_dir: str | None) -> str:
+    """The station that was named. Only on working copies may that be left to the default."""
+    if station_id is None and lake_dir is not None:
+        raise ValueError("name the station that is to be deleted from the lake")
+    return RETIRED_STATION if station_id is None else station_id
 
 
 def station_purge(
-    spark: SparkSession, data_dir: str, *, station_id: str = RETIRED_STATION
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    station_id: str | None = None,
+    lake_dir: str | None = None,
 ) -> DataFrame:
-    """Delete one station from copies of the weather tables, and show what is left of each station.
+    """Delete one station from the weather tables, and show what is left of each station.
 
-    The copies lie in a working lake, to be put in the originals' place once the counts are right.
+    Unless both a lake and a station are named, this is a rehearsal on copies in a working lake.
     """
-    lake = working_lake(spark, data_dir)
+    station_id, lake = station_to_purge(station_id, lake_dir), open_lake(spark, lake_dir)
     specs = (WEATHER_RAW, STORED_HOURLY, WEATHER_HOURLY, WEATHER_DAILY)
     present = [spec for spec in specs if has_table(spark, data_dir, spec)]
     run_together(spark, *[partial(lake_copy, lake, data_dir, spec) for spec in present])
+    prepare_purge(lake, station_id)
     return purge_station(lake, specs, station_id)
 
 
@@ -101,14 +119,14 @@ def tables_reset_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns each station's row counts in the rebuilt tables and the time span that they cover.
     """
-    lake = working_lake(spark, data_dir)
+    lake = WorkingLake(spark)
     run_together(
         spark, lambda: lake_copy(lake, data_dir, WEATHER_RAW), lambda: hourly_table(lake, data_dir)
     )
     specs = {"raw_rows": WEATHER_RAW, "hourly_rows": WEATHER_HOURLY, "daily_rows": WEATHER_DAILY}
     reset_tables(lake, list(specs.values()))
-    with loaded_history(lake, data_dir) as (batch, _):
-        refresh_rollups(lake, batch)
+    with loaded_history(lake, data_dir):
+        refresh_rollups(lake)
     times = union_batches(
         lake.table(spec).read().select("station_id", F.col("local_time").alias(name))
         for name, spec in specs.items()
@@ -127,7 +145,7 @@ def raw_deduplicate(
 
     Rows without a station or a time are set aside in a report.
     """
-    lake = open_lake(spark, data_dir, lake_dir)
+    lake = open_lake(spark, lake_dir)
     table = lake.table(RAW_DEDUPLICATED)
     raw = read_table(spark, data_dir, WEATHER_RAW)
     compared = F.struct(*COMPARED_IN_COPIES)

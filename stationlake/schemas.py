@@ -127,6 +127,23 @@ WEATHER_DAILY = TableSpec(
     dated_by="date",
 )
 
+# The daily table before its migration: the date is text and there is no day column.
+STORED_DAILY = WEATHER_DAILY.only(*[name for name in WEATHER_DAILY.columns if name != "day"])
+STORED_DAILY = STORED_DAILY.extended("stored_daily", date="string")
+
+# The two measures that the hourly table leaves out, for every hour that has raw rows.
+SOLAR_MEASURES = ("solar_rad_max", "uv_max")
+HOURLY_SOLAR = WEATHER_HOURLY.only(*WEATHER_HOURLY.key).extended(
+    "weather_hourly_solar", **doubles(*SOLAR_MEASURES)
+)
+
+LOAD_MARKS = TableSpec("load_marks", {"station_id": "string", "mark": "bigint"}, ("station_id",))
+
+CACHE_KEY = ("station_id", "endpoint", "period", "metric")
+RESPONSE_CACHE = TableSpec(
+    "response_cache", {**strings(*CACHE_KEY, "body", "etag"), "generation": "bigint"}, CACHE_KEY
+)
+
 HISTORY_RESPONSES = TableSpec(
     "history_responses",
     {
@@ -175,6 +192,17 @@ BUOY_FILES = TableSpec(
     key=("file_id",),
 )
 
+BUOY_ARCHIVE = TableSpec(
+    "buoy_archive",
+    {
+        "record_id": "bigint",
+        **strings("station_id", "date_time", "obs_time"),
+        **dict.fromkeys(("year", "month", "day", "hour", "minute"), "int"),
+        **strings(*BUOY_AIR_MEASURES, "wtmp"),
+    },
+    key=("record_id",),
+)
+
 AIRPORT_REPORTS = TableSpec(
     "airport_reports",
     {"report_id": "bigint", "fetched_at": "timestamp", "payload": "string"},

@@ -1,8 +1,8 @@
 """Buoy records as the download client delivers them, with their measures as text."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.numbers import parse_number
@@ -21,11 +21,11 @@ BUOY_KEY = ("station_id", "time_utc")
 # Names under which buoy data carry their time, whole or in parts, in order of preference.
 TIME_COLUMNS = ("datetime", "date_time", "time", "timestamp", "obs_time", "DATE_TIME")
 TIME_PARTS = {
-    "year": ("YYYY", "YY", "Year"),
-    "month": ("MM", "Month"),
-    "day": ("DD", "Day"),
-    "hour": ("hh", "HH", "Hr", "HR"),
-    "minute": ("mm", "MIN", "Minute"),
+    "year": ("YYYY", "YY", "Year", "year"),
+    "month": ("MM", "Month", "month"),
+    "day": ("DD", "Day", "day"),
+    "hour": ("hh", "HH", "Hr", "HR", "hour"),
+    "minute": ("mm", "MIN", "Minute", "minute"),
 }
 OPTIONAL_TIME_PARTS = ("hour", "minute")
 
@@ -66,21 +66,31 @@ def combine_feeds(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
     return readings.groupBy(*BUOY_KEY).agg(*last_deliveries).select(*BUOY_KEY, *combined)
 
 
-def assemble_buoy_times(frame: DataFrame) -> DataFrame:
-    """Replace the time columns of a foreign buoy frame, whole or in parts, by ``time_utc``.
+def assemble_buoy_times(
+    frame: DataFrame, parse: Callable[[Column], Column] = parse_instant
+) -> DataFrame:
+    """Replace the time columns of a foreign buoy frame by ``time_utc`` and ``time_source``.
 
-    Columns are addressed by position, because Spark cannot tell ``MM`` from ``mm`` by name.
+    In each row the first whole time that is not null decides, even if ``parse`` cannot read it.
+    Without one, the ``parts`` do. Columns are addressed by position, because Spark cannot tell
+    ``MM`` from ``mm`` by name.
     """
     column = {name: F.col(f"_{index}") for index, name in enumerate(frame.columns)}
-    whole = [name for name in TIME_COLUMNS if name in column]
-    parts = {part: [n for n in names if n in column] for part, names in TIME_PARTS.items()}
-    if whole:
-        time_utc = parse_instant(column[whole[0]].cast("string"))
-    else:
-        absent = {part: F.lit(0 if part in OPTIONAL_TIME_PARTS else None) for part in parts}
-        values = [column[names[0]] if names else absent[part] for part, names in parts.items()]
-        time_utc = instant_from_parts(*[value.try_cast("int") for value in values])
-    used = {*whole, *(name for names in parts.values() for name in names)}
+
+    def part(name: str) -> Column:
+        given = [column[alias].try_cast("int") for alias in TIME_PARTS[name] if alias in column]
+        return F.coalesce(*given, F.lit(0 if name in OPTIONAL_TIME_PARTS else None).cast("int"))
+
+    def timed(time_utc: Column, source: str) -> Column:
+        return F.struct(time_utc.alias("time_utc"), F.lit(source).alias("time_source"))
+
+    whole = [
+        F.when(column[name].isNotNull(), timed(parse(column[name].cast("string")), name))
+        for name in TIME_COLUMNS
+        if name in column
+    ]
+    time = F.coalesce(*whole, timed(instant_from_parts(*map(part, TIME_PARTS)), "parts"))
+    used = {*TIME_COLUMNS, *(name for names in TIME_PARTS.values() for name in names)}
     others = [value.alias(name) for name, value in column.items() if name not in used]
     by_position = frame.toDF(*[f"_{index}" for index in range(len(frame.columns))])
-    return by_position.select(time_utc.alias("time_utc"), *others)
+    return by_position.select(F.inline(F.array(time)), *others)

@@ -77,12 +77,20 @@ def read_sightings(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def read_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``record_count`` and ``last_obs_utc`` of each ``station_key`` that has timed rows."""
-    return union_batches(
-        rows.where(F.isnotnull("station_id") & F.isnotnull("time_utc"))
-        .groupBy("station_id")
-        .agg(F.count("*").alias("record_count"), F.max("time_utc").alias("last_obs_utc"))
-        .withColumn("station_key", station_key(kind, "station_id"))
-        .drop("station_id")
-        for kind, rows in read_sightings(spark, data_dir).items()
-    )
+    """``record_count`` and ``last_obs_utc`` of each ``station_key`` that has timed rows.
+
+    A personal station also has its ``last_epoch``. If that lies outside the calendar, as one in
+    milliseconds does, the rows are counted but there is no ``last_obs_utc``.
+    """
+
+    def activity(kind: str, rows: DataFrame, time: str, last: str) -> DataFrame:
+        return (
+            rows.dropna(subset=["station_id", time])
+            .groupBy(station_key(kind, "station_id").alias("station_key"))
+            .agg(F.count("*").alias("record_count"), F.max(time).alias(last))
+        )
+
+    sightings = read_sightings(spark, data_dir)
+    official = [activity(kind, sightings[kind], "time_utc", "last_obs_utc") for kind in (BUOY, AIRPORT)]
+    personal = activity(PERSONAL, read_as_stored(spark, data_dir, WEATHER_RAW), "epoch", "last_epoch")
+    return union_batches([*official, personal.withColumn("last_obs_utc", from_epoch(F.col("last_epoch")))])

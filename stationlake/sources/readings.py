@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.times import EPOCH_RANGE
 from stationlake.operators.dedupe import first_per_key, last_per_key
 
 # What a working sensor can report, ends included: °F, percent and mph.
@@ -20,8 +19,8 @@ def keyed_readings(raw: DataFrame) -> DataFrame:
 
 
 def timed_readings(raw: DataFrame) -> DataFrame:
-    """The readings that have a station and an epoch that stands for a real time."""
-    return raw.where(F.isnotnull("station_id") & F.col("epoch").between(*EPOCH_RANGE))
+    """The readings that have a station and an epoch, however unlikely its value."""
+    return raw.where(F.isnotnull("station_id") & F.isnotnull("epoch"))
 
 
 def plausible_readings(raw: DataFrame, measure: str) -> DataFrame:

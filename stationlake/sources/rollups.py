@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.operators.rollups import daily_rollup, hourly_rollup
-from stationlake.schemas import WEATHER_DAILY, WEATHER_HOURLY, WEATHER_RAW
-from stationlake.sources.tables import Stations, read_table
+from stationlake.schemas import (
+    HOURLY_SOLAR,
+    SOLAR_MEASURES,
+    WEATHER_DAILY,
+    WEATHER_HOURLY,
+    WEATHER_RAW,
+)
+from stationlake.sources.tables import Stations, has_table, read_table
 
 RAW = "raw"
 STORED = "rollups"
 
-# The hourly table does not keep these, so only a rollup of raw readings has them by the hour.
-SOLAR_MEASURES = ("solar_rad_max", "uv_max")
-
 STORED_TABLES = {"hourly": WEATHER_HOURLY, "daily": WEATHER_DAILY}
 
 
@@ -40,3 +43,18 @@ def read_rollup(
         raise ValueError(f"unknown source {source!r}; choose from {RAW}, {STORED}")
     raw = read_table(spark, data_dir, WEATHER_RAW, stations, since)
     return hourly_rollup(raw, *SOLAR_MEASURES) if grain == "hourly" else daily_rollup(raw)
+
+
+def read_summary_hours(
+    spark: SparkSession,
+    data_dir: str,
+    source: str = RAW,
+    stations: Stations = None,
+    since: datetime | None = None,
+) -> DataFrame:
+    """Hourly rows for summaries. A lake's solar measures come as further rows, to spare a join."""
+    hourly = read_rollup(spark, data_dir, "hourly", source, stations, since)
+    if source == RAW or not has_table(spark, data_dir, HOURLY_SOLAR):
+        return hourly
+    solar = read_table(spark, data_dir, HOURLY_SOLAR, stations, since)
+    return hourly.unionByName(solar.withColumnRenamed("hour", "local_time"), allowMissingColumns=True)

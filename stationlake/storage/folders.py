@@ -26,8 +26,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def _hadoop(spark: SparkSession, class_name: str) -> Any:
+    return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -37,6 +41,25 @@ def matches_anything(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's own entries; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    if not len(paths):
+        return []
+    # Printed in the JVM as {parent/a,parent/b}, the names cost one call and not several each.
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file whose name is its message."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location, False).close()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()

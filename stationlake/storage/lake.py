@@ -2,21 +2,20 @@
 
 import logging
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from datetime import UTC, datetime
-from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.schemas import TableSpec
 from stationlake.session import prepare_session
-from stationlake.storage.folders import ScratchFolder, size_in_bytes
-from stationlake.storage.layout import Layout, layout_by, layout_for
+from stationlake.storage.folders import ScratchFolder
+from stationlake.storage.layout import Layout, layout_by
 from stationlake.storage.table import Table
 
 log = logging.getLogger(__name__)
 
-# Set this to day, month or year for a lake that starts small but is going to grow.
+# New tables are cut by this period: day, month (the default) or year. No result depends on it.
 PARTITION_SETTING = "spark.stationlake.partitionBy"
 
 
@@ -27,18 +26,17 @@ def table_folder(spec: TableSpec) -> str:
 class Lake:
     """Tables under ``root`` that last from run to run.
 
-    They are named like input tables, so ``root`` can be the ``data_dir`` of a later job. The
-    layout is only asked for once a table is needed, since choosing it may mean measuring a folder.
+    They are named like input tables, so ``root`` can be the ``data_dir`` of a later job.
     """
 
-    def __init__(self, spark: SparkSession, root: str, layout: Callable[[], Layout]) -> None:
+    def __init__(self, spark: SparkSession, root: str, layout: Layout | None = None) -> None:
         prepare_session(spark)
         self.spark = spark
         self.root = root.rstrip("/")
-        self._layout = cache(layout)
+        self._layout = layout or layout_by(spark.conf.get(PARTITION_SETTING, "month"))
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.root}/{table_folder(spec)}", spec, self._layout())
+        return Table(self.spark, f"{self.root}/{table_folder(spec)}", spec, self._layout)
 
     def seeded_table(self, spec: TableSpec, seed: Callable[[], DataFrame]) -> Table:
         """The table, created from what ``seed`` reads if the lake does not have it yet."""
@@ -66,34 +64,16 @@ class Lake:
 class WorkingLake(Lake):
     """A lake in a new scratch folder. As this run made all of it, its tables can be dropped."""
 
-    def __init__(self, spark: SparkSession, layout: Callable[[], Layout]) -> None:
+    def __init__(self, spark: SparkSession) -> None:
         self._scratch = ScratchFolder(spark)
-        super().__init__(spark, self._scratch.path, layout)
+        super().__init__(spark, self._scratch.path)
         log.info("working in %s", self.root)
 
     def drop_table(self, spec: TableSpec) -> None:
         """Drop a table if it exists."""
         self._scratch.discard(table_folder(spec))
 
-    def drop_partitions(self, table: Table, partitions: Collection[int]) -> None:
-        """Drop partitions of a table with all their rows."""
-        for number in partitions:
-            self._scratch.discard(table_folder(table.spec), f"{table.partition_name}={number:d}")
 
-
-def _choose_layout(spark: SparkSession, data_dir: str) -> Layout:
-    """The layout that the session asks for, or else the one that suits the amount of data."""
-    period = spark.conf.get(PARTITION_SETTING, None)
-    return layout_by(period) if period else layout_for(size_in_bytes(spark, data_dir))
-
-
-def working_lake(spark: SparkSession, data_dir: str) -> WorkingLake:
-    """A new lake for the results of a job on ``data_dir``."""
-    return WorkingLake(spark, partial(_choose_layout, spark, data_dir))
-
-
-def open_lake(spark: SparkSession, data_dir: str, lake_dir: str | None) -> Lake:
+def open_lake(spark: SparkSession, lake_dir: str | None) -> Lake:
     """The lake that a job writes to: the one at ``lake_dir``, or else a new working lake."""
-    if lake_dir is None:
-        return working_lake(spark, data_dir)
-    return Lake(spark, lake_dir, partial(_choose_layout, spark, data_dir))
+    return WorkingLake(spark) if lake_dir is None else Lake(spark, lake_dir)

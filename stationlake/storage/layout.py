@@ -43,13 +43,7 @@ YEARLY = Layout("year", buckets=1, gathered=False)
 MONTHLY = Layout("month", buckets=8, gathered=False)
 DAILY = Layout("day", buckets=256, gathered=True)
 
-# Each layout with the size of the data, in bytes, from which it gives files of a healthy size.
-LAYOUTS = {DAILY: 50 * 2**30, MONTHLY: 2**28, YEARLY: 0}
-
-
-def layout_for(data_bytes: int) -> Layout:
-    """Fine partitions keep rewrites small for big data; coarse ones avoid tiny files."""
-    return next(layout for layout, least_bytes in LAYOUTS.items() if data_bytes >= least_bytes)
+LAYOUTS = (DAILY, MONTHLY, YEARLY)
 
 
 def layout_by(period: str) -> Layout:

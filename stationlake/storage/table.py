@@ -52,35 +52,51 @@ class Table:
         self.partition = self.layout.partition(spec)
 
     def _stored_layout(self) -> Layout | None:
-        for layout in LAYOUTS:
-            pattern = f"{self.path}/{layout.partition_name(self.spec)}=*"
-            if folders.matches_anything(self.spark, pattern):
-                return layout
-        return None
+        names = {folder.partition("=")[0] for folder in folders.names_in(self.spark, self.path)}
+        return next((known for known in LAYOUTS if known.partition_name(self.spec) in names), None)
+
+    def _folder(self, partition: int) -> str:
+        return f"{self.path}/{self.partition_name}={partition:d}"
+
+    def partitions(self) -> frozenset[int]:
+        """The partitions that are stored."""
+        entries = [name.partition("=") for name in folders.names_in(self.spark, self.path)]
+        return frozenset(int(number) for name, _, number in entries if name == self.partition_name)
 
     def exists(self) -> bool:
-        return folders.matches_anything(self.spark, f"{self.path}/{self.partition_name}=*")
+        return bool(self.partitions())
+
+    def _progress_marks(self) -> list[str]:
+        return sorted(folders.names_in(self.spark, f"{self.path}/_progress"))
+
+    def progress(self) -> int | None:
+        """The ``load_seq`` up to which this table is known to reflect the lake's raw table."""
+        marks = self._progress_marks()
+        load_seq = marks[-1].partition("_")[2] if marks else ""
+        return int(load_seq) if load_seq else None
+
+    def record_progress(self, load_seq: int | None) -> None:
+        """Note how far the table has got. None has the next refresh compute all of it anew."""
+        if load_seq != self.progress():
+            mark = f"{len(self._progress_marks()):09d}_{'' if load_seq is None else load_seq}"
+            folders.create_marker(self.spark, f"{self.path}/_progress/{mark}")
 
     def no_rows(self) -> DataFrame:
         """An empty frame with the table's columns."""
         columns = [f"cast(null as {kind}) as `{name}`" for name, kind in self.spec.columns.items()]
         return self.spark.range(1).selectExpr(*columns).limit(0)
 
-    def read(
-        self, partitions: Collection[int] | None = None, first: int | None = None
-    ) -> DataFrame:
-        """All rows, those of some partitions, or those from the ``first`` partition on.
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """All rows, or those of some partitions, for which only their folders are listed.
 
         A table that was never written has no rows.
         """
-        if not self.exists():
+        stored = self.partitions()
+        chosen = stored if partitions is None else stored.intersection(partitions)
+        if not chosen:
             return self.no_rows()
-        rows = self.spark.read.schema(self.spec.ddl).parquet(self.path)
-        if partitions is not None:
-            rows = rows.where(F.col(self.partition_name).isin(sorted(partitions)))
-        if first is not None:
-            rows = rows.where(F.col(self.partition_name) >= first)
-        return rows.drop(self.partition_name)
+        paths = [self.path] if chosen == stored else map(self._folder, sorted(chosen))
+        return self.spark.read.schema(self.spec.ddl).parquet(*paths).drop(self.partition_name)
 
     def greatest(self, column: str) -> int | None:
         """The greatest value of a whole-number column without nulls; none if there are no rows.
@@ -121,11 +137,13 @@ class Table:
         writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode, self.partition_name)
         return observation.get["rows"]
 
-    def create(self, rows: DataFrame | None = None) -> None:
+    def create(self, rows: DataFrame | None = None) -> int:
         """Create the table, empty or as a copy of ``rows``. It appears whole or not at all."""
         with folders.published_when_complete(self.spark, self.path) as draft:
-            if rows is None or not self._write(rows, "errorifexists", draft):
+            count = 0 if rows is None else self._write(rows, "errorifexists", draft)
+            if not count:
                 self.no_rows().write.parquet(f"{draft}/{self.partition_name}=0")
+        return count
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, repeats included, and return their number."""
@@ -135,6 +153,15 @@ class Table:
         """Make ``rows`` the whole content of each partition that they fall into."""
         return self._write(rows, "overwrite", self.path)
 
+    def rewrite(self, partitions: frozenset[int], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite partitions by a change that may remove rows, but moves none to another one."""
+        if partitions:
+            changed = change(self.read(partitions))
+            filled = self.partitions_of(changed)
+            self.replace_partitions(changed)
+            for emptied in partitions - filled:
+                self.no_rows().write.parquet(self._folder(emptied), "overwrite")
+
     def insert_absent(self, rows: DataFrame) -> int:
         """Add the rows whose key is new and return their number. Keys must not repeat in them."""
         if not self.exists():
@@ -162,15 +189,11 @@ class Table:
             return self.append(rows)
         return self.merge(rows, partial(merges.upsert_rows, keys=self.key))
 
-    def merge_columns(self, rows: DataFrame, outcome: str | None = None) -> int:
-        """Update only the columns that ``rows`` have and add new keys; append keyless rows.
-
-        ``outcome`` names a column in which to record what the merge did with each row.
-        """
+    def merge_columns(self, rows: DataFrame) -> int:
+        """Update only the columns that ``rows`` have and add new keys; append keyless rows."""
         if not self.key or not set(self.key) <= set(rows.columns):
-            rows = rows.withColumn(outcome, F.lit("inserted")) if outcome else rows
             return self.append(merges.union_batches([self.no_rows(), rows]))
-        return self.merge(rows, partial(merges.merge_columns, keys=self.key, outcome=outcome))
+        return self.merge(rows, partial(merges.merge_columns, keys=self.key))
 
     def keep_first(self, batch: Batch, order_by: Sequence[str]) -> None:
         """Keep the first version of each key, whether it is stored or in the batch.

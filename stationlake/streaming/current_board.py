@@ -76,7 +76,9 @@ def store_polls(lake: Lake, responses: DataFrame, batch_id: int) -> None:
         return
     failures = polls.where("expired").withColumn("batch_id", F.lit(batch_id))
     failures = failures.select(*FAILED_POLLS.columns)
-    logged = failure_log.read(first=measured["first_partition"]).where(F.col("batch_id") < batch_id)
+    first = measured["first_partition"]
+    since_first = [number for number in failure_log.partitions() if first is None or number >= first]
+    logged = failure_log.read(since_first).where(F.col("batch_id") < batch_id)
     stations = Lookup(_advance_board(board.read(), polls, batch_id))
 
     last_good = F.struct(*[F.col("last_good")[name].alias(name) for name in POLL_ORDER])
@@ -105,7 +107,7 @@ def stream_current_board(
     lake_dir: str | None = None,
 ) -> DataFrame:
     """Keep a board of each station's newest good observation and its failed polls since."""
-    lake = open_lake(spark, data_dir, lake_dir)
+    lake = open_lake(spark, lake_dir)
     stream = Stream("board", POLL_FEED, lake, partial(store_polls, lake))
     stream.run(data_dir, inbox_dir, deliveries)
     return (

@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.schemas import TableSpec
 from stationlake.sources.tables import read_spread
-from stationlake.storage.folders import matches_anything, published_when_complete
+from stationlake.storage.folders import matches_anything, names_in, published_when_complete
 from stationlake.storage.lake import Lake
 
 DELIVERIES = 3
@@ -70,22 +71,33 @@ class Stream:
         rows = read_spread(self.lake.spark, data_dir, self.feed.spec)
         replay_dir = f"{self.lake.root}/replays/{self.name}"
         runs = [self.catch_up(replay_dir) for _ in deliver(rows, self.feed, replay_dir, deliveries)]
+        if not runs and matches_anything(self.lake.spark, replay_dir):
+            return self.catch_up(replay_dir)
         return any(runs)
 
 
 def deliver(rows: DataFrame, feed: Feed, inbox_dir: str, deliveries: int) -> Iterator[str]:
-    """Write all rows into an inbox in consecutive parts, yielding each part's folder in turn.
+    """Write the rows that an inbox lacks in consecutive parts, yielding each part's folder in turn.
 
-    A part that is there already is left alone, so a stopped replay resumes without repeats.
+    A folder is named after the last arrival number that it covers, so a later or resumed replay
+    goes on from there. It refuses a table that has changed below that number.
     """
-    spark = rows.sparkSession
-    order = F.col(feed.arrival_order)
-    first, last = (end or 0 for end in rows.agg(F.min(order), F.max(order)).first())
-    starts = [first + (last - first + 1) * part // deliveries for part in range(deliveries + 1)]
-    for part in range(deliveries):
-        folder = f"{inbox_dir}/delivery-{part + 1}"
-        if not matches_anything(spark, folder):
-            with published_when_complete(spark, folder) as draft:
-                delivery = rows.where(order.between(starts[part], starts[part + 1] - 1))
-                delivery.write.save(draft, feed.file_format)
+    spark, order = rows.sparkSession, F.col(feed.arrival_order)
+    folders = [name.partition("_") for name in names_in(spark, inbox_dir)]
+    if ends := [int(end) for prefix, _, end in folders if prefix == "through"]:
+        reader = spark.read.schema(feed.spec.ddl).option("recursiveFileLookup", True)
+        if rows.where(order <= max(ends)).count() not in (0, reader.load(inbox_dir, feed.file_format).count()):
+            raise ValueError(
+                f"{feed.spec.name} has changed up to {feed.arrival_order} {max(ends)}, which was"
+                " replayed already; send such rows through an inbox"
+            )
+        rows = rows.where(order > max(ends))
+    first, last = rows.agg(F.min(order), F.max(order)).first()
+    if first is None:
+        return
+    starts = {first + (last - first + 1) * part // deliveries for part in range(deliveries + 1)}
+    for start, stop in pairwise(sorted(starts)):
+        folder = f"{inbox_dir}/through_{stop - 1}"
+        with published_when_complete(spark, folder) as draft:
+            rows.where(order.between(start, stop - 1)).write.save(draft, feed.file_format)
         yield folder

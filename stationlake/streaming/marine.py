@@ -84,7 +84,7 @@ def stream_buoy_merge(
     lake_dir: str | None = None,
 ) -> DataFrame:
     """Merge overlapping buoy text files into one table as they arrive; return its main measures."""
-    lake = open_lake(spark, data_dir, lake_dir)
+    lake = open_lake(spark, lake_dir)
     stream = Stream("buoys", BUOY_FILE_FEED, lake, lambda files, _: store_buoy_files(lake, files))
     stream.run(data_dir, inbox_dir, deliveries)
     return lake.table(BUOY_RECORDS).read().select(*BUOY_RECORDS.key, "file_id", *MAIN_BUOY_MEASURES)
@@ -133,7 +133,7 @@ def stream_airport_windows(
     lake_dir: str | None = None,
 ) -> DataFrame:
     """Keep every airport's six-hour summaries current, with a window starting at each hour."""
-    lake = open_lake(spark, data_dir, lake_dir)
+    lake = open_lake(spark, lake_dir)
     stream = Stream("airports", AIRPORT_FEED, lake, lambda rows, _: store_windows(lake, rows))
     stream.run(data_dir, inbox_dir, deliveries)
     return lake.table(AIRPORT_WINDOWS).read()

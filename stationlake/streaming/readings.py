@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.operators.rollups import ROLLUP_INPUTS, both_grains, daily_rollup, hourly_rollup
-from stationlake.plans.rollups.refresh import refresh_tables
+from stationlake.plans.rollups.refresh import readings_near, write_rollups
 from stationlake.schemas import HISTORY_RESPONSES, WEATHER_DAILY, WEATHER_HOURLY, WEATHER_RAW
 from stationlake.session import run_together
 from stationlake.sources.field_maps import HISTORY_FIELDS
@@ -49,7 +49,7 @@ def stream_history_ingest(
 
     Returns each stored reading's key, the response that it came from and its main measures.
     """
-    lake = open_lake(spark, data_dir, lake_dir)
+    lake = open_lake(spark, lake_dir)
     stream = Stream("history", HISTORY_FEED, lake, lambda rows, _: store_history(lake, rows))
     stream.run(data_dir, inbox_dir, deliveries)
     measures = ("avg_temp", "avg_humidity", "avg_wnd_spd", "pressure_max", "total_precip")
@@ -66,7 +66,7 @@ def store_rollups(lake: Lake, readings: DataFrame) -> None:
     }
     batch = counted.as_batch(keyed_readings(readings))
     counted.keep_first(batch, ["load_seq"])
-    refresh_tables(counted, batch, rollups)
+    write_rollups(rollups, readings_near(counted, batch))
 
 
 def stream_rollups(
@@ -78,7 +78,7 @@ def stream_rollups(
     lake_dir: str | None = None,
 ) -> DataFrame:
     """Keep hourly and daily tables current as readings arrive; a late one corrects its day."""
-    lake = open_lake(spark, data_dir, lake_dir)
+    lake = open_lake(spark, lake_dir)
     stream = Stream("rollups", READING_FEED, lake, lambda rows, _: store_rollups(lake, rows))
     stream.run(data_dir, inbox_dir, deliveries)
     hourly, daily = (lake.table(spec).read() for spec in (STREAMED_HOURLY, STREAMED_DAILY))

@@ -51,7 +51,7 @@ def stream_sales_totals(
     Sales have no unique key, so Spark's checkpointed state is what counts each exactly once. A
     batch emits the whole totals of the groups that it changed, which are safe to write twice.
     """
-    lake = open_lake(spark, data_dir, lake_dir)
+    lake = open_lake(spark, lake_dir)
     totals = lake.table(SALES_TOTALS)
     stream = Stream("sales", SALES_FEED, lake, lambda rows, _: totals.upsert(rows), daily_totals)
     stream.run(data_dir, inbox_dir, deliveries)

@@ -1,14 +1,14 @@
 """Alerts for stations that have gone quiet.
 
-The log has one row per *spell*: a longest stretch in which a station was never silent for too
-long. A spell that is followed by a silence carries that silence's alert. New readings can only
-extend spells, join them or add one, so the log itself is all the state there is: a batch is folded
-into it without any earlier reading being kept, in any order and any number of times.
+Two tables hold all the state. The log has a row for each silence that has ended, dated by its end.
+A small table has each station's first and last reading, and when the alert for its present silence
+falls due. A batch reads only the silences that ended after its earliest reading, and rewrites only
+those that it changes. Batches can come in any order and any number of times.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.times import DEFAULT_AS_OF, epoch_of, from_epoch
@@ -16,24 +16,40 @@ from stationlake.operators.merges import union_batches
 from stationlake.plans.quality.reporting import STALE_AFTER_SECONDS
 from stationlake.schemas import WEATHER_RAW, TableSpec
 from stationlake.sources.readings import timed_readings
+from stationlake.storage.folders import checkpoint, measured_checkpoint
 from stationlake.storage.lake import Lake, open_lake
 from stationlake.streaming.inbox import DELIVERIES, Feed, Stream
 
 SIGHTING_FEED = Feed(WEATHER_RAW.only("load_seq", "station_id", "epoch"), "load_seq")
 
-ALERT_TIMES = ("last_seen_utc", "alert_utc", "recovered_utc")
+# An alert that a late reading has withdrawn keeps its row, without a ``last_epoch``.
 ALERT_LOG = TableSpec(
     "staleness_alert_log",
     {
         "station_id": "string",
-        "first_epoch": "bigint",
-        "last_epoch": "bigint",
-        **dict.fromkeys(ALERT_TIMES, "timestamp"),
+        **dict.fromkeys(("last_epoch", "recovered_epoch"), "bigint"),
+        **dict.fromkeys(("last_seen_utc", "alert_utc", "recovered_utc"), "timestamp"),
     },
-    key=("station_id", "first_epoch"),
+    key=("station_id", "recovered_epoch"),
+    dated_by="recovered_utc",
+)
+OPEN_ALERTS = TableSpec(
+    "staleness_open_alerts",
+    {
+        "station_id": "string",
+        **dict.fromkeys(("first_epoch", "last_epoch"), "bigint"),
+        **dict.fromkeys(("last_seen_utc", "alert_utc"), "timestamp"),
+    },
+    key=("station_id",),
 )
 
 
+def _alert_times() -> dict[str, Column]:
+    last = F.col("last_epoch")
+    due = F.try_add(last, F.lit(STALE_AFTER_SECONDS))
+    return {"last_seen_utc": from_epoch(last), "alert_utc": from_epoch(due)}
+
+
 def short_spells(readings: DataFrame) -> DataFrame:
     """Reduce readings to the first and last of each time slot too short to hold a silence."""
     return (
@@ -44,39 +60,53 @@ def short_spells(readings: DataFrame) -> DataFrame:
     )
 
 
-def join_spells(spells: DataFrame, as_of: datetime) -> DataFrame:
-    """Join spells that no silence separates, and give each the alert that follows it, if any.
+def _spells_between(spans: DataFrame, silences: DataFrame) -> DataFrame:
+    """What is left of each station's span when the silences are cut out of it."""
+    cuts = union_batches(
+        [
+            spans.select("station_id", "first_epoch"),
+            silences.withColumnRenamed("recovered_epoch", "first_epoch"),
+            spans.select("station_id", "last_epoch"),
+        ]
+    )
+    in_order = Window.partitionBy("station_id").orderBy(F.asc_nulls_last("first_epoch"))
+    return cuts.withColumn("last_epoch", F.lead("last_epoch").over(in_order)).dropna()
+
 
-    A station has only a few spells per day, whatever its rate of readings. Spells that lie after
-    ``as_of`` are kept, but close no alert until their time has come.
-    """
+def _silences_between(spells: DataFrame) -> DataFrame:
+    """A station has only a few spells per day, whatever its rate of readings."""
     in_order = Window.partitionBy("station_id").orderBy("first_epoch")
     heard_until = F.max("last_epoch").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    last, following = F.col("last_epoch"), F.lead("first_epoch").over(in_order)
-    resumed = F.when(following <= epoch_of(as_of), following)
-    silence = F.coalesce(resumed, F.lit(epoch_of(as_of))) - last
-    return (
-        spells.withColumn("returns", F.col("first_epoch") - heard_until > STALE_AFTER_SECONDS)
-        .withColumn("spell", F.count_if("returns").over(in_order))
-        .groupBy("station_id", "spell")
-        .agg(F.min("first_epoch").alias("first_epoch"), F.max("last_epoch").alias("last_epoch"))
-        .withColumns(
-            {
-                "last_seen_utc": from_epoch(last),
-                "alert_utc": F.when(
-                    silence > STALE_AFTER_SECONDS, from_epoch(last + STALE_AFTER_SECONDS)
-                ),
-                "recovered_utc": from_epoch(resumed),
-            }
-        )
+    return spells.select(
+        "station_id", heard_until.alias("last_epoch"), F.col("first_epoch").alias("recovered_epoch")
+    ).where(F.col("recovered_epoch") - F.col("last_epoch") > STALE_AFTER_SECONDS)
+
+
+def update_alerts(lake: Lake, readings: DataFrame) -> None:
+    """Fold a batch into the log, and then into the stations' spans."""
+    log, open_alerts = lake.table(ALERT_LOG), lake.table(OPEN_ALERTS)
+    partition = log.layout.period_number(from_epoch(F.col("first_epoch")))
+    new, measured = measured_checkpoint(short_spells(readings), earliest=F.min(partition))
+    if not measured["rows"]:
+        return
+    spans = checkpoint(open_alerts.read().join(new, "station_id", "left_semi").select(*new.columns))
+    recent = [number for number in log.partitions() if not 0 < number < measured["earliest"]]
+    # A silence outside its station's span is from an attempt at this batch that was stopped.
+    known = (
+        log.read(recent)
+        .join(spans.toDF("station_id", "span_start", "span_end"), "station_id")
+        .where("span_start <= last_epoch AND recovered_epoch <= span_end")
+        .select("station_id", "last_epoch", "recovered_epoch")
     )
-
-
-def update_alerts(lake: Lake, as_of: datetime, *batches: DataFrame) -> None:
-    """Fold batches into the log. Every station is judged anew, as the silent ones send nothing."""
-    log = lake.table(ALERT_LOG)
-    spells = union_batches([log.read(), *map(short_spells, batches)])
-    log.replace_partitions(join_spells(spells, as_of))
+    changed = (
+        _silences_between(new.unionByName(_spells_between(spans, known)))
+        .join(known.withColumnRenamed("last_epoch", "before"), log.key, "full")
+        .where(~F.col("last_epoch").eqNullSafe(F.col("before")))
+    )
+    times = _alert_times() | {"recovered_utc": from_epoch(F.col("recovered_epoch"))}
+    log.upsert(changed.withColumns(times))
+    ends = F.min("first_epoch").alias("first_epoch"), F.max("last_epoch").alias("last_epoch")
+    open_alerts.upsert(spans.union(new).groupBy("station_id").agg(*ends).withColumns(_alert_times()))
 
 
 def stream_staleness_alerts(
@@ -90,12 +120,14 @@ def stream_staleness_alerts(
 ) -> DataFrame:
     """Raise one alert per silence of more than four hours, and close it when the station returns.
 
-    Late readings shorten, split or withdraw alerts. A run that finds no new file still raises
-    the alerts that have fallen due.
+    Late readings shorten, split or withdraw alerts. Returns the alerts that are due at ``as_of``;
+    a reading from after that time closes none of them.
     """
-    lake = open_lake(spark, data_dir, lake_dir)
-    stream = Stream("alerts", SIGHTING_FEED, lake, lambda rows, _: update_alerts(lake, as_of, rows))
-    if not stream.run(data_dir, inbox_dir, deliveries):
-        update_alerts(lake, as_of)
-    alerts = lake.table(ALERT_LOG).read().where(F.isnotnull("alert_utc"))
-    return alerts.select("station_id", *ALERT_TIMES)
+    lake, now = open_lake(spark, lake_dir), epoch_of(as_of)
+    stream = Stream("alerts", SIGHTING_FEED, lake, lambda rows, _: update_alerts(lake, rows))
+    stream.run(data_dir, inbox_dir, deliveries)
+    alerts = union_batches(lake.table(spec).read() for spec in (ALERT_LOG, OPEN_ALERTS))
+    recovered = F.when(F.col("recovered_epoch") <= now, F.col("recovered_utc"))
+    return alerts.where(F.col("last_epoch") < now - STALE_AFTER_SECONDS).select(
+        "station_id", *_alert_times(), recovered.alias("recovered_utc")
+    )

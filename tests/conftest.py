@@ -50,7 +50,7 @@ def tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Cal
 
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
-    return Lake(spark, str(tmp_path / "lake"), lambda: MONTHLY)
+    return Lake(spark, str(tmp_path / "lake"), MONTHLY)
 
 
 @pytest.fixture

@@ -23,11 +23,13 @@ from stationlake.storage.lake import Lake
 INPUT_TABLES = (
     schemas.WEATHER_RAW,
     schemas.STORED_HOURLY,
+    schemas.STORED_DAILY,
     schemas.HISTORY_RESPONSES,
     schemas.LIVE_RESPONSES,
     schemas.DAY_FILES,
     schemas.BUOY_READINGS,
     schemas.BUOY_FILES,
+    schemas.BUOY_ARCHIVE,
     schemas.AIRPORT_REPORTS,
     schemas.STATION_REGISTRY,
     schemas.STATION_UPDATES,

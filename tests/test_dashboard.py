@@ -128,11 +128,12 @@ def test_a_load_renews_only_the_answers_that_it_changes(spark, tables, lake):
         return {key: json.loads(row["body"]) for key, row in answers.items()}, renewed
 
     bodies, renewed = refresh()
-    assert len(bodies) == 2 * (5 + 2 * len(HOURLY_MEASURES) + 2 * len(DAILY_MEASURES) + 2)
+    assert len(bodies) == 2 * (5 + 2 * len(HOURLY_MEASURES) + 2 * len(DAILY_MEASURES) + 3)
     assert {key[:3] for key in renewed} == {
         ("S", "summary", "ytd"),
         ("S", "summary", "all"),
         ("S", "chart", "ytd"),
+        ("S", "table", "last100"),
     }
     assert bodies["S", "summary", "ytd", "all"]["temp_avg"] == 40
     assert bodies["S", "chart", "ytd", "temp_avg"] == {
@@ -155,4 +156,4 @@ def test_a_lake_s_rollups_give_the_same_answers_as_its_raw_table(spark, lake):
         jobs.last_hourly_rows,
     ):
         answers = [job(spark, lake.root, source=source) for source in ("raw", "rollups")]
-        assert_same_rows(*[tuples(rows.drop("solar_rad_max", "uv_max")) for rows in answers])
+        assert_same_rows(*map(tuples, answers))

@@ -43,7 +43,7 @@ def roughened(spec, rng):
     for row in rows:
         for name, kind in spec.columns.items():
             odd_values = ODD_BY_COLUMN.get(name) or ODD_BY_TYPE.get(kind)
-            must_stay_unique = spec is schemas.STORED_HOURLY and name in spec.key
+            must_stay_unique = spec.name.startswith("stored_") and name in spec.key
             if odd_values and not must_stay_unique and rng.random() < 0.08:
                 row[name] = rng.choice(odd_values)
         if isinstance(row.get("location"), dict):

@@ -23,6 +23,7 @@ def test_only_one_whole_json_value_is_valid(spark):
     valid = [body(GOOD), "{}", '{"observations": null}', '{"observations": "none"}', "[1]", "7"]
     invalid = [None, "", "<html>", body(GOOD)[:-1], body(GOOD) + " x", body(GOOD) + "}"]
     invalid += [body(GOOD) * 2, "{'observations': [1]}", '{"observations": [NaN]}', '{"a": 1,}']
+    invalid += [body(GOOD) + tail for tail in (',"x":1', ',"complete":true}', ",1", "]", '],"x":[')]
     found = tuples(open_envelopes(responses(spark, *valid, *invalid)), "response_id", "valid_json")
     assert [verdict for _, verdict in found] == [True] * len(valid) + [False] * len(invalid)
 
@@ -134,4 +135,4 @@ def test_each_buoy_file_is_read_by_its_own_header(spark):
 )
 def test_foreign_buoy_frames_get_their_time(spark, columns, expected):
     assembled = assemble_buoy_times(spark.sql(f"select {columns}, 5 as WSPD"))
-    assert records(assembled) == [{"time_utc": expected, "WSPD": 5}]
+    assert records(assembled.drop("time_source")) == [{"time_utc": expected, "WSPD": 5}]

@@ -4,12 +4,11 @@ from types import SimpleNamespace
 import pytest
 
 from stationlake.operators.columns import conform_to_table
-from stationlake.operators.merges import insert_if_absent
 from stationlake.schemas import WEATHER_RAW, TableSpec
 from stationlake.sources.tables import read_table
 from stationlake.storage import folders
-from stationlake.storage.lake import PARTITION_SETTING, Lake, working_lake
-from stationlake.storage.layout import DAILY, MONTHLY, YEARLY, layout_for
+from stationlake.storage.lake import PARTITION_SETTING, Lake, WorkingLake
+from stationlake.storage.layout import DAILY, MONTHLY, YEARLY
 from tests.support import data_files, frame, physical_plan, records, tuples, utc, wall, write_rows
 
 SPEC = TableSpec(
@@ -24,7 +23,7 @@ OLD_ROWS = [("s", JANUARY, 7.0, 8.0), ("s", MARCH, 1.0, 2.0)]
 
 @pytest.fixture(params=[MONTHLY, DAILY], ids=lambda layout: layout.period)
 def table(spark, tmp_path, request):
-    lake = Lake(spark, str(tmp_path), lambda: request.param)
+    lake = Lake(spark, str(tmp_path), request.param)
     return lake.seeded_table(SPEC, lambda: frame(spark, SPEC.ddl, OLD_ROWS))
 
 
@@ -85,16 +84,25 @@ def test_leftovers_of_a_killed_write_are_not_committed(table, batch):
 
 
 def test_a_stored_table_keeps_its_layout(spark, table, tmp_path):
-    assert Lake(spark, str(tmp_path), lambda: YEARLY).table(SPEC).layout == table.layout
+    assert Lake(spark, str(tmp_path), YEARLY).table(SPEC).layout == table.layout
 
 
-def test_more_data_gets_finer_partitions():
-    assert [layout_for(10**n) for n in (6, 10, 14)] == [YEARLY, MONTHLY, DAILY]
+def test_the_last_recorded_progress_counts(table):
+    for load_seq in (None, 5, -3, None, 0):
+        table.record_progress(load_seq)
+        assert table.progress() == load_seq
+    assert tuples(table.read()) == OLD_ROWS
 
 
-def test_a_setting_overrides_the_layout(spark, tables, configure):
+def test_reading_a_partition_lists_no_other(table, batch):
+    files = table.read(table.partitions_of(batch) | {1}).inputFiles()
+    assert files and all("=202403" in file for file in files)
+
+
+def test_only_a_setting_changes_the_layout(spark, configure):
+    assert WorkingLake(spark).table(SPEC).layout == MONTHLY
     configure(PARTITION_SETTING, "day")
-    assert working_lake(spark, tables()).table(SPEC).layout == DAILY
+    assert WorkingLake(spark).table(SPEC).layout == DAILY
 
 
 def test_reading_a_lake_prunes_partitions_stations_and_columns(spark, lake, tables):
@@ -127,8 +135,3 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         folders.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-
-
-def test_frames_can_be_merged_without_a_table(spark, batch):
-    merged = insert_if_absent(frame(spark, SPEC.ddl, OLD_ROWS * 2), batch, SPEC.key)
-    assert tuples(merged) == sorted([*OLD_ROWS * 2, ("t", MARCH, 3.0, 4.0)])

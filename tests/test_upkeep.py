@@ -9,7 +9,7 @@ from stationlake.plans.upkeep.migrations import RAW_WITH_BUCKETS, migrate_hourly
 from stationlake.plans.upkeep.repairs import purge_station, reset_tables
 from stationlake.schemas import WEATHER_DAILY, WEATHER_HOURLY, WEATHER_RAW
 from stationlake.sources.tables import read_as_stored
-from stationlake.storage.lake import working_lake
+from stationlake.storage.lake import WorkingLake
 from tests.support import (
     data_files,
     json_report,
@@ -34,7 +34,7 @@ def mixed_stations(tables):
 
 
 def lake_with_raw_copy(spark, data_dir):
-    lake = working_lake(spark, data_dir)
+    lake = WorkingLake(spark)
     lake.seeded_table(WEATHER_RAW, lambda: read_as_stored(spark, data_dir, WEATHER_RAW))
     return lake
 

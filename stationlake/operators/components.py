@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.operators.joins import Lookup
-from stationlake.storage.folders import ScratchFolder
+from stationlake.storage.folders import ScratchFolder, compact
 
 # Fewer edges than this are not spread further, because a task can follow only those it holds.
 EDGES_PER_TASK = 50_000
@@ -67,7 +67,7 @@ def _contractions(edges: DataFrame) -> list[Lookup]:
     # digits multiplies with every pass until planning takes longer than running.
     with ScratchFolder(edges.sparkSession) as scratch:
         while True:
-            edges, measured = scratch.keep(_simple_edges(edges))
+            edges, measured = scratch.keep(compact(_simple_edges(edges)))
             if not measured["rows"]:
                 return passes
             seed = len(passes)

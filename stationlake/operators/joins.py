@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
-from stationlake.storage.folders import checkpoint, measured_checkpoint, observed
+from stationlake.storage.folders import checkpoint, compact, measured_checkpoint, observed
 
 BROADCAST_LIMIT_SETTING = "spark.stationlake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 2**20
@@ -33,7 +33,7 @@ class Lookup:
 
     def __init__(self, rows: DataFrame) -> None:
         limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        self.rows, measured = measured_checkpoint(rows, size=F.sum(_row_bytes(rows)))
+        self.rows, measured = measured_checkpoint(compact(rows), size=F.sum(_row_bytes(rows)))
         self.count = measured["rows"]
         self.fits_in_memory = (measured["size"] or 0) <= int(limit)
 
@@ -80,7 +80,7 @@ def salted_join(
     counts, measured = observed(
         key_counts.groupBy(key_hash).agg(F.sum("count").alias("count")), total=F.sum("count")
     )
-    sizes = checkpoint(counts.where(F.col("count") > 1))
+    sizes = checkpoint(compact(counts.where(F.col("count") > 1)))
     # Fewer than 2 * tasks keys can hold more than this share, which bounds the broadcast below.
     share = max((measured.get["total"] or 0) / (2 * tasks), 1)
     hot_keys = checkpoint(

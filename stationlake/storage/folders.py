@@ -9,6 +9,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+PARTITIONS_PER_NARROW_FILE = 32
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -129,6 +131,16 @@ def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation
     return rows.observe(observation, *named), observation
 
 
+def compact(rows: DataFrame) -> DataFrame:
+    """Narrow rows, such as keys and counts, in few enough partitions to be stored as files.
+
+    A session's shuffle partitions are sized for its main data, and would give tiny files here.
+    """
+    spark = rows.sparkSession
+    fewer = int(spark.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_NARROW_FILE
+    return rows.coalesce(max(fewer, spark.sparkContext.defaultParallelism))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where losing an executor cannot lose them."""
     shared_folder(rows.sparkSession)

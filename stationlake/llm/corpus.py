@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.session import prepare_session
-from stationlake.storage.folders import checkpoint
+from stationlake.storage.folders import checkpoint, compact
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 
@@ -48,7 +48,7 @@ def sums_before(
     its own rows and adds the totals of the ranges before it.
     """
     in_ranges = rows.repartitionByRange(*within, *order_by)
-    in_ranges = checkpoint(in_ranges.withColumn("_range", F.spark_partition_id()))
+    in_ranges = checkpoint(compact(in_ranges.withColumn("_range", F.spark_partition_id())))
     part = [*within, "_range"]
 
     def before(value: Column, group: Sequence[str], order: Sequence[str]) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stationlake.llm.corpus import WHITE_SPACE, one_row_per_id, sums_before, whole_text
 from stationlake.operators.joins import Lookup, lookup_join
 from stationlake.operators.sequences import number_rows
-from stationlake.storage.folders import checkpoint, measured_checkpoint
+from stationlake.storage.folders import checkpoint, compact, measured_checkpoint
 
 # The fractional part of the golden ratio. Decimals keep its multiples exact for any slot.
 GOLDEN_FRACTION = Decimal("0.61803398874989485")
@@ -39,7 +39,7 @@ class Mix:
         taken = self.stream.groupBy("doc_id").agg(
             F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot")
         )
-        return self.documents.join(taken, "doc_id", "left").fillna(0, "taken")
+        return compact(self.documents.join(taken, "doc_id", "left").fillna(0, "taken"))
 
 
 def cycling_weights(*weights: float) -> Column:

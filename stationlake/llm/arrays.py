@@ -117,7 +117,9 @@ def positions_in(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, n
 
 def row_digests(values: np.ndarray, offsets: np.ndarray) -> list[bytes]:
     """A 128-bit hash of each row."""
-    return [xxhash.xxh3_128_digest(values[start:stop]) for start, stop in pairwise(offsets.tolist())]
+    return [
+        xxhash.xxh3_128_digest(values[start:stop]) for start, stop in pairwise(offsets.tolist())
+    ]
 
 
 def distinct_in_rows(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -20,7 +20,7 @@ LOOKUPS_AT_ONCE = 2**14
 
 @dataclass(frozen=True)
 class Grammar:
-    """Symbol ``first_rule + i`` stands for ``left[i], right[i]`` and expands to ``lengths[i]`` ids."""
+    """Symbol ``first_rule + i`` is ``left[i], right[i]``, and expands to ``lengths[i]`` ids."""
 
     first_rule: int
     left: np.ndarray

@@ -68,7 +68,7 @@ class _Replay:
                 heapq.heappush(self._waiting_ranks, rank)
 
     def _occurrences(self, rank: int) -> np.ndarray:
-        """Where the pair still stands, in order; of overlapping pairs, every other from the left."""
+        """Where the pair still stands, in order; of overlapping pairs, every other one."""
         posted = np.concatenate(self._postings.pop(rank))
         positions = np.sort(posted[self._pair_rank[posted] == rank])
         overlaps = self._next[positions[:-1]] == positions[1:]

@@ -35,7 +35,7 @@ class Mix:
     stream: DataFrame
 
     def words_taken(self) -> DataFrame:
-        """``documents`` with the words ``taken`` of each, repeats counted, and its ``first_slot``."""
+        """``documents`` with the words ``taken``, repeats counted, and the ``first_slot``."""
         taken = self.stream.groupBy("doc_id").agg(
             F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot")
         )
@@ -86,9 +86,9 @@ def _targets(sizes: DataFrame, weight: Column, share: float, max_epochs: int) ->
 
 def _schedule(targets: Lookup, words: int, slots: int) -> DataFrame:
     """Each ``slot`` with its ``source_number``, and its rank among that source's as ``block``."""
-    fraction = (F.col("id") + 1).cast("decimal(19, 0)") * F.lit(GOLDEN_FRACTION) % 1
+    fraction = (F.col("slot") + 1).cast("decimal(19, 0)") * F.lit(GOLDEN_FRACTION) % 1
     point = F.floor(fraction * F.lit(words).cast("decimal(19, 0)")).cast("long")
-    points = targets.rows.sparkSession.range(slots).select(F.col("id").alias("slot"), point.alias("point"))
+    points = targets.rows.sparkSession.range(slots).toDF("slot").withColumn("point", point)
     # Points meet the sources' intervals in cells, which hold one source on average.
     width = words // max(targets.count, 1) + 1
     first, last = F.col("before"), F.col("before") + F.col("quota") - 1
@@ -159,7 +159,8 @@ def mix_sources(
 
     words = targets.rows.agg(F.sum("quota")).first()[0] or 0
     slots = math.ceil(words / block_words)
-    late_slot = slots + _quotient(F.col("before"), block_words) + F.col("source_number") + F.col("block")
+    blocks_before = _quotient(F.col("before"), block_words) + F.col("source_number")
+    late_slot = slots + blocks_before + F.col("block")
     stream = (
         _blocks(documents, block_words, seed)
         .join(_schedule(targets, words, slots), ["source_number", "block"], "left")

@@ -6,6 +6,7 @@ That costs index work and saves verifications, and every document strikes its ow
 Shingles are compared by 64-bit hashes.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
@@ -43,13 +44,14 @@ def adaptive_prefixes(shared: DataFrame, threshold: Fraction) -> DataFrame:
     def prefix(matches: Column) -> Column:
         return F.slice("shingles", 1, (F.size("shingles") - overlap + matches).cast("int"))
 
-    def total(counts: Column, term) -> Column:
+    def total(counts: Column, term: Callable[[Column], Column]) -> Column:
         return F.aggregate(counts, F.lit(0.0), lambda sum_, count: sum_ + term(count))
 
     def cost(matches: Column) -> Column:
         meetings = total(prefix(matches)["values"], lambda count: count - 1)
         candidates = meetings / matches
-        return F.struct((meetings * MEETING_COST + candidates * F.col("size")).alias("cost"), matches.alias("matches"))
+        work = meetings * MEETING_COST + candidates * F.col("size")
+        return F.struct(work.alias("work"), matches.alias("matches"))
 
     choices = F.sequence(F.lit(1), F.least(overlap, F.lit(MAX_MATCHES)))
     unshared = F.col("size") - F.size("shingles")
@@ -91,7 +93,9 @@ def _prepare_join(
         .where("members > 1")
     )
     members = lookup_join(sets, classes.drop("members"), ["digest"], "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("class_id", "doc_id").alias("class_id")
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("class_id", "doc_id").alias("class_id"),
     )
     copies = Lookup(members.where("doc_id != class_id").select("doc_id"))
     originals = copies.join(texts, ["doc_id"], "left_anti")
@@ -131,7 +135,9 @@ def near_duplicate_links(
         return checkpoint(members), checkpoint(join.links())
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
     """One row of ``docs`` for each component: that with the smallest id."""
     components = near_duplicate_components(docs, shingle_words, threshold)
     surplus = components.where("doc_id != component_id").select("doc_id")

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from stationlake.llm.arrays import from_lists, to_lists
@@ -67,6 +67,16 @@ def footrule_distances(queries: np.ndarray, entries: np.ndarray) -> np.ndarray:
     return (length * (length + 1) - 2 * agreement).T
 
 
+def _shortlists(distances: np.ndarray, vectors: np.ndarray, share: float, k: int) -> np.ndarray:
+    """For each query, the indexes of the share of each band that has the smallest distances."""
+    by_length = np.argsort(np.linalg.norm(vectors, axis=1), kind="stable")
+    shortlists = []
+    for band in map(np.sort, np.array_split(by_length, math.ceil(len(vectors) / BAND_ROWS))):
+        wanted = max(math.ceil(share * len(band)), k + 1)
+        shortlists.append(band[np.argsort(distances[:, band], kind="stable")[:, :wanted]])
+    return np.hstack(shortlists)
+
+
 def _best(
     query_ids: np.ndarray,
     queries: np.ndarray,
@@ -117,7 +127,8 @@ class PermutationIndex:
                 columns = {"vec_id": rows["vec_id"], "embedding": rows["embedding"]}
                 for name, length in lengths.items():
                     nearest = order[:, :length].astype(np.int32)
-                    columns[name] = to_lists(nearest.ravel(), np.arange(len(rows) + 1) * nearest.shape[1])
+                    offsets = np.arange(len(rows) + 1) * nearest.shape[1]
+                    columns[name] = to_lists(nearest.ravel(), offsets)
                 yield columns
 
         ddl = f"{vectors.schema.toDDL()}, signature array<int>, files array<int>"
@@ -136,14 +147,10 @@ class PermutationIndex:
             distances = footrule_distances(
                 *[_matrix(rows["signature"], length, np.int64) for rows in (asking, entries)]
             )
-            by_length = np.argsort(np.linalg.norm(vectors, axis=1), kind="stable")
-            shortlists = []
-            for band in map(np.sort, np.array_split(by_length, math.ceil(len(vectors) / BAND_ROWS))):
-                wanted = max(math.ceil(shortlist_share * len(band)), k + 1)
-                shortlists.append(band[np.argsort(distances[:, band], kind="stable")[:, :wanted]])
+            shortlists = _shortlists(distances, vectors, shortlist_share, k)
             query_ids, ids = asking["vec_id"].to_numpy(), entries["vec_id"].to_numpy()
             asked = _matrix(asking["embedding"], width)
-            return pa.table(_best(query_ids, asked, ids, vectors, np.hstack(shortlists), k), schema=schema)
+            return pa.table(_best(query_ids, asked, ids, vectors, shortlists, k), schema=schema)
 
         sides = {"entry": self._entries, "query": self._signed(queries, PROBED_FILES * effort)}
         posted = {
@@ -157,12 +164,13 @@ class PermutationIndex:
         # This has at most a row for each pivot.
         shapes = F.broadcast(checkpoint(entry_blocks.join(query_blocks, "file")))
 
-        def tiles(side: str, other: str):
+        def tiles(side: str, other: str) -> GroupedData:
+            other_blocks = F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)
             return (
                 posted[side]
                 .join(shapes, "file")
                 .withColumn(f"{side}_block", F.pmod(F.xxhash64("vec_id"), f"{side}_blocks"))
-                .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)))
+                .withColumn(f"{other}_block", F.explode(other_blocks))
                 .drop("entry_blocks", "query_blocks")
                 .groupBy("file", "entry_block", "query_block")
             )

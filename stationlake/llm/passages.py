@@ -1,7 +1,7 @@
 """Removing passages that repeat across documents, by MinHash banding of paragraphs.
 
-A paragraph is a long line. Paragraphs whose signatures agree in a band are compared exactly, similar
-ones are clustered, and each cluster stays only in the first document that has it.
+A paragraph is a long line. Paragraphs whose signatures agree in a band are compared exactly,
+similar ones are clustered, and each cluster stays only in the first document that has it.
 
 A passage that was pasted into the middle of a line, or that runs over several, resembles no line.
 So every run of ``min_words`` words is a paragraph too, a sliding one. These have to be equal, for
@@ -10,8 +10,9 @@ posting for every twelve words, and only the paragraphs whose key collides are c
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -82,6 +83,16 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _band_key(
+    shingles: np.ndarray, hash_numbers: range, minima: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """One key for each paragraph, from the ``minima`` of its shingles under some permutations."""
+    key = np.uint64(hash_numbers.start)
+    for multiplier in scramble(np.array(hash_numbers, np.uint64) + 1).astype(np.uint32) | 1:
+        key = scramble(key ^ minima(shingles * multiplier).astype(np.uint64))
+    return key
+
+
 class _Paragraphs:
     """The paragraphs of a block of texts, placed by the numbers of their words in the block."""
 
@@ -96,28 +107,21 @@ class _Paragraphs:
     def _text_of(self, words: np.ndarray) -> np.ndarray:
         return self._text_offsets.searchsorted(words, "right") - 1
 
-    @staticmethod
-    def _band_key(shingles: np.ndarray, hash_numbers: range, minima) -> np.ndarray:
-        key = np.uint64(hash_numbers.start)
-        for multiplier in scramble(np.array(hash_numbers, np.uint64) + 1).astype(np.uint32) | 1:
-            key = scramble(key ^ minima(shingles * multiplier).astype(np.uint64))
-        return key
-
     @cached_property
     def _lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The long lines' first words and lengths, their shingles, and the offsets of those."""
         lengths = np.diff(self._words.offsets)
         long = lengths >= self._settings.min_words
-        firsts, counts = self._words.offsets[:-1][long], lengths[long] - self._settings.shingle_words + 1
+        firsts = self._words.offsets[:-1][long]
+        counts = lengths[long] - self._settings.shingle_words + 1
         return firsts, lengths[long], self._shingles[ranges(firsts, counts)], offsets_of(counts)
 
     def _line_keys(self) -> np.ndarray:
         _, _, shingles, offsets = self._lines
         short, rows = shingles.astype(np.uint32), self._settings.rows
         bands = [range(band * rows, (band + 1) * rows) for band in range(self._settings.bands)]
-        return np.column_stack(
-            [self._band_key(short, band, lambda v: np.minimum.reduceat(v, offsets[:-1])) for band in bands]
-        )
+        minima = partial(np.minimum.reduceat, indices=offsets[:-1])
+        return np.column_stack([_band_key(short, band, minima) for band in bands])
 
     def _sliding_runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Runs of sliding paragraphs with one band key: their first words, numbers and keys."""
@@ -125,7 +129,7 @@ class _Paragraphs:
         firsts = ranges(self._text_offsets[:-1], counts)
         width = self._settings.min_words - self._settings.shingle_words + 1
         band = range(MAX_MINHASHES, MAX_MINHASHES + SLIDING_BAND_ROWS)
-        keys = self._band_key(self._shingles, band, lambda v: _sliding_minimum(v, width))[firsts]
+        keys = _band_key(self._shingles, band, lambda v: _sliding_minimum(v, width))[firsts]
         runs = run_offsets(keys, firsts - np.arange(len(firsts)))
         return firsts[runs[:-1]], np.diff(runs), keys[runs[:-1]]
 
@@ -149,7 +153,7 @@ class _Paragraphs:
         return firsts, self._words.hashes.of(firsts, self._settings.min_words)
 
     def sliding_digests(self) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of all words of the colliding sliding paragraphs, and their offsets by text."""
+        """The digests of the colliding sliding paragraphs, and their offsets by text."""
         firsts, digests = self._colliding_sliding()
         return distinct_in_rows(digests, firsts.searchsorted(self._text_offsets))
 
@@ -160,7 +164,9 @@ class _Paragraphs:
         key_offsets = run_offsets(hits // self._settings.bands)
         lines = hits[key_offsets[:-1]] // self._settings.bands
         counts = np.diff(offsets)[lines]
-        tokens, offsets = distinct_in_rows(shingles[ranges(offsets[lines], counts)], offsets_of(counts))
+        tokens, offsets = distinct_in_rows(
+            shingles[ranges(offsets[lines], counts)], offsets_of(counts)
+        )
         texts = self._text_of(firsts[lines])
         return {
             "doc_id": self._block["doc_id"].take(texts),
@@ -172,7 +178,7 @@ class _Paragraphs:
         }
 
     def _repeated(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First word, length and first document of the paragraphs that the block lists as repeated."""
+        """First word, length and first document of the paragraphs listed as repeated."""
         firsts, digests = self._colliding_sliding()
         shared, owners = (from_lists(self._block[name])[0] for name in ("keys", "values"))
         order = np.argsort(shared)
@@ -180,7 +186,9 @@ class _Paragraphs:
         lines = self._block["lines"]
         line_firsts, line_lengths, line_owners = map(np.asarray, lines.flatten().flatten())
         return (
-            np.append(firsts[found], line_firsts + self._text_offsets[pc.list_parent_indices(lines)]),
+            np.append(
+                firsts[found], line_firsts + self._text_offsets[pc.list_parent_indices(lines)]
+            ),
             np.append(np.full(len(found), self._settings.min_words), line_lengths),
             np.append(owners[order[entries]], line_owners),
         )
@@ -271,7 +279,7 @@ def remove_repeated_passages(
         raise ValueError("a paragraph needs the words for at least one shingle")
     settings = _Settings(min_words, shingle_words, *tune_bands(threshold, recall))
 
-    def on_paragraphs(method):
+    def on_paragraphs(method: Callable) -> Callable:
         return lambda block: method(_Paragraphs(block, settings))
 
     texts = one_row_per_id(texts_of(docs))

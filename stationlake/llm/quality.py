@@ -207,7 +207,8 @@ def _test(good: DataFrame, cutoffs: list[Cutoff], risk: float, confidence: float
         certified = [sum(p <= level for p in ascending) for ascending in p_values]
         yield columns | {"p_values": p_values, "certified": certified}
 
-    return map_batches(tallies, certify, f"{tallies.schema.toDDL()}, p_values array<double>, certified int")
+    ddl = f"{tallies.schema.toDDL()}, p_values array<double>, certified int"
+    return map_batches(tallies, certify, ddl)
 
 
 @dataclass(frozen=True)
@@ -220,11 +221,15 @@ class Calibration:
     def judge(self, measured: DataFrame) -> DataFrame:
         """Add ``kept``, and ``rejected_by``: ``base``, the name of a rule, or null."""
         key = F.struct("stratum").alias("key")
-        rows = lookup_join(measured.select("*", key), self.strata.select(key, "certified"), ["key"], "left")
+        strata = self.strata.select(key, "certified")
+        rows = lookup_join(measured.select("*", key), strata, ["key"], "left")
         first = _first_rejection(self.cutoffs)
         names = F.lit([cutoff.rule for cutoff in self.cutoffs]).cast("array<string>")
-        reason = F.when(F.col("base_failed"), "base").when(first <= F.col("certified"), F.element_at(names, first))
-        return rows.select(*measured.columns, reason.isNull().alias("kept"), reason.alias("rejected_by"))
+        rule = F.when(first <= F.col("certified"), F.element_at(names, first))
+        reason = F.when(F.col("base_failed"), "base").otherwise(rule)
+        return rows.select(
+            *measured.columns, reason.isNull().alias("kept"), reason.alias("rejected_by")
+        )
 
 
 def calibrate(
@@ -247,7 +252,9 @@ def calibrate(
     return Calibration(cutoffs, _test(held_out, cutoffs, risk, confidence))
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **bounds: float) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, labels: DataFrame, stratum: str = "lang", **bounds: float
+) -> DataFrame:
     """Measure, calibrate within ``bounds`` and judge every row, repeated rows and null ids too.
 
     A null or empty text has counts of 0 and fails the base rules.
@@ -256,7 +263,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **b
     return calibrate(measured, labels, **bounds).judge(measured)
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **bounds: float) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, labels: DataFrame, stratum: str = "lang", **bounds: float
+) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps."""
     verdicts = judge_quality(docs, labels, stratum, **bounds)
     rejected = verdicts.where(~F.col("kept")).select(F.struct("doc_id", "content").alias("key"))

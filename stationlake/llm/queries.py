@@ -21,7 +21,9 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
-def secret_report(spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None) -> DataFrame:
+def secret_report(
+    spark: SparkSession, data_dir: str, *, ledger_dir: str | None = None
+) -> DataFrame:
     """Each document's secrets as ``kind:start:end``; those of the generic rules also in summary."""
     found = find_secrets(read_corpus_table(spark, data_dir, "documents"), ledger_dir=ledger_dir)
     generic = [rule.kind for rule in GENERIC_RULES]

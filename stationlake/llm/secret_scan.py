@@ -39,7 +39,8 @@ class SecretRule:
 GENERIC_RULES = (
     SecretRule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=12,
     ),
@@ -143,7 +144,8 @@ def find_secrets(
     """
     path = F.struct(*path_columns).alias("path")
     paths = checkpoint(history.select(path, content_digest(whole_text()).alias("digest")))
-    found = lookup_join(paths, _spans_by_blob(history, paths, rules, ledger_dir), ["digest"], "left")
+    spans = _spans_by_blob(history, paths, rules, ledger_dir)
+    found = lookup_join(paths, spans, ["digest"], "left")
     return found.select("path.*", "digest", F.coalesce("spans", F.array()).alias("spans"))
 
 

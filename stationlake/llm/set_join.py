@@ -54,7 +54,9 @@ class SetJoin:
     def __init__(self, sets: DataFrame, threshold: Fraction, steps: Steps) -> None:
         self._threshold = threshold
         self._steps = steps
-        sketch = F.struct("size", F.size("tokens").alias("listed"), "matches", "rarity", _bitmap().alias("bitmap"))
+        sketch = F.struct(
+            "size", F.size("tokens").alias("listed"), "matches", "rarity", _bitmap().alias("bitmap")
+        )
         self._sets, _ = steps.keep(sets.select("node", "tokens", "keys", sketch.alias("sketch")))
 
     def _postings(self) -> DataFrame:
@@ -64,7 +66,7 @@ class SetJoin:
     def _open_lists(self, postings: DataFrame, priority: Column) -> tuple[DataFrame, int, int]:
         """The postings of lists that span components, their number, and their pairs to try.
 
-        Each posting gets its list's ``length``, largest component ``main`` and that one's ``leader``.
+        Each gets its list's ``length``, largest component ``main``, and that one's ``leader``.
         """
         leader = F.min_by(F.struct("node", "sketch"), F.struct(priority, "node")).alias("leader")
         rank = F.struct("count", -F.col("priority"), "component")
@@ -80,9 +82,9 @@ class SetJoin:
             )
             .where("components > 1")
         )
+        partners = F.when(F.col("component") != F.col("main"), F.col("length").cast("double"))
         opened, measured = self._steps.keep(
-            postings.join(lists.drop("components").hint("merge"), "key"),
-            pairs=F.sum(F.when(F.col("component") != F.col("main"), F.col("length").cast("double"))),
+            postings.join(lists.drop("components").hint("merge"), "key"), pairs=F.sum(partners)
         )
         return opened, measured["rows"], measured["pairs"]
 

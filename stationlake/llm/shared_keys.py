@@ -1,9 +1,9 @@
 """Finding, among all 64-bit keys of all documents, those that another document has too.
 
 There are about as many keys as words, so they travel packed: a row holds all postings that one
-block of documents sends to one part of the key space. Each part counts its keys and sends the shared
-ones back in the same way. A hot key would swamp its part; such keys are counted beforehand, block
-by block, and their postings are then spread over all parts.
+block of documents sends to one part of the key space. Each part counts its keys and sends the
+shared ones back in the same way. A hot key would swamp its part; such keys are counted beforehand,
+block by block, and their postings are then spread over all parts.
 """
 
 import math

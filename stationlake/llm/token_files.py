@@ -112,7 +112,7 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
 
     def decode(shards: pa.RecordBatch) -> Iterator[Columns]:
         for shard in shards.to_pylist():
-            first, last = np.clip([start - shard["start"], stop - shard["start"]], 0, shard["n_tokens"])
+            first, last = np.clip(np.array([start, stop]) - shard["start"], 0, shard["n_tokens"])
             ids = _grammar(shard).expand(first, last)
             yield {"start": [shard["start"] + first], "ids": [ids.tobytes()]}
 

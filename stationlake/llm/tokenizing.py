@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
 from importlib import metadata
@@ -23,7 +24,7 @@ KNOWN_WORDS_BYTES = 40 * 2**20
 WORDS_PER_CALL = 256
 
 # Words of every kind, for finding out whether a tokenizer looks at the white space between them.
-PROBE_WORDS = ("Word", "it's", "42", "?!", "́é", "漢字")
+PROBE_WORDS = ("Word", "it's", "42", "?!", "\u0301é", "漢字")
 PROBE_GAPS = (" ", "\n", "\t", "\r", "\v", "\f", "  \n")
 
 
@@ -101,7 +102,7 @@ class _WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(file: TokenizerFile):
+def _encoder(file: TokenizerFile) -> Callable[[pa.Array], pa.ListArray]:
     """A function from texts to lists of ids. A worker process keeps it from task to task."""
     if file.library == "sentencepiece":
         encode = SentencePieceProcessor(model_proto=file.content).encode

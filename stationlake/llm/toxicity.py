@@ -40,7 +40,7 @@ BYTES_PER_ROW = 64
 
 
 class _PlainWords:
-    """Words as ``ids`` into a ``vocabulary``: letters only, lower case, ``s p a c e d`` closed up."""
+    """Words as ``ids`` into a ``vocabulary``: only small letters, and ``s p a c e d`` closed up."""
 
     def __init__(self, texts: pa.Array) -> None:
         words, offsets = split_words(texts)
@@ -111,7 +111,9 @@ def _evidence(words: _PlainWords, text_offsets: np.ndarray, toxic: np.ndarray) -
     return np.maximum.reduce([ratios(forms) for forms in [words.vocabulary, *stems]])
 
 
-def _witnesses(words: _PlainWords, values: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+def _witnesses(
+    words: _PlainWords, values: np.ndarray, least: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The sentences that have a word valued above ``least``, and the highest such word of each."""
     places = np.flatnonzero((values > least)[words.ids])
     sentences = words.offsets.searchsorted(places, "right") - 1
@@ -136,7 +138,9 @@ class ToxicityModel:
         return has_words * _logistic(pooled @ self.calibration)
 
 
-def fit_model(texts: pa.Array, toxic: np.ndarray, toxic_share: float, landmarks: int) -> ToxicityModel:
+def fit_model(
+    texts: pa.Array, toxic: np.ndarray, toxic_share: float, landmarks: int
+) -> ToxicityModel:
     """Fit to a sample in memory. Each round adds the clean sentences that the last got wrong."""
     if toxic.all() or not toxic.any():
         return ToxicityModel(toxic_share)
@@ -164,7 +168,7 @@ def fit_model(texts: pa.Array, toxic: np.ndarray, toxic_share: float, landmarks:
     negatives = leading(in_clean * (evidence + 0.1))
     # Each offensive word is also shown with a stray character in it, at a lower cost.
     offensive = words.vocabulary.take(positives).to_pylist()
-    disguised = pa.array([f"{word[: len(word) // 2]}_{word[len(word) // 2 :]}" for word in offensive])
+    disguised = pa.array([f"{w[: len(w) // 2]}_{w[len(w) // 2 :]}" for w in offensive])
     hardness = evidence
     for _ in range(MINING_ROUNDS):
         negatives = negatives[np.argsort(-hardness[negatives], kind="stable")]

@@ -20,8 +20,8 @@ ODD_TEXTS = [
     "",
     " \n\t\r\v\f",
     "one",
-    "  blanks  around\r\n and within  \x1c\x85 ",
-    "ÉCOLE école école ́ ΣΑΣ İ ß 漢字 😀😀 \x00 ﻿",
+    "  blanks  around\r\n and\u00a0within\u2003 \x1c\x85 ",
+    "ÉCOLE école e\u0301cole \u0301 ΣΑΣ İ ß 漢字 😀😀 \x00 \ufeff",
     "it's I'LL we'd <|endoftext|> <|ENDOFTEXT|>x<|startoftext|> 12,345.67 a, b. c,, d.,",
     "z" * 5000,
 ]

@@ -19,8 +19,12 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def library_encoder(file):
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.splitlines())}
-    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN.pattern, mergeable_ranks=ranks, special_tokens={})
+    ranks = {
+        base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.splitlines())
+    }
+    encoding = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN.pattern, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: np.array(encoding.encode_ordinary(text), "<u4").tobytes()
 
 
@@ -30,7 +34,7 @@ def assert_encoded_like_the_library(texts, file):
 
 
 def test_white_space_contractions_and_runs():
-    parts = [*" \n\t\r\x1c\x85\xa0　'sa1é!漢😀", "  ", "'ll", "the", "ß"]
+    parts = [*" \n\t\r\x1c\x85\xa0\u3000'sa1é!漢😀", "  ", "'ll", "the", "ß"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(3000)]
     runs = [part * 30_001 for part in parts]
@@ -60,6 +64,7 @@ def test_documents_are_encoded_and_decoded(spark):
     texts = [(row[0], row[1] or "") for row in odd_rows()]
     encoded = encode_documents(documents(spark, odd_rows()), path, also_decode=True)
     assert_same_rows(
-        tuples(encoded), [(i, len(encode(text)) // 4, encode(text), text.encode()) for i, text in texts]
+        tuples(encoded),
+        [(i, len(encode(text)) // 4, encode(text), text.encode()) for i, text in texts],
     )
     assert_same_rows(tuples(decode_documents(encoded, path)), [(i, t.encode()) for i, t in texts])

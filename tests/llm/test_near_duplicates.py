@@ -21,7 +21,9 @@ def corpus():
     family = [edited(prose(10, 120), draw.randrange(6), seed) for seed in range(250)]
     story = words_of(prose(11, 400))
     chain = [" ".join(story[start : start + 100]) for start in range(0, 300, 5)]
-    short = [" ".join(draw.choices(["a", "B", "b", "É", "é"], k=draw.randint(1, 6))) for _ in range(80)]
+    short = [
+        " ".join(draw.choices(["a", "B", "b", "É", "é"], k=draw.randint(1, 6))) for _ in range(80)
+    ]
     borderline = [" ".join(words_of(prose(12 + n, 103))[:k]) for n in (87, 88) for k in (n, 103)]
     texts = [*family, *chain, *short, *borderline]
     return [*odd_rows(), *zip(draw.sample(range(-2000, -1), len(texts)), texts, strict=True)]
@@ -32,7 +34,8 @@ def brute_force(rows, width, threshold):
     links, component = {}, {doc_id: doc_id for doc_id in sets}
     for a, b in combinations(sets, 2):
         overlap = len(sets[a] & sets[b])
-        if overlap and (similarity := Fraction(overlap, len(sets[a]) + len(sets[b]) - overlap)) >= threshold:
+        similarity = overlap and Fraction(overlap, len(sets[a]) + len(sets[b]) - overlap)
+        if similarity >= threshold:
             links[a, b] = similarity
             low, high = sorted([component[a], component[b]])
             component = {i: low if label == high else label for i, label in component.items()}
@@ -44,7 +47,9 @@ def test_components_match_brute_force(spark):
     assert tuples(near_duplicate_components(documents(spark, corpus()), 4, 0.85)) == expected
 
 
-def test_hot_keys_sliced_lists_and_shuffled_joins_change_nothing(spark, monkeypatch, without_broadcasts):
+def test_hot_keys_sliced_lists_and_shuffled_joins_change_nothing(
+    spark, monkeypatch, without_broadcasts
+):
     monkeypatch.setattr(shared_keys, "HOT_DOCUMENTS", 20)
     monkeypatch.setattr(shared_keys, "MAX_HOT_KEYS", 50)
     monkeypatch.setattr(set_join, "SLICE_LENGTH", 16)
@@ -58,7 +63,9 @@ def test_every_link_between_classes_is_listed(spark):
     class_of = dict(tuples(members, "doc_id", "class_id"))
     assert all((class_of[a] == class_of[b]) == (s == 1) for (a, b), s in expected.items())
     classes = set(class_of.values())
-    assert_same_rows(tuples(links), [(*p, float(s)) for p, s in expected.items() if classes >= set(p)])
+    assert_same_rows(
+        tuples(links), [(*p, float(s)) for p, s in expected.items() if classes >= set(p)]
+    )
 
 
 @pytest.mark.parametrize(("counts", "matches"), [([2] * 100, 4), ([2] * 22 + [10**6] * 78, 2)])

@@ -23,7 +23,9 @@ def expected_counts(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
     seen = Counter(windows)
-    repeated = len({i + j for i, window in enumerate(windows) if seen[window] > 1 for j in range(8)})
+    repeated = len(
+        {i + j for i, window in enumerate(windows) if seen[window] > 1 for j in range(8)}
+    )
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     failed = len(words) < 20 or 100 * repeated > 30 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
@@ -38,7 +40,8 @@ def test_counts_match_a_plain_count_and_without_labels_the_base_rules_decide(spa
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     expected = [(row[0], *expected_counts(row[1])) for row in rows]
     assert_same_rows(
-        tuples(verdicts, "doc_id", *counts, "base_failed", "kept"), [(*row, not row[-1]) for row in expected]
+        tuples(verdicts, "doc_id", *counts, "base_failed", "kept"),
+        [(*row, not row[-1]) for row in expected],
     )
 
 

@@ -11,8 +11,14 @@ from tests.support import assert_same_rows, frame, physical_plan, records, tuple
 
 HEX = "0123456789abcdef"
 ACCESS = "AKIA" + "X" * 16
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-PATTERNS = [("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+ASSIGN = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
+PATTERNS = [
+    ("assign", ASSIGN, 2, 12),
+    ("access", "AKIA[A-Z0-9]+", 0, 18),
+    ("hex", "[0-9a-f]+", 0, 16),
+]
 
 
 def expected_spans(text):
@@ -26,7 +32,22 @@ def expected_spans(text):
 
 
 def test_spans_match_a_plain_scan(spark):
-    parts = ["token", "SECRET", "Api_Key", "=", ":", " ", '"', HEX, "abc", "AKIA", ACCESS, "😀", "é", "\n"]
+    parts = [
+        "token",
+        "SECRET",
+        "Api_Key",
+        "=",
+        ":",
+        " ",
+        '"',
+        HEX,
+        "abc",
+        "AKIA",
+        ACCESS,
+        "😀",
+        "é",
+        "\n",
+    ]
     draw = random.Random(0)
     rows = [(1000 + i, "".join(draw.choices(parts, k=40))) for i in range(300)]
     rows += [*odd_rows(), (2000, f"😀{HEX} " * 20_000), (2001, "token:secret:abcdefghijklmnop")]

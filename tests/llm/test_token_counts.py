@@ -43,7 +43,8 @@ def test_only_distinct_misses_are_added_to_the_cache(spark, tmp_path):
 
     def count(texts, name=WORD_BPE):
         counts = count_tokens(documents(spark, enumerate(texts)), tokenizer_path(name), cache)
-        return [n for _, n in tuples(counts, "doc_id", "n_tokens")], spark.read.parquet(cache).count()
+        cached = spark.read.parquet(cache).count()
+        return [n for _, n in tuples(counts, "doc_id", "n_tokens")], cached
 
     assert count(["a b", " a\n\n b", "a\tb", "c"]) == ([2, 2, 2, 1], 2)
     assert count(["c", "a  b", "d e f"]) == ([1, 2, 3], 3)

@@ -47,11 +47,20 @@ def model(spark):
     counts = {doc_id: draw.choice([0] * 9 + [1, 2, 3]) for doc_id in range(1000, 1800)}
     rows = [(i, with_words(i, draw.choices(INSULTS, k=count))) for i, count in counts.items()]
     labels = [*[(i, min(count, 1)) for i, count in counts.items()], (0, 0), (1, None), (None, 1)]
-    return train_toxicity_model(documents(spark, rows + odd_rows()), frame(spark, LABEL_COLUMNS, labels))
+    return train_toxicity_model(
+        documents(spark, rows + odd_rows()), frame(spark, LABEL_COLUMNS, labels)
+    )
 
 
 def test_disguised_insults_are_caught_and_unseen_clean_texts_pass(spark, model):
-    disguises = ["BUFFOON!!", "n.u.m.b.s.k.u.l.l", "w r e t c h e d", "numbxskull", "wretchedd", "buff00n"]
+    disguises = [
+        "BUFFOON!!",
+        "n.u.m.b.s.k.u.l.l",
+        "w r e t c h e d",
+        "numbxskull",
+        "wretchedd",
+        "buff00n",
+    ]
     toxic = [with_words(i, [disguise] * 2) for i, disguise in enumerate(disguises)]
     toxic.append(f"{prose(7, 50_000)} wretched buffoon")
     texts = [*toxic, *[prose(seed, 80) for seed in range(200)]]

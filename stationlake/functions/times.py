@@ -80,7 +80,8 @@ def instant_from_parts(
 ) -> Column:
     """Build a UTC time from integer fields; null if they name no real time."""
     century = F.when(year < CENTURY_PIVOT, 2000).when(year < 100, 1900).otherwise(0)
-    return F.try_make_timestamp(F.when(year >= 0, year + century), month, day, hour, minute, F.lit(0))
+    full_year = F.when(year >= 0, year + century)
+    return F.try_make_timestamp(full_year, month, day, hour, minute, F.lit(0))
 
 
 def near_minute(time_utc: Column, minute: int, tolerance_minutes: int = 0) -> Column:

@@ -63,7 +63,7 @@ def _medians_by_pairs(tiles: DataFrame, values: DataFrame, radius_km: float) ->
 
 
 def _cells(tiles: DataFrame, radius_km: float) -> DataFrame:
-    """Give each point a ``cell``: its tile, and a stretch of the Z-order curve through that tile."""
+    """Give each point a ``cell``: its tile, and a stretch of the Z-order curve through it."""
     # With the points lent to it, a tile is four times as wide as the reach.
     grid = [F.floor(F.col(axis) / (4 * radius_km + SLACK_KM) * 2**CURVE_BITS) for axis in AXES]
     digits = [F.getbit(place, F.lit(bit)) for bit in reversed(range(CURVE_BITS)) for place in grid]
@@ -73,7 +73,7 @@ def _cells(tiles: DataFrame, radius_km: float) -> DataFrame:
 
 
 def _cell_pairs(cells: DataFrame, radius_km: float) -> DataFrame:
-    """Each ``cell`` with every ``centre`` cell that reaches it, and if that reaches it ``whole``."""
+    """Each ``cell`` with every ``centre`` cell that reaches it, in part or ``whole``."""
     ends = [F.struct(F.min(a).alias("low"), F.max(a).alias("high")).alias(a) for a in AXES]
     boxes = cells.groupBy("tile", "cell").agg(F.bool_or("own").alias("own"), *ends)
     centres = boxes.where("own").select("tile", F.struct("cell", *AXES).alias("centre"))

@@ -46,12 +46,13 @@ class View(NamedTuple):
 
 
 def views_at(as_of: datetime) -> list[View]:
-    """All views. Starts are rounded up to the grain, so a view that shows the same rows is equal."""
+    """All views. Starts are rounded up to the grain, so views of the same rows are equal."""
 
     def view(endpoint: str, period: str, grain: str, start: datetime | None) -> View:
         if start is not None:
             step = GRAIN_SECONDS[grain]
-            start = datetime.fromtimestamp(math.ceil(start.replace(tzinfo=UTC).timestamp() / step) * step, UTC)
+            steps = math.ceil(start.replace(tzinfo=UTC).timestamp() / step)
+            start = datetime.fromtimestamp(steps * step, UTC)
         return View(endpoint, period, grain, start)
 
     summaries = [
@@ -73,7 +74,9 @@ def _json(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), JSON_OPTIONS)
 
 
-def _summaries(hourly: DataFrame, stations: DataFrame, names: list[str], as_of: datetime) -> DataFrame:
+def _summaries(
+    hourly: DataFrame, stations: DataFrame, names: list[str], as_of: datetime
+) -> DataFrame:
     summaries = periods.summarise_periods(union_batches([hourly, stations]), names, as_of)
     figures = summaries.drop("station_id", "period").columns
     return summaries.select("station_id", "period", _json(*figures).alias("body"))
@@ -115,7 +118,9 @@ def build_responses(
 ) -> Iterator[DataFrame]:
     """The views' answers for the stations that ``choose`` keeps, read from their starts on."""
     spark = lake.spark
-    stations = choose(read_rollup(spark, lake.root, "hourly", STORED).select("station_id").distinct())
+    stations = choose(
+        read_rollup(spark, lake.root, "hourly", STORED).select("station_id").distinct()
+    )
     for endpoint, grain in dict.fromkeys((view.endpoint, view.grain) for view in views):
         starts = {v.period: v.start for v in views if (v.endpoint, v.grain) == (endpoint, grain)}
         since = min(starts.values()) if all(starts.values()) else None
@@ -140,14 +145,17 @@ def refresh_cache(lake: Lake, as_of: datetime) -> int:
     if seen is None:
         answers = list(build_responses(lake, views, as_of, lambda rows: rows))
     else:
-        touched = Lookup(loaded_after(lake.table(WEATHER_RAW), seen).select("station_id").distinct())
+        touched = Lookup(
+            loaded_after(lake.table(WEATHER_RAW), seen).select("station_id").distinct()
+        )
         due = {
             "left_semi": views if touched.count else [],
             "left_anti": [view for view in views if view not in views_at(last.as_of)],
         }
         answers = []
         for how, chosen in due.items():
-            answers += build_responses(lake, chosen, as_of, partial(touched.join, on=["station_id"], how=how))
+            choose = partial(touched.join, on=["station_id"], how=how)
+            answers += build_responses(lake, chosen, as_of, choose)
         if not answers:
             return last.generation
 

@@ -67,7 +67,9 @@ class LandingZone:
         """The responses for files that are not stored yet, picked out without opening a body."""
         if not self.index.exists():
             return responses
-        new = absent_rows(self.index.read(), responses.select("response_id", *PAYLOAD_KEY), PAYLOAD_KEY)
+        new = absent_rows(
+            self.index.read(), responses.select("response_id", *PAYLOAD_KEY), PAYLOAD_KEY
+        )
         return lookup_join(responses, new.select("response_id"), ["response_id"], "left_semi")
 
     def _add_to_index(self, delivery: int) -> int:

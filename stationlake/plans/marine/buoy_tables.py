@@ -58,7 +58,9 @@ def _buoy_table(name: str, measures: Sequence[str], **more: str) -> TableSpec:
 BUOY_AIR = _buoy_table("buoy_air", BUOY_AIR_MEASURES, **{INGESTED_AT: "timestamp"})
 BUOY_WATER = _buoy_table("buoy_water", BUOY_OCEAN_MEASURES, **{INGESTED_AT: "timestamp"})
 BUOY_WIND_UPDATED = _buoy_table("buoy_wind_updated", BUOY_AIR_MEASURES)
-BUOY_HISTORY = _buoy_table("buoy_history", (), record_id="bigint", time_source="string", **doubles(*ARCHIVE_NAMES.values()))
+BUOY_HISTORY = _buoy_table(
+    "buoy_history", (), record_id="bigint", time_source="string", **doubles(*ARCHIVE_NAMES.values())
+)
 BUOY_LINES = TableSpec(
     "buoy_lines",
     {
@@ -153,7 +155,8 @@ def buoy_column_merge(
     table = open_lake(spark, lake_dir).seeded_table(
         BUOY_WIND_UPDATED, lambda: read_buoy_feed(spark, data_dir, BUOY_AIR_MEASURES)
     )
-    with table.staged(read_buoy_feed(spark, data_dir, WIND_MEASURES, CONTINUOUS_WIND_FEED)) as winds:
+    wind_feed = read_buoy_feed(spark, data_dir, WIND_MEASURES, CONTINUOUS_WIND_FEED)
+    with table.staged(wind_feed) as winds:
         matched = table.read(winds.partitions).select(*BUOY_KEY, F.lit("updated").alias("outcome"))
         outcomes = winds.rows.select(*BUOY_KEY).join(matched, table.key, "left")
         outcomes = checkpoint(outcomes.fillna({"outcome": "inserted"}))

@@ -35,7 +35,9 @@ def clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     utc = F.timestamp_seconds(in_calendar).cast("timestamp_ntz")
     zone = F.when(_names_a_zone(spark, "tz"), F.col("tz"))
     expected = F.convert_timezone(F.lit("UTC"), zone, utc)
-    error = F.abs(F.timestamp_diff("SECOND", expected, "local_time") - (F.col("epoch") - in_calendar))
+    error = F.abs(
+        F.timestamp_diff("SECOND", expected, "local_time") - (F.col("epoch") - in_calendar)
+    )
     local_times = (
         keyed_readings(read_as_stored(spark, data_dir, WEATHER_RAW))
         .withColumn("error", error)

@@ -35,7 +35,9 @@ def _last_reservation(lake: Lake) -> Row | None:
 
 def _next_order_id(sales: Table, reservation: Row | None) -> int:
     after_stored = (sales.greatest("order_id") or 0) + 1
-    return max(after_stored, reservation.first_order_id + reservation.orders) if reservation else after_stored
+    if reservation is None:
+        return after_stored
+    return max(after_stored, reservation.first_order_id + reservation.orders)
 
 
 def book_entries(lake: Lake, data_dir: str, entries: DataFrame) -> range:

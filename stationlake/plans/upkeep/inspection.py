@@ -36,7 +36,7 @@ def latest_observation(
     """Fetch every station's newest raw row, whole.
 
     The rows are chosen on three columns and then picked out. If there are too many to broadcast
-    the choice, whole rows are reduced instead, so at most one for each station and task is shuffled.
+    the choice, whole rows are reduced instead, to one for each station and task.
     """
     raw = read_table(spark, data_dir, WEATHER_RAW, stations).where(F.isnotnull("station_id"))
     newest = Lookup(newest_readings(raw["station_id", "local_time", "load_seq"]).select("load_seq"))

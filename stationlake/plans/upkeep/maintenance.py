@@ -38,7 +38,8 @@ REPORTED = {
 
 
 def _tidy_rollup(table: Table, grain: str, doomed: Column) -> None:
-    untidy = table.partitions_of(table.read().where(doomed | F.isnull("local_time") | F.isnull("day")))
+    unfilled = F.isnull("local_time") | F.isnull("day")
+    untidy = table.partitions_of(table.read().where(doomed | unfilled))
     table.rewrite(untidy, lambda rows: backfill_time_columns(rows.where(~doomed), grain))
 
 
@@ -46,10 +47,11 @@ def _tidy_raw(lake: Lake, doomed: Column) -> None:
     """Rewrite, once, each partition with rows to remove or time columns to fill."""
     raw = lake.table(RAW_WITH_BUCKETS.extended(WEATHER_RAW.name))
     keyless = F.isnull("station_id") | F.isnull("local_time")
+    unfilled = F.isnull("hour") | F.isnull("day")
     copies = keyed_readings(raw.read()).where(~doomed).groupBy(*raw.key).count()
     untidy, with_repeats, _ = run_together(
         lake.spark,
-        lambda: raw.partitions_of(raw.read().where(doomed | keyless | F.isnull("hour") | F.isnull("day"))),
+        lambda: raw.partitions_of(raw.read().where(doomed | keyless | unfilled)),
         lambda: raw.partitions_of(copies.where(F.col("count") > 1)),
         lambda: lake.table(RAW_WITHOUT_KEY).insert_absent(raw.read().where(keyless)),
     )
@@ -85,8 +87,8 @@ def lake_upkeep_run(
 ) -> DataFrame:
     """Fill time columns, purge a station, remove repeats and renew the rollups, all in place.
 
-    Tables that the lake lacks start from those in ``data_dir``. Raw rows without a station or a time
-    move to ``raw_without_key``. Returns each station's row counts and freshness in each table.
+    Tables that the lake lacks start from those in ``data_dir``. Raw rows without a key move to
+    ``raw_without_key``. Returns each station's row counts and freshness in each table.
     """
     station_id, lake = station_to_purge(station_id, lake_dir), open_lake(spark, lake_dir)
     seed_weather_tables(lake, data_dir)

@@ -62,7 +62,8 @@ def raw_time_backfill(
     Once the table exists, its nulls are filled and the rows loaded since are added.
     """
     table = open_lake(spark, lake_dir).table(RAW_WITH_BUCKETS)
-    raw, fill = read_as_stored(spark, data_dir, WEATHER_RAW), partial(backfill_time_columns, grain="raw")
+    raw = read_as_stored(spark, data_dir, WEATHER_RAW)
+    fill = partial(backfill_time_columns, grain="raw")
     if table.exists():
         last = table.greatest("load_seq")
         table.append(fill(raw if last is None else raw.where(F.col("load_seq") > last)))

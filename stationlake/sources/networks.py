@@ -90,7 +90,9 @@ def read_activity(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count("*").alias("record_count"), F.max(time).alias(last))
         )
 
-    sightings = read_sightings(spark, data_dir)
-    official = [activity(kind, sightings[kind], "time_utc", "last_obs_utc") for kind in (BUOY, AIRPORT)]
-    personal = activity(PERSONAL, read_as_stored(spark, data_dir, WEATHER_RAW), "epoch", "last_epoch")
-    return union_batches([*official, personal.withColumn("last_obs_utc", from_epoch(F.col("last_epoch")))])
+    seen = read_sightings(spark, data_dir)
+    official = [activity(kind, seen[kind], "time_utc", "last_obs_utc") for kind in (BUOY, AIRPORT)]
+    raw = read_as_stored(spark, data_dir, WEATHER_RAW)
+    personal = activity(PERSONAL, raw, "epoch", "last_epoch")
+    personal = personal.withColumn("last_obs_utc", from_epoch(F.col("last_epoch")))
+    return union_batches([*official, personal])

@@ -57,4 +57,6 @@ def read_summary_hours(
     if source == RAW or not has_table(spark, data_dir, HOURLY_SOLAR):
         return hourly
     solar = read_table(spark, data_dir, HOURLY_SOLAR, stations, since)
-    return hourly.unionByName(solar.withColumnRenamed("hour", "local_time"), allowMissingColumns=True)
+    return hourly.unionByName(
+        solar.withColumnRenamed("hour", "local_time"), allowMissingColumns=True
+    )

@@ -77,7 +77,9 @@ def store_polls(lake: Lake, responses: DataFrame, batch_id: int) -> None:
     failures = polls.where("expired").withColumn("batch_id", F.lit(batch_id))
     failures = failures.select(*FAILED_POLLS.columns)
     first = measured["first_partition"]
-    since_first = [number for number in failure_log.partitions() if first is None or number >= first]
+    since_first = [
+        number for number in failure_log.partitions() if first is None or number >= first
+    ]
     logged = failure_log.read(since_first).where(F.col("batch_id") < batch_id)
     stations = Lookup(_advance_board(board.read(), polls, batch_id))
 

@@ -86,7 +86,8 @@ def deliver(rows: DataFrame, feed: Feed, inbox_dir: str, deliveries: int) -> Ite
     folders = [name.partition("_") for name in names_in(spark, inbox_dir)]
     if ends := [int(end) for prefix, _, end in folders if prefix == "through"]:
         reader = spark.read.schema(feed.spec.ddl).option("recursiveFileLookup", True)
-        if rows.where(order <= max(ends)).count() not in (0, reader.load(inbox_dir, feed.file_format).count()):
+        delivered = reader.load(inbox_dir, feed.file_format).count()
+        if rows.where(order <= max(ends)).count() not in (0, delivered):
             raise ValueError(
                 f"{feed.spec.name} has changed up to {feed.arrival_order} {max(ends)}, which was"
                 " replayed already; send such rows through an inbox"

@@ -106,7 +106,9 @@ def update_alerts(lake: Lake, readings: DataFrame) -> None:
     times = _alert_times() | {"recovered_utc": from_epoch(F.col("recovered_epoch"))}
     log.upsert(changed.withColumns(times))
     ends = F.min("first_epoch").alias("first_epoch"), F.max("last_epoch").alias("last_epoch")
-    open_alerts.upsert(spans.union(new).groupBy("station_id").agg(*ends).withColumns(_alert_times()))
+    open_alerts.upsert(
+        spans.union(new).groupBy("station_id").agg(*ends).withColumns(_alert_times())
+    )
 
 
 def stream_staleness_alerts(

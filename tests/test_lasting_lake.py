@@ -41,7 +41,9 @@ def answer(*observations, **more):
 @pytest.mark.parametrize(
     ("period", "limit"), [("day", -1), ("month", DEFAULT_BROADCAST_LIMIT), ("year", -1)]
 )
-def test_two_loads_give_the_same_rows_under_any_layout_and_join(spark, tables, tmp_path, configure, period, limit):
+def test_two_loads_give_the_same_rows_under_any_layout_and_join(
+    spark, tables, tmp_path, configure, period, limit
+):
     configure(PARTITION_SETTING, period)
     configure(BROADCAST_LIMIT_SETTING, str(limit))
     first_day, second_day = utc("2024-03-01"), utc("2024-03-02")
@@ -54,7 +56,8 @@ def test_two_loads_give_the_same_rows_under_any_layout_and_join(spark, tables, t
         buoy_readings=[buoy("stdmet", first_day), buoy("cwind", first_day)],
     )
     second = tables(
-        history_responses=[answer(observation("S", ELEVEN, 3))], buoy_readings=[buoy("cwind", second_day)]
+        history_responses=[answer(observation("S", ELEVEN, 3))],
+        buoy_readings=[buoy("cwind", second_day)],
     )
     jobs.history_refresh(spark, first, lake_dir=str(tmp_path))
     steps = jobs.scheduled_run_all(spark, second, lake_dir=str(tmp_path))
@@ -86,7 +89,9 @@ def test_loads_and_the_migration_can_run_in_any_order(spark, tables, lake, order
 
 
 def test_marks_follow_what_other_jobs_load(spark, tables, lake):
-    jobs.incremental_delta_load(spark, tables(weather_raw=[reading("S", TEN, epoch=1000)]), lake_dir=lake.root)
+    jobs.incremental_delta_load(
+        spark, tables(weather_raw=[reading("S", TEN, epoch=1000)]), lake_dir=lake.root
+    )
     later = tables(history_responses=[answer(observation("S", ELEVEN, epoch=900_000))])
     jobs.history_load(spark, later, lake_dir=lake.root)
     report = jobs.incremental_delta_load(spark, tables(), lake_dir=lake.root)
@@ -100,7 +105,9 @@ def test_a_later_backfill_takes_up_new_rows(spark, tables, lake):
 
 
 @pytest.mark.parametrize("after_writing", [False, True])
-def test_a_run_killed_while_booking_logs_its_start_and_repeats_no_order(spark, tables, lake, after_writing):
+def test_a_run_killed_while_booking_logs_its_start_and_repeats_no_order(
+    spark, tables, lake, after_writing
+):
     entries = [{"units_sold": units, "unit_price": Decimal(1)} for units in (1, 2, 3)]
     append = Table.append
 
@@ -114,13 +121,19 @@ def test_a_run_killed_while_booking_logs_its_start_and_repeats_no_order(spark, t
         jobs.scheduled_run_all(spark, tables(sale_entries=entries[:2]), lake_dir=lake.root)
     assert tuples(stored(lake, "run_log").where("step = 'sales'"), "status") == [("started",)]
     jobs.scheduled_run_all(spark, tables(sale_entries=entries), lake_dir=lake.root)
-    assert tuples(stored(lake, "equipment_sales"), "order_id", "units_sold") == [(1, 1), (2, 2), (3, 3)]
+    assert tuples(stored(lake, "equipment_sales"), "order_id", "units_sold") == [
+        (1, 1),
+        (2, 2),
+        (3, 3),
+    ]
 
 
 def test_a_replay_takes_up_new_rows_and_refuses_changed_ones(spark, tables, lake):
     sale = {"sale_date": date(2024, 3, 1)}
     for count in (3, 6):
-        totals = jobs.stream_sales_totals(spark, tables(equipment_sales=[sale] * count), lake_dir=lake.root)
+        totals = jobs.stream_sales_totals(
+            spark, tables(equipment_sales=[sale] * count), lake_dir=lake.root
+        )
         assert tuples(totals, "transactions") == [(count,)]
     backdated = tables(equipment_sales=[*[sale] * 6, sale | {"order_id": 2}])
     with pytest.raises(ValueError, match="has changed up to order_id 6"):
@@ -130,10 +143,17 @@ def test_a_replay_takes_up_new_rows_and_refuses_changed_ones(spark, tables, lake
 def test_the_cache_equals_the_summaries_after_a_plain_load_and_as_time_passes(spark, tables, lake):
     first = tables(weather_raw=[reading("S", TEN, 50.0, uv_max=3.0), reading("T", LAST_YEAR, 9.0)])
     jobs.response_cache_refresh(spark, first, lake_dir=lake.root)
-    jobs.history_load(spark, tables(history_responses=[answer(observation("S", ELEVEN, 30))]), lake_dir=lake.root)
+    jobs.history_load(
+        spark, tables(history_responses=[answer(observation("S", ELEVEN, 30))]), lake_dir=lake.root
+    )
     for as_of, day_mean in ((wall("2024-03-12 20:00"), 40), (wall("2024-03-13 10:30"), 30)):
         response_cache.refresh_cache(lake, as_of)
-        cached = tuples(stored(lake, "response_cache").where("endpoint = 'summary'"), "station_id", "period", "body")
+        cached = tuples(
+            stored(lake, "response_cache").where("endpoint = 'summary'"),
+            "station_id",
+            "period",
+            "body",
+        )
         cached = {(station, period): json.loads(text) for station, period, text in cached}
         summaries = records(jobs.period_summary(spark, lake.root, as_of=as_of))
         assert cached == {(row.pop("station_id"), row.pop("period")): row for row in summaries}
@@ -146,19 +166,26 @@ def test_only_the_views_whose_rows_change_move_with_time():
         return {view[:2] for view in response_cache.views_at(wall(later)) if view not in before}
 
     assert moved("2024-03-12 11:00") == set()
-    assert moved("2024-03-13 00:01") - moved("2024-03-12 11:01") == {("chart", "30d"), ("chart", "ytd")}
+    assert moved("2024-03-13 00:01") - moved("2024-03-12 11:01") == {
+        ("chart", "30d"),
+        ("chart", "ytd"),
+    }
     assert moved("2025-01-01") - moved("2024-03-13 00:01") == {("summary", "ytd")}
 
 
 def test_the_dashboard_follows_the_stream_across_a_stop(spark, tables, lake):
-    answers = [answer(observation("S", time, temp)) for time, temp in ((NINE, 10), (TEN, 99), (ELEVEN, 60))]
+    answers = [
+        answer(observation("S", time, temp)) for time, temp in ((NINE, 10), (TEN, 99), (ELEVEN, 60))
+    ]
 
     def stream(count):
         data_dir = tables(weather_raw=[reading("S", TEN, 20.0)], history_responses=answers[:count])
         return jobs.stream_dashboard_refresh(spark, data_dir, lake_dir=lake.root)
 
     def day_mean():
-        return tuples(jobs.period_summary(spark, lake.root, source="rollups", periods=["1d"]), "temp_avg")
+        return tuples(
+            jobs.period_summary(spark, lake.root, source="rollups", periods=["1d"]), "temp_avg"
+        )
 
     stream(1)
     assert day_mean() == [(15,)]
@@ -171,7 +198,12 @@ def test_the_dashboard_follows_the_stream_across_a_stop(spark, tables, lake):
 
 
 def test_upkeep_changes_the_lake_in_place_and_survives_a_stop(spark, tables, lake):
-    raw = [reading("S", TEN, 10.0), reading("S", TEN, 30.0), reading(None, TEN), reading("gone", LAST_YEAR)]
+    raw = [
+        reading("S", TEN, 10.0),
+        reading("S", TEN, 30.0),
+        reading(None, TEN),
+        reading("gone", LAST_YEAR),
+    ]
     data_dir = tables(weather_raw=raw, history_responses=[])
     jobs.history_refresh(spark, data_dir, lake_dir=lake.root)
     with pytest.raises(ValueError, match="name the station"):

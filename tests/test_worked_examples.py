@@ -43,7 +43,9 @@ def test_a_rebuild_keeps_only_what_history_holds(spark, tables):
         weather_raw=[reading("lost", TEN)],
         history_responses=[answer(*[observation("S", time) for time in times])],
     )
-    assert tuples(jobs.tables_reset_rebuild(spark, data_dir)) == [("S", 4, 3, 2, wall(LAST_YEAR), wall(ELEVEN))]
+    assert tuples(jobs.tables_reset_rebuild(spark, data_dir)) == [
+        ("S", 4, 3, 2, wall(LAST_YEAR), wall(ELEVEN))
+    ]
 
 
 def test_the_status_table_is_written(spark, tables, lake):
@@ -62,7 +64,9 @@ def test_the_status_table_is_written(spark, tables, lake):
 
 
 @pytest.mark.parametrize("broadcasts", [True, False])
-def test_the_latest_observation_is_the_first_loaded_of_the_newest(spark, tables, request, broadcasts):
+def test_the_latest_observation_is_the_first_loaded_of_the_newest(
+    spark, tables, request, broadcasts
+):
     if not broadcasts:
         request.getfixturevalue("without_broadcasts")
     rows = [("S", TEN), ("S", ELEVEN), ("S", ELEVEN), ("S", None), ("T", None), (None, TEN)]
@@ -111,9 +115,13 @@ def test_a_station_silent_for_the_only_period_asked_gets_its_row(spark, tables):
 
 def test_an_epoch_in_milliseconds_is_counted(spark, tables):
     epochs = [NOW - 9 * HOUR, 1000 * NOW]
-    data_dir = tables(weather_raw=[reading("S", ELEVEN, epoch=at, avg_wnd_spd=1.0, tz="UTC") for at in epochs])
+    data_dir = tables(
+        weather_raw=[reading("S", ELEVEN, epoch=at, avg_wnd_spd=1.0, tz="UTC") for at in epochs]
+    )
     assert tuples(jobs.series_decimation(spark, data_dir), "bucket") == [(0,), (99,)]
-    assert tuples(jobs.station_status(spark, data_dir)) == [("pws:S", False, 2, None, -999 * NOW, "fresh")]
+    assert tuples(jobs.station_status(spark, data_dir)) == [
+        ("pws:S", False, 2, None, -999 * NOW, "fresh")
+    ]
     assert tuples(jobs.incremental_delta_load(spark, data_dir), "mark_after") == [(1000 * NOW,)]
     (audit,) = records(jobs.clock_audit(spark, data_dir))
     assert (audit["mismatched"], audit["max_error_seconds"]) == (1, epochs[1] - epochs[0])

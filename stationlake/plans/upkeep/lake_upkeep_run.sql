@@ -30,7 +30,8 @@ WITH seeds AS (
     FROM upserted
     GROUP BY ALL
 )
-SELECT table_name, station_id, rows_before, coalesce(rows_after, 0) AS rows_after, latest_time,
-       temp_avg, coalesce(precip_total, 0) AS precip_total
+SELECT table_name, station_id, coalesce(rows_before, 0) AS rows_before,
+       coalesce(rows_after, 0) AS rows_after, latest_time, temp_avg,
+       coalesce(precip_total, 0) AS precip_total
 FROM (SELECT table_name, station_id, count(*) AS rows_before FROM seeds GROUP BY ALL)
-LEFT JOIN afterwards USING (table_name, station_id)
+FULL JOIN afterwards USING (table_name, station_id)

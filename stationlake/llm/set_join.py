@@ -9,10 +9,10 @@ A set is a row with these columns:
 ``matches``  two sets are compared only if they meet in as many lists as one of them asks for
 ``rarity``   low for a set that is likely to be similar to many others
 
-Clustering needs no link between sets that are connected already. So while the lists are crowded,
-each set is compared only with one leader for each list, which gathers a large group of near copies
-in linear work. Then all pairs that still lie in different components are tried, and so the
-components are exactly those of the full join.
+Clustering needs no link between sets that are connected already. So at first, and again while the
+lists stay crowded, each set is compared only with one leader for each list, which gathers a large
+group of near copies in linear work. Then all pairs that still lie in different components are
+tried, and so the components are exactly those of the full join.
 """
 
 import itertools
@@ -163,7 +163,7 @@ class SetJoin:
             opened, count, pairs = self._open_lists(postings, priority)
             if not count:
                 break
-            crowded = STEPS_PER_POSTING * count < pairs <= pairs_before / 2
+            crowded = not attempt or STEPS_PER_POSTING * count < pairs <= pairs_before / 2
             tried = self._pairs_with_leaders(opened) if crowded else self._remaining_pairs(opened)
             edges = self._verified(tried).select("a", "b").union(labels)
             labels = label_components(nodes, "node", edges, "component")

@@ -40,6 +40,7 @@ from stationlake.llm.set_join import SetJoin, exact_threshold
 from stationlake.llm.shared_keys import shared_keys
 from stationlake.llm.words import IS_SPACE, Words
 from stationlake.operators.joins import Lookup, lookup_join
+from stationlake.storage.folders import compact
 
 MAX_MINHASHES = 64
 SLIDING_BAND_ROWS = 2
@@ -291,10 +292,11 @@ def remove_repeated_passages(
             texts.join(collisions.select("doc_id", F.col("keys").alias("band_keys")), "doc_id"),
             words=words,
         )
-        paragraphs, _ = steps.keep(
-            map_texts(suspects, on_paragraphs(_Paragraphs.colliding_lines), PARAGRAPHS)
-        )
-        lines = _repeated_lines(paragraphs, threshold, steps)
+        with Steps(docs.sparkSession) as line_steps:
+            paragraphs, _ = line_steps.keep(
+                map_texts(suspects, on_paragraphs(_Paragraphs.colliding_lines), PARAGRAPHS)
+            )
+            lines, _ = steps.keep(compact(_repeated_lines(paragraphs, threshold, line_steps)))
         sliding = shared_keys(
             suspects, on_paragraphs(_Paragraphs.sliding_digests), measured["words"], "first_doc_id"
         )

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from stationlake.llm.runtime import Steps
 from stationlake.operators.components import label_components
-from stationlake.operators.joins import lookup_join
+from stationlake.operators.joins import lookup_join, salted_join
+from stationlake.storage.folders import compact
 
 BITMAP_WORDS = 8
 # Lists count as crowded while trying all their pairs would take more steps than this per posting.
@@ -82,9 +83,12 @@ class SetJoin:
             )
             .where("components > 1")
         )
+        lists, _ = self._steps.keep(compact(lists.drop("components")))
+        lengths = lists.select("key", F.col("length").alias("count"))
         partners = F.when(F.col("component") != F.col("main"), F.col("length").cast("double"))
         opened, measured = self._steps.keep(
-            postings.join(lists.drop("components").hint("merge"), "key"), pairs=F.sum(partners)
+            salted_join(postings, lists.hint("merge"), ["key"], key_counts=lengths),
+            pairs=F.sum(partners),
         )
         return opened, measured["rows"], measured["pairs"]
 

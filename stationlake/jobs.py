@@ -33,7 +33,10 @@ from stationlake.plans.ingest.recent_files import recent_files_load
 from stationlake.plans.ingest.scheduled_run import scheduled_run_all
 from stationlake.plans.learning.day_types import weather_day_types
 from stationlake.plans.learning.quality_score import qc_failure_score
-from stationlake.plans.learning.regional_forecast import offshore_regional_forecast
+from stationlake.plans.learning.regional_forecast import (
+    archive_regional_backtest,
+    offshore_regional_forecast,
+)
 from stationlake.plans.learning.station_forecasts import rain_forecast, temperature_forecast
 from stationlake.plans.learning.wave_heights import wave_height_estimate
 from stationlake.plans.marine.airport_table import airport_table_merge
@@ -99,6 +102,7 @@ __all__ = [
     "airport_table_merge",
     "approx_network_coverage",
     "approx_station_percentiles",
+    "archive_regional_backtest",
     "buoy_air_merge",
     "buoy_airport_summary",
     "buoy_archive_load",

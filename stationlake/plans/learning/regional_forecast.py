@@ -5,7 +5,7 @@ cell and day, and each cell passes its weather on to a fixed number of cells eas
 then pick up what was passed to their own cell, so no station is ever paired with a source.
 """
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,19 @@ from stationlake.operators.merges import union_batches
 from stationlake.plans.learning.models import as_examples, clamp, fit_regression, mean_over, within
 from stationlake.plans.learning.wave_heights import USUAL_PRESSURE_HPA
 from stationlake.plans.quality.cleaning import LIMITS
+from stationlake.schemas import AIRPORT_ARCHIVE, STORED_DAILY
+from stationlake.sources.airports import read_airport_reports
+from stationlake.sources.buoys import read_buoy_archive
 from stationlake.sources.networks import SOURCES, read_metric_observations
-from stationlake.sources.registry import PERSONAL, listed_stations, located, read_registry
+from stationlake.sources.registry import (
+    AIRPORT,
+    BUOY,
+    PERSONAL,
+    listed_stations,
+    located,
+    read_registry,
+)
+from stationlake.sources.tables import read_table
 from stationlake.storage.folders import checkpoint
 
 CELL_DEGREES = 5
@@ -85,22 +96,11 @@ def upwind_weather(source_days: DataFrame) -> DataFrame:
     )
 
 
-def offshore_regional_forecast(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    days_ahead: int = 3,
-    test_days: int = 7,
-    as_of: datetime = DEFAULT_AS_OF,
+def forecast_from_upwind(
+    observations: DataFrame, registry: DataFrame, days_ahead: int, first_issue: date
 ) -> DataFrame:
-    """Forecast each personal station's daily mean temperature in °F, up to ``days_ahead`` days.
-
-    The model learns from what was known before the last ``test_days`` days, and forecasts are
-    issued on each of those days. ``persistence`` is the issue day's own temperature; ``actual`` is
-    null where the target day has no readings yet.
-    """
-    observations = read_metric_observations(spark, data_dir, *SOURCES)
-    days = checkpoint(station_days(observations, read_registry(spark, data_dir)))
+    """Forecasts issued on each day from ``first_issue`` on, learned from the days before it."""
+    days = checkpoint(station_days(observations, registry))
     personal = F.col("source") == SOURCES[PERSONAL]
     leads = range(1, days_ahead + 1)
     origins = days.where(personal & F.isnotnull("temp")).withColumns(
@@ -122,7 +122,6 @@ def offshore_regional_forecast(
         for lead in leads
         for name in ("temp_anomaly", *SIGNALS, *upwind)
     ]
-    first_issue = as_of.date() - timedelta(days=test_days - 1)
     change = F.when(F.col("target_day") < first_issue, F.col("actual") - F.col("temp"))
     kept = ["station_id", "day", "lead_days", "target_day", "upwind_sources", "actual", "temp"]
     examples = checkpoint(as_examples(cases, features, clamp(change, -30, 30), kept))
@@ -135,3 +134,57 @@ def offshore_regional_forecast(
         .fillna({"upwind_sources": 0})
         .withColumnsRenamed({"day": "issue_day", "temp": "persistence"})
     )
+
+
+def offshore_regional_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days_ahead: int = 3,
+    test_days: int = 7,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Forecast each personal station's daily mean temperature in °F, up to ``days_ahead`` days.
+
+    The model learns from what was known before the last ``test_days`` days, and forecasts are
+    issued on each of those days. ``persistence`` is the issue day's own temperature; ``actual`` is
+    null where the target day has no readings yet.
+    """
+    observations = read_metric_observations(spark, data_dir, *SOURCES)
+    first_issue = as_of.date() - timedelta(days=test_days - 1)
+    registry = read_registry(spark, data_dir)
+    return forecast_from_upwind(observations, registry, days_ahead, first_issue)
+
+
+def archive_regional_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days_ahead: int = 3,
+    test_days: int = 60,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Try the regional forecast on months of stored days and archived buoy and airport reports.
+
+    The live feeds span too few changes of weather to judge it by. Here a station's day is its
+    local date, as the daily table has it. The columns are those of ``offshore_regional_forecast``.
+    """
+    measures = ["temp_c", "pressure_hpa"]
+    archives = {
+        PERSONAL: read_table(spark, data_dir, STORED_DAILY).withColumns(
+            {
+                "time_utc": F.col("date").try_cast("timestamp"),
+                "temp_c": convert(F.col("temp_avg"), "F", "C"),
+                "pressure_hpa": convert(F.col("pressure_max"), "inHg", "hPa"),
+            }
+        ),
+        BUOY: read_buoy_archive(spark, data_dir),
+        AIRPORT: read_airport_reports(spark, data_dir, measures, AIRPORT_ARCHIVE),
+    }
+    observations = union_batches(
+        rows.select(F.lit(SOURCES[kind]).alias("source"), "station_id", "time_utc", *measures)
+        for kind, rows in archives.items()
+    )
+    first_issue = as_of.date() - timedelta(days=test_days - 1)
+    registry = read_registry(spark, data_dir)
+    return forecast_from_upwind(observations, registry, days_ahead, first_issue)

@@ -6,13 +6,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.functions.numbers import parse_number
-from stationlake.functions.times import DEFAULT_AS_OF, near_minute, parse_full_instant
-from stationlake.operators.columns import INGESTED_AT, add_missing_columns, conform_to_table
+from stationlake.functions.times import DEFAULT_AS_OF, near_minute
+from stationlake.operators.columns import INGESTED_AT, conform_to_table
 from stationlake.operators.merges import merge_columns
 from stationlake.schemas import (
     BUOY_AIR_MEASURES,
-    BUOY_ARCHIVE,
     BUOY_FILES,
     BUOY_OCEAN_MEASURES,
     TableSpec,
@@ -22,14 +20,15 @@ from stationlake.schemas import (
 from stationlake.session import run_together
 from stationlake.sources.buoy_text import TEXT_MEASURES, parse_buoy_files
 from stationlake.sources.buoys import (
+    ARCHIVE_NAMES,
     BUOY_KEY,
     CONTINUOUS_WIND_FEED,
-    assemble_buoy_times,
     combine_feeds,
+    read_buoy_archive,
     read_buoy_feed,
     read_buoy_readings,
 )
-from stationlake.sources.tables import Stations, read_spread, read_undeclared
+from stationlake.sources.tables import Stations, read_spread
 from stationlake.storage.folders import checkpoint
 from stationlake.storage.lake import Lake, open_lake
 from stationlake.storage.quarantine import accepted, quarantine
@@ -38,17 +37,6 @@ from stationlake.storage.quarantine import accepted, quarantine
 OCEAN_MINUTE = 10
 WIND_MEASURES = ("wdir", "wspd", "gst")
 
-# The archive's measures under the names of the metric tables.
-ARCHIVE_NAMES = {
-    "atmp": "temp_c",
-    "dewp": "dewpoint_c",
-    "wdir": "wind_dir",
-    "wspd": "wind_mps",
-    "gst": "gust_mps",
-    "pres": "pressure_hpa",
-    "wtmp": "sea_temp_c",
-}
-
 
 def _buoy_table(name: str, measures: Sequence[str], **more: str) -> TableSpec:
     columns = {"station_id": "string", "time_utc": "timestamp", **doubles(*measures), **more}
@@ -172,22 +160,9 @@ def buoy_archive_load(
     The last delivery of a station and time wins whole. Records without a real time are
     quarantined. A download may lack any of the time and measure columns.
     """
-    downloads = read_undeclared(spark, data_dir, BUOY_ARCHIVE)
-    evidence = F.to_json(F.struct("*")).alias("evidence")
-    timed = assemble_buoy_times(downloads.select("*", evidence), parse_full_instant)
-    timed = add_missing_columns(timed, strings(*ARCHIVE_NAMES))
-    untimed = F.isnull("time_utc")
-    records = timed.select(
-        *BUOY_KEY,
-        "record_id",
-        "time_source",
-        *[parse_number(F.col(old)).alias(new) for old, new in ARCHIVE_NAMES.items()],
-        F.when(untimed, "no_valid_time").alias("reason"),
-        F.when(untimed, F.col("evidence")).alias("evidence"),
-    )
     lake = open_lake(spark, lake_dir)
     table = lake.table(BUOY_HISTORY)
-    with table.staged(records) as batch:
+    with table.staged(read_buoy_archive(spark, data_dir)) as batch:
         run_together(
             spark,
             lambda: table.keep_last(batch.transform(accepted), ["record_id"]),

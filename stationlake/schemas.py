@@ -209,6 +209,8 @@ AIRPORT_REPORTS = TableSpec(
     key=("report_id",),
 )
 
+AIRPORT_ARCHIVE = AIRPORT_REPORTS.extended("airport_archive")
+
 STATION_REGISTRY = TableSpec(
     "station_registry",
     {

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stationlake.functions.numbers import NUMERIC_TEXT, parse_number
 from stationlake.functions.times import parse_instant
 from stationlake.functions.units import convert
-from stationlake.schemas import AIRPORT_REPORTS, ddl
+from stationlake.schemas import AIRPORT_REPORTS, TableSpec, ddl
 from stationlake.sources.json_text import evaluated_once, parse_documents
 from stationlake.sources.tables import read_spread
 
@@ -82,10 +82,13 @@ def normalize_reports(
 
 
 def read_airport_reports(
-    spark: SparkSession, data_dir: str, measures: Sequence[str] = AIRPORT_MEASURES
+    spark: SparkSession,
+    data_dir: str,
+    measures: Sequence[str] = AIRPORT_MEASURES,
+    table: TableSpec = AIRPORT_REPORTS,
 ) -> DataFrame:
-    """Every row of the reports table, normalised. Only the named measures are parsed."""
-    reports = read_spread(spark, data_dir, AIRPORT_REPORTS.only("report_id", "payload"))
+    """Every row of a table of reports, normalised. Only the named measures are parsed."""
+    reports = read_spread(spark, data_dir, table.only("report_id", "payload"))
     return normalize_reports(reports, measures)
 
 

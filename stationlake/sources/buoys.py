@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.numbers import parse_number
-from stationlake.functions.times import instant_from_parts, parse_instant
+from stationlake.functions.times import instant_from_parts, parse_full_instant, parse_instant
+from stationlake.operators.columns import add_missing_columns
 from stationlake.operators.dedupe import last_per_key
-from stationlake.schemas import BUOY_READINGS
-from stationlake.sources.tables import read_as_stored
+from stationlake.schemas import BUOY_ARCHIVE, BUOY_READINGS, strings
+from stationlake.sources.tables import read_as_stored, read_undeclared
 
 STANDARD_FEED = "stdmet"
 CONTINUOUS_WIND_FEED = "cwind"
@@ -29,6 +30,17 @@ TIME_PARTS = {
 }
 OPTIONAL_TIME_PARTS = ("hour", "minute")
 
+# The archive's measures under the names of the metric tables.
+ARCHIVE_NAMES = {
+    "atmp": "temp_c",
+    "dewp": "dewpoint_c",
+    "wdir": "wind_dir",
+    "wspd": "wind_mps",
+    "gst": "gust_mps",
+    "pres": "pressure_hpa",
+    "wtmp": "sea_temp_c",
+}
+
 
 def with_numeric_measures(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Keep the named measures, as numbers, beside the columns that identify a record."""
@@ -94,3 +106,20 @@ def assemble_buoy_times(
     others = [value.alias(name) for name, value in column.items() if name not in used]
     by_position = frame.toDF(*[f"_{index}" for index in range(len(frame.columns))])
     return by_position.select(F.inline(F.array(time)), *others)
+
+
+def read_buoy_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived records in UTC and under metric names; one without a time has a ``reason``."""
+    downloads = read_undeclared(spark, data_dir, BUOY_ARCHIVE)
+    evidence = F.to_json(F.struct("*")).alias("evidence")
+    timed = assemble_buoy_times(downloads.select("*", evidence), parse_full_instant)
+    timed = add_missing_columns(timed, strings(*ARCHIVE_NAMES))
+    untimed = F.isnull("time_utc")
+    return timed.select(
+        *BUOY_KEY,
+        "record_id",
+        "time_source",
+        *[parse_number(F.col(old)).alias(new) for old, new in ARCHIVE_NAMES.items()],
+        F.when(untimed, "no_valid_time").alias("reason"),
+        F.when(untimed, F.col("evidence")).alias("evidence"),
+    )

@@ -31,6 +31,7 @@ INPUT_TABLES = (
     schemas.BUOY_FILES,
     schemas.BUOY_ARCHIVE,
     schemas.AIRPORT_REPORTS,
+    schemas.AIRPORT_ARCHIVE,
     schemas.STATION_REGISTRY,
     schemas.STATION_UPDATES,
     schemas.EQUIPMENT_SALES,

@@ -91,8 +91,9 @@ def test_day_types_explain_most_of_the_variance(spark, lake):
     assert set(rows.day_type) == set(range(6))
 
 
-def test_the_regional_forecast_beats_persistence(spark):
-    rows = jobs.offshore_regional_forecast(spark, sample_dir("sf0.1")).toPandas()
+@pytest.mark.parametrize("job", [jobs.offshore_regional_forecast, jobs.archive_regional_backtest])
+def test_the_regional_forecast_beats_persistence(spark, job):
+    rows = job(spark, sample_dir("sf0.1")).toPandas()
     assert rows.forecast.map(math.isfinite).all() and rows.actual.isna().any()
     for _, lead in rows.groupby("lead_days"):
         assert mean_error(lead.forecast, lead.actual) < mean_error(lead.persistence, lead.actual)

@@ -1,27 +1,52 @@
 """Every job that has a DuckDB statement must give the same rows as that statement."""
 
+import re
+from concurrent.futures import wait
+
 import pytest
 
 from stationlake import jobs
 from stationlake.crosscheck import duckdb_sql
-from tests.support import assert_same_table, duckdb_result, physical_plan, sample_dir
+from tests.event_log import EventLog
+from tests.support import assert_same_table, duckdb_result, sample_dir
 
 STATED_JOBS = [name for name in jobs.__all__ if duckdb_sql(getattr(jobs, name))]
 
 
 @pytest.fixture(scope="module")
-def results(spark, start_jobs):
+def event_log(spark, tmp_path_factory):
+    return EventLog(spark, tmp_path_factory.mktemp("events"))
+
+
+@pytest.fixture(scope="module")
+def results(spark, start_jobs, event_log):
     def run(name):
-        result = getattr(jobs, name)(spark, sample_dir("sf0.01"))
-        return result, result.toArrow()
+        spark.sparkContext.addJobTag(name)
+        try:
+            return getattr(jobs, name)(spark, sample_dir("sf0.01")).toArrow()
+        finally:
+            spark.sparkContext.removeJobTag(name)
 
-    return start_jobs(run)
+    with event_log:
+        running = start_jobs(run)
+        wait(running.values())
+    return running
+
+
+@pytest.fixture(scope="module")
+def executed_nodes(results, event_log):
+    """For each job, the plan nodes of all that it ran, writes and checkpoints included."""
+    nodes = {name: set() for name in results}
+    for event in event_log.events("SQLExecutionStart"):
+        for name in nodes.keys() & event["jobTags"]:
+            nodes[name].update(re.findall(r"(?m)^\(\d+\) (\w+)", event["physicalPlanDescription"]))
+    return nodes
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_result_matches_sql_without_pairing_all_rows(results, name):
-    result, rows = results[name].result()
-    assert_same_table(rows, duckdb_result(duckdb_sql(getattr(jobs, name)), sample_dir("sf0.01")))
-    plan = physical_plan(result)
-    for unscalable in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in plan
+def test_result_matches_sql_without_pairing_all_rows(results, executed_nodes, name):
+    expected = duckdb_result(duckdb_sql(getattr(jobs, name)), sample_dir("sf0.01"))
+    assert_same_table(results[name].result(), expected)
+    assert "Scan" in executed_nodes[name]
+    unscalable = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
+    assert not executed_nodes[name] & unscalable

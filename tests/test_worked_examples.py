@@ -8,8 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from stationlake import jobs
-from tests.support import epoch, parquet_report, records, tuples, utc, wall
-from tests.test_lasting_lake import ELEVEN, LAST_YEAR, TEN, answer, observation, reading
+from tests.support import epoch, observation, parquet_report, records, tuples, utc, wall
+from tests.test_lasting_lake import ELEVEN, LAST_YEAR, TEN, answer, reading
 
 NOW = epoch("2024-03-12 20:00")
 HOUR = 3600
@@ -155,3 +155,102 @@ def test_an_archive_may_lack_columns(spark, tmp_path):
     pq.write_table(pa.table(download), tmp_path / "buoy_archive.parquet")
     loaded = jobs.buoy_archive_load(spark, str(tmp_path))
     assert tuples(loaded, "time_utc", "gust_mps", "temp_c") == [(utc(TEN), 2.5, None)]
+
+
+def test_units_humidity_and_dew_point(spark, tables):
+    measured = reading("S", TEN, 68.0, avg_dewpt=50.0, avg_humidity=50.0, avg_wnd_spd=22.36936)
+    data_dir = tables(
+        weather_raw=[
+            measured, measured | {"avg_humidity": None}, reading("T", TEN, 68.0, avg_dewpt=50.0)
+        ]
+    )
+    metric = tuples(jobs.raw_unit_conversion(spark, data_dir), "temp_c", "dewpoint_c", "wind_mps")
+    assert metric[-1] == pytest.approx((20, 10, 10))
+    dew_points = tuples(jobs.derive_dewpoint(spark, data_dir), "load_seq", "dewpoint_c")
+    assert dew_points == [(1, pytest.approx(9.26, abs=0.01)), (2, None), (3, None)]
+    assert tuples(jobs.derive_humidity(spark, data_dir), "load_seq", "humidity", "derived") == [
+        (1, 50, False),
+        (2, None, False),
+        (3, pytest.approx(52.54, abs=0.01), True),
+    ]
+
+
+def test_stuck_runs_and_spikes(spark, tables):
+    temps = [50.0] * 7 + [66.0, 50.0, 65.0] + [50.0] * 6
+    data_dir = tables(
+        weather_raw=[reading("S", None, temp, epoch=i * HOUR) for i, temp in enumerate(temps)]
+    )
+    runs, spikes = jobs.stuck_sensor_runs(spark, data_dir), jobs.temperature_spikes(spark, data_dir)
+    assert tuples(runs) == [("S", utc("1970-01-01"), utc("1970-01-01 06:00"), 7, 50)]
+    assert tuples(spikes) == [(8, "S", utc("1970-01-01 07:00"), 66, 50, 50)]
+
+
+def test_a_trend_weighs_days_alike_and_a_baseline_drops_the_outlier(spark, tables):
+    rows = [reading("S", "2024-03-01", 10.0)] * 15 + [reading("S", "2024-03-05", 18.0)] * 5
+    data_dir = tables(weather_raw=[*rows, reading("S", "2024-03-06", -999.0)])
+    march = date(2024, 3, 1)
+    assert tuples(jobs.temperature_trend(spark, data_dir)) == [("S", march, 2, 14, 2)]
+    (baseline,) = tuples(jobs.sensor_baseline_clipping(spark, data_dir))
+    assert baseline[2:] == pytest.approx((21, 20, 1, 12, 12**0.5, 10, 18))
+
+
+def test_roses_wrap_directions_and_count_calms(spark, tables):
+    winds = [(0.0, None), (2.0, 360.0), (5.0, 9.9), (7.0, -5.0), (1.0, None)]
+    waves = [(TEN, "10", "9"), (TEN, "360", "1"), (ELEVEN, "5", "2"), (LAST_YEAR, "nan", "3")]
+    data_dir = tables(
+        weather_raw=[reading("S", TEN, avg_wnd_spd=mph, avg_wnd_dir=angle) for mph, angle in winds],
+        buoy_readings=[
+            {"station_id": "1", "feed": "stdmet", "time_utc": utc(time), "mwd": mwd, "wvht": wvht}
+            for time, mwd, wvht in waves
+        ],
+    )
+    sectors = [row[2:] for row in tuples(jobs.wind_rose_by_hour(spark, data_dir))]
+    assert sectors == [(-1, 1, 0.25, 0), (0, 2, 0.5, 3.5), (350, 1, 0.25, 7)]
+    assert tuples(jobs.wave_rose(spark, data_dir)) == [("1", 0, 2, 1, 1.5, 2)]
+
+
+def test_stations_in_a_row_as_sites_identities_and_neighbours(spark, tables):
+    # A hundredth of a degree of latitude is 1.1 km.
+    entries = {
+        "A": (0.0, "x", 50.0),
+        "B": (0.01, "X", 52.0),
+        "C": (0.02, "", 60.0),
+        "D": (1.0, "", 0.0),
+    }
+    data_dir = tables(
+        station_registry=[
+            {"station_key": f"pws:{name}", "location": (lat, 0.0), "ids": {"twc": code}}
+            for name, (lat, code, _) in entries.items()
+        ],
+        weather_raw=[reading(name, TEN, entry[-1], epoch=NOW) for name, entry in entries.items()],
+    )
+    sites = tuples(jobs.station_site_clusters(spark, data_dir), "site_key", "site_size")
+    assert sites == [("pws:A", 3)] * 3 + [("pws:D", 1)]
+    groups = tuples(jobs.station_identity_groups(spark, data_dir), "group_key")
+    assert groups == [("pws:A",), ("pws:A",), ("pws:C",), ("pws:D",)]
+    deviations = tuples(jobs.neighbour_check(spark, data_dir), "station_id", "mean_deviation")
+    assert deviations == [("A", -6), ("B", -3), ("C", 9)]
+
+
+def test_sensors_are_working_lapsed_or_absent(spark, tables):
+    data_dir = tables(
+        weather_raw=[reading("S", LAST_YEAR, 1.0, uv_max=2.0), reading("S", TEN, 1.0)]
+    )
+    sensors = dict(tuples(jobs.sensor_inventory(spark, data_dir), "sensor", "status"))
+    assert [sensors[name] for name in ("thermometer", "uv", "solar")] == [
+        "working",
+        "lapsed",
+        "absent",
+    ]
+
+
+def test_rejects_are_counted_by_reason(spark, tables):
+    answers = [
+        answer(observation("S", TEN), observation("S", ELEVEN)),
+        answer(observation("S", "noon"), None),
+    ]
+    assert tuples(jobs.feed_reject_rates(spark, tables(history_responses=answers))) == [
+        ("history", "accepted", 2, 1, 0.5),
+        ("history", "no_valid_time", 1, 2, 0.25),
+        ("history", "not_an_object", 1, 2, 0.25),
+    ]

@@ -30,7 +30,7 @@ from stationlake.llm.corpus import texts_of
 from stationlake.llm.runtime import Columns, map_batches, map_texts
 from stationlake.llm.words import Words, byte_set
 from stationlake.operators.joins import lookup_join
-from stationlake.storage.folders import checkpoint, measured_checkpoint
+from stationlake.storage.folders import checkpoint, compact, measured_checkpoint
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -191,11 +191,10 @@ def binomial_tail(events: int, trials: int, rate: float) -> float:
 
 def _test(good: DataFrame, cutoffs: list[Cutoff], risk: float, confidence: float) -> DataFrame:
     rejected = [F.count_if(_first_rejection(cutoffs) <= n + 1) for n in range(len(cutoffs))]
-    tallies, measured = measured_checkpoint(
-        good.groupBy("stratum").agg(
-            F.count("*").alias("n_good"), F.array(*rejected).cast("array<long>").alias("n_rejected")
-        )
+    tallies = good.groupBy("stratum").agg(
+        F.count("*").alias("n_good"), F.array(*rejected).cast("array<long>").alias("n_rejected")
     )
+    tallies, measured = measured_checkpoint(compact(tallies))
     level = (1 - confidence) / max(measured["rows"], 1)
 
     def certify(strata: pa.RecordBatch) -> Iterator[Columns]:
@@ -245,7 +244,7 @@ def calibrate(
     if not (0 < risk < 1 and 0 < confidence < 1):
         raise ValueError("risk and confidence lie between 0 and 1")
     good = labels.groupBy("doc_id").agg((F.max("quality") == 1).alias("good")).dropna()
-    labelled = checkpoint(measured.where(~F.col("base_failed")).join(good, "doc_id"))
+    labelled = checkpoint(compact(measured.where(~F.col("base_failed")).join(good, "doc_id")))
     proposing = F.pmod(F.xxhash64("doc_id"), 3) == 0
     cutoffs = _propose(labelled.where(proposing))
     held_out = labelled.where(~proposing & F.col("good")).dropDuplicates(["doc_id", "content"])

@@ -87,7 +87,7 @@ class SetJoin:
         lengths = lists.select("key", F.col("length").alias("count"))
         partners = F.when(F.col("component") != F.col("main"), F.col("length").cast("double"))
         opened, measured = self._steps.keep(
-            salted_join(postings, lists.hint("merge"), ["key"], key_counts=lengths),
+            compact(salted_join(postings, lists.hint("merge"), ["key"], key_counts=lengths)),
             pairs=F.sum(partners),
         )
         return opened, measured["rows"], measured["pairs"]

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from stationlake.llm.arrays import from_lists, to_lists
 from stationlake.llm.corpus import one_row_per_id
 from stationlake.llm.runtime import Columns, arrow_schema, map_batches
-from stationlake.storage.folders import checkpoint
+from stationlake.operators.joins import Lookup
+from stationlake.storage.folders import checkpoint, compact
 
 log = logging.getLogger(__name__)
 
@@ -192,18 +193,8 @@ class PermutationIndex:
 
         return _top(map_batches(self._entries.select("vec_id", "embedding"), score_all, HITS), k)
 
-    def effort_for(self, sample: DataFrame, k: int, recall: float) -> int:
-        """The first of 1, 2, 4, ... with which the sample's queries reach the recall."""
-        truth = set(self.scan(sample.toArrow(), k).select("query_id", "vec_id").collect())
-        effort = 1
-        while truth and (PROBED_FILES * effort < len(self._pivots) or SCORED_SHARE * effort < 1):
-            found = self.search(sample, k, effort).select("query_id", "vec_id").collect()
-            measured = len(truth.intersection(found)) / len(truth)
-            log.info("recall %.3f at effort %d", measured, effort)
-            if measured >= recall:
-                break
-            effort *= 2
-        return effort
+    def is_exhaustive(self, effort: int) -> bool:
+        return PROBED_FILES * effort >= len(self._pivots) and SCORED_SHARE * effort >= 1
 
 
 def nearest_neighbours(
@@ -224,5 +215,13 @@ def nearest_neighbours(
     without an id. A repeated id counts once, and a shorter vector is filled up with zeros.
     """
     index, queries = PermutationIndex(vectors, max_pivots), _usable(queries)
-    sample = checkpoint(queries.orderBy(F.hash("vec_id"), "vec_id").limit(recall_queries))
-    return index.search(queries, k, index.effort_for(sample, k, recall))
+    sample = queries.orderBy(F.hash("vec_id"), "vec_id").limit(recall_queries).toArrow()
+    truth = Lookup(index.scan(sample, k).select("query_id", "vec_id"))
+    effort = 1
+    while True:
+        found = checkpoint(compact(index.search(queries, k, effort)))
+        hits = truth.join(found, truth.rows.columns, "left_semi").count()
+        log.info("effort %d finds %d of the sample's %d neighbours", effort, hits, truth.count)
+        if hits >= recall * truth.count or index.is_exhaustive(effort):
+            return found
+        effort *= 2

@@ -17,6 +17,19 @@ from stationlake.llm.tokenizing import tokenizer_path
 from stationlake.llm.toxicity import score_toxicity, train_toxicity_model
 from stationlake.storage.folders import ScratchFolder
 
+__all__ = [
+    "byte_bpe_round_trip",
+    "deduplicated_passages",
+    "embedding_neighbours",
+    "near_duplicate_groups",
+    "quality_verdicts",
+    "secret_report",
+    "source_mix_report",
+    "token_count_report",
+    "token_file_manifest",
+    "toxicity_scores",
+]
+
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 

@@ -1,25 +1,24 @@
 """The jobs on empty tables, and the learned ones against held-out labels and brute force."""
 
-import inspect
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from stationlake.cli import argument_parser
 from stationlake.llm import queries
 from tests.support import sample_dir, tuples
 
-JOBS = [
-    job
-    for _, job in inspect.getmembers(queries, inspect.isfunction)
-    if job.__module__ == queries.__name__
-]
 
+@pytest.mark.parametrize("name", queries.__all__)
+def test_empty_tables_give_no_rows(spark, empty_corpus, name):
+    assert getattr(queries, name)(spark, empty_corpus).collect() == []
 
-@pytest.mark.parametrize("job", JOBS)
-def test_empty_tables_give_no_rows(spark, empty_corpus, job):
-    assert job(spark, empty_corpus).collect() == []
+
+def test_the_jobs_have_commands():
+    command = ["near_duplicate_groups", "corpus", "--threshold", "0.9"]
+    assert argument_parser(queries).parse_args(command).threshold == 0.9
 
 
 def with_labels(spark, job):

@@ -6,7 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any, get_args, get_origin
 
 from stationlake import jobs
@@ -43,22 +43,23 @@ def _add_command(commands: Any, job: Callable) -> None:
             )
 
 
-def argument_parser() -> argparse.ArgumentParser:
+def argument_parser(catalogue: ModuleType = jobs) -> argparse.ArgumentParser:
     """A command per job, with an option for each of the job's keyword arguments."""
-    parser = argparse.ArgumentParser(prog="stationlake")
+    parser = argparse.ArgumentParser(prog=catalogue.__package__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name in jobs.__all__:
-        _add_command(commands, getattr(jobs, name))
+    for name in catalogue.__all__:
+        _add_command(commands, getattr(catalogue, name))
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = argument_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, catalogue: ModuleType = jobs) -> None:
+    """Run one of the jobs that the ``catalogue`` module exports."""
+    arguments = argument_parser(catalogue).parse_args(argv)
     logging.basicConfig(stream=sys.stderr, format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     options = {name: v for name, v in vars(arguments).items() if name not in COMMON_ARGUMENTS}
     spark = build_session(arguments.master)
-    result = getattr(jobs, arguments.job)(spark, arguments.data_dir, **options)
+    result = getattr(catalogue, arguments.job)(spark, arguments.data_dir, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

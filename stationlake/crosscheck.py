@@ -5,9 +5,11 @@ views, and may use another file as a subquery: ``{{sources/raw_readings}}`` stan
 ``sources/raw_readings.sql``.
 """
 
+import inspect
 import re
 from collections.abc import Callable
 from importlib import resources
+from pathlib import Path
 
 
 def _with_subqueries(sql: str) -> str:
@@ -20,6 +22,5 @@ def _with_subqueries(sql: str) -> str:
 
 def duckdb_sql(job: Callable) -> str | None:
     """The statement of a job's result, or none if SQL cannot state it."""
-    package = job.__module__.rpartition(".")[0]
-    statement = resources.files(package) / f"{job.__name__}.sql"
+    statement = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return _with_subqueries(statement.read_text("utf-8")) if statement.is_file() else None

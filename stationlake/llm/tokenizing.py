@@ -8,6 +8,7 @@ from functools import lru_cache
 from importlib import metadata
 from itertools import product
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,11 @@ WORDS_PER_CALL = 256
 PROBE_WORDS = ("Word", "it's", "42", "?!", "\u0301é", "漢字")
 PROBE_GAPS = (" ", "\n", "\t", "\r", "\v", "\f", "  \n")
 
+# Words that many tokenizers only put in lower case and part from their mark, and probes of that.
+PLAIN_MARKS = ".,"
+PLAIN_WORD = f"^[A-Za-z]+[{PLAIN_MARKS}]?$"
+PLAIN_PROBES = [word + mark for word in ("a", "Word", ascii_letters) for mark in ("", *PLAIN_MARKS)]
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, which defaults to ``$TOKENIZER_DIR``."""
@@ -70,12 +76,36 @@ class _WordEncoder:
         self._ids = pa.array([[]], ID_LISTS)
         self._sorted_hashes = np.array([2**64 - 1], np.uint64)
         self._entries = np.zeros(1, np.int32)
+        added = tokenizer.get_added_tokens_decoder().values()
+        self._model_suffices = all(
+            token.content.strip(ascii_letters + PLAIN_MARKS) for token in added
+        ) and self._through_model(PLAIN_PROBES) == self._through_pipeline(PLAIN_PROBES)
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
+    def _through_pipeline(self, words: list[str]) -> pa.ListArray:
         encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
         return to_lists(np.array(encoded.ids, np.int32), offsets_of(counts))
 
+    def _through_model(self, words: list[str]) -> pa.ListArray:
+        """Plain words' ids without the normaliser and the splitter, which take most of the time."""
+        tokenize = self._tokenizer.model.tokenize
+        marks = {mark: [token.id for token in tokenize(mark)] for mark in PLAIN_MARKS}
+        ids = [
+            [token.id for token in tokenize(word.rstrip(PLAIN_MARKS).lower())]
+            + marks.get(word[-1], [])
+            for word in words
+        ]
+        return pa.array(ids, ID_LISTS)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        plain = np.asarray(pc.match_substring_regex(words, PLAIN_WORD)) & self._model_suffices
+        parts = [pa.array([], ID_LISTS)]
+        for chosen, encode in ((~plain, self._through_pipeline), (plain, self._through_model)):
+            listed = words.filter(chosen).to_numpy(zero_copy_only=False).tolist()
+            starts = range(0, len(listed), WORDS_PER_CALL)
+            parts += [encode(listed[start : start + WORDS_PER_CALL]) for start in starts]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(plain, kind="stable")))
+
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         hashes = hash_strings(words)
         order = np.argsort(hashes)
@@ -85,9 +115,7 @@ class _WordEncoder:
         new = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
         entries[new] = len(self._words) + np.arange(len(new))
         new_words = words.take(new)
-        listed = new_words.to_numpy(zero_copy_only=False).tolist()
-        calls = (listed[i : i + WORDS_PER_CALL] for i in range(0, len(listed), WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
+        ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
         if ids.nbytes + self._words.nbytes + new_words.nbytes <= KNOWN_WORDS_BYTES:
             self._ids = ids
             self._words = pa.concat_arrays([self._words, new_words])

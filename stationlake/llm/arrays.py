@@ -32,6 +32,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def covered(starts: np.ndarray, lengths: np.ndarray | int, size: int) -> np.ndarray:
+    """Mark the positions below ``size`` that lie in any of the ranges."""
+    opened, closed = (np.bincount(ends, minlength=size + 1) for ends in (starts, starts + lengths))
+    return np.cumsum(opened - closed)[:-1] > 0
+
+
 def run_offsets(*columns: np.ndarray) -> np.ndarray:
     """The offsets of the runs in which none of the columns changes."""
     borders = np.ones(len(columns[0]) + 1, bool)

@@ -1,5 +1,6 @@
 """The corpus tables, and DataFrame steps that several operators share."""
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Sequence
 from operator import add
 
@@ -77,11 +78,12 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = add) -
 def with_spans_replaced(text: Column, spans: Column, replacement: str) -> Column:
     """The text with each span, from ``start`` to ``end`` in code points, replaced.
 
-    Spans that overlap are replaced as one.
+    Spans that overlap are replaced as one. The pieces between them are cut from a UTF-32 copy, in
+    which a position is found without reading the text up to it.
     """
     ordered = F.sort_array(F.arrays_zip(spans["start"].alias("start"), spans["end"].alias("end")))
     layout = F.struct(
-        F.split(text, "").alias("characters"),
+        F.encode(text, "UTF-32").alias("code_points"),
         F.array_prepend(running(ordered["end"], F.greatest), 0).alias("gap_starts"),
         F.array_append(ordered["start"], F.length(text)).alias("gap_ends"),
     )
@@ -89,8 +91,8 @@ def with_spans_replaced(text: Column, spans: Column, replacement: str) -> Column
     def join_gaps(layout: Column) -> Column:
         def gap(start: Column, i: Column) -> Column:
             length = layout["gap_ends"][i] - start
-            characters = F.slice(layout["characters"], start + 1, length)
-            return F.when(length >= 0, F.array_join(characters, ""))
+            piece = F.substring(layout["code_points"], 4 * start + 1, 4 * length)
+            return F.when(length >= 0, F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32"))
 
         return F.array_join(F.transform(layout["gap_starts"], gap), replacement)
 

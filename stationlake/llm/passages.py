@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.llm.arrays import (
+    covered,
     distinct_in_rows,
     from_binary,
     from_lists,
@@ -194,17 +195,13 @@ class _Paragraphs:
             np.append(owners[order[entries]], line_owners),
         )
 
-    def _covered(self, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        size = len(self._words.ids) + 1
-        opened = np.bincount(firsts, minlength=size) - np.bincount(firsts + lengths, minlength=size)
-        return np.cumsum(opened)[:-1] > 0
-
     def repeats(self) -> Columns:
         firsts, lengths, owners = self._repeated()
         later = owners < self._block["doc_id"].to_numpy()[self._text_of(firsts)]
-        removed = self._covered(firsts[later], lengths[later])
+        size = len(self._words.ids)
+        removed = covered(firsts[later], lengths[later], size)
         return {
-            "n_repeated_words": row_sums(self._covered(firsts, lengths), self._text_offsets),
+            "n_repeated_words": row_sums(covered(firsts, lengths, size), self._text_offsets),
             "n_removed_words": row_sums(removed, self._text_offsets),
             "spans": _spans(self._block["text"], removed, self._text_offsets),
         }

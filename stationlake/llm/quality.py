@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from stationlake.llm.arrays import (
     RangeHashes,
+    covered,
     from_binary,
     row_sums,
     rows_of,
@@ -100,9 +101,15 @@ def _repeated_words(words: Words) -> np.ndarray:
     keys = (rows_of(words.offsets) << 32 | words.ids).view(np.uint64)
     starts, _ = words.windows(REPEAT_WINDOW)
     starts = starts[_recurs(RangeHashes(scramble(keys)).of(starts, REPEAT_WINDOW))]
-    windows = starts[:, None] + np.arange(REPEAT_WINDOW)
-    repeated = np.zeros(len(keys), bool)
-    repeated[windows[_recurs(keys[windows].view(f"S{8 * REPEAT_WINDOW}").ravel())]] = True
+    suspects = np.flatnonzero(covered(starts, REPEAT_WINDOW, len(keys)))
+    # Numbering the distinct runs of 1, 2 and 4 words names each run of 8 exactly.
+    names, width = keys[suspects], 1
+    while width < REPEAT_WINDOW:
+        step = min(width, REPEAT_WINDOW - width)
+        numbers = np.unique(names, return_inverse=True)[1]
+        names, width = numbers[:-step] << 32 | numbers[step:], width + step
+    starts = starts[_recurs(names[suspects.searchsorted(starts)])]
+    repeated = covered(starts, REPEAT_WINDOW, len(keys))
     return row_sums(repeated, words.offsets)
 
 

@@ -34,6 +34,8 @@ POOLED_WORDS = 3
 LOWEST_MARGIN = -1.0
 MINING_ROUNDS = 3
 EXAMPLES_PER_ROUND = 1500
+# Longer strings of letters are scored like any word, but the fit does not take them as examples.
+LONGEST_EXAMPLE = 64
 ERROR_COST = 4.0
 DISGUISED_SHARE = 0.02
 BYTES_PER_ROW = 64
@@ -158,13 +160,15 @@ def fit_model(
     size = len(words.vocabulary)
     in_toxic = np.bincount(witnesses[blamed], minlength=size)
     in_clean = np.bincount(words.ids[np.repeat(~toxic, np.diff(text_offsets))], minlength=size)
-    if not in_toxic.any():
-        return ToxicityModel(toxic_share)
+    lengths = pc.utf8_length(words.vocabulary).to_numpy()
 
-    def leading(priorities: np.ndarray, count: int = EXAMPLES_PER_ROUND) -> np.ndarray:
-        return np.argsort(-priorities, kind="stable")[: min(count, (priorities > 0).sum())]
+    def leading(priorities: np.ndarray) -> np.ndarray:
+        eligible = np.flatnonzero((priorities > 0) & (lengths <= LONGEST_EXAMPLE))
+        return eligible[np.argsort(-priorities[eligible], kind="stable")[:EXAMPLES_PER_ROUND]]
 
     positives = leading(in_toxic * evidence)
+    if not len(positives):
+        return ToxicityModel(toxic_share)
     negatives = leading(in_clean * (evidence + 0.1))
     # Each offensive word is also shown with a stray character in it, at a lower cost.
     offensive = words.vocabulary.take(positives).to_pylist()

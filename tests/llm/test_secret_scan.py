@@ -92,9 +92,9 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path, reques
 
 
 def test_redaction_replaces_overlapping_spans_once_and_leaves_the_rest(spark):
-    text = f"😀 password={HEX}xyz{HEX} and {ACCESS}"
+    text = f"😀 password={HEX}xyz{HEX}\ufeff and {ACCESS}"
     docs = documents(spark, [*odd_rows(), (500, text), (None, HEX)])
-    redacted = [*odd_rows(), (500, "😀 [REDACTED] and [REDACTED]"), (None, "[REDACTED]")]
+    redacted = [*odd_rows(), (500, "😀 [REDACTED]\ufeff and [REDACTED]"), (None, "[REDACTED]")]
     result = redact_secrets(docs)
     assert result.columns == docs.columns
     assert tuples(result) == tuples(documents(spark, redacted))

@@ -25,7 +25,8 @@ from stationlake.llm.corpus import one_row_per_id, sums_before, texts_of
 from stationlake.llm.runtime import map_texts
 from stationlake.llm.string_kernel import KernelMachine, fit_machine
 from stationlake.llm.words import split_words
-from stationlake.storage.folders import measured_checkpoint
+from stationlake.operators.dedupe import first_per_key
+from stationlake.storage.folders import compact, measured_checkpoint
 
 # The digits and signs that stand in for letters.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a"}
@@ -38,6 +39,7 @@ EXAMPLES_PER_ROUND = 1500
 LONGEST_EXAMPLE = 64
 ERROR_COST = 4.0
 DISGUISED_SHARE = 0.02
+WORST_ONLY_SHARE = 0.25
 BYTES_PER_ROW = 64
 
 
@@ -75,7 +77,7 @@ def _pooled(margins: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> np.nda
     values, rows = margins[ids[notable]], offsets.searchsorted(notable, "right") - 1
     best, ranks = _highest(values, rows, POOLED_WORDS)
     pooled = np.zeros((len(offsets) - 1, POOLED_WORDS))
-    pooled[rows[best], ranks] = np.minimum(values[best], 1) - LOWEST_MARGIN
+    pooled[rows[best], ranks] = values[best] - LOWEST_MARGIN
     return np.column_stack([pooled, np.log1p(np.diff(offsets)), np.ones(len(pooled))])
 
 
@@ -84,13 +86,21 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 
 def _calibrate(features: np.ndarray, toxic: np.ndarray, toxic_share: float) -> np.ndarray:
-    """Ridge logistic regression, shifted from the sample's share of toxic texts to the true one."""
+    """Ridge logistic regression, shifted from the sample's share of toxic texts to the true one.
+
+    One insult makes a text toxic, so a toxic text also counts, in part, with its worst word only.
+    """
+    worst_only = features[toxic]
+    worst_only[:, 1:POOLED_WORDS] = 0
+    examples = np.vstack([features, worst_only])
+    labels = np.append(toxic, np.ones(len(worst_only)))
+    counts = np.repeat([1, WORST_ONLY_SHARE], [len(features), len(worst_only)])
     ridge = np.diag([0.1] * (features.shape[1] - 1) + [1e-6])
     weights = np.zeros(features.shape[1])
     for _ in range(100):
-        chance = _logistic(features @ weights)
-        hessian = features.T * (chance * (1 - chance)) @ features + ridge
-        step = np.linalg.solve(hessian, features.T @ (toxic - chance) - ridge @ weights)
+        chance = _logistic(examples @ weights)
+        hessian = examples.T * (counts * chance * (1 - chance)) @ examples + ridge
+        step = np.linalg.solve(hessian, examples.T @ (counts * (labels - chance)) - ridge @ weights)
         weights += step
         if np.abs(step).max() < 1e-8:
             break
@@ -195,20 +205,21 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from sentences or longer texts that ``labels`` marks as ``toxic`` (1) or not (0).
 
-    The fit sees a fixed random sample of whole texts with at most ``sample_bytes``, a third of that
-    toxic. Null labels are ignored, and a text that is labelled both ways is toxic.
+    The fit sees a fixed random sample of distinct texts with at most ``sample_bytes``, a third of
+    that toxic. Null labels are ignored, and a text that is labelled both ways is toxic.
     """
     texts = one_row_per_id(texts_of(docs))
     toxic = labels.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic")).dropna()
     size = (F.octet_length("text") + BYTES_PER_ROW).cast("long").alias("size")
     labelled, measured = measured_checkpoint(
-        texts.select("doc_id", size, F.xxhash64("doc_id").alias("lot")).join(toxic, "doc_id"),
+        compact(
+            texts.select("doc_id", size, F.xxhash64("text").alias("lot")).join(toxic, "doc_id")
+        ),
         toxic_share=F.avg(F.col("toxic").cast("int")),
     )
     room = F.when(F.col("toxic"), sample_bytes // 3).otherwise(2 * sample_bytes // 3)
-    in_line = sums_before(
-        labelled.where(F.col("size") <= room), ["lot", "doc_id"], ["toxic"], before=F.col("size")
-    )
+    distinct = first_per_key(labelled.where(F.col("size") <= room), ["toxic", "lot"], ["doc_id"])
+    in_line = sums_before(distinct, ["lot"], ["toxic"], before=F.col("size"))
     chosen = in_line.where(F.col("before") + F.col("size") <= room).select("doc_id", "toxic")
     sample = texts.join(F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id")
     return fit_model(

@@ -2,14 +2,16 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.operators.dedupe import first_per_key
+from stationlake.operators.joins import Lookup
 from stationlake.operators.merges import absent_rows
 from stationlake.operators.rollups import both_grains
-from stationlake.operators.sequences import number_rows
+from stationlake.operators.sequences import sums_before
 from stationlake.plans.rollups.refresh import last_load_seq, readings_near, refresh_rollups
 from stationlake.schemas import (
     HISTORY_RESPONSES,
@@ -18,7 +20,7 @@ from stationlake.schemas import (
     WEATHER_HOURLY,
     WEATHER_RAW,
 )
-from stationlake.session import alongside, run_together
+from stationlake.session import alongside
 from stationlake.sources.field_maps import HISTORY_FIELDS
 from stationlake.sources.payloads import as_json_files, observations, read_payload_folder
 from stationlake.sources.tables import lake_copy, read_spread
@@ -30,34 +32,50 @@ from stationlake.storage.table import Batch, Table
 QUARANTINES = {"response_id": "history_quarantine", "file_path": "history_file_quarantine"}
 
 
-def append_readings(raw: Table, readings: DataFrame, origin: str = "response_id") -> range:
-    """Append observations in the order of their arrival, and return the ``load_seq`` they got."""
+class Loaded(NamedTuple):
+    """How many rows a load added; they are those from ``first_load_seq`` on."""
+
+    first_load_seq: int
+    rows: int
+
+
+def arrival_offsets(batch: Batch, origin: str = "response_id") -> Lookup:
+    """For each payload of a batch, the number of elements in the payloads before it."""
+    sizes = batch.rows.groupBy(origin).agg((F.max("position") + 1).alias("elements"))
+    return Lookup(sums_before(sizes, [origin], offset=F.col("elements")).select(origin, "offset"))
+
+
+def append_readings(raw: Table, readings: DataFrame, offsets: Lookup) -> Loaded:
+    """Append observations, numbered in the order of their arrival without being sorted.
+
+    An element that is not stored leaves a gap in the numbers.
+    """
     first = (last_load_seq(raw) or 0) + 1
-    count = raw.append(number_rows(readings, [origin, "position"], "load_seq", first))
-    return range(first, first + count)
+    placed = offsets.join(readings, offsets.rows.columns[:1])
+    load_seq = first + F.col("offset") + F.col("position")
+    return Loaded(first, raw.append(placed.withColumn("load_seq", load_seq)))
 
 
-def store_observations(lake: Lake, batch: Batch, origin: str = "response_id") -> range:
+def store_observations(lake: Lake, batch: Batch, origin: str = "response_id") -> Loaded:
     """Quarantine a batch's rejects and add its new station times to the raw table.
 
     Stored rows never change, and among new copies the first to arrive wins.
     """
-    raw = lake.table(WEATHER_RAW)
-    firsts = first_per_key(accepted(batch.rows), raw.key, [origin, "position"])
-    new = absent_rows(readings_near(raw, batch), firsts, raw.key)
-    loaded, _ = run_together(
-        lake.spark,
-        lambda: append_readings(raw, new, origin),
-        lambda: quarantine(lake, QUARANTINES[origin], batch.rows, [origin, "position"]),
-    )
-    return loaded
+    raw, arrival = lake.table(WEATHER_RAW), [origin, "position"]
+    with (
+        alongside(lake.spark, lambda: arrival_offsets(batch, origin)) as offsets,
+        alongside(lake.spark, lambda: quarantine(lake, QUARANTINES[origin], batch.rows, arrival)),
+    ):
+        firsts = first_per_key(accepted(batch.rows), raw.key, arrival)
+        new = absent_rows(readings_near(raw, batch), firsts, raw.key)
+        return append_readings(raw, new, offsets.result())
 
 
 @contextmanager
 def loaded_history(
     lake: Lake, data_dir: str, payload_dir: str | None = None
-) -> Iterator[tuple[Batch, range]]:
-    """Load the history payloads; yield them as a staged batch, and the new rows' ``load_seq``."""
+) -> Iterator[tuple[Batch, Loaded]]:
+    """Load the history payloads; yield them as a staged batch, and what the load added."""
     spark = lake.spark
     if payload_dir is None:
         responses = read_spread(spark, data_dir, HISTORY_RESPONSES)
@@ -88,7 +106,7 @@ def history_load(
     lake = open_lake(spark, lake_dir)
     with loaded_history(lake, data_dir, payload_dir) as (batch, loaded):
         stored = lake.table(WEATHER_RAW).read(batch.partitions)
-    return stored.where(F.col("load_seq") >= loaded.start).drop("load_seq")
+    return stored.where(F.col("load_seq") >= loaded.first_load_seq).drop("load_seq")
 
 
 def history_refresh(

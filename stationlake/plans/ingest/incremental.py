@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stationlake.operators.dedupe import first_per_key
 from stationlake.operators.joins import Lookup
 from stationlake.operators.merges import absent_rows, union_batches
-from stationlake.plans.ingest.history import append_readings
+from stationlake.plans.ingest.history import append_readings, arrival_offsets
 from stationlake.plans.rollups.refresh import last_load_seq, loaded_after
 from stationlake.schemas import HISTORY_RESPONSES, LOAD_MARKS, WEATHER_RAW
 from stationlake.session import alongside
@@ -58,8 +58,8 @@ def load_delta(raw: Table, batch: Batch, marks: Lookup, overlap_seconds: int) ->
     span = offered.where("in_delta").agg(F.min("epoch"), F.max("epoch")).first()
     stored = raw.read().where(F.col("epoch").between(*span))
     overlap = against_marks(stored.select(*DELTA_KEY)).where("in_delta")
-    loaded = append_readings(raw, absent_rows(overlap, delta, DELTA_KEY))
-    inserted = raw.read(batch.partitions).where(F.col("load_seq") >= loaded.start)
+    loaded = append_readings(raw, absent_rows(overlap, delta, DELTA_KEY), arrival_offsets(batch))
+    inserted = raw.read(batch.partitions).where(F.col("load_seq") >= loaded.first_load_seq)
     return checkpoint(_load_report(marks.rows, offered, inserted))
 
 

@@ -103,7 +103,7 @@ class _Steps:
             return Progress(0)
         parsed = observations(zone.read(deliveries), HISTORY_FIELDS, "response_id")
         with raw.staged(parsed) as batch:
-            return Progress(len(store_observations(self.lake, batch)), deliveries[-1])
+            return Progress(store_observations(self.lake, batch).rows, deliveries[-1])
 
     def load_recent(self, _: int | None) -> Progress:
         files = choose_day_files(self.lake.spark, self.data_dir, self.as_of)

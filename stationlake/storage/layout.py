@@ -11,15 +11,10 @@ from stationlake.schemas import TableSpec
 
 @dataclass(frozen=True)
 class Layout:
-    """The calendar period that dated tables are cut by, and the bucket count of the others.
-
-    With many partitions, rows are ``gathered`` by a shuffle before they are written. Otherwise
-    every task would leave a small file in every partition.
-    """
+    """The calendar period that dated tables are cut by, and the bucket count of the others."""
 
     period: Literal["day", "month", "year"]
     buckets: int
-    gathered: bool
 
     def partition_name(self, spec: TableSpec) -> str:
         return f"part_{self.period}" if spec.dated_by else f"part_of_{self.buckets}"
@@ -39,9 +34,9 @@ class Layout:
         return F.coalesce(numbers[self.period], F.lit(0))
 
 
-YEARLY = Layout("year", buckets=1, gathered=False)
-MONTHLY = Layout("month", buckets=8, gathered=False)
-DAILY = Layout("day", buckets=256, gathered=True)
+YEARLY = Layout("year", buckets=1)
+MONTHLY = Layout("month", buckets=8)
+DAILY = Layout("day", buckets=256)
 
 LAYOUTS = (DAILY, MONTHLY, YEARLY)
 

@@ -129,10 +129,9 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, path: str) -> int:
         columns = [f"cast(`{name}` as {kind}) `{name}`" for name, kind in self.spec.columns.items()]
         placed = rows.selectExpr(*columns).withColumn(self.partition_name, self.partition)
-        if self.layout.gathered:
-            # Unlike repartitioning, rebalancing spreads a large partition over many tasks.
-            placed = placed.hint("rebalance", self.partition_name)
-        placed, observation = folders.observed(placed)
+        # Without a shuffle every task would leave a small file in every partition. Unlike
+        # repartitioning, rebalancing spreads a large partition over many tasks.
+        placed, observation = folders.observed(placed.hint("rebalance", self.partition_name))
         writer = isolated(placed.sortWithinPartitions(self.partition_name, *self.key).write)
         writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode, self.partition_name)
         return observation.get["rows"]

@@ -81,7 +81,7 @@ def test_history_is_loaded_once_and_rejects_are_kept(spark, history_dir, lake):
     inserted = jobs.history_load(spark, history_dir, lake_dir=lake.root)
     assert tuples(inserted, "station_id", "avg_temp") == [("S", 3), ("s", 6)]
     assert jobs.history_load(spark, history_dir, lake_dir=lake.root).isEmpty()
-    assert tuples(stored(lake, "weather_raw"), "load_seq", "avg_temp") == [(1, 1), (2, 3), (3, 6)]
+    assert tuples(stored(lake, "weather_raw"), "load_seq", "avg_temp") == [(1, 1), (3, 3), (7, 6)]
     assert tuples(stored(lake, "history_quarantine"), "response_id", "position", "reason") == [
         (2, 1, "not_an_object"),
         (3, -1, "unreadable_file"),

@@ -14,9 +14,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.llm.corpus import WHITE_SPACE, one_row_per_id, sums_before, whole_text
+from stationlake.llm.corpus import WHITE_SPACE, one_row_per_id, whole_text
 from stationlake.operators.joins import Lookup, lookup_join
-from stationlake.operators.sequences import number_rows
+from stationlake.operators.sequences import number_rows, sums_before
 from stationlake.storage.folders import checkpoint, compact, measured_checkpoint
 
 # The fractional part of the golden ratio. Decimals keep its multiples exact for any slot.

@@ -27,7 +27,7 @@ class Ledger:
         return self._spark.read.schema(self._ddl).parquet(self._path)
 
     def append(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self._path)
+        rows.hint("rebalance").write.mode("append").parquet(self._path)
 
     def pending(
         self, contents: DataFrame, digests: DataFrame, versions: list[str], versions_done: Column

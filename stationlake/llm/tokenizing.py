@@ -111,8 +111,9 @@ class _WordEncoder:
         order = np.argsort(hashes)
         words, hashes = words.take(order).cast(pa.string()), hashes[order]
         places = np.searchsorted(self._sorted_hashes, hashes)
-        entries = self._entries[places]
-        new = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
+        entries, known = self._entries[places], self._sorted_hashes[places] == hashes
+        known[known] = pc.equal(self._words.take(entries[known]), words.filter(known))
+        new = np.flatnonzero(~known)
         entries[new] = len(self._words) + np.arange(len(new))
         new_words = words.take(new)
         ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])

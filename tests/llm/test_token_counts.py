@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -38,6 +40,15 @@ def test_ids_do_not_depend_on_the_words_remembered(monkeypatch, memory):
         assert tokenizer.encode(pa.array(texts)).to_pylist() == list(map(encode, texts))
 
 
+def test_a_long_remembered_word_is_not_copied_for_every_new_one():
+    tokenizer = TokenizerFile.read(tokenizer_path(WORD_BPE))
+    tokenizer = replace(tokenizer, version="with an empty memory")
+    tokenizer.encode(pa.array([letter * 20_000 for letter in "abcdefgh"]))
+    peak = pa.default_memory_pool().max_memory()
+    tokenizer.encode(pa.array([prose(0, 100_000)]))
+    assert pa.default_memory_pool().max_memory() < peak + 100 * 2**20
+
+
 def test_only_distinct_misses_are_added_to_the_cache(spark, tmp_path):
     cache = str(tmp_path / "cache")
 

@@ -50,8 +50,7 @@ def write_rollups(rollups: Mapping[Table, Rollup], readings: DataFrame) -> dict[
     """Upsert the rollups of whole station-days of readings, and return how many rows each had."""
 
     def write(table: Table) -> int:
-        rows = rollups[table](readings)
-        return table.upsert(rows) if table.exists() else table.create(rows)
+        return table.upsert(rollups[table](readings))
 
     counts = run_together(readings.sparkSession, *[partial(write, table) for table in rollups])
     return dict(zip(rollups, counts, strict=True))

@@ -184,8 +184,8 @@ class Table:
 
     def upsert(self, rows: DataFrame) -> int:
         """Let each row replace the stored row of its key, or add it. Keys must not repeat."""
-        if not self.exists():
-            return self.append(rows)
+        if not folders.matches_anything(self.spark, self.path):
+            return self.create(rows)
         return self.merge(rows, partial(merges.upsert_rows, keys=self.key))
 
     def merge_columns(self, rows: DataFrame) -> int:

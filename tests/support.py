@@ -66,6 +66,15 @@ def observation(station: str, local_time: str, temp: Any = None, **fields: Any)
     return {"stationID": station, "obsTimeLocal": local_time, "imperial": imperial, **fields}
 
 
+def answer(*observations: Any) -> dict:
+    """A history response that holds the observations."""
+    return {"alias": "a", "file_name": "f", "status": 200, "body": body(*observations)}
+
+
+def reading(station: str | None, time: str | None, temp: Any = None, **more: Any) -> dict:
+    return {"station_id": station, "local_time": time and wall(time), "avg_temp": temp, **more}
+
+
 def _arrow_table(ddl: str, rows: Iterable[Row]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(ddl)))
 

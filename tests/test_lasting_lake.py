@@ -16,8 +16,9 @@ from stationlake.storage.table import Table
 from stationlake.streaming import dashboard
 from tests.support import (
     Stopped,
-    body,
+    answer,
     observation,
+    reading,
     records,
     stop,
     stored,
@@ -30,14 +31,6 @@ NINE, TEN, ELEVEN = (f"2024-03-12 {hour:02}:00:00" for hour in (9, 10, 11))
 LAST_YEAR = "2023-03-05 08:00:00"
 
 
-def reading(station, time, temp=None, **more):
-    return {"station_id": station, "local_time": time and wall(time), "avg_temp": temp, **more}
-
-
-def answer(*observations, **more):
-    return {"alias": "a", "file_name": "f", "status": 200, "body": body(*observations), **more}
-
-
 @pytest.mark.parametrize(
     ("period", "limit"), [("day", -1), ("month", DEFAULT_BROADCAST_LIMIT), ("year", -1)]
 )

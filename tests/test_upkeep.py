@@ -14,6 +14,7 @@ from tests.support import (
     data_files,
     json_report,
     parquet_report,
+    reading,
     report_files,
     stored,
     tuples,
@@ -23,10 +24,6 @@ from tests.support import (
 SPRING_GAP = "2024-03-10 02:00:00"
 
 
-def reading(station, time, **more):
-    return {"station_id": station, "local_time": time and wall(time), **more}
-
-
 @pytest.fixture
 def mixed_stations(tables):
     rows = [reading(station, "2024-03-01") for station in ("S", "s", None, None)]

@@ -5,8 +5,7 @@ from datetime import timedelta
 from stationlake import jobs
 from stationlake.schemas import WEATHER_RAW
 from tests.event_log import EventLog
-from tests.support import data_files, epoch, observation, wall, write_rows
-from tests.test_lasting_lake import answer
+from tests.support import answer, data_files, epoch, observation, wall, write_rows
 
 START = "2023-01-01 00:00:00"
 # Three stations report every six hours for a year.

@@ -8,9 +8,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from stationlake import jobs
-from tests.support import epoch, observation, parquet_report, records, tuples, utc, wall
-from tests.test_lasting_lake import ELEVEN, LAST_YEAR, TEN, answer, reading
-
+from tests.support import (
+    answer,
+    epoch,
+    observation,
+    parquet_report,
+    reading,
+    records,
+    tuples,
+    utc,
+    wall,
+)
+
+TEN, ELEVEN, LAST_YEAR = "2024-03-12 10:00:00", "2024-03-12 11:00:00", "2023-03-05 08:00:00"
 NOW = epoch("2024-03-12 20:00")
 HOUR = 3600
 

@@ -53,7 +53,7 @@ def _tidy_raw(lake: Lake, doomed: Column) -> None:
         lake.spark,
         lambda: raw.partitions_of(raw.read().where(doomed | keyless | unfilled)),
         lambda: raw.partitions_of(copies.where(F.col("count") > 1)),
-        lambda: lake.table(RAW_WITHOUT_KEY).insert_absent(raw.read().where(keyless)),
+        lambda: lake.table(RAW_WITHOUT_KEY).insert_absent(raw.read().where(keyless & ~doomed)),
     )
     if with_repeats:
         distrust(lake, WEATHER_HOURLY, HOURLY_SOLAR, WEATHER_DAILY)

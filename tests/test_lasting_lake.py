@@ -196,6 +196,7 @@ def test_upkeep_changes_the_lake_in_place_and_survives_a_stop(spark, tables, lak
         reading("S", TEN, 30.0),
         reading(None, TEN),
         reading("gone", LAST_YEAR),
+        reading("gone", None),
     ]
     data_dir = tables(weather_raw=raw, history_responses=[])
     jobs.history_refresh(spark, data_dir, lake_dir=lake.root)

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -264,3 +265,41 @@ def test_rejects_are_counted_by_reason(spark, tables):
         ("history", "no_valid_time", 1, 2, 0.25),
         ("history", "not_an_object", 1, 2, 0.25),
     ]
+
+
+def test_only_the_first_observation_of_an_answered_poll_is_current(spark, tables):
+    poll = answer(observation("S", TEN, 50), observation("T", TEN, 60)) | {"endpoint": "current"}
+    data_dir = tables(live_responses=[poll, poll | {"status": 503}, poll | {"endpoint": "day"}])
+    current = jobs.current_conditions(spark, data_dir)
+    assert tuples(current, "expired", "station_id", "temp") == [
+        (False, "S", 50),
+        (True, None, None),
+    ]
+
+
+def test_a_chunk_is_pending_until_a_response_fills_it(spark, tables):
+    data_dir = tables(
+        station_registry=[{"station_key": "pws:S"}],
+        history_responses=[
+            answer(observation("S", TEN)) | {"file_name": "S_20230313_20230412.json"},
+            answer() | {"file_name": "S_20230413_20230513.json"},
+        ],
+    )
+    pending = tuples(jobs.history_backfill_pending(spark, data_dir), "chunk_end", "attempts")
+    assert (len(pending), pending[0], pending[-1]) == (
+        11, (date(2023, 5, 13), 1), (date(2024, 3, 12), 0)
+    )
+
+
+def test_recent_observations_begin_six_hours_ago(spark, tables):
+    reports = [{"icaoId": "q", "obsTime": NOW - age, "windSpeedKt": 10} for age in (21_600, 21_601)]
+    data_dir = tables(airport_reports=[{"payload": json.dumps(report)} for report in reports])
+    recent = jobs.recent_si_observations(spark, data_dir)
+    assert tuples(recent, "row_id", "station_id", "wind_mps") == [(1, "Q", pytest.approx(5.14444))]
+
+
+def test_regions_rank_by_revenue_and_then_by_name(spark, tables):
+    sales = [(None, 2), ("west", 1), ("west", 1), ("West", 2), ("East", None), ("North", 3)]
+    rows = [{"region": region, "total_sale": total and Decimal(total)} for region, total in sales]
+    ranking = tuples(jobs.sales_by_region(spark, tables(equipment_sales=rows)))
+    assert [region for _, region, _ in ranking] == ["North", "West", "west", None, "East"]

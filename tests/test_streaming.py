@@ -14,11 +14,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stationlake import jobs, schemas
 from stationlake.crosscheck import duckdb_sql
+from stationlake.storage.table import Table
+from stationlake.streaming import staleness
 from tests.support import (
+    Stopped,
     assert_same_table,
     body,
     duckdb_result,
     epoch,
+    frame,
     observation,
     stop,
     stored,
@@ -189,3 +193,22 @@ def test_late_readings_split_and_withdraw_alerts(spark, tables, lake, tmp_path):
     assert alerts_after(12) == [30, 12, 12, 4]
     assert alerts_after(8) == [30, 12]
     assert alerts_after(as_of="2024-03-12 20:00:01") == [30, 12, 4, None]
+
+
+def test_alerts_survive_a_stop_between_their_two_tables(spark, tables, lake):
+    def readings_at(*hours_ago):
+        rows = [("S", NOW - hours * HOUR) for hours in hours_ago]
+        return frame(spark, "station_id string, epoch bigint", rows)
+
+    def only_the_log(table, rows, upsert=Table.upsert):
+        return upsert(table, rows) if table.spec is staleness.ALERT_LOG else stop()
+
+    staleness.update_alerts(lake, readings_at(40, 20))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Table, "upsert", only_the_log)
+        staleness.update_alerts(lake, readings_at(50, 30, 10))
+    staleness.update_alerts(lake, readings_at(50, 30, 10))
+    alerts = jobs.stream_staleness_alerts(spark, tables(), lake_dir=lake.root)
+    ends = itertools.chain(*tuples(alerts, "last_seen_utc", "recovered_utc"))
+    hours_ago = [time and (NOW - time.timestamp()) / HOUR for time in ends]
+    assert hours_ago == [50, 40, 40, 30, 30, 20, 20, 10, 10, None]

@@ -60,6 +60,13 @@ def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), offsets - offsets[0]
 
 
+def joined_lists(lists: pa.ListArray, indexes: pa.ListArray) -> pa.ListArray:
+    """For each row of ``indexes``, the lists that it names, one after the other."""
+    flat, offsets = from_lists(indexes)
+    named = lists.take(flat)
+    return to_lists(named.values, named.offsets.take(offsets))
+
+
 def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """Each row's values as the bytes that they have in memory."""
     byte_offsets = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]

@@ -1,11 +1,11 @@
 """Byte-level BPE encoding and decoding of a corpus.
 
-Each task gathers the distinct words of a block of some thousand documents and replays the merges
-over all of them together. No text is shuffled. Ids are little-endian unsigned 32-bit numbers,
-packed into one binary value for each document.
+Spark gathers the distinct words of the corpus in parts. The merges are replayed over all words of a
+part together, and the words' ids are sent back to the texts. Ids are little-endian unsigned 32-bit
+numbers, packed into one binary value for each document.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -16,10 +16,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.llm.arrays import from_binary, from_lists, to_binary, to_lists
-from stationlake.llm.corpus import texts_of
+from stationlake.llm.arrays import from_binary, from_lists, joined_lists, to_binary, to_lists
 from stationlake.llm.merge_replay import Ranks, replay_merges
-from stationlake.llm.runtime import BLOCK_BYTES, Columns, map_batches, map_texts
+from stationlake.llm.runtime import Columns, map_batches
+from stationlake.llm.vocabulary import Sharding, encode_by_vocabulary
 from stationlake.llm.words import IS_SPACE, byte_set
 
 # The pattern that cuts a text into the words within which the rank files merge.
@@ -58,35 +58,34 @@ def _words(chunks: pa.Array) -> pa.ListArray:
     return pa.concat_arrays([pa.array(words, pa.list_(pa.string())) for words in matches])
 
 
-def _encode_parts(parts: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
-    """Join the ids of each row's parts; ``encode`` is given every distinct part once."""
-    distinct = parts.values.dictionary_encode()
-    by_part = encode(distinct.dictionary).take(distinct.indices)
-    return to_lists(by_part.values, by_part.offsets.take(parts.offsets))
+def split_texts(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct matches of the split pattern, and each text as a list of indexes into them."""
+    chunks = _chunks(texts)
+    distinct_chunks = chunks.values.dictionary_encode()
+    words = _words(distinct_chunks.dictionary)
+    distinct_words = words.values.dictionary_encode()
+    return distinct_words.dictionary.cast(pa.binary()), joined_lists(
+        to_lists(distinct_words.indices, words.offsets),
+        to_lists(distinct_chunks.indices, chunks.offsets),
+    )
 
 
-def _encode_words(words: pa.Array, ranks: Ranks) -> pa.ListArray:
+def encode_words(words: pa.BinaryArray, ranks: Ranks) -> pa.ListArray:
     """A word that is a token becomes that token, even if no merges lead to it."""
-    token = pc.index_in(words.cast(pa.binary()), ranks.tokens)
-    merged = replay_merges(pc.if_else(token.is_valid(), "", words), ranks)
+    token = pc.index_in(words, ranks.tokens)
+    merged = replay_merges(pc.if_else(token.is_valid(), b"", words), ranks)
     return pc.if_else(token.is_valid(), to_lists(token, np.arange(len(words) + 1)), merged)
 
 
-def encode_texts(texts: pa.Array, ranks: Ranks) -> pa.BinaryArray:
-    def encode_chunks(chunks: pa.Array) -> pa.ListArray:
-        return _encode_parts(_words(chunks), lambda words: _encode_words(words, ranks))
-
-    ids, offsets = from_lists(_encode_parts(_chunks(texts), encode_chunks))
-    return to_binary(ids.astype("<i4", copy=False), offsets)
-
-
 def decode_ids(packed: pa.Array, ranks: Ranks) -> pa.BinaryArray:
     ids, offsets = from_binary(packed)
     data, token_offsets = from_binary(ranks.tokens.take(ids.view("<u4")))
     return to_binary(data, token_offsets[offsets // 4])
 
 
-def encode_documents(docs: DataFrame, ranks_path: str, also_decode: bool = False) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, ranks_path: str, also_decode: bool = False, sharding: Sharding | None = None
+) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` for every row, and on request the ``decoded`` bytes.
 
     Strings that look like special tokens are ordinary text. A null or empty text has no ids.
@@ -94,14 +93,17 @@ def encode_documents(docs: DataFrame, ranks_path: str, also_decode: bool = False
     """
     file = Path(ranks_path).read_bytes()
 
-    def encode(block: pa.RecordBatch) -> Columns:
-        ranks = _parse_ranks(file)
-        ids = encode_texts(block["text"], ranks)
-        columns = {"n_tokens": pc.divide(pc.binary_length(ids), 4), "ids": ids}
-        return columns | ({"decoded": decode_ids(ids, ranks)} if also_decode else {})
+    def encode(words: pa.Array) -> pa.ListArray:
+        return encode_words(words, _parse_ranks(file))
+
+    def finish(by_text: pa.ListArray) -> Columns:
+        ids, offsets = from_lists(by_text)
+        packed = to_binary(ids.astype("<i4", copy=False), offsets)
+        decoded = {"decoded": decode_ids(packed, _parse_ranks(file))} if also_decode else {}
+        return {"n_tokens": np.diff(offsets), "ids": packed, **decoded}
 
     ddl = "doc_id long, n_tokens long, ids binary" + (", decoded binary" if also_decode else "")
-    return map_texts(texts_of(docs), encode, ddl, 2 * BLOCK_BYTES)
+    return encode_by_vocabulary(docs, split_texts, encode, finish, ddl, sharding or Sharding())
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:

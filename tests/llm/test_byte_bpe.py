@@ -9,9 +9,17 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
-from stationlake.llm.byte_bpe import SPLIT_PATTERN, decode_documents, encode_documents, encode_texts
+from stationlake.llm.arrays import joined_lists
+from stationlake.llm.byte_bpe import (
+    SPLIT_PATTERN,
+    decode_documents,
+    encode_documents,
+    encode_words,
+    split_texts,
+)
 from stationlake.llm.merge_replay import Ranks
 from stationlake.llm.tokenizing import tokenizer_path
+from stationlake.llm.vocabulary import Sharding
 from tests.llm.corpora import documents, odd_rows
 from tests.support import assert_same_rows, tuples
 
@@ -29,7 +37,9 @@ def library_encoder(file):
 
 
 def assert_encoded_like_the_library(texts, file):
-    encoded = encode_texts(pa.array(texts), Ranks(file)).to_pylist()
+    words, outline = split_texts(pa.array(texts))
+    by_text = joined_lists(encode_words(words, Ranks(file)), outline).to_pylist()
+    encoded = [np.array(ids, "<u4").tobytes() for ids in by_text]
     assert encoded == list(map(library_encoder(file), texts))
 
 
@@ -58,13 +68,21 @@ def test_vocabularies_whose_merges_create_lower_ranks(seed):
     assert_encoded_like_the_library(texts, file)
 
 
-def test_documents_are_encoded_and_decoded(spark):
+@pytest.mark.parametrize("sharding", [None, Sharding(block_bytes=2, volume_parts=3)])
+def test_documents_are_encoded_and_decoded(spark, sharding):
     path = tokenizer_path(RANK_FILE)
     encode = library_encoder(Path(path).read_bytes())
     texts = [(row[0], row[1] or "") for row in odd_rows()]
-    encoded = encode_documents(documents(spark, odd_rows()), path, also_decode=True)
+    docs = documents(spark, odd_rows())
+    encoded = encode_documents(docs, path, also_decode=True, sharding=sharding)
     assert_same_rows(
         tuples(encoded),
         [(i, len(encode(text)) // 4, encode(text), text.encode()) for i, text in texts],
     )
     assert_same_rows(tuples(decode_documents(encoded, path)), [(i, t.encode()) for i, t in texts])
+
+
+def test_a_corpus_without_words(spark):
+    docs = documents(spark, [(1, None), (2, ""), (None, "")])
+    encoded = encode_documents(docs, tokenizer_path(RANK_FILE), also_decode=True)
+    assert_same_rows(tuples(encoded), [(doc_id, 0, b"", b"") for doc_id in (1, 2, None)])

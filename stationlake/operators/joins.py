@@ -5,7 +5,15 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    DataType,
+    MapType,
+    StringType,
+    StructType,
+    VariantType,
+)
 
 from stationlake.storage.folders import checkpoint, compact, measured_checkpoint, observed
 
@@ -24,6 +32,15 @@ def _row_bytes(rows: DataFrame) -> Column:
     return size
 
 
+def _has_hash(kind: DataType) -> bool:
+    """Spark hashes neither maps nor variants, nor anything that holds one."""
+    if isinstance(kind, StructType):
+        return all(_has_hash(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _has_hash(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)
+
+
 class Lookup:
     """A lookup table that has been computed and measured, ready to be joined.
 
@@ -94,8 +111,9 @@ def salted_join(
         marked = rows.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
         return marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
 
+    hashed = [field.name for field in facts.schema if _has_hash(field.dataType)]
     # The salt is not random, so a retried task sends each row where it went the first time.
-    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts)
+    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashed), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     joined = salted(facts, one_salt).join(salted(lookup, every_salt), [*on, "_salt"], how)
     return joined.drop("_salt")

@@ -172,6 +172,14 @@ def test_a_salted_join_equals_a_plain_one(spark, without_broadcasts, how):
     assert tuples(salted) == tuples(facts.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("value", ["map('k', id)", "struct(map('k', id))", "parse_json('[1]')"])
+def test_a_salted_join_carries_columns_that_have_no_hash(spark, without_broadcasts, value):
+    facts = spark.range(30).selectExpr("id % 2 AS key", f"{value} AS extra")
+    joined = lookup_join(facts, spark.range(1).toDF("key"), ["key"])
+    expected = facts.where("key = 0").select(F.to_json("extra"))
+    assert tuples(joined.select(F.to_json("extra"))) == tuples(expected)
+
+
 def test_a_hot_key_is_spread_over_tasks(spark, without_broadcasts, configure):
     configure("spark.sql.adaptive.enabled", "false")
     facts = spark.range(30_000).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))

@@ -7,6 +7,7 @@ A text's score is a logistic function of the highest margins among all its words
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,7 @@ ERROR_COST = 4.0
 DISGUISED_SHARE = 0.02
 WORST_ONLY_SHARE = 0.25
 BYTES_PER_ROW = 64
+SENTENCES_AT_ONCE = 2**14
 
 
 class _PlainWords:
@@ -128,10 +130,13 @@ def _witnesses(
     words: _PlainWords, values: np.ndarray, least: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The sentences that have a word valued above ``least``, and the highest such word of each."""
-    places = np.flatnonzero((values > least)[words.ids])
-    sentences = words.offsets.searchsorted(places, "right") - 1
-    best, _ = _highest(values[words.ids[places]], sentences, 1)
-    return sentences[best], words.ids[places[best]]
+    eligible, found = values > least, []
+    for start, stop in pairwise([*words.offsets[::SENTENCES_AT_ONCE], len(words.ids)]):
+        places = start + np.flatnonzero(eligible[words.ids[start:stop]])
+        sentences = words.offsets.searchsorted(places, "right") - 1
+        best, _ = _highest(values[words.ids[places]], sentences, 1)
+        found.append((sentences[best], words.ids[places[best]]))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 @dataclass(frozen=True)
@@ -161,6 +166,9 @@ def fit_model(
     text_of_sentence = pc.list_parent_indices(sentences).to_numpy()
     words = _PlainWords(sentences.flatten())
     text_offsets = words.offsets[sentences.offsets]
+    # Arrow would keep the memory that the splitting used, while the rest of the fit is in numpy.
+    del sentences
+    pa.default_memory_pool().release_unused()
 
     evidence = _evidence(words, text_offsets, toxic)
     found, witnesses = _witnesses(words, evidence, 1)

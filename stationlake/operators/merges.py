@@ -2,6 +2,9 @@
 
 The stored row wins (``absent_rows``), the new row wins (``upsert_rows``), or the new columns
 win (``merge_columns``). A batch must hold each key once; ``dedupe`` sees to that.
+
+Keys are never broadcast here. Spark would judge their size by their files, in which sorted keys
+take a hundredth of the memory that they need on the driver.
 """
 
 from collections.abc import Iterable, Sequence
@@ -16,19 +19,37 @@ def union_batches(batches: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), batches)
 
 
+def _distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(*keys).distinct().hint("merge")
+
+
+def present_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of the batch whose key is stored."""
+    return batch.join(_distinct_keys(stored, keys), list(keys), "left_semi")
+
+
 def absent_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of the batch whose key is not stored.
 
     Stored keys are made distinct first, so a much repeated one cannot skew the join.
     """
-    return batch.join(stored.select(*keys).distinct(), list(keys), "left_anti")
+    return batch.join(_distinct_keys(stored, keys), list(keys), "left_anti")
 
 
-def upsert_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace stored rows whole and add the rows with new keys. Null is a key value like any."""
+def _match_stored(stored: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     replaced = batch.select(*[F.col(key).alias(f"_new_{key}") for key in keys])
     same_key = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in keys]
-    return stored.join(replaced, same_key, "left_anti").union(batch.select(*stored.columns))
+    return stored.join(replaced.hint("merge"), same_key, how)
+
+
+def replaced_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that an upsert of the batch replaces."""
+    return _match_stored(stored, batch, keys, "left_semi")
+
+
+def upsert_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace stored rows whole and add the rows with new keys. Null is a key value like any."""
+    return _match_stored(stored, batch, keys, "left_anti").union(batch.select(*stored.columns))
 
 
 def merge_columns(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

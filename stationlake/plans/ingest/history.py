@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationlake.operators.dedupe import first_per_key
 from stationlake.operators.joins import Lookup
-from stationlake.operators.merges import absent_rows
+from stationlake.operators.merges import absent_rows, present_rows
 from stationlake.operators.rollups import both_grains
 from stationlake.operators.sequences import sums_before
 from stationlake.plans.rollups.refresh import last_load_seq, readings_near, refresh_rollups
@@ -125,7 +125,7 @@ def history_refresh(
         refresh_rollups(lake)
     from_raw = lake.table(HOURLY_SOLAR).read().withColumn("date", F.to_date("hour"))
     hourly, daily = (
-        table.read().join(from_raw, table.key, "left_semi")
+        present_rows(from_raw, table.read(), table.key)
         for table in map(lake.table, (WEATHER_HOURLY, WEATHER_DAILY))
     )
     return both_grains(hourly, daily)

@@ -206,9 +206,8 @@ class Table:
         version = F.struct(*order_by)
         stored = self.read(batch.partitions).select(*self.key, version.alias("_stored"))
         wins = F.isnull("_stored") | (version < F.col("_stored"))
-        winners, measured = folders.measured_checkpoint(
-            firsts.join(stored, self.key, "left").where(wins), overtaking=F.count("_stored")
-        )
+        winning = firsts.join(stored.hint("merge"), self.key, "left").where(wins)
+        winners, measured = folders.measured_checkpoint(winning, overtaking=F.count("_stored"))
         write = self.upsert if measured["overtaking"] else self.append
         write(winners)
 

@@ -2,6 +2,7 @@
 
 import io
 import json
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -40,5 +41,12 @@ class EventLog:
                 if f'{kind}"'.encode() in line[:120]:
                     yield json.loads(line)
 
+    def exchanged(self, exchange: str) -> list[set[str]]:
+        """The columns of each ``Exchange`` or ``BroadcastExchange`` that was planned."""
+        plans = [*self.events("SQLExecutionStart"), *self.events("SQLAdaptiveExecutionUpdate")]
+        node = re.compile(rf"\(\d+\) {exchange}\nInput \[\d+\]: (.*)")
+        inputs = node.findall("\n".join(plan["physicalPlanDescription"] for plan in plans))
+        return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
     def task_total(self, group: str, metric: str) -> int:
         return sum(event["Task Metrics"][group][metric] for event in self.events("TaskEnd"))

@@ -20,6 +20,7 @@ from stationlake.sources.rollups import STORED, read_rollup, read_summary_hours
 from stationlake.sources.tables import lake_copy
 from stationlake.storage.exports import JSON_OPTIONS
 from stationlake.storage.lake import Lake, open_lake
+from stationlake.storage.places import only_places, with_places
 
 # One row per finished refresh, with the time that it was made for.
 CACHE_GENERATIONS = TableSpec(
@@ -162,7 +163,11 @@ def refresh_cache(lake: Lake, as_of: datetime) -> int:
     generation = last.generation + 1 if last else 1
     responses = union_batches([cache.no_rows(), *answers]).fillna({"metric": ALL_METRICS})
     stamped = responses.withColumns({"etag": F.md5("body"), "generation": F.lit(generation)})
-    cache.upsert(absent_rows(cache.read(), stamped, [*CACHE_KEY, "etag"]))
+    with cache.staged(stamped) as batch:
+        # Answers are compared by their tags, so no body is shuffled for that.
+        placed = with_places(batch.rows)
+        changed = only_places(placed, absent_rows(cache.read(), placed, [*CACHE_KEY, "etag"]))
+        cache.upsert_batch(cache.as_batch(changed))
     record = lake.spark.range(1, numPartitions=1).select(F.lit(generation), wall_time(as_of))
     generations.append(record.toDF(*CACHE_GENERATIONS.columns))
     cache.record_progress(rolled_up)

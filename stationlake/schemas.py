@@ -9,13 +9,15 @@ class TableSpec:
     """A table's name, its columns with their SQL types, its key, and the column that dates it.
 
     Tables with a ``dated_by`` column are stored in calendar partitions, the others in hash
-    partitions of the first key column. In a keyed table the key must determine the date.
+    partitions of the first key column. In a keyed table the key must determine the date. Files get
+    the session's codec unless the table names its ``compression``.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     dated_by: str | None = None
+    compression: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -141,7 +143,10 @@ LOAD_MARKS = TableSpec("load_marks", {"station_id": "string", "mark": "bigint"},
 
 CACHE_KEY = ("station_id", "endpoint", "period", "metric")
 RESPONSE_CACHE = TableSpec(
-    "response_cache", {**strings(*CACHE_KEY, "body", "etag"), "generation": "bigint"}, CACHE_KEY
+    "response_cache",
+    {**strings(*CACHE_KEY, "body", "etag"), "generation": "bigint"},
+    CACHE_KEY,
+    compression="zstd",
 )
 
 HISTORY_RESPONSES = TableSpec(

@@ -29,6 +29,8 @@ TUNING = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Readings compress to a few bytes each, so a file of some megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # A task that writes to no more partitions than this need not sort its rows, nor spill them.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
     # Unlike the INT96 default, this encoding has statistics that time filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

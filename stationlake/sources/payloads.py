@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stationlake.sources.field_maps import CURRENT_FIELDS, FieldMap
 from stationlake.sources.json_text import element_texts, evaluated_once, parse_documents
 from stationlake.sources.tables import read_text_files
-from stationlake.storage.folders import ScratchFolder
+from stationlake.storage.folders import PACKED_JSON, ScratchFolder
 
 HTTP_OK = 200
 
@@ -95,12 +95,12 @@ def first_observations(responses: DataFrame, fields: FieldMap = CURRENT_FIELDS)
 def as_json_files(responses: DataFrame) -> Iterator[DataFrame]:
     """Spool the answered responses to JSON files for the length of the block, and read those.
 
-    Each line is one response. Uncompressed lines split by size, so every parsing task gets the
-    same amount of text, however unevenly the stations' payloads compress.
+    Each line is one response. The files are small and compressed, and Spark deals them out by
+    size, so the parsing is spread over the tasks without a shuffle of the bodies.
     """
     answered = responses.where(F.col("status") == HTTP_OK).select("response_id", "status", "body")
     with ScratchFolder(responses.sparkSession) as spool:
-        answered.write.json(spool.path)
+        answered.write.options(**PACKED_JSON).json(spool.path)
         yield responses.sparkSession.read.schema(answered.schema).json(spool.path, mode="FAILFAST")
 
 

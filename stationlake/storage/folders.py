@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 PARTITIONS_PER_NARROW_FILE = 32
 
+# JSON payloads shrink to a tenth. A gzip file cannot be split, so each holds only a few of them.
+PACKED_JSON = {"compression": "gzip", "maxRecordsPerFile": 200}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -85,8 +88,9 @@ class ScratchFolder:
     that exists already.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, compression: str | None = None) -> None:
         self._spark = spark
+        self._compression = compression
         self._path = f"{shared_folder(spark)}/stationlake-{uuid.uuid4().hex}"
 
     @property
@@ -100,7 +104,7 @@ class ScratchFolder:
         """
         path = f"{self._path}/{uuid.uuid4().hex}"
         rows, observation = observed(rows, **metrics)
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=self._compression)
         return self._spark.read.schema(rows.schema).parquet(path), observation.get
 
     def keep_file(self, content: bytes, suffix: str) -> str:

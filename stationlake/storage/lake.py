@@ -42,7 +42,7 @@ class Lake:
         """The table, created from what ``seed`` reads if the lake does not have it yet."""
         table = self.table(spec)
         if not table.exists():
-            table.create(seed())
+            table.copy_from(seed())
         return table
 
     def new_report_path(self, name: str) -> str:

@@ -11,6 +11,7 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,18 @@ from pyspark.sql import functions as F
 from stationlake.operators import merges
 from stationlake.operators.dedupe import first_per_key, last_per_key
 from stationlake.schemas import TableSpec
-from stationlake.storage import folders
+from stationlake.storage import folders, places
 from stationlake.storage.layout import LAYOUTS, Layout
 
+# Rows are shuffled to their partitions if the files would otherwise average fewer rows than this.
+MIN_ROWS_PER_FILE = 10_000
+
+# Rows that stay in their tasks are sorted by key unless a task has more, and so might spill them.
+MAX_SORTED_ROWS = 1_000_000
+
+# A rewrite of at most this many stored bytes shuffles them all, which also merges small files.
+SMALL_REWRITE_BYTES = 3 * 2**20
+
 
 def isolated(writer: DataFrameWriter) -> DataFrameWriter:
     """Give a write its own attempt folder, so it cannot commit the leftovers of a killed one."""
@@ -122,35 +132,69 @@ class Table:
     @contextmanager
     def staged(self, rows: DataFrame) -> Iterator[Batch]:
         """Compute ``rows`` once into a scratch folder, which is removed when the block ends."""
-        with folders.ScratchFolder(self.spark) as scratch:
+        with folders.ScratchFolder(self.spark, self.spec.compression) as scratch:
             stored, measured = scratch.keep(rows, partitions=F.collect_set(self.partition))
             yield Batch(stored, frozenset(measured["partitions"]))
 
-    def _write(self, rows: DataFrame, mode: str, path: str) -> int:
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        """The rows with the table's columns and their partition, in the tasks where they are."""
         columns = [f"cast(`{name}` as {kind}) `{name}`" for name, kind in self.spec.columns.items()]
-        placed = rows.selectExpr(*columns).withColumn(self.partition_name, self.partition)
-        # Without a shuffle every task would leave a small file in every partition. Unlike
-        # repartitioning, rebalancing spreads a large partition over many tasks.
-        placed, observation = folders.observed(placed.hint("rebalance", self.partition_name))
-        writer = isolated(placed.sortWithinPartitions(self.partition_name, *self.key).write)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode, self.partition_name)
+        return rows.selectExpr(*columns).withColumn(self.partition_name, self.partition)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Typed rows, shuffled so that no task leaves a small file in every partition.
+
+        Unlike repartitioning, rebalancing spreads a large partition over many tasks.
+        """
+        gathered = self._typed(rows).hint("rebalance", self.partition_name)
+        return gathered.sortWithinPartitions(self.partition_name, *self.key)
+
+    def _gathered_if_scattered(self, rows: DataFrame) -> DataFrame:
+        """Type rows that come straight from files; shuffle them only to avoid small files."""
+        bound = rows.select(F.spark_partition_id().alias("task"), self.partition.alias("folder"))
+        tasks = bound.groupBy("task").agg(
+            F.count("*").alias("rows"), F.count_distinct("folder").alias("files")
+        )
+        total, files, largest = tasks.agg(F.sum("rows"), F.sum("files"), F.max("rows")).first()
+        if not total or total < files * MIN_ROWS_PER_FILE:
+            return self._gathered(rows)
+        if largest > MAX_SORTED_ROWS:
+            return self._typed(rows)
+        return self._typed(rows).sortWithinPartitions(self.partition_name, *self.key)
+
+    def _is_small(self, partitions: Collection[int]) -> bool:
+        stored = map(self._folder, self.partitions().intersection(partitions))
+        sizes = accumulate(folders.size_in_bytes(self.spark, folder) for folder in stored)
+        return all(size <= SMALL_REWRITE_BYTES for size in sizes)
+
+    def _write(self, typed: DataFrame, mode: str, path: str) -> int:
+        typed, observation = folders.observed(typed)
+        writer = isolated(typed.write).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(path, mode, self.partition_name, self.spec.compression)
         return observation.get["rows"]
 
-    def create(self, rows: DataFrame | None = None) -> int:
-        """Create the table, empty or as a copy of ``rows``. It appears whole or not at all."""
+    def _create(self, typed: DataFrame | None) -> int:
         with folders.published_when_complete(self.spark, self.path) as draft:
-            count = 0 if rows is None else self._write(rows, "errorifexists", draft)
+            count = 0 if typed is None else self._write(typed, "errorifexists", draft)
             if not count:
                 self.no_rows().write.parquet(f"{draft}/{self.partition_name}=0")
         return count
 
+    def create(self, rows: DataFrame | None = None) -> int:
+        """Create the table, empty or as a copy of ``rows``. It appears whole or not at all."""
+        return self._create(None if rows is None else self._gathered(rows))
+
+    def copy_from(self, rows: DataFrame) -> int:
+        """Like ``create``, for rows that come straight from files and may need no shuffle."""
+        return self._create(self._gathered_if_scattered(rows))
+
     def append(self, rows: DataFrame) -> int:
         """Add rows, repeats included, and return their number."""
-        return self._write(rows, "append", self.path)
+        return self._write(self._gathered(rows), "append", self.path)
 
     def replace_partitions(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole content of each partition that they fall into."""
-        return self._write(rows, "overwrite", self.path)
+        return self._write(self._gathered(rows), "overwrite", self.path)
 
     def rewrite(self, partitions: frozenset[int], change: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite partitions by a change that may remove rows, but moves none to another one."""
@@ -186,7 +230,26 @@ class Table:
         """Let each row replace the stored row of its key, or add it. Keys must not repeat."""
         if not folders.matches_anything(self.spark, self.path):
             return self.create(rows)
-        return self.merge(rows, partial(merges.upsert_rows, keys=self.key))
+        rows, counted = folders.observed(rows)
+        with self.staged(rows) as batch:
+            self.upsert_batch(batch)
+        return counted.get["rows"]
+
+    def upsert_batch(self, batch: Batch) -> None:
+        """Upsert rows that need no staging."""
+        if not folders.matches_anything(self.spark, self.path):
+            self.copy_from(batch.rows)
+        elif batch.partitions:
+            self._write(self._upserted(batch), "overwrite", self.path)
+
+    def _upserted(self, batch: Batch) -> DataFrame:
+        """Of large partitions only keys are shuffled; the rows that stay go from file to file."""
+        stored = self.read(batch.partitions)
+        if self._is_small(batch.partitions):
+            return self._gathered(merges.upsert_rows(stored, batch.rows, self.key))
+        placed = places.with_places(stored)
+        staying = places.except_places(placed, merges.replaced_rows(placed, batch.rows, self.key))
+        return self._typed(staying).union(self._gathered_if_scattered(batch.rows))
 
     def merge_columns(self, rows: DataFrame) -> int:
         """Update only the columns that ``rows`` have and add new keys; append keyless rows."""

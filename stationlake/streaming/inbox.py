@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from stationlake.schemas import TableSpec
 from stationlake.sources.tables import read_spread
-from stationlake.storage.folders import matches_anything, names_in, published_when_complete
+from stationlake.storage.folders import (
+    PACKED_JSON,
+    matches_anything,
+    names_in,
+    published_when_complete,
+)
 from stationlake.storage.lake import Lake
 
 DELIVERIES = 3
@@ -97,8 +102,10 @@ def deliver(rows: DataFrame, feed: Feed, inbox_dir: str, deliveries: int) -> Ite
     if first is None:
         return
     starts = {first + (last - first + 1) * part // deliveries for part in range(deliveries + 1)}
+    options = PACKED_JSON if feed.file_format == "json" else {}
     for start, stop in pairwise(sorted(starts)):
         folder = f"{inbox_dir}/through_{stop - 1}"
         with published_when_complete(spark, folder) as draft:
-            rows.where(order.between(start, stop - 1)).write.save(draft, feed.file_format)
+            writer = rows.where(order.between(start, stop - 1)).write.options(**options)
+            writer.save(draft, feed.file_format)
         yield folder

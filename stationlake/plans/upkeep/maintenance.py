@@ -25,6 +25,7 @@ from stationlake.session import run_together
 from stationlake.sources.readings import keyed_readings
 from stationlake.storage.folders import checkpoint
 from stationlake.storage.lake import Lake, open_lake
+from stationlake.storage.places import PLACE, only_places, with_places
 from stationlake.storage.table import Table
 
 RAW_WITHOUT_KEY = TableSpec("raw_without_key", WEATHER_RAW.columns, key=("load_seq",))
@@ -59,8 +60,9 @@ def _tidy_raw(lake: Lake, doomed: Column) -> None:
         distrust(lake, WEATHER_HOURLY, HOURLY_SOLAR, WEATHER_DAILY)
 
     def tidy(rows: DataFrame) -> DataFrame:
-        firsts = first_per_key(keyed_readings(rows).where(~doomed), raw.key, ["load_seq"])
-        return backfill_time_columns(firsts, "raw")
+        placed = keyed_readings(with_places(rows)).where(~doomed)
+        firsts = first_per_key(placed.select(*raw.key, "load_seq", *PLACE), raw.key, ["load_seq"])
+        return backfill_time_columns(only_places(placed, firsts), "raw")
 
     raw.rewrite(untidy | with_repeats, tidy)
 

@@ -197,11 +197,15 @@ class Table:
         return self._write(self._gathered(rows), "overwrite", self.path)
 
     def rewrite(self, partitions: frozenset[int], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite partitions by a change that may remove rows, but moves none to another one."""
+        """Rewrite partitions by a change that may remove rows, but moves none to another one.
+
+        The rows of large partitions go from file to file, as they are gathered already.
+        """
         if partitions:
             changed = change(self.read(partitions))
             filled = self.partitions_of(changed)
-            self.replace_partitions(changed)
+            arrange = self._gathered if self._is_small(partitions) else self._typed
+            self._write(arrange(changed), "overwrite", self.path)
             for emptied in partitions - filled:
                 self.no_rows().write.parquet(self._folder(emptied), "overwrite")
 

@@ -77,3 +77,27 @@ def test_spooled_payloads_are_small_compressed_files(spark):
     with as_json_files(responses) as spooled:
         assert [file.endswith(".json.gz") for file in spooled.inputFiles()] == [True] * 3
         assert tuples(spooled) == tuples(responses)
+
+
+def test_upkeep_removes_repeats_without_shuffling_readings(
+    spark, tables, lake, tmp_path, as_if_large
+):
+    first = reading("S", "2024-03-01 10:00", 1.0, load_seq=1)
+    others = [
+        reading("S", "2024-03-01 10:00", 2.0, load_seq=2),
+        reading("S", "2024-03-01 11:00", 3.0, load_seq=3),
+        reading("GONE", "2024-02-01 10:00", 4.0, load_seq=4),
+        reading(None, "2024-03-01 10:00", 5.0, load_seq=5),
+    ]
+    data_dir = tables(weather_raw=[*others, first, first])
+    as_if_large()
+    with EventLog(spark, tmp_path) as log:
+        jobs.lake_upkeep_run(spark, data_dir, station_id="GONE", lake_dir=lake.root)
+    raw = spark.read.parquet(f"{lake.root}/weather_raw.parquet")
+    assert tuples(raw, "load_seq", "avg_temp", "hour") == [
+        (1, 1.0, wall("2024-03-01 10:00")),
+        (3, 3.0, wall("2024-03-01 11:00")),
+    ]
+    # Only the rows without a key are shuffled whole, to the buckets of their side table.
+    whole = [columns for columns in log.exchanged("Exchange") if "wnd_gust_min" in columns]
+    assert whole and all("part_of_8" in columns for columns in whole)

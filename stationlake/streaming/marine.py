@@ -5,7 +5,6 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.operators.joins import Lookup
 from stationlake.plans.marine.airport_table import (
     AIRPORT_OBSERVATIONS,
     store_reports,
@@ -100,28 +99,28 @@ def store_windows(lake: Lake, reports: DataFrame) -> None:
     """Merge a batch of reports and recompute the windows that they fall into.
 
     A correction can lower a maximum, so windows are rebuilt from the stored reports and not
-    adjusted. Only the partitions around the batch's own hours are read for that.
+    adjusted. Only the partitions around the batch's own hours are read for that. Reports and
+    touched windows both grow with the feed, so neither is broadcast.
     """
-    stored = lake.table(STREAMED_REPORTS)
-    hour = F.date_trunc("hour", "time_utc")
+    stored, windows = lake.table(STREAMED_REPORTS), lake.table(AIRPORT_WINDOWS)
+    window_start = _window_hours(F.date_trunc("hour", "time_utc"), -1).alias("window_start")
+    window_end = F.col("window_start") + F.lit(timedelta(hours=WINDOW_HOURS))
+    covered = _window_hours(F.col("window_start"), 1).alias("time_utc")
     with stored.staged(with_evidence(normalize_reports(reports))) as batch:
-        window_start = _window_hours(hour, -1).alias("window_start")
-        touched = accepted(batch.rows).select("station_id", window_start).distinct()
-        hours_of_windows, _ = run_together(
+        touched = accepted(batch.rows).select("station_id", window_start)
+        hours = touched.select("window_start").distinct().select(covered)
+        partitions, _ = run_together(
             lake.spark,
-            lambda: Lookup(touched.withColumn("time_utc", _window_hours(F.col("window_start"), 1))),
+            lambda: stored.partitions_of(hours),
             lambda: store_reports(lake, stored, batch),
         )
-    nearby = stored.read(stored.partitions_of(hours_of_windows.rows)).withColumn("time_utc", hour)
-    window_end = F.col("window_start") + F.lit(timedelta(hours=WINDOW_HOURS))
-    lake.table(AIRPORT_WINDOWS).upsert(
-        hours_of_windows.join(nearby, stored.key)
-        .groupBy("station_id", "window_start", window_end.alias("window_end"))
-        .agg(
+        nearby = stored.read(partitions).select("*", window_start)
+        figures = nearby.groupBy(*windows.key).agg(
             F.count("*").alias("reports"),
             *[F.expr(aggregate).alias(name) for name, aggregate in WINDOW_FIGURES.items()],
         )
-    )
+        renewed = figures.join(touched.distinct().hint("merge"), windows.key)
+        windows.upsert(renewed.withColumn("window_end", window_end))
 
 
 def stream_airport_windows(
